@@ -1 +1,5 @@
-"""x"""
+"""The network in which a rating links a user and a movie.
+
+A user and a movie with the same number are different nodes. Jobs that iterate write each step to
+scratch space, so that plans stay short and a lost executor costs at most one step.
+"""

@@ -1 +1,43 @@
-"""x"""
+"""The network analyses with their usual parameters, run on a folder of tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltally.graph import communities, components, core, lookalikes, overlap, rings, walk
+from reeltally.sources.tables import read_table
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten whose audiences overlap most with its own."""
+    return overlap.similar_movies(read_table(spark, data_dir, "ratings"))
+
+
+def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and movies that all have at least five links among each other."""
+    return core.dense_rating_core(read_table(spark, data_dir, "ratings"))
+
+
+def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The island of users and movies that each rated movie lies on."""
+    return components.rating_components(read_table(spark, data_dir, "ratings"))
+
+
+def movie_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each movie is among users and the movies that they like."""
+    return walk.movie_walk_rank(read_table(spark, data_dir, "ratings"))
+
+
+def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of movies with shared audiences that each rated movie belongs to."""
+    return communities.movie_communities(read_table(spark, data_dir, "ratings"))
+
+
+def approx_lookalike_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of accounts that rated nearly the same movies."""
+    return lookalikes.lookalike_raters(read_table(spark, data_dir, "ratings"))
+
+
+def rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that push the same movies up or down together, by ring."""
+    return rings.rating_rings(read_table(spark, data_dir, "ratings"))

@@ -97,14 +97,13 @@ def merge_ratings(lines: DataFrame, store: str) -> DataFrame:
     """Merge rating lines into the stored latest ratings, and return the new table.
 
     The greatest ``ts`` wins, with null lowest, and then the greatest rating, so that late and
-    repeated lines never overwrite something newer. ``source`` is ``new`` where this merge changed
-    the row and otherwise ``stored``.
+    repeated lines never overwrite something newer. ``source`` is ``stored`` for the rows that
+    the store was started with, and ``new`` for those that an export has brought.
     """
     folder = VersionedFolder(lines.sparkSession, store)
     judged = RATING_LAYOUT.judge(lines)
-    stored = folder.read_latest("ratings").withColumn("source", F.lit("stored"))
     new = accepted(judged).drop("line_no").withColumn("source", F.lit("new"))
-    merged = _latest(stored.unionByName(new))
+    merged = _latest(folder.read_latest("ratings").unionByName(new))
     return folder.publish(ratings=merged, quarantine=rejected(judged))["ratings"]
 
 

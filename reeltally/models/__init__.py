@@ -1 +1 @@
-"""x"""
+"""What can be learned from the ratings: scores, recommendations, segments and genres."""

@@ -1 +1,53 @@
-"""x"""
+"""The models with their usual parameters, fitted on a folder of tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltally.models import biases, genre_suggestions, recommendations, segments
+from reeltally.plans.dimensions import on_scale, rated_pairs
+from reeltally.sources.tables import read_table, read_tables
+
+# Ratings loaded from this day on are kept from the predictive models, to judge them by.
+HOLDOUT_START = dt.date(2023, 10, 1)
+
+
+def user_movie_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean freed of its raters' leniency, and each user's freed of movie quality."""
+    return biases.fit_biases(read_table(spark, data_dir, "ratings")).adjusted_means()
+
+
+def predict_ratings(
+    spark: SparkSession, data_dir: str, holdout_start: dt.date = HOLDOUT_START
+) -> DataFrame:
+    """The predicted score of each held-out user and movie, learned from the earlier ratings."""
+    ratings = read_table(spark, data_dir, "ratings")
+    earlier = F.col("load_date") < holdout_start
+    model = biases.fit_biases(ratings.where(earlier), damping=3.0, iterations=2)
+    return model.predict(rated_pairs(on_scale(ratings.where(~earlier))))
+
+
+def recommend_movies(
+    spark: SparkSession, data_dir: str, holdout_start: dt.date = HOLDOUT_START
+) -> DataFrame:
+    """Ten unrated movies for each user, learned from the ratings before the holdout."""
+    earlier = read_table(spark, data_dir, "ratings").where(F.col("load_date") < holdout_start)
+    return recommendations.recommend_movies(earlier)
+
+
+def also_liked_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unrated movies for each user, from what the fans of their favorites also like."""
+    return recommendations.also_liked(read_table(spark, data_dir, "ratings"))
+
+
+def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active users in eight segments by their mix of genres."""
+    return segments.taste_segments(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A genre for each rated movie, told from its audience alone."""
+    return genre_suggestions.suggest_genres(*read_tables(spark, data_dir, "ratings", "movies"))

@@ -78,6 +78,8 @@ def heavy_movies(ratings: DataFrame, k: int = 100, error: float = 1e-4) -> DataF
         rated.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters})").alias("sketch"))
+        # With a constant key, no input gives no row instead of a sketch that cannot be read.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
         .toDF("movie_id", "n_estimate")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.session import run_together
 from reeltally.sources.files import child_names, publishing
 
-_PREFIX = "version-"
+_PREFIX = "version="
 
 
 def publish_tables(path: str, **tables: DataFrame) -> dict[str, DataFrame]:

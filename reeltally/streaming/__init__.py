@@ -1 +1 @@
-"""x"""
+"""Structured Streaming jobs that keep stored results current as files arrive."""

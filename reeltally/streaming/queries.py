@@ -1 +1,73 @@
-"""x"""
+"""The streaming jobs, backfilled from a folder of tables into a new store in scratch space."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltally.sources.scratch import scratch_folder
+from reeltally.sources.tables import read_table, read_tables
+from reeltally.streaming.activity import ActiveUsers, MonthlyTopRaters
+from reeltally.streaming.backfill import backfill_lines, backfill_ratings, backfill_users
+from reeltally.streaming.band import RatingBand
+from reeltally.streaming.current_means import MovieMeans, ZipAges
+from reeltally.streaming.dedupe import UniqueRatings
+from reeltally.streaming.sessions import RatingSessions
+from reeltally.streaming.windows import GenreWindows
+
+
+def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users with more than 50 ratings, and the day on which each passed that mark."""
+    job = ActiveUsers(spark, scratch_folder(spark, "active-users"))
+    backfill_ratings(job, read_table(spark, data_dir, "ratings"))
+    return job.result()
+
+
+def stream_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Action or Drama movies that men rate 4.4 to 4.7, after the last batch."""
+    ratings, users, movies = read_tables(spark, data_dir, "ratings", "users", "movies")
+    job = RatingBand(spark, scratch_folder(spark, "rating-band"), users, movies)
+    backfill_ratings(job, ratings)
+    return job.result()
+
+
+def stream_monthly_top_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active raters of each month of the raw rating files."""
+    job = MonthlyTopRaters(spark, scratch_folder(spark, "top-raters"))
+    backfill_lines(job, read_table(spark, data_dir, "rating_lines"))
+    return job.result()
+
+
+def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct rating record once, with the day on which it first came."""
+    job = UniqueRatings(spark, scratch_folder(spark, "unique-ratings"))
+    backfill_ratings(job, read_table(spark, data_dir, "ratings"))
+    return job.result()
+
+
+def stream_genre_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's volume and mean over sliding seven-day windows of the ratings on time."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    job = GenreWindows(spark, scratch_folder(spark, "genre-windows"), movies)
+    backfill_ratings(job, ratings)
+    return job.result()
+
+
+def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sittings, which lie more than 30 minutes apart."""
+    job = RatingSessions(spark, scratch_folder(spark, "sessions"))
+    backfill_ratings(job, read_table(spark, data_dir, "ratings"))
+    return job.result()
+
+
+def stream_current_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean with one vote per user, a newer rating replacing the older."""
+    job = MovieMeans(spark, scratch_folder(spark, "movie-means"))
+    backfill_ratings(job, read_table(spark, data_dir, "ratings"))
+    return job.result()
+
+
+def stream_zip_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zip's users and their mean age, by the users' last records."""
+    job = ZipAges(spark, scratch_folder(spark, "zip-ages"))
+    backfill_users(job, read_table(spark, data_dir, "users"))
+    return job.result()

@@ -6,19 +6,25 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reeltally.sources import files
 from reeltally.sources.tables import SCHEMAS
 
 # With these settings no input counts as small, so tiny tables take the paths meant for large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.files.openCostInBytes": "8k",
 }
 
 
@@ -35,6 +41,24 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(BaseException):
+    """Stands in for a killed process, which gets no chance to tidy up."""
+
+
+@contextmanager
+def stopped_before_publishing(part_of_path: str) -> Iterator[None]:
+    """Expect the block to be stopped just as it is about to publish a matching folder."""
+    move = files.move
+
+    def move_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if part_of_path in target:
+            raise Stopped("made-up stop")
+        move(spark, source, target)
+
+    with mock.patch.object(files, "move", move_or_stop), pytest.raises(Stopped):
+        yield
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table. ``schema`` is a table's name or a list of typed columns."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -78,11 +102,28 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    """Column names, types and rows are those that the SQL gives."""
+def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
+    """Column names, types and rows are those that the SQL gives. Returns the number of rows."""
     expected = run_sql(data_dir, sql)
     assert df.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(df, rows_of(expected))
+    return expected.num_rows
+
+
+def genre_rows(data_dir: str) -> pd.DataFrame:
+    """One row per movie and genre of its last record, worked out without Spark."""
+    movies = pd.read_parquet(f"{data_dir}/movies.parquet").dropna(subset="movie_id")
+    last = movies.sort_values("line_no").drop_duplicates("movie_id", keep="last")
+    tags = last.assign(genre=last.genres.fillna("").str.split("|")).explode("genre")
+    return tags.loc[tags.genre != "", ["movie_id", "genre"]].drop_duplicates()
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write a folder of tables, and return it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet", row_group_size=500)
+    return str(folder)
 
 
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
