@@ -104,8 +104,8 @@ def _all_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the raw files that a store does not have yet."""
-    lines = read_lines(spark, args.input, args.encoding)
-    loads.load_lines(lines, LAYOUTS[args.kind], args.store).groupBy("status").count().show()
+    verdicts = loads.load_files(spark, args.input, LAYOUTS[args.kind], args.store, args.encoding)
+    verdicts.groupBy("status").count().show()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

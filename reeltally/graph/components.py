@@ -4,19 +4,31 @@ In each step every node joins the group of the first among itself and its neighb
 hashed order, and the groups are the nodes of the next step. A constant share of the nodes goes
 each time, so the number of steps grows with the logarithm of the size and not with the length of
 the longest chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+All nodes that one task's edges connect count as neighbors, which saves most of those steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
-from reeltally.operators.skew import hot_keys, measured
+from reeltally.operators.skew import measured
 from reeltally.plans.dimensions import identified
+from reeltally.session import send_with_tasks
 from reeltally.sources.scratch import materialize
 
+send_with_tasks(__name__)
+
+# Arrow batches hold 10,000 rows by default, so a task holds a million edges at a time.
+BATCHES_AT_ONCE = 100
+
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per rated movie: the lowest movie id in its component, and the component's size."""
@@ -28,7 +40,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     movies = ties.select(F.col("movie_id").alias("node")).distinct()
     movies = movies.join(count_by(anchors, ["node"], "anchored"), "node", "left")
 
-    members = materialize(with_components(movies, ties), "members")
+    members = materialize(with_components(measured(movies, "movies"), ties), "members")
     sizes = members.groupBy("label").agg(
         F.min("node").alias("component"),
         F.count("*").alias("n_movies"),
@@ -60,19 +72,35 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _groups(edges: DataFrame, step: int) -> DataFrame:
-    """The group of each node. The first step goes by id, which folds stars around low ids at once."""
-    ends = F.array("a", "b")
-    choices = edges.select(F.explode(ends).alias("node"), "a", "b").select(
-        "node", F.explode(ends).alias("choice")
-    )
-    order = F.xxhash64("choice", F.lit(step)) if step else F.col("choice")
-    return choices.groupBy("node").agg(F.min_by("choice", order).alias("label"))
+    """The ``label`` of each node's group: the first node, by hash, that any task connects it to."""
+
+    def order(node: str) -> Column:
+        return F.xxhash64(node, F.lit(step)).alias(f"order_{node}")
+
+    ordered = edges.select("a", "b", order("a"), order("b"))
+    roots = ordered.mapInArrow(_local_roots, "node bigint, root bigint")
+    return roots.groupBy("node").agg(F.min_by("root", order("root")).alias("label"))
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find on as many edges at a time as a task may hold."""
+    while held := list(islice(batches, BATCHES_AT_ONCE)):
+        a, b, order_a, order_b = (column.to_numpy() for column in pa.Table.from_batches(held))
+        nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+        by_order = np.argsort(np.append(order_a, order_b)[first])
+        nodes, ends = nodes[by_order], np.argsort(by_order)[ends].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
 
 def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     moved = edges
     for end in ("a", "b"):
-        moved = lookup(moved, groups.toDF(end, f"group_{end}"), end, hot=hot_keys(edges, end))
+        moved = lookup(moved, groups.toDF(end, f"group_{end}"), end, like=edges)
     ends = ("group_a", "group_b")
     crossing = moved.where(F.col("group_a") != F.col("group_b"))
     return crossing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.skew import hot_keys
 from reeltally.plans.dimensions import rated_pairs
-from reeltally.sources.files import exists
-from reeltally.sources.scratch import materialize, scratch_output
+from reeltally.sources.scratch import materialize, scratch_folder
+from reeltally.sources.tables import store_apart
+
+_NODE = ["kind", "id"]
 
 
 def dense_rating_core(ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -36,28 +38,19 @@ def dense_core(links: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
         return rows.select(F.lit(kind).alias("kind"), F.col(kind).alias("id"))
 
     def neighbors(weak: DataFrame, kind: str, other: str) -> DataFrame:
-        peeled = weak.where(F.col("kind") == kind).select(F.col("id").alias(kind))
-        return ends(lookup(links, peeled, kind, "left_semi", hot[kind]), other)
+        return ends(lookup(links, nodes_of_kind(weak, kind), kind, "left_semi", hot[kind]), other)
 
-    nodes = count_by(ends(links, first).union(ends(links, second)), ["kind", "id"], "degree")
+    nodes = count_by(ends(links, first).union(ends(links, second)), _NODE, "degree")
     while True:
-        strong, weak = _store_apart(nodes, F.col("degree") < least)
-        if weak is None:
+        folder = scratch_folder(links.sparkSession, "core")
+        weak, strong = store_apart(nodes, F.col("degree") < least, folder, ("weak", "strong"))
+        if weak.isEmpty():
             return strong
         affected = neighbors(weak, first, second).union(neighbors(weak, second, first))
-        losses = count_by(affected, ["kind", "id"], "lost")
-        degree = F.col("degree") - F.coalesce("lost", F.lit(0))
-        nodes = strong.join(losses, ["kind", "id"], "left").select("kind", "id", degree.alias("degree"))
-
-
-def _store_apart(nodes: DataFrame, is_weak: Column) -> tuple[DataFrame, DataFrame | None]:
-    """Store the strong and the weak nodes by one write. The latter are ``None`` if there are none."""
-    spark = nodes.sparkSession
-    path = scratch_output(spark, "core")
-    nodes.withColumn("weak", is_weak).write.partitionBy("weak").parquet(path)
-    reader = spark.read.schema(nodes.schema)
-    strong, weak = f"{path}/weak=false", f"{path}/weak=true"
-    return (
-        reader.parquet(strong) if exists(spark, strong) else nodes.limit(0),
-        reader.parquet(weak) if exists(spark, weak) else None,
-    )
+        degree = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
+        nodes = strong.join(count_by(affected, _NODE, "lost"), _NODE, "left").select(*_NODE, degree)
+
+
+def nodes_of_kind(nodes: DataFrame, kind: str) -> DataFrame:
+    """The ids of one kind of node, in a column named as in the links."""
+    return nodes.where(F.col("kind") == kind).select(F.col("id").alias(kind))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.aggregates import count_by, having_count_above
 from reeltally.operators.joins import lookup
-from reeltally.operators.skew import SALT, measured, replicate
+from reeltally.operators.skew import SALT, gather, hot_keys, measured, replicate
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.sources.scratch import materialize
 
@@ -59,13 +59,15 @@ def _buckets(links: DataFrame, min_movies: int, n_bands: int) -> DataFrame:
     """Each user's number of movies, and a ``bucket`` per band. No user's movies are ever listed."""
     mask = 2**_MOVIE_BITS - 1
     picks = (
-        f"min(shiftleft(xxhash64(movie + {seed}), {_MOVIE_BITS}) | (movie & {mask}))"
+        f"min(shiftleft(xxhash64(movie ^ {seed}), {_MOVIE_BITS}) | (movie & {mask}))"
         for seed in range(n_bands * BAND_PICKS)
     )
     band = [F.col("picks")[F.col("band") * BAND_PICKS + i] for i in range(BAND_PICKS)]
     movies_in_band = F.size(F.array_distinct(F.array(*(pick.bitwiseAND(mask) for pick in band))))
     return (
-        links.select("user_id", F.shiftright(F.xxhash64("movie_id"), 1).alias("movie"))
+        # Links are far narrower than partial picks, so they are what is shuffled.
+        gather(links, "user_id", hot_keys(links, "user_id"))
+        .select("user_id", F.xxhash64("movie_id").alias("movie"))
         .groupBy("user_id")
         .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(picks)})").alias("picks"))
         .where(F.col("size") >= min_movies)

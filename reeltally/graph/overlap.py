@@ -14,22 +14,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.graph import tile
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import first_k_per_group
-from reeltally.operators.skew import measured
+from reeltally.operators.skew import HotKeys, hot_keys, measured
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.session import run_together, shuffle_partitions
 from reeltally.sources.scratch import materialize
 
-# The tile code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(tile)
-
 # The links that a tile should hold, and the products that it should work out, at most.
 TILE_LINKS = 3_000_000
 TILE_PRODUCTS = 500_000_000
@@ -56,13 +52,15 @@ def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: tile.Meas
         .where(F.col("size") >= min_shared)
     )
     multiplied = links.where(~F.col("user_id").isin(flagged))
-    tiles = _tiles(lookup(multiplied, measured(movies, "audiences"), "movie_id"), n_blocks)
+    sized = lookup(multiplied, measured(movies, "audiences"), "movie_id")
+    tiles = _tiles(sized, n_blocks, hot_keys(multiplied, "user_id"))
 
-    # Tiles are few and costly, so they get partitions of their own rather than being packed by size.
-    n_tasks = min(2 * n_blocks**2, 4 * shuffle_partitions(links.sparkSession))
+    # Tiles are few and costly, so they are dealt out in turn rather than hashed or packed by size.
+    n_tasks = min(math.comb(n_blocks + 1, 2), 4 * shuffle_partitions(links.sparkSession))
     candidates = (
-        tiles.repartition(n_tasks, "low", "high")
-        .groupBy("low", "high")
+        tiles.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile")
         .applyInArrow(
             lambda rows: tile.best_in_tile(rows, k, min_shared, measure), tile.NEIGHBOR_SCHEMA
         )
@@ -91,27 +89,24 @@ def _divide_work(links: DataFrame, max_flagged: int) -> tuple[list[int], int]:
     return [user.user_id for user in busiest], math.ceil(max(1, for_memory, for_time, for_cores))
 
 
-def _tiles(links: DataFrame, n_blocks: int) -> DataFrame:
-    """Each user's movies per block, once for every tile in which they meet others of that user."""
-    parts = (
-        links.withColumn("block", F.pmod(F.xxhash64("movie_id"), n_blocks))
-        .groupBy("user_id", "block")
-        .agg(F.collect_list(F.struct("movie_id", "size", "flags")).alias("movies"))
-    )
-    several = F.when(F.size("movies") > 1, F.col("block"))
-    reach = (
-        parts.groupBy("user_id")
-        .agg(F.collect_list("block").alias("blocks"), F.collect_list(several).alias("several"))
-        .withColumn("block", F.explode("blocks"))
-        .select("user_id", "block", "blocks", F.array_contains("several", F.col("block")).alias("self"))
-    )
+def _tiles(links: DataFrame, n_blocks: int, hot_users: HotKeys) -> DataFrame:
+    """Each user's movies per block, once for every tile in which they meet others of that user.
+
+    A hot user's blocks stay apart, and each goes to all of its tiles without asking the others.
+    """
+    is_hot = F.col("user_id").isin(list(hot_users))
+    own_blocks = F.collect_list("block").over(Window.partitionBy("user_id", "apart"))
+    all_blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    low, high = F.least("block", "other"), F.greatest("block", "other").cast("bigint")
     return (
-        parts.join(reach.hint("shuffle_hash"), ["user_id", "block"])
+        links.withColumn("block", F.pmod(F.hash("movie_id"), n_blocks))
+        .withColumn("apart", F.when(is_hot, F.col("block")).otherwise(-1))
+        .repartition(shuffle_partitions(links.sparkSession), "user_id", "apart")
+        .groupBy("user_id", "apart", "block")
+        .agg(F.collect_list(F.struct("movie_id", "size", "flags")).alias("movies"))
+        .withColumn("blocks", F.when(is_hot, all_blocks).otherwise(own_blocks))
         .withColumn("other", F.explode("blocks"))
-        .where((F.col("other") != F.col("block")) | F.col("self"))
-        .select(
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            *parts.columns,
-        )
+        .where((F.col("other") != F.col("block")) | (F.size("movies") > 1))
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .select("tile", "block", "other", "user_id", "movies")
     )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import is_usable_time
 from reeltally.graph.components import with_components
-from reeltally.graph.core import dense_core
+from reeltally.graph.core import dense_core, nodes_of_kind
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.joins import join_semi, lookup
+from reeltally.operators.joins import join_star, lookup
 from reeltally.operators.skew import measured
 from reeltally.plans.dimensions import identified, on_scale
 from reeltally.sources.scratch import materialize
@@ -50,10 +50,8 @@ def rating_rings(ratings: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
     votes = materialize(_votes_in_bursts(ratings, rule), "votes")
     links = materialize(votes.select("turnout", "burst").distinct(), "links")
     core = dense_core(links, {"turnout": rule.min_movies, "burst": rule.min_accounts})
-    for kind in ("turnout", "burst"):
-        members = core.where(F.col("kind") == kind).select(F.col("id").alias(kind))
-        votes = join_semi(votes, members, kind)
-    votes = materialize(votes, "ring-votes")
+    in_core = [(nodes_of_kind(core, kind), kind) for kind in links.columns]
+    votes = materialize(join_star(votes, semi=in_core), "ring-votes")
 
     leaders = votes.groupBy("burst").agg(F.min("user_id").alias("leader"))
     ties = lookup(votes, leaders, "burst").select("user_id", "leader").distinct()

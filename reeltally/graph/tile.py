@@ -9,13 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reeltally.session import send_with_tasks
+
+send_with_tasks(__name__)
+
 # How alike two movies are, from the number of users they share and their audience sizes.
 Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 NEIGHBOR_SCHEMA = "movie_id bigint, other_id bigint, n_shared bigint, similarity double"
 
 # A task works through its tile in slices of about this many products, which bounds its memory.
-SLICE_PRODUCTS = 2_000_000
+SLICE_PRODUCTS = 250_000
 
 
 def shared_users(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -45,10 +49,11 @@ class _Block(NamedTuple):
 
 def best_in_tile(tile: pa.Table, k: int, min_shared: int, measure: Measure) -> pa.Table:
     """For each movie of the tile's two blocks, its ``k`` best neighbors in the other one."""
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    a, b = _block(tile, low), _block(tile, high)
+    block, other = tile["block"][0].as_py(), tile["other"][0].as_py()
+    a = _block(tile, block)
+    b = a if other == block else _block(tile, other)
     found = []
-    for in_a, in_b, shared in _overlaps(a, b, same_block=low == high):
+    for in_a, in_b, shared in _overlaps(a, b):
         shared += np.bitwise_count(a.flags[in_a] & b.flags[in_b])
         in_a, in_b, shared = (values[shared >= min_shared] for values in (in_a, in_b, shared))
         score = measure(shared, a.sizes[in_a], b.sizes[in_b])
@@ -72,11 +77,11 @@ def _block(tile: pa.Table, block: int) -> _Block:
     return _Block(ids, size[first], flags[first], link_user, link_movie)
 
 
-def _overlaps(a: _Block, b: _Block, same_block: bool) -> Iterator[tuple[np.ndarray, ...]]:
+def _overlaps(a: _Block, b: _Block) -> Iterator[tuple[np.ndarray, ...]]:
     """The non-zero cells of the product, a slice of whole rows at a time."""
     # Each link of one block meets a run of links of the other: those of the same user.
     ends = np.searchsorted(b.link_user, a.link_user, side="right")
-    starts = np.arange(len(ends)) + 1 if same_block else np.searchsorted(b.link_user, a.link_user)
+    starts = np.arange(len(ends)) + 1 if a is b else np.searchsorted(b.link_user, a.link_user)
     by_movie = np.argsort(a.link_movie)
     rows, starts, lengths = a.link_movie[by_movie], starts[by_movie], (ends - starts)[by_movie]
 

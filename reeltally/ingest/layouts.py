@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.fields import parse_number, split_fields, tokens
 from reeltally.operators.filters import filter_nonblank
 from reeltally.operators.reshape import with_computed
+from reeltally.operators.skew import measured
 
 OK = "ok"
 SHORT = "short"
@@ -92,14 +93,20 @@ RATING_LAYOUT = Layout(
 )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The ``line_no`` and values of the valid lines."""
-    return judged.where(F.col("status") == OK).drop("file_path", "line", "status")
+def sort_out(judged: DataFrame, keep_order: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The values of the valid lines, and the place, text and status of the others.
 
-
-def rejected(judged: DataFrame) -> DataFrame:
-    """The place, text and status of the other lines."""
-    return judged.where(F.col("status") != OK).select("line_no", "file_path", "line", "status")
+    Large input is read and parsed once for both. The valid rows have their ``line_no`` only if
+    asked to ``keep_order``.
+    """
+    invalid = F.col("status") != OK
+    origin = ["file_path", "line"] if keep_order else ["line_no", "file_path", "line"]
+    slim = judged.withColumns({name: F.when(invalid, F.col(name)) for name in origin})
+    parsed = measured(slim, "parsed")
+    return (
+        parsed.where(~invalid).drop(*origin, "status"),
+        parsed.where(invalid).select("line_no", "file_path", "line", "status"),
+    )
 
 
 def lenient_users(lines: DataFrame) -> DataFrame:

@@ -1,36 +1,54 @@
-"""Loading raw lines into a typed table and a quarantine, each file once."""
+"""Loading raw lines into a typed table and a quarantine, each file once.
+
+Each load publishes one version of its store with the valid ``rows``, the ``quarantine`` and the
+``files`` that they came from. After a stop, a file is therefore both loaded and listed, or neither.
+A file is known by its path and is expected not to change. The whole table is
+``VersionedFolder(spark, store).read_all("rows")``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.ingest.layouts import OK, Layout, rejected
+from reeltally.ingest.layouts import OK, Layout
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
+from reeltally.sources.files import publishing
 from reeltally.sources.publish import VersionedFolder
+from reeltally.sources.tables import store_apart
+from reeltally.sources.text import Paths, list_files, read_lines
+
+
+def load_files(
+    spark: SparkSession, paths: Paths, layout: Layout, store: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """:func:`load_lines` for text files. Those that were loaded before are not even opened."""
+    new_files = _not_loaded(list_files(spark, paths), VersionedFolder(spark, store))
+    lines = read_lines(spark, paths, encoding, only=[row.file_path for row in new_files.collect()])
+    return load_lines(lines, layout, store)
 
 
 def load_lines(lines: DataFrame, layout: Layout, store: str) -> DataFrame:
-    """Add the files that no earlier load has taken to ``store``; return a verdict per new line.
+    """Load the files of a line table that are new to the store, in one pass over their lines.
 
-    Each load publishes one version with the valid ``rows``, the ``quarantine`` and the ``files``
-    that they came from. After a stop, a file is therefore both loaded and listed, or neither.
-    A file is known by its path and is expected not to change. The whole table is
-    ``VersionedFolder(spark, store).read_all("rows")``.
+    Returns each of their non-empty lines' ``status``, with its values if it is valid.
     """
-    folder = VersionedFolder(lines.sparkSession, store)
-    if folder.versions():
-        lines = lookup(lines, folder.read_all("files"), "file_path", "left_anti")
-    judged = layout.judge(lines)
-    stored = folder.publish(
-        rows=judged.where(F.col("status") == OK).select("line_no", "file_path", *layout.names),
-        quarantine=rejected(judged),
-        files=count_by(lines, ["file_path"], "n_lines"),
-    )
-    return (
-        stored["rows"]
-        .withColumn("status", F.lit(OK))
-        .unionByName(stored["quarantine"], allowMissingColumns=True)
-        .select("line_no", "status", *layout.names)
-    )
+    spark = lines.sparkSession
+    folder = VersionedFolder(spark, store)
+    valid = F.col("status") == OK
+    judged = layout.judge(_not_loaded(lines, folder))
+    judged = judged.withColumn("line", F.when(~valid, F.col("line")))
+
+    version = folder.next_path()
+    with publishing(spark, version) as draft:
+        rows, quarantine = store_apart(judged, valid, draft, ("rows", "quarantine"))
+        count_by(rows.union(quarantine), ["file_path"], "n_lines").write.parquet(f"{draft}/files")
+    stored = spark.read.schema(judged.schema).parquet(f"{version}/rows", f"{version}/quarantine")
+    return stored.select("line_no", "status", *layout.names)
+
+
+def _not_loaded(rows: DataFrame, folder: VersionedFolder) -> DataFrame:
+    if not folder.versions():
+        return rows
+    return lookup(rows, folder.read_all("files"), "file_path", "left_anti").select(rows.columns)

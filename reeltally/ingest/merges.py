@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.ingest.layouts import MOVIE_LAYOUT, RATING_LAYOUT, USER_LAYOUT, accepted, rejected
+from reeltally.ingest.layouts import MOVIE_LAYOUT, RATING_LAYOUT, USER_LAYOUT, sort_out
 from reeltally.operators.joins import lookup
 from reeltally.plans.dimensions import current_movies, current_users
 from reeltally.sources.publish import VersionedFolder
@@ -29,7 +29,7 @@ def merge_users(lines: DataFrame, store: str) -> DataFrame:
     ``unchanged`` (the line said the same) or ``kept`` (there was no line).
     """
     folder = VersionedFolder(lines.sparkSession, store)
-    judged = USER_LAYOUT.judge(lines)
+    records, rejected = sort_out(USER_LAYOUT.judge(lines), keep_order=True)
     stored = folder.read_latest("users").select(*USER_LAYOUT.names)
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -38,11 +38,11 @@ def merge_users(lines: DataFrame, store: str) -> DataFrame:
         .otherwise("updated")
     )
     merged = (
-        _side_by_side(stored, current_users(accepted(judged)), "user_id")
+        _side_by_side(stored, current_users(records), "user_id")
         .select("user_id", F.coalesce("new", "old").alias("record"), action.alias("action"))
         .select("user_id", "record.*", "action")
     )
-    return folder.publish(users=merged, quarantine=rejected(judged))["users"]
+    return folder.publish(users=merged, quarantine=rejected)["users"]
 
 
 def store_catalog(movies: DataFrame, store: str) -> None:
@@ -78,11 +78,11 @@ def apply_catalog_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 def replace_catalog(lines: DataFrame, store: str) -> DataFrame:
     """Make a full export the stored catalog; publish and return the ``changes`` that it took."""
     folder = VersionedFolder(lines.sparkSession, store)
-    judged = MOVIE_LAYOUT.judge(lines)
+    records, rejected = sort_out(MOVIE_LAYOUT.judge(lines), keep_order=True)
     old = folder.read_latest("movies")
-    changes = materialize(catalog_changes(old, current_movies(accepted(judged))), "changes")
+    changes = materialize(catalog_changes(old, current_movies(records)), "changes")
     return folder.publish(
-        movies=apply_catalog_changes(old, changes), changes=changes, quarantine=rejected(judged)
+        movies=apply_catalog_changes(old, changes), changes=changes, quarantine=rejected
     )["changes"]
 
 
@@ -101,10 +101,10 @@ def merge_ratings(lines: DataFrame, store: str) -> DataFrame:
     the store was started with, and ``new`` for those that an export has brought.
     """
     folder = VersionedFolder(lines.sparkSession, store)
-    judged = RATING_LAYOUT.judge(lines)
-    new = accepted(judged).drop("line_no").withColumn("source", F.lit("new"))
+    records, rejected = sort_out(RATING_LAYOUT.judge(lines))
+    new = records.withColumn("source", F.lit("new"))
     merged = _latest(folder.read_latest("ratings").unionByName(new))
-    return folder.publish(ratings=merged, quarantine=rejected(judged))["ratings"]
+    return folder.publish(ratings=merged, quarantine=rejected)["ratings"]
 
 
 def _latest(candidates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.graph.alternation import alternate
 from reeltally.operators.joins import lookup
 from reeltally.operators.reshape import union_tagged
-from reeltally.operators.skew import hot_keys, measured
+from reeltally.operators.skew import measured
 from reeltally.plans.dimensions import HIGHEST_SCORE, LOWEST_SCORE, identified, on_scale
 
 
@@ -36,7 +36,7 @@ class BiasModel:
         known = pairs = measured(pairs, "pairs")
         for key, side in (("user_id", self.users), ("movie_id", self.movies)):
             offsets = side.select(key, F.col("offset").alias(f"{key}_offset"))
-            known = lookup(known, offsets, key, "left", hot_keys(pairs, key))
+            known = lookup(known, offsets, key, "left", like=pairs)
         user, movie = F.col("user_id_offset"), F.col("movie_id_offset")
         score = self.mean + F.zeroifnull(user) + F.zeroifnull(movie)
         return known.select(

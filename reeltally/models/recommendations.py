@@ -9,7 +9,8 @@ from reeltally.graph.overlap import nearest_movies
 from reeltally.graph.tile import cosine, shared_users
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
-from reeltally.operators.ranking import first_k_per_group, number_rows, sort_by_measure
+from reeltally.operators.ranking import Order, first_k_per_group, number_rows, sort_by_measure
+from reeltally.operators.skew import SALT, HotKeys, hot_keys, partition_count, piece_count
 from reeltally.plans.dimensions import identified, liked, rated_pairs
 from reeltally.sources.scratch import materialize
 
@@ -60,20 +61,38 @@ def recommend_movies(
 
 
 def _best_unseen(links: DataFrame, nearest: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` unseen movies with the most ``weight`` from their linked movies."""
+    """Each user's ``k`` unseen movies with the most ``weight`` from their linked movies.
+
+    Offers are shuffled as one list per link, and only unpacked in the task that adds them up.
+    """
     offer = F.struct(F.col("other_id").alias("movie_id"), "weight")
     lists = nearest.groupBy("movie_id").agg(F.collect_list(offer).alias("offers"))
-    offers = lookup(links, materialize(lists, "neighbors"), "movie_id").select(
-        "user_id", F.inline("offers")
-    )
-    # A seen movie rides along as a row without weight, which saves a join of the summed offers.
+    offered = lookup(links, materialize(lists, "neighbors"), "movie_id").select("user_id", "offers")
+
+    # A seen movie rides along as an offer without weight, which saves joining the summed offers.
+    veto = F.struct("movie_id", F.lit(None).cast("bigint").alias("weight"))
+    offered = offered.union(seen.select("user_id", F.array(veto)))
+
     scores = (
-        offers.unionByName(seen.select(PAIR), allowMissingColumns=True)
-        .groupBy(PAIR)
+        _by_user(offered, hot_keys(seen, "user_id"))
+        .select("user_id", SALT, F.inline("offers"))
+        .groupBy("user_id", SALT, "movie_id")
         .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
         .where(~F.col("seen"))
     )
-    return _first_k(scores, k)
+    return _first_k(first_k_per_group(scores, ["user_id", SALT], _best_first(), k), k)
+
+
+def _by_user(offered: DataFrame, hot_users: HotKeys) -> DataFrame:
+    """Partition lists of offers by user. A hot user's lists are taken apart and split by movie."""
+    pieces = piece_count(F.col("user_id"), hot_users)
+    singly = F.transform("offers", lambda offer: F.array(offer))
+    lists = F.explode(F.when(pieces > 1, singly).otherwise(F.array("offers")))
+    return (
+        offered.select("user_id", lists.alias("offers"))
+        .withColumn(SALT, F.pmod(F.hash(F.col("offers")[0]["movie_id"]), pieces))
+        .repartition(4 * partition_count(offered), "user_id", SALT)
+    )
 
 
 def _chart_for(users: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,5 +108,9 @@ def _chart_for(users: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _first_k(scores: DataFrame, k: int) -> DataFrame:
-    best = first_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k)
+    best = first_k_per_group(scores, ["user_id"], _best_first(), k)
     return best.select("user_id", "position", "movie_id", "score")
+
+
+def _best_first() -> Order:
+    return [F.desc("score"), "movie_id"]

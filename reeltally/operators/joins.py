@@ -18,32 +18,38 @@ from pyspark.sql import functions as F
 from reeltally.operators.skew import (
     SALT,
     HotKeys,
+    gather,
     hot_keys,
     is_small,
     piece_count,
     replicate,
     scatter,
 )
-from reeltally.session import shuffle_partitions
 
 # A stream cannot be sampled ahead, so each of its keys is cut into this many pieces.
 STREAM_PIECES = 16
 
 
 def lookup(
-    fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", hot: HotKeys | None = None
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that no fact key can overload.
 
-    ``dim`` should have few rows per key. Pass ``hot`` where the fact's hot keys are known, or are
-    cheaper to find in the table that it is derived from.
+    ``dim`` should have few rows per key. The fact is sampled for hot keys, unless they are given
+    as ``hot``. If it is costly to compute, name a table ``like`` it to sample instead.
     """
     if is_small(dim):
         return fact.join(F.broadcast(dim), on, how)
     if fact.isStreaming:
         pieces = F.lit(STREAM_PIECES)
     else:
-        hot = hot_keys(fact, on) if hot is None else hot
+        if hot is None:
+            hot = hot_keys(fact if like is None else like, on)
         if not hot:
             return fact.join(dim, on, how)
         pieces = piece_count(F.col(on), hot)
@@ -55,9 +61,9 @@ def join_lookup(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     return lookup(fact, dim, on, "left")
 
 
-def join_semi(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
+def join_semi(fact: DataFrame, dim: DataFrame, on: str, like: DataFrame | None = None) -> DataFrame:
     """Keep the fact rows whose key is in the dimension. Repeated keys never multiply them."""
-    return lookup(fact, dim.select(on).distinct(), on, "left_semi")
+    return lookup(fact, dim.select(on).distinct(), on, "left_semi", like=like)
 
 
 def join_inner(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
@@ -71,11 +77,12 @@ def join_star(
     inner: Sequence[tuple[DataFrame, str]] = (),
 ) -> DataFrame:
     """Keep the fact rows that every ``(dimension, key)`` knows, with the columns of ``inner``."""
+    rows = fact
     for dim, on in semi:
-        fact = join_semi(fact, dim, on)
+        rows = join_semi(rows, dim, on, like=fact)
     for dim, on in inner:
-        fact = join_inner(fact, dim, on)
-    return fact
+        rows = lookup(rows, dim, on, like=fact)
+    return rows
 
 
 @contextmanager
@@ -86,14 +93,11 @@ def repeated_lookup(fact: DataFrame, on: str) -> Iterator[Callable[[DataFrame],
     dimension. A lost cache block is rebuilt from ``fact``. Store results before the block ends.
     """
     hot = hot_keys(fact, on)
-    pieces = piece_count(F.col(on), hot)
-    keys = [on, SALT] if hot else [on]
-    placed = scatter(fact, pieces) if hot else fact
-    placed = placed.repartition(shuffle_partitions(fact.sparkSession), *keys).persist()
+    placed = gather(fact, on, hot).persist()
 
     def join(dim: DataFrame) -> DataFrame:
-        copies = replicate(dim, pieces) if hot else dim
-        return placed.join(copies.hint("shuffle_hash"), keys).drop(SALT)
+        copies = replicate(dim, piece_count(F.col(on), hot)) if hot else dim
+        return placed.join(copies.hint("shuffle_hash"), [on, SALT] if hot else on).drop(SALT)
 
     try:
         yield join

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.skew import SALT, replicate, scatter
-from reeltally.session import shuffle_partitions
+from reeltally.operators.skew import SALT, partition_count, replicate, scatter
 from reeltally.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -78,7 +77,7 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, by: Sequence[str] = ())
     ranks = levels.select(*by, measure, (so_far - F.col("_tied") + 1).alias("rank"))
     ranks = ranks.where(F.col("rank") <= k)
     if by:
-        pieces = F.lit(shuffle_partitions(df.sparkSession))
+        pieces = F.lit(partition_count(df))
         ranked = scatter(df, pieces).join(replicate(ranks, pieces), [*by, measure, SALT])
     else:
         # Without groups there are at most k ranks.

@@ -14,6 +14,7 @@ from reeltally.sources.scratch import materialize
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
+MIN_PARTITION_BYTES = 2**20
 
 # A key with fewer sampled rows than this is harmless, whatever its share.
 MIN_SAMPLED_ROWS = 20
@@ -22,16 +23,26 @@ MIN_SAMPLED_ROWS = 20
 HotKeys = Mapping[object, int]
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all the stored data that ``df`` is computed from. This starts no job."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether all the data behind ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    This adds up the sizes of the stored inputs and starts no job. To have a derived table judged
-    by its own size, pass it through :func:`measured`.
+    To have a derived table judged by its own size, pass it through :func:`measured`.
     """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) <= limit
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def partition_count(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or just one per core if ``df`` cannot fill them."""
+    spark = df.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes(df) // MIN_PARTITION_BYTES)
+    return min(needed, shuffle_partitions(spark))
 
 
 def measured(df: DataFrame, label: str) -> DataFrame:
@@ -85,3 +96,11 @@ def scatter(df: DataFrame, pieces: Column) -> DataFrame:
 def replicate(df: DataFrame, pieces: Column) -> DataFrame:
     """Copy each row into all of its key's pieces, to meet the rows that :func:`scatter` placed."""
     return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def gather(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Bring each key's rows into one partition; those of a hot key into several, by ``SALT``."""
+    partitions = partition_count(df)
+    if not hot:
+        return df.repartition(partitions, key)
+    return scatter(df, piece_count(F.col(key), hot)).repartition(partitions, key, SALT)

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from reeltally.operators.aggregates import having_between, sum_count_avg
 from reeltally.operators.joins import join_inner, join_star
 from reeltally.operators.ranking import bottom_k, number_rows, sort_by_measure
-from reeltally.plans.dimensions import GENDERS, Band, current_movies, current_users, identified
+from reeltally.plans.dimensions import (
+    GENDERS,
+    Band,
+    current_movies,
+    current_users,
+    identified,
+    with_records,
+)
 
 # The digits of a zip that name the country, a region, a district and the zip itself.
 AREA_WIDTHS = (0, 1, 3, 5)
@@ -55,7 +62,7 @@ def youngest_audiences(
         .withColumnRenamed("mean", "avg_age")
     )
     youngest = bottom_k(audiences, "avg_age", k, ["movie_id"])
-    titled = youngest.join(current_movies(movies), "movie_id", "left")
+    titled = with_records(youngest, movies, "movie_id")
     return titled.select("movie_id", "title", "n_raters", "avg_age")
 
 

@@ -12,6 +12,7 @@ from reeltally.functions.tags import tag_set
 from reeltally.operators.aggregates import dedupe_last
 from reeltally.operators.filters import filter_any_tag, filter_equals
 from reeltally.operators.joins import join_inner, join_semi
+from reeltally.operators.skew import is_small, measured
 
 GENDERS = ("M", "F")
 LOWEST_SCORE = 1.0
@@ -29,6 +30,14 @@ def current_movies(movies: DataFrame) -> DataFrame:
     return _current(movies, "movie_id")
 
 
+def with_records(few: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Attach the current record to a few rows, without working out those of everyone else."""
+    if not is_small(records):
+        few = measured(few, "selection")
+        records = join_semi(records, few, key)
+    return few.join(_current(records, key), key, "left")
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """Each movie's current genres, as an array of distinct non-empty tags."""
     return current_movies(movies).select("movie_id", tag_set("genres").alias("genres"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import month_start
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.joins import join_inner
-from reeltally.plans.dimensions import current_users, on_scale, per_genre
+from reeltally.operators.joins import join_star
+from reeltally.plans.dimensions import current_users, movie_genres, on_scale, per_genre
 
 # A sketch of 2^14 registers counts distinct values with a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -50,14 +50,14 @@ def audience_age_quantiles(ratings: DataFrame, users: DataFrame, movies: DataFra
     has no error.
     """
     ages = current_users(users).where(F.col("age").isNotNull()).select("user_id", "age")
-    aged = join_inner(ratings, ages, "user_id").select("movie_id", "age")
+    aged = join_star(ratings, inner=[(ages, "user_id"), (movie_genres(movies), "movie_id")])
     genre = Window.partitionBy("genre")
     percentiles = (
         F.min(F.when(100 * F.col("so_far") >= p * F.col("n_ages"), F.col("age"))).alias(f"p{p}")
         for p in AGE_PERCENTILES
     )
     return (
-        count_by(per_genre(aged, movies), ["genre", "age"])
+        count_by(aged.withColumn("genre", F.explode("genres")), ["genre", "age"])
         .withColumn("so_far", F.sum("n").over(genre.orderBy("age")))
         .withColumn("n_ages", F.sum("n").over(genre))
         .groupBy("genre", "n_ages")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import is_usable_time, month_number, month_start, utc_date
 from reeltally.operators.aggregates import count_by, having_count_above, sum_count_avg
-from reeltally.operators.joins import join_lookup, lookup
+from reeltally.operators.joins import join_lookup, join_star
 from reeltally.operators.skew import measured
 from reeltally.plans.dimensions import current_users, identified, on_scale
 
@@ -74,7 +74,7 @@ def contrarian_raters(ratings: DataFrame, more_than: int = 50) -> DataFrame:
     scores = on_scale(identified(ratings)).select("user_id", "movie_id", "rating")
     active = measured(having_count_above(scores, ["user_id"], more_than), "active")
     movies = measured(sum_count_avg(scores, ["movie_id"], "rating").drop("mean"), "movie-totals")
-    of_active = lookup(lookup(scores, active, "user_id", "left_semi"), movies, "movie_id")
+    of_active = join_star(scores, semi=[(active, "user_id")], inner=[(movies, "movie_id")])
 
     own = Window.partitionBy("user_id", "movie_id")
     rating, times, consensus = F.col("rating"), F.col("times"), F.col("consensus")

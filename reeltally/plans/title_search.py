@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.tags import tag_list
 from reeltally.operators.joins import lookup
-from reeltally.operators.skew import measured
-from reeltally.session import shuffle_partitions
+from reeltally.operators.skew import measured, partition_count
 
 # A title's opening is the longest of these numbers of characters that it has.
 OPENING_WIDTHS = (12, 4, 1)
@@ -69,7 +68,7 @@ def _stretches(texts: DataFrame, titles: DataFrame) -> DataFrame:
 
     # The look-ahead gives the characters from every place in a single pass over the text.
     ahead = F.regexp_extract_all("titles", F.lit(f"(?s)(?=(.{{1,{max(widths)}}}))."), 1)
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
+    texts = texts.repartition(partition_count(texts), "text_id")
     places = texts.select("text_id", F.posexplode(ahead).alias("place", "ahead")).select(
         "text_id",
         "place",

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import first_token
-from reeltally.ingest.layouts import OK, SHORT, accepted, rejected
+from reeltally.ingest.layouts import OK, SHORT, sort_out
 from reeltally.operators.aggregates import having_count_above
 from reeltally.operators.filters import filter_nonblank
 from reeltally.operators.ranking import text_key
 from reeltally.operators.reshape import with_computed
 from reeltally.reports.output import publish_report
+from reeltally.sources.files import refuse_existing
 from reeltally.sources.sinks import write_tsv
 from reeltally.sources.text import Paths, read_lines
 
@@ -31,9 +32,11 @@ def publish(
 
     A line's user is the text of its first token, so ``01`` and ``1`` are different users.
     """
+    refuse_existing(spark, output)
     lines = with_computed(filter_nonblank(read_lines(spark, ratings)), user_id=first_token("line"))
     judged = lines.withColumn("status", F.when(F.col("user_id") == "", SHORT).otherwise(OK))
-    return publish_report(output, active_users(accepted(judged), n), _write, rejected(judged))
+    raters, rejected = sort_out(judged)
+    return publish_report(output, lambda: active_users(raters, n), _write, rejected)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

@@ -20,7 +20,7 @@ _REJECTED = "_tables/rejected"
 
 def publish_report(
     output: str,
-    rows: DataFrame,
+    compute_rows: Callable[[], DataFrame],
     write_text: Callable[[DataFrame, str], None],
     rejected_lines: DataFrame,
 ) -> DataFrame:
@@ -28,14 +28,18 @@ def publish_report(
 
     ``write_text`` is given the rows and the existing folder to add its text files to.
     """
-    spark = rows.sparkSession
+    spark = rejected_lines.sparkSession
+
+    def write_rows(folder: str) -> DataFrame:
+        rows = store_table(compute_rows(), f"{folder}/{_ROWS}")
+        write_text(rows, folder)
+        return rows
+
     with publishing(spark, output) as draft:
-        run_together(
-            spark,
-            lambda: write_text(store_table(rows, f"{draft}/{_ROWS}"), draft),
-            lambda: set_aside(rejected_lines, draft),
+        drafted, _ = run_together(
+            spark, lambda: write_rows(draft), lambda: set_aside(rejected_lines, draft)
         )
-    return spark.read.schema(rows.schema).parquet(f"{output}/{_ROWS}")
+    return spark.read.schema(drafted.schema).parquet(f"{output}/{_ROWS}")
 
 
 def set_aside(rejected_lines: DataFrame, folder: str) -> None:

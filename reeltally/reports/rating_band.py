@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import fixed_decimals, tab_separated
-from reeltally.ingest.layouts import Field, Layout, accepted, rejected
+from reeltally.ingest.layouts import Field, Layout, sort_out
 from reeltally.operators.aggregates import having_between
 from reeltally.operators.ranking import number_rows, sort_by_text_key
 from reeltally.plans.dimensions import Band
 from reeltally.reports.output import publish_report
+from reeltally.session import run_together
 from reeltally.sources.files import refuse_existing
 from reeltally.sources.sinks import write_report
 from reeltally.sources.text import Paths, scan_routed
@@ -54,9 +55,12 @@ def publish(
     """
     refuse_existing(spark, output)
     routed = scan_routed(spark, inputs)
-    judged = {route: layout.judge(routed[route]) for route, layout in _LINES.items()}
-    tables = {route: accepted(lines) for route, lines in judged.items()}
-    bad_lines = reduce(DataFrame.unionByName, map(rejected, judged.values()))
+
+    def parse(route: str) -> tuple[DataFrame, DataFrame]:
+        return sort_out(_LINES[route].judge(routed[route]), keep_order=route == "movies")
+
+    tables, bad_lines = zip(*run_together(spark, *(partial(parse, route) for route in _LINES)))
+    rejected = reduce(DataFrame.unionByName, bad_lines)
     write = partial(
         write_report,
         line=tab_separated(*_COLUMNS),
@@ -64,4 +68,4 @@ def publish(
         mode="append",
         single_file=single_file,
     )
-    return publish_report(output, movies_in_rating_band(**tables, band=band), write, bad_lines)
+    return publish_report(output, lambda: movies_in_rating_band(*tables, band), write, rejected)

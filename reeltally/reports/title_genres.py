@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.ingest.layouts import Field, Layout, accepted, rejected
+from reeltally.ingest.layouts import Field, Layout, sort_out
 from reeltally.operators.aggregates import string_agg_distinct
 from reeltally.operators.filters import filter_contained_in
 from reeltally.operators.reshape import explode_tags
 from reeltally.reports.output import publish_report
+from reeltally.sources.files import refuse_existing
 from reeltally.sources.sinks import write_tsv
 from reeltally.sources.text import Paths, read_lines
 
@@ -27,9 +28,9 @@ def genres_of_titles(movies: DataFrame, titles: str) -> DataFrame:
 
 def publish(spark: SparkSession, movies: Paths, output: str, titles: str) -> DataFrame:
     """Publish the genres as one comma-separated line, or an empty report."""
-    judged = _MOVIE_LINE.judge(read_lines(spark, movies))
-    rows = genres_of_titles(accepted(judged), titles)
-    return publish_report(output, rows, _write, rejected(judged))
+    refuse_existing(spark, output)
+    records, rejected = sort_out(_MOVIE_LINE.judge(read_lines(spark, movies)))
+    return publish_report(output, lambda: genres_of_titles(records, titles), _write, rejected)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

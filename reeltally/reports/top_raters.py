@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import as_text
-from reeltally.ingest.layouts import Field, Layout, accepted, rejected
+from reeltally.ingest.layouts import Field, Layout, sort_out
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.ranking import number_rows, sort_by_measure, text_key, top_k_with_ties
-from reeltally.plans.dimensions import current_users
+from reeltally.plans.dimensions import with_records
 from reeltally.reports.output import publish_report
 from reeltally.sources.files import refuse_existing
 from reeltally.sources.sinks import write_report
@@ -34,7 +34,7 @@ def top_raters(ratings: DataFrame, users: DataFrame, k: int = DEFAULT_SIZE) -> D
     """
     counts = count_by(ratings.where(F.col("user_id").isNotNull()), ["user_id"], "n_ratings")
     winners = top_k_with_ties(counts, "n_ratings", k)
-    described = winners.join(current_users(users), "user_id", "left").select(*_COLUMNS)
+    described = with_records(winners, users, "user_id").select(*_COLUMNS)
     return number_rows(sort_by_measure(described, "n_ratings", [text_key("user_id")]))
 
 
@@ -43,11 +43,10 @@ def publish(
 ) -> DataFrame:
     """Publish the top raters as one ordered file with a header. Ages are printed as written."""
     refuse_existing(spark, output)
-    rating_lines = _RATING_LINE.judge(read_lines(spark, ratings))
-    user_lines = _USER_LINE.judge(read_lines(spark, users))
-    rows = top_raters(accepted(rating_lines), accepted(user_lines), k)
-    bad_lines = rejected(rating_lines).unionByName(rejected(user_lines))
-    return publish_report(output, rows, _write, bad_lines)
+    raters, bad_ratings = sort_out(_RATING_LINE.judge(read_lines(spark, ratings)))
+    records, bad_users = sort_out(_USER_LINE.judge(read_lines(spark, users)), keep_order=True)
+    rejected = bad_ratings.unionByName(bad_users)
+    return publish_report(output, lambda: top_raters(raters, records, k), _write, rejected)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

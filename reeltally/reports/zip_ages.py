@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import tab_separated
-from reeltally.ingest.layouts import Field, Layout, accepted, rejected
+from reeltally.ingest.layouts import Field, Layout, sort_out
 from reeltally.operators.aggregates import avg_by
 from reeltally.operators.ranking import bottom_k
 from reeltally.reports.output import publish_report, read_rejected, set_aside
@@ -45,12 +45,12 @@ def stage_means(spark: SparkSession, users: Paths, staging: str) -> None:
     """Publish the mean of every zip as ``zip<TAB>mean`` lines, which a tab in a zip would spoil."""
     judged = _USER_LINE.judge(read_lines(spark, users))
     status = F.when(F.col("zip").contains("\t"), TAB_IN_ZIP).otherwise(F.col("status"))
-    judged = judged.withColumn("status", status)
+    records, rejected = sort_out(judged.withColumn("status", status))
     with publishing(spark, staging) as draft:
         run_together(
             spark,
-            lambda: write_tsv(zip_means(accepted(judged)), draft, mode="append"),
-            lambda: set_aside(rejected(judged), draft),
+            lambda: write_tsv(zip_means(records), draft, mode="append"),
+            lambda: set_aside(rejected, draft),
         )
 
 
@@ -63,8 +63,8 @@ def publish(spark: SparkSession, users: Paths, output: str, k: int = DEFAULT_SIZ
     staging = output.rstrip("/") + STAGING_SUFFIX
     if not exists(spark, staging):
         stage_means(spark, users, staging)
-    rows = youngest_of(scan_tsv(spark, staging, STAGED_SCHEMA), k)
-    return publish_report(output, rows, _write, read_rejected(spark, staging))
+    means, rejected = scan_tsv(spark, staging, STAGED_SCHEMA), read_rejected(spark, staging)
+    return publish_report(output, lambda: youngest_of(means, k), _write, rejected)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

@@ -2,16 +2,19 @@
 
 The jobs that read files can then be run again on any past export. Every task writes its own
 share, so a large file comes back as several pieces named
-``<place>-<file key>-<base name>-<number>.txt``. The base name stays in them for routing.
+``<place>_<file key>_<base name>_<number>.txt``. The base name stays in them for routing.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.session import run_together
-from reeltally.sources.files import child_names, make_folder, move
+from reeltally.sources.files import make_folder, matching_paths, move
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table
 from reeltally.sources.text import BYTE_ORDER_MARK, base_name
@@ -33,19 +36,16 @@ def unpack_lines(lines: DataFrame, keep_order: Column | None = None) -> str:
     # Readers drop a mark at the start of a file, so a line that starts with one gets a piece of
     # its own and a second mark.
     marked = F.col("line").startswith(BYTE_ORDER_MARK)
-    place = F.when(marked, F.col("line_no")).otherwise(F.col("place"))
-    line = F.concat(F.when(marked, BYTE_ORDER_MARK).otherwise(""), "line")
-    safe_name = F.regexp_replace(base_name("file_path"), "[^A-Za-z0-9._-]", "_")
-    piece = F.concat_ws("-", _sortable_hex(place), _file_key("file_path"), safe_name)
+    piece = {
+        "file": F.xxhash64("file_path"),
+        "place": F.when(marked, F.col("line_no")).otherwise(F.col("place")),
+        "name": F.url_encode(base_name("file_path")),
+    }
+    line = F.concat(F.when(marked, BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
+    in_order = pieces.withColumns(piece).sortWithinPartitions(*piece, "line_no")
 
     root = scratch_folder(spark, "unpacked")
-    (
-        pieces.select(piece.alias("piece"), "line_no", line.alias("line"))
-        .sortWithinPartitions("piece", "line_no")
-        .drop("line_no")
-        .write.partitionBy("piece")
-        .text(f"{root}/pieces")
-    )
+    in_order.select(*piece, line).write.partitionBy(*piece).text(f"{root}/pieces")
     _name_pieces(spark, f"{root}/pieces", f"{root}/files")
     return f"{root}/files"
 
@@ -61,8 +61,8 @@ def unpack_tables(spark: SparkSession, data_dir: str, **keep_order: Column | Non
 
 def with_archived_paths(per_piece: DataFrame, lines: DataFrame) -> DataFrame:
     """Replace the ``file_path`` of unpacked pieces by the one that they have in ``lines``."""
-    paths = lines.select("file_path").distinct().withColumn("key", _file_key("file_path"))
-    key = F.split_part(base_name("file_path"), F.lit("-"), F.lit(2))
+    paths = lines.select("file_path").distinct().withColumn("key", F.xxhash64("file_path"))
+    key = F.split_part(base_name("file_path"), F.lit("_"), F.lit(2)).cast("bigint")
     return per_piece.withColumn("key", key).drop("file_path").join(paths, "key").drop("key")
 
 
@@ -82,15 +82,9 @@ def _runs(lines: DataFrame) -> DataFrame:
 
 def _name_pieces(spark: SparkSession, written: str, folder: str) -> None:
     make_folder(spark, folder)
-    for partition in child_names(spark, written):
-        piece = partition.removeprefix("piece=")
-        for number, part in enumerate(child_names(spark, f"{written}/{partition}")):
-            move(spark, f"{written}/{partition}/{part}", f"{folder}/{piece}-{number:06d}.txt")
-
-
-def _file_key(path: str) -> Column:
-    return _sortable_hex(F.xxhash64(path))
-
-
-def _sortable_hex(number: Column) -> Column:
-    return F.lpad(F.hex(number.bitwiseXOR(F.lit(_LOWEST))), 16, "0")
+    for number, path in enumerate(matching_paths(spark, f"{written}/*/*/*/part-*")):
+        file, place, name = (part.partition("=")[2] for part in path.split("/")[-4:-1])
+        # The name was encoded once above, and once more as the name of a partition.
+        plain_name = re.sub("[^A-Za-z0-9._-]", "_", unquote(unquote(name)))
+        piece = f"{int(place) - _LOWEST:020d}_{file}_{plain_name}_{number:06d}.txt"
+        move(spark, path, f"{folder}/{piece}")

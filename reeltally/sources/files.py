@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that a glob pattern matches."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it is there."""
     system, location = _locate(spark, path)

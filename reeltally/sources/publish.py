@@ -44,9 +44,13 @@ class VersionedFolder:
         """The folder of one version."""
         return f"{self.root}/{_PREFIX}{version:010d}"
 
+    def next_path(self) -> str:
+        """The folder of the version to be published next."""
+        return self.path(max(self.versions(), default=-1) + 1)
+
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish the tables as the next version, and return them as stored."""
-        return publish_tables(self.path(max(self.versions(), default=-1) + 1), **tables)
+        return publish_tables(self.next_path(), **tables)
 
     def read_latest(self, name: str) -> DataFrame:
         """One table of the newest version."""

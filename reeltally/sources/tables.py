@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from reeltally.sources.files import exists, move
 
 # The fields of the three kinds of text line, in the order in which they are written.
 USER_FIELDS = "user_id bigint, gender string, age int, occupation int, zip string"
@@ -37,3 +39,18 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_apart(
+    df: DataFrame, condition: Column, folder: str, names: tuple[str, str]
+) -> list[DataFrame]:
+    """Write the rows that meet a condition, and the others, as two new tables in a single pass."""
+    spark = df.sparkSession
+    parted = f"{folder}/_parts"
+    df.withColumn("met", condition.eqNullSafe(True)).write.partitionBy("met").parquet(parted)
+    for name, part in zip(names, (f"{parted}/met=true", f"{parted}/met=false")):
+        if exists(spark, part):
+            move(spark, part, f"{folder}/{name}")
+        else:
+            df.limit(0).write.parquet(f"{folder}/{name}")
+    return [spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name in names]

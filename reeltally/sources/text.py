@@ -30,31 +30,24 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_path`` of every non-empty file below the paths. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(_as_list(paths)).select("_metadata.file_path")
+
+
 def read_lines(
-    spark: SparkSession, paths: Paths, encoding: str = "UTF-8", name_part: str = ""
+    spark: SparkSession, paths: Paths, encoding: str = "UTF-8", only: list[str] | None = None
 ) -> DataFrame:
-    """The line table of all files below the paths whose base name contains ``name_part``.
+    """The line table of all files below the paths, or ``only`` of some from :func:`list_files`.
 
     The reading order is that of the paths, then of the file names, then of the lines. Bytes that
     are not UTF-8 become U+FFFD, unless ``encoding`` names a single-byte encoding.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    inputs = [
-        reader.text(path)
-        .where(F.col("_metadata.file_name").contains(name_part))
-        .select(
-            F.struct(
-                F.lit(place).alias("input"),
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-            ).alias("line_no"),
-            "_metadata.file_path",
-            decoded(F.col("value").cast("binary"), encoding).alias("line"),
-        )
-        for place, path in enumerate([paths] if isinstance(paths, str) else paths)
-    ]
-    return reduce(DataFrame.unionByName, inputs)
+    text = _open_text(spark, paths)
+    if only is not None:
+        text = text.where(F.col("file_path").isin(only))
+    return _in_reading_order(text, encoding)
 
 
 def decoded(data: Column, encoding: str) -> Column:
@@ -68,7 +61,11 @@ def scan_routed(
     spark: SparkSession, paths: Paths, routes: Mapping[str, str] = ROUTES
 ) -> dict[str, DataFrame]:
     """One line table per route, chosen by base name. Files of other routes are never opened."""
-    return {route: read_lines(spark, paths, name_part=part) for route, part in routes.items()}
+    text = _open_text(spark, paths)
+    return {
+        route: _in_reading_order(text.where(F.col("file_name").contains(part)), "UTF-8")
+        for route, part in routes.items()
+    }
 
 
 def scan_delimited(
@@ -107,6 +104,29 @@ def scan_tsv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     return table.replace("", None)
 
 
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _open_text(spark: SparkSession, paths: Paths) -> DataFrame:
+    reader = spark.read.option("recursiveFileLookup", True)
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")]
+    inputs = (
+        reader.text(path).select(F.lit(place).alias("input"), *origin, "value")
+        for place, path in enumerate(_as_list(paths))
+    )
+    return reduce(DataFrame.union, inputs)
+
+
+def _in_reading_order(text: DataFrame, encoding: str) -> DataFrame:
+    row = F.monotonically_increasing_id().alias("row")
+    return text.select(
+        F.struct("input", "file_path", "file_block_start", row).alias("line_no"),
+        "file_path",
+        decoded(F.col("value").cast("binary"), encoding).alias("line"),
+    )
+
+
 def _typed(lines: DataFrame, fields: Column, schema: str, strict: bool) -> DataFrame:
     columns = []
     for place, column in enumerate(StructType.fromDDL(schema)):

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import partition_count
 from reeltally.sources.archive import unpack_lines
 from reeltally.sources.files import child_names, make_folder, move
 from reeltally.sources.scratch import scratch_folder
@@ -31,7 +32,8 @@ def backfill_lines(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_BATC
     """Stream the files of an archived export, a few at a time."""
     folder = unpack_lines(lines)
     per_batch = max(1, math.ceil(len(child_names(job.spark, folder)) / batches))
-    job.run(line_stream(job.spark, folder, maxFilesPerTrigger=per_batch))
+    stream = line_stream(job.spark, folder, maxFilesPerTrigger=per_batch)
+    job.run(stream, partitions=partition_count(lines))
 
 
 def _deliver(job: StreamJob, table: str, rows: DataFrame, batch: Column) -> None:
@@ -43,4 +45,4 @@ def _deliver(job: StreamJob, table: str, rows: DataFrame, batch: Column) -> None
     make_folder(spark, inbox)
     for name in sorted(child_names(spark, waiting), key=lambda name: int(name.partition("=")[2])):
         move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        job.run(table_stream(spark, inbox, table))
+        job.run(table_stream(spark, inbox, table), partitions=partition_count(rows))

@@ -9,8 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltally.session import settings
 from reeltally.sources.tables import SCHEMAS
 
+# Settings that apply to the jobs unless the session has its own.
+STATE_DEFAULTS = {
+    # State grows with the users and movies, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so closed windows can be dropped with the next input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def table_stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """The Parquet files that arrive below a folder, with the declared schema of a table."""
@@ -42,18 +54,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
+    def run(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> None:
         """Process all input that has arrived since the last run, then stop.
 
-        With an interval such as ``"1 minute"``, keep looking for more instead. If one of the
-        job's writes fails, the others are stopped too.
+        With an interval such as ``"1 minute"``, keep looking for more instead. The first run fixes
+        the number of state ``partitions``, by default that of the session's shuffles. If one of
+        the job's writes fails, the others are stopped too.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        if partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(partitions)
+
         with ExitStack() as running:
             queries = []
             for name, writer in self.writers(stream).items():
                 writer.option("checkpointLocation", f"{self.store}/checkpoints/{name}")
-                queries.append(writer.trigger(**trigger).start())
+                with settings(self.spark, chosen):
+                    queries.append(writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]

@@ -6,11 +6,11 @@ import pytest
 
 from reeltally.operators import skew
 from reeltally.reports.edition import Edition
-from reeltally.session import build_session
+from reeltally.session import build_session, settings
 from reeltally.sources.tables import SCHEMAS
 from tests import small_export
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_files, write_tables
+from tests.support import AS_IF_LARGE, write_files, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.plans import estimates, queries
-from tests.support import assert_rows, genre_rows, rows_of, settings, table
+from reeltally.session import settings
+from tests.support import assert_rows, genre_rows, rows_of, table
 
 
 @pytest.fixture(scope="module")

@@ -7,10 +7,9 @@ import pytest
 
 from reeltally.ingest import encoded, export, merges, routing, totals
 from reeltally.ingest.layouts import RATING_LAYOUT
-from reeltally.ingest.loads import load_lines
+from reeltally.ingest.loads import load_files
 from reeltally.sources.publish import VersionedFolder
 from reeltally.sources.tables import read_table, read_tables
-from reeltally.sources.text import read_lines
 from tests.support import (
     assert_rows,
     rows_of,
@@ -32,18 +31,18 @@ def export_of(spark, *lines):
 
 def test_each_file_is_loaded_once_despite_a_stop(spark, tmp_path, store):
     inbox = write_files(tmp_path / "in", {"a": "1::2::3\n1::2::3\n\n1::2\n"})
-    load_lines(read_lines(spark, inbox), RATING_LAYOUT, store.root)
+    load_files(spark, inbox, RATING_LAYOUT, store.root)
     write_files(tmp_path / "in", {"b": "4::5::0.5::60\n4::5::x\n"})
     with stopped_before_publishing("store"):
-        load_lines(read_lines(spark, inbox), RATING_LAYOUT, store.root)
+        load_files(spark, inbox, RATING_LAYOUT, store.root)
     assert store.read_all("rows").count() == 2
 
-    assert load_lines(read_lines(spark, inbox), RATING_LAYOUT, store.root).count() == 2
-    assert load_lines(read_lines(spark, inbox), RATING_LAYOUT, store.root).count() == 0
+    assert load_files(spark, inbox, RATING_LAYOUT, store.root).count() == 2
+    assert load_files(spark, inbox, RATING_LAYOUT, store.root).count() == 0
     loaded = store.read_all("rows").select(RATING_LAYOUT.names)
     assert_rows(loaded, [(1, 2, 3.0, None), (1, 2, 3.0, None), (4, 5, 0.5, 60)])
     assert_rows(
-        store.read_all("quarantine").drop("line_no"),
+        store.read_all("quarantine").select("file_path", "line", "status"),
         [(f"file:{inbox}/a", "1::2", "short"), (f"file:{inbox}/b", "4::5::x", "bad_number")],
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from reeltally.operators import aggregates, filters, joins, ranking, reshape
 from reeltally.operators.sequences import with_neighbors
 from reeltally.operators.skew import hot_keys, is_small
-from tests.support import assert_rows, final_plan, rows_of, settings, table
+from reeltally.session import settings
+from tests.support import assert_rows, final_plan, rows_of, table
 
 N_FACTS = 60_000
 NO_BROADCAST = {

@@ -9,13 +9,13 @@ from reeltally.registry import plain_sql
 from reeltally.reports import active_users, queries, rating_band, title_genres, top_raters, zip_ages
 from reeltally.reports.edition import REPORTS, publish_edition
 from reeltally.reports.output import read_rejected
+from reeltally.session import settings
 from reeltally.sources.tables import MOVIE_FIELDS, RATING_FIELDS, USER_FIELDS
 from reeltally.sources.text import scan_delimited
 from tests import small_export
 from tests.support import (
     assert_rows,
     run_sql,
-    settings,
     stopped_before_publishing,
     table,
     text_files,

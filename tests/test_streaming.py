@@ -66,12 +66,12 @@ def test_a_batch_that_fails_after_a_write_counts_once(spark, awkward_dir, query,
             failures.append(target)
             raise OSError("made-up failure")
 
-    def run_until_done(job, stream):
+    def run_until_done(job, stream, **options):
         try:
-            run(job, stream)
+            run(job, stream, **options)
         except StreamingQueryException as error:
             assert "made-up failure" in str(error)
-            run_until_done(job, stream)
+            run_until_done(job, stream, **options)
 
     with (
         mock.patch.object(files, "move", move_then_fail),
