@@ -164,7 +164,7 @@ def _parser() -> ArgumentParser:
     band = Band()
     arguments = {
         "n": {"type": int, "help": "report users with strictly more ratings than this"},
-        "inputs": {"nargs": "+", "help": "folders with users.dat, movies.dat and ratings.dat files"},
+        "inputs": {"nargs": "+", "help": "folders of users.dat, movies.dat and ratings.dat files"},
         "kind": {"choices": LAYOUTS},
         "job": {"choices": STREAMS},
         "months": {"nargs": "+", "type": _month, "metavar": "YYYY-MM"},
@@ -206,7 +206,8 @@ def _parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
     subparsers.add_parser("list", help="Name the ready-made queries.")
     for command, (handler, names) in commands.items():
-        subparser = subparsers.add_parser(command, help=handler.__doc__, description=handler.__doc__)
+        purpose = handler.__doc__
+        subparser = subparsers.add_parser(command, help=purpose, description=purpose)
         subparser.set_defaults(handler=handler)
         for name in names.split():
             subparser.add_argument(name, **arguments.get(name, {}))

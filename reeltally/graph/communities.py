@@ -45,7 +45,7 @@ def movie_communities(
 
 
 def propagate_labels(ties: DataFrame, iterations: int) -> DataFrame:
-    """A ``label`` per movie, from stored ties ``(movie_id, other_id, weight)`` that go both ways."""
+    """A ``label`` per movie, from stored two-way ties ``(movie_id, other_id, weight)``."""
     all_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
     hot = hot_keys(ties, "other_id")
     labels = ties.groupBy("movie_id").agg(F.sum("weight").alias("strength"))

@@ -18,7 +18,7 @@ _NODE = ["kind", "id"]
 
 
 def dense_rating_core(ratings: DataFrame, k: int = 5) -> DataFrame:
-    """The users and movies that all have at least ``k`` links among each other, with that degree."""
+    """The users and movies that all have a ``degree`` of at least ``k`` among each other."""
     links = materialize(rated_pairs(ratings).toDF("user", "movie"), "links")
     return dense_core(links, {"user": k, "movie": k})
 

@@ -81,7 +81,8 @@ def _votes_in_bursts(ratings: DataFrame, rule: RingRule) -> DataFrame:
     votes = (
         on_scale(identified(ratings))
         .where(is_usable_time(F.col("ts")) & ((rating >= rule.up) | (rating <= rule.down)))
-        .withColumns({"up": rating >= rule.up, "period": F.floor(F.col("ts") / (rule.period_hours * 3600))})
+        .withColumn("up", rating >= rule.up)
+        .withColumn("period", F.floor(F.col("ts") / (rule.period_hours * 3600)))
     )
     timeline = Window.partitionBy("movie_id", "up").orderBy("period")
     during = F.sum("n").over(timeline.rangeBetween(0, 1))

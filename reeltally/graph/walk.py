@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.graph.alternation import alternate
-from reeltally.plans.dimensions import liked, rated_pairs
+from reeltally.plans.dimensions import is_liking, rated_pairs
 from reeltally.sources.scratch import materialize
 
 
@@ -16,7 +16,7 @@ def movie_walk_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0
     Scores of users and movies together sum to 1. The movies' last scores depend only on the users'
     scores before that, and so on back, so each iteration has to work out just one side.
     """
-    links = materialize(rated_pairs(liked(ratings)), "likes")
+    links = materialize(rated_pairs(ratings.where(is_liking("rating"))), "likes")
     n_nodes = sum(links.agg(F.count_distinct("user_id"), F.count_distinct("movie_id")).first())
     even_share = 1 / max(n_nodes, 1)
 

@@ -29,11 +29,11 @@ def load_encoded_movies(files: DataFrame, output: str) -> DataFrame:
 
     ``damaged`` marks the lines in which decoding had to replace something.
     """
-    judged = MOVIE_LAYOUT.judge(decode_lines(files))
+    checked = MOVIE_LAYOUT.validate(decode_lines(files))
     damaged = F.col("line").contains("\N{REPLACEMENT CHARACTER}").alias("damaged")
     valid = F.col("status") == OK
     return publish_tables(
         output,
-        movies=judged.where(valid).select("file_id", "line_in_file", *MOVIE_LAYOUT.names, damaged),
-        quarantine=judged.where(~valid).drop(*MOVIE_LAYOUT.names),
+        movies=checked.where(valid).select("file_id", "line_in_file", *MOVIE_LAYOUT.names, damaged),
+        quarantine=checked.where(~valid).drop(*MOVIE_LAYOUT.names),
     )["movies"]

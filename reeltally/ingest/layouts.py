@@ -52,7 +52,7 @@ class Layout:
         """The columns that the layout gives."""
         return [field.name for field in self.fields if field.name]
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def validate(self, lines: DataFrame) -> DataFrame:
         """The non-empty lines with a ``status``, and with their values if that is ``ok``."""
         texts = tokens("line") if self.tokenized else split_fields("line")
         named = [(field, F.get("_texts", i)) for i, field in enumerate(self.fields) if field.name]
@@ -93,7 +93,7 @@ RATING_LAYOUT = Layout(
 )
 
 
-def sort_out(judged: DataFrame, keep_order: bool = False) -> tuple[DataFrame, DataFrame]:
+def sort_out(checked: DataFrame, keep_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """The values of the valid lines, and the place, text and status of the others.
 
     Large input is read and parsed once for both. The valid rows have their ``line_no`` only if
@@ -101,7 +101,7 @@ def sort_out(judged: DataFrame, keep_order: bool = False) -> tuple[DataFrame, Da
     """
     invalid = F.col("status") != OK
     origin = ["file_path", "line"] if keep_order else ["line_no", "file_path", "line"]
-    slim = judged.withColumns({name: F.when(invalid, F.col(name)) for name in origin})
+    slim = checked.withColumns({name: F.when(invalid, F.col(name)) for name in origin})
     parsed = measured(slim, "parsed")
     return (
         parsed.where(~invalid).drop(*origin, "status"),
@@ -119,5 +119,5 @@ def lenient_users(lines: DataFrame) -> DataFrame:
     layout = Layout(USER_LAYOUT.fields, tokenized=True)
     width = len(layout.fields)
     differs = F.slice(tokens("line"), 1, width) != F.slice(split_fields("line"), 1, width)
-    readable = layout.judge(lines).where(F.col("status") == OK)
+    readable = layout.validate(lines).where(F.col("status") == OK)
     return readable.select("line_no", *layout.names, differs.alias("differs"))

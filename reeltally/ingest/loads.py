@@ -37,14 +37,14 @@ def load_lines(lines: DataFrame, layout: Layout, store: str) -> DataFrame:
     spark = lines.sparkSession
     folder = VersionedFolder(spark, store)
     valid = F.col("status") == OK
-    judged = layout.judge(_not_loaded(lines, folder))
-    judged = judged.withColumn("line", F.when(~valid, F.col("line")))
+    checked = layout.validate(_not_loaded(lines, folder))
+    checked = checked.withColumn("line", F.when(~valid, F.col("line")))
 
     version = folder.next_path()
     with publishing(spark, version) as draft:
-        rows, quarantine = store_apart(judged, valid, draft, ("rows", "quarantine"))
+        rows, quarantine = store_apart(checked, valid, draft, ("rows", "quarantine"))
         count_by(rows.union(quarantine), ["file_path"], "n_lines").write.parquet(f"{draft}/files")
-    stored = spark.read.schema(judged.schema).parquet(f"{version}/rows", f"{version}/quarantine")
+    stored = spark.read.schema(checked.schema).parquet(f"{version}/rows", f"{version}/quarantine")
     return stored.select("line_no", "status", *layout.names)
 
 

@@ -29,7 +29,7 @@ def merge_users(lines: DataFrame, store: str) -> DataFrame:
     ``unchanged`` (the line said the same) or ``kept`` (there was no line).
     """
     folder = VersionedFolder(lines.sparkSession, store)
-    records, rejected = sort_out(USER_LAYOUT.judge(lines), keep_order=True)
+    records, rejected = sort_out(USER_LAYOUT.validate(lines), keep_order=True)
     stored = folder.read_latest("users").select(*USER_LAYOUT.names)
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -78,7 +78,7 @@ def apply_catalog_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 def replace_catalog(lines: DataFrame, store: str) -> DataFrame:
     """Make a full export the stored catalog; publish and return the ``changes`` that it took."""
     folder = VersionedFolder(lines.sparkSession, store)
-    records, rejected = sort_out(MOVIE_LAYOUT.judge(lines), keep_order=True)
+    records, rejected = sort_out(MOVIE_LAYOUT.validate(lines), keep_order=True)
     old = folder.read_latest("movies")
     changes = materialize(catalog_changes(old, current_movies(records)), "changes")
     return folder.publish(
@@ -101,7 +101,7 @@ def merge_ratings(lines: DataFrame, store: str) -> DataFrame:
     the store was started with, and ``new`` for those that an export has brought.
     """
     folder = VersionedFolder(lines.sparkSession, store)
-    records, rejected = sort_out(RATING_LAYOUT.judge(lines))
+    records, rejected = sort_out(RATING_LAYOUT.validate(lines))
     new = records.withColumn("source", F.lit("new"))
     merged = _latest(folder.read_latest("ratings").unionByName(new))
     return folder.publish(ratings=merged, quarantine=rejected)["ratings"]

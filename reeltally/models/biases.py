@@ -39,11 +39,9 @@ class BiasModel:
             known = lookup(known, offsets, key, "left", like=pairs)
         user, movie = F.col("user_id_offset"), F.col("movie_id_offset")
         score = self.mean + F.zeroifnull(user) + F.zeroifnull(movie)
-        return known.select(
-            *pairs.columns,
-            F.greatest(F.least(score, F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE)).alias("prediction"),
-            (user.isNull() | movie.isNull()).alias("cold"),
-        )
+        clipped = F.greatest(F.least(score, F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
+        cold = user.isNull() | movie.isNull()
+        return known.select(*pairs.columns, clipped.alias("prediction"), cold.alias("cold"))
 
 
 def fit_biases(ratings: DataFrame, damping: float = 10.0, iterations: int = 10) -> BiasModel:

@@ -11,7 +11,7 @@ from reeltally.models import biases, genre_suggestions, recommendations, segment
 from reeltally.plans.dimensions import on_scale, rated_pairs
 from reeltally.sources.tables import read_table, read_tables
 
-# Ratings loaded from this day on are kept from the predictive models, to judge them by.
+# Ratings loaded from this day on are kept from the predictive models, to test them on.
 HOLDOUT_START = dt.date(2023, 10, 1)
 
 

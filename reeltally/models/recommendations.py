@@ -11,7 +11,7 @@ from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import Order, first_k_per_group, number_rows, sort_by_measure
 from reeltally.operators.skew import SALT, HotKeys, hot_keys, partition_count, piece_count
-from reeltally.plans.dimensions import identified, liked, rated_pairs
+from reeltally.plans.dimensions import identified, is_liking, rated_pairs
 from reeltally.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
@@ -28,10 +28,12 @@ def also_liked(
     A movie's ``score`` adds up the fans that it shares with each of the user's liked movies that
     has it among its nearest ``neighbors``.
     """
-    likes = materialize(rated_pairs(liked(ratings)), "likes")
+    pairs = identified(ratings).groupBy(PAIR).agg(F.bool_or(is_liking("rating")).alias("likes"))
+    pairs = materialize(pairs, "pairs")
+    likes = pairs.where("likes").select(PAIR)
     nearest = nearest_movies(likes, neighbors, min_shared, shared_users)
     weighted = nearest.withColumnRenamed("n_shared", "weight")
-    return _best_unseen(likes, weighted, identified(ratings), k)
+    return _best_unseen(likes, weighted, pairs, k)
 
 
 def recommend_movies(

@@ -29,8 +29,8 @@ def taste_segments(
 def taste_profiles(ratings: DataFrame, movies: DataFrame, min_points: int) -> DataFrame:
     """Each user's ``n_points``, one per rating and genre, and the ``profile`` of their shares."""
     points = materialize(genre_points(ratings, movies), "points")
-    by_use = points.groupBy("genre").agg(F.sum("n_ratings").alias("n")).orderBy(F.desc("n"), "genre")
-    genres = [row.genre for row in by_use.limit(MAX_GENRES).collect()]
+    use = points.groupBy("genre").agg(F.sum("n_ratings").alias("n"))
+    genres = [row.genre for row in use.orderBy(F.desc("n"), "genre").limit(MAX_GENRES).collect()]
 
     # A genre that is not listed is at position 0.
     dimension = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre"))

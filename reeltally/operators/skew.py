@@ -32,14 +32,14 @@ def input_bytes(df: DataFrame) -> int:
 def is_small(df: DataFrame) -> bool:
     """Whether all the data behind ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    To have a derived table judged by its own size, pass it through :func:`measured`.
+    To have a derived table assessed by its own size, pass it through :func:`measured`.
     """
     settings = df.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def partition_count(df: DataFrame) -> int:
-    """The session's number of shuffle partitions, or just one per core if ``df`` cannot fill them."""
+    """The session's number of shuffle partitions, or one per core if ``df`` cannot fill them."""
     spark = df.sparkSession
     needed = max(spark.sparkContext.defaultParallelism, input_bytes(df) // MIN_PARTITION_BYTES)
     return min(needed, shuffle_partitions(spark))

@@ -59,9 +59,9 @@ def on_scale(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").between(LOWEST_SCORE, HIGHEST_SCORE))
 
 
-def liked(ratings: DataFrame) -> DataFrame:
-    """The rows whose rating is from four to five stars."""
-    return ratings.where(F.col("rating").between(LOWEST_LIKING, HIGHEST_SCORE))
+def is_liking(rating: str) -> Column:
+    """Whether a rating is from four to five stars."""
+    return F.col(rating).between(LOWEST_LIKING, HIGHEST_SCORE)
 
 
 def identified(ratings: DataFrame) -> DataFrame:

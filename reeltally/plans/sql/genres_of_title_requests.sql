@@ -1,5 +1,6 @@
 WITH matches AS (
-  SELECT request_id, rtrim(genres, '|') AS genres, count(*) OVER (PARTITION BY request_id) AS n_matches
+  SELECT request_id, rtrim(genres, '|') AS genres,
+         count(*) OVER (PARTITION BY request_id) AS n_matches
   FROM title_requests JOIN movies ON contains(titles, title)
 )
 SELECT request_id, n_matches, string_agg(DISTINCT genre, ',' ORDER BY genre) AS genres

@@ -9,7 +9,8 @@ WITH current_movies AS (
   SELECT * FROM ratings WHERE movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
 ), scores AS (
   SELECT movie_id, count(*) AS n_ratings,
-         (sum(rating) + 25 * (SELECT sum(rating) / count(*) FROM counted)) / (count(*) + 25) AS score
+         (sum(rating) + 25 * (SELECT sum(rating) / count(*) FROM counted))
+           / (count(*) + 25) AS score
   FROM counted GROUP BY 1
 )
 SELECT genre,

@@ -34,8 +34,8 @@ def publish(
     """
     refuse_existing(spark, output)
     lines = with_computed(filter_nonblank(read_lines(spark, ratings)), user_id=first_token("line"))
-    judged = lines.withColumn("status", F.when(F.col("user_id") == "", SHORT).otherwise(OK))
-    raters, rejected = sort_out(judged)
+    checked = lines.withColumn("status", F.when(F.col("user_id") == "", SHORT).otherwise(OK))
+    raters, rejected = sort_out(checked)
     return publish_report(output, lambda: active_users(raters, n), _write, rejected)
 
 

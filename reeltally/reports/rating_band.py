@@ -57,7 +57,7 @@ def publish(
     routed = scan_routed(spark, inputs)
 
     def parse(route: str) -> tuple[DataFrame, DataFrame]:
-        return sort_out(_LINES[route].judge(routed[route]), keep_order=route == "movies")
+        return sort_out(_LINES[route].validate(routed[route]), keep_order=route == "movies")
 
     tables, bad_lines = zip(*run_together(spark, *(partial(parse, route) for route in _LINES)))
     rejected = reduce(DataFrame.unionByName, bad_lines)

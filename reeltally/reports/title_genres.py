@@ -29,7 +29,7 @@ def genres_of_titles(movies: DataFrame, titles: str) -> DataFrame:
 def publish(spark: SparkSession, movies: Paths, output: str, titles: str) -> DataFrame:
     """Publish the genres as one comma-separated line, or an empty report."""
     refuse_existing(spark, output)
-    records, rejected = sort_out(_MOVIE_LINE.judge(read_lines(spark, movies)))
+    records, rejected = sort_out(_MOVIE_LINE.validate(read_lines(spark, movies)))
     return publish_report(output, lambda: genres_of_titles(records, titles), _write, rejected)
 
 

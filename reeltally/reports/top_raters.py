@@ -43,8 +43,8 @@ def publish(
 ) -> DataFrame:
     """Publish the top raters as one ordered file with a header. Ages are printed as written."""
     refuse_existing(spark, output)
-    raters, bad_ratings = sort_out(_RATING_LINE.judge(read_lines(spark, ratings)))
-    records, bad_users = sort_out(_USER_LINE.judge(read_lines(spark, users)), keep_order=True)
+    raters, bad_ratings = sort_out(_RATING_LINE.validate(read_lines(spark, ratings)))
+    records, bad_users = sort_out(_USER_LINE.validate(read_lines(spark, users)), keep_order=True)
     rejected = bad_ratings.unionByName(bad_users)
     return publish_report(output, lambda: top_raters(raters, records, k), _write, rejected)
 

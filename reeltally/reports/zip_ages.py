@@ -43,9 +43,9 @@ def youngest_zipcodes(users: DataFrame, k: int = DEFAULT_SIZE) -> DataFrame:
 
 def stage_means(spark: SparkSession, users: Paths, staging: str) -> None:
     """Publish the mean of every zip as ``zip<TAB>mean`` lines, which a tab in a zip would spoil."""
-    judged = _USER_LINE.judge(read_lines(spark, users))
+    checked = _USER_LINE.validate(read_lines(spark, users))
     status = F.when(F.col("zip").contains("\t"), TAB_IN_ZIP).otherwise(F.col("status"))
-    records, rejected = sort_out(judged.withColumn("status", status))
+    records, rejected = sort_out(checked.withColumn("status", status))
     with publishing(spark, staging) as draft:
         run_together(
             spark,

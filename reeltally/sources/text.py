@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from reeltally.functions.fields import FIELD_SEPARATOR, TOKEN_DELIMITERS, split_fields, tokens
-from reeltally.operators.filters import filter_nonblank
 
 Paths = str | Sequence[str]
 
@@ -82,7 +81,7 @@ def scan_delimited(
     the queries that read that column, or is null if not ``strict``. To set such lines aside
     instead, see :mod:`reeltally.ingest.loads`.
     """
-    lines = filter_nonblank(read_lines(spark, paths, encoding))
+    lines = read_lines(spark, paths, encoding).where(F.col("line") != "")
     return _typed(lines, split_fields("line", separator), schema, strict)
 
 
@@ -94,7 +93,7 @@ def scan_tokenized(
     strict: bool = True,
 ) -> DataFrame:
     """Like :func:`scan_delimited`, but any run of the delimiter characters is one separator."""
-    lines = filter_nonblank(read_lines(spark, paths))
+    lines = read_lines(spark, paths).where(F.col("line") != "")
     return _typed(lines, tokens("line", delimiters), schema, strict)
 
 

@@ -77,12 +77,12 @@ class MonthlyTopRaters(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         ts, status = F.col("ts"), F.col("status")
         verdict = F.when((status == OK) & ~is_usable_time(ts), BAD_TIME).otherwise(status)
-        judged = _TIMED_LINE.judge(stream).withColumn("status", verdict)
-        valid = judged.where(status == OK).withColumn("month", month_start(utc_date(ts)))
+        checked = _TIMED_LINE.validate(stream).withColumn("status", verdict)
+        valid = checked.where(status == OK).withColumn("month", month_start(utc_date(ts)))
         counts = count_by(valid, ["month", "user_id"], "n_ratings")
         return {
             "counts": counts.writeStream.outputMode("update").foreachBatch(self._apply),
-            "rejected": judged.where(status != OK).writeStream.foreachBatch(self.rejected.append),
+            "rejected": checked.where(status != OK).writeStream.foreachBatch(self.rejected.append),
         }
 
     def result(self) -> DataFrame:

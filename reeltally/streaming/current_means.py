@@ -57,8 +57,8 @@ class _CurrentMeans(StreamJob):
     def _share(self, winners: DataFrame, side: str, sign: int) -> DataFrame:
         """What the records of one side add to, or take from, the count and total of their group."""
         values = winners.select(*self.keys, f"{side}.*").dropna(subset=[self.group, self.value])
-        total = F.col(self.value).cast("double") * sign
-        return values.select(self.group, F.lit(sign).cast("bigint").alias("n"), total.alias("total"))
+        n, total = F.lit(sign).cast("bigint"), sign * F.col(self.value).cast("double")
+        return values.select(self.group, n.alias("n"), total.alias("total"))
 
 
 class MovieMeans(_CurrentMeans):

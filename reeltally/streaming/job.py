@@ -54,7 +54,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def run(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> None:
+    def run(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> None:
         """Process all input that has arrived since the last run, then stop.
 
         With an interval such as ``"1 minute"``, keep looking for more instead. The first run fixes

@@ -11,7 +11,8 @@ from reeltally.streaming.job import StreamJob
 from reeltally.streaming.tables import KeyedTable
 
 _SCHEMA = (
-    "user_id bigint, start_ts bigint, end_ts bigint, n_ratings bigint, n_scores bigint, total double"
+    "user_id bigint, start_ts bigint, end_ts bigint, "
+    "n_ratings bigint, n_scores bigint, total double"
 )
 
 

@@ -49,11 +49,11 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        paths = [self.folder.path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
+        batches = self.batches() if batches is None else batches
+        if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.root)
-        return reader.parquet(*paths).select(self.schema.names)
+        return reader.parquet(*map(self.folder.path, batches)).select(self.schema.names)
 
 
 class KeyedTable:

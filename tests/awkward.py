@@ -127,7 +127,8 @@ def _movie_line(rng: random.Random) -> list[str]:
 def _rating_line(rng: random.Random) -> list[str]:
     user = _number(rng, [HOT_USER] * 30 + [f"{BOM}1"] * 12 + USER_IDS)
     ts = _number(rng, [_midnight(DAY_ZERO) + step for step in (-1, 0, 1800, 9**8)] + [0, 2**32])
-    return [user, _number(rng, MOVIE_IDS), _number(rng, [4, 4.5, 5, 4.625]), ts][: rng.randint(3, 9)]
+    fields = [user, _number(rng, MOVIE_IDS), _number(rng, [4, 4.5, 5, 4.625]), ts]
+    return fields[: rng.randint(3, 9)]
 
 
 def _lines(rng: random.Random, kind: str, records: list[list[str]]) -> list[tuple]:

@@ -26,12 +26,13 @@ def test_distinct_raters_are_within_a_few_percent(spark, sample_dir, tagged):
     exact = rows.groupby(["genre", "month"]).user_id.agg(["size", "nunique"])
     firsts = rows.sort_values("month").drop_duplicates(["genre", "user_id"])
     newcomers = firsts.groupby(["genre", "month"]).size().reindex(exact.index, fill_value=0)
+    to_date = newcomers.groupby("genre").cumsum()
 
     result = queries.approx_distinct_raters(spark, sample_dir).toPandas()
     result = result.set_index(["genre", "month"]).sort_index()
     assert result.n_ratings.to_dict() == exact["size"].to_dict()
     assert np.allclose(result.raters, exact["nunique"], rtol=0.04, atol=1)
-    assert np.allclose(result.raters_to_date, newcomers.groupby("genre").cumsum(), rtol=0.04, atol=1)
+    assert np.allclose(result.raters_to_date, to_date, rtol=0.04, atol=1)
 
 
 @pytest.mark.parametrize("n_heavy", [0, 5, 40])

@@ -130,7 +130,8 @@ def test_communities_are_the_planted_audiences(spark):
         own = range(100 * (user % 4 + 1), 100 * (user % 4 + 1) + 15)
         stray = 100 * rng.randint(1, 4) + rng.randrange(15)
         rows += [(user, movie) for movie in (*rng.sample(own, 5), stray, 7)]
-    result = rows_of(communities.movie_communities(table(spark, "ratings", [*rows, (-1, 9)] + ODD_ROWS)))
+    ratings = table(spark, "ratings", [*rows, (-1, 9), *ODD_ROWS])
+    result = rows_of(communities.movie_communities(ratings))
 
     members = grouped((community, movie) for movie, _, community, _ in result)
     planted = [list(range(start, start + 15)) for start in (100, 200, 300, 400)]
@@ -143,7 +144,7 @@ def test_rings_are_found_among_crowds_and_bursts(spark, as_if_large):
     rng = random.Random(6)
     start, span = 1_600_000_000, 90 * 24 * HOUR
     rows = [
-        (rng.randrange(400), rng.randrange(60), float(rng.randint(1, 5)), start + rng.randrange(span))
+        (rng.randrange(400), rng.randrange(60), rng.randint(1, 5), start + rng.randrange(span))
         for _ in range(3000)
     ]
     for user in range(3000, 3900):

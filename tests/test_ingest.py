@@ -75,7 +75,9 @@ def test_the_changes_turn_the_old_catalog_into_the_export(spark, store):
 def test_late_and_repeated_ratings_overwrite_nothing_newer(spark, store):
     stored = [(1, 1, 3.0, 100), (1, 2, 3.0, None), (1, 3, 3.0, 100), (1, 4, 3.0, 100)]
     merges.store_latest_ratings(table(spark, "ratings", stored), store.root)
-    lines = export_of(spark, "1::1::5::99", "1::1::5", "1::2::1::-5", "1::3::3::100", "1::4::4::100")
+    lines = export_of(
+        spark, "1::1::5::99", "1::1::5", "1::2::1::-5", "1::3::3::100", "1::4::4::100"
+    )
     with stopped_before_publishing("store"):
         merges.merge_ratings(lines, store.root)
     expected = [

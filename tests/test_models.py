@@ -55,13 +55,13 @@ def test_predictions_beat_the_movie_mean(spark, sample_dir, ratings):
     predicted = queries.predict_ratings(spark, sample_dir).toPandas()
     assert len(predicted) == len(held_out[PAIR].drop_duplicates())
 
-    judged = held_out.merge(predicted, on=PAIR, how="left")
-    assert judged.prediction.between(1, 5).all()
-    warm = judged.user_id.isin(training.user_id) & judged.movie_id.isin(training.movie_id)
-    assert (judged.cold == ~warm).all()
-    movie_mean = judged.movie_id.map(training.groupby("movie_id").rating.mean())
-    plain_error = np.linalg.norm(movie_mean.fillna(training.rating.mean()) - judged.rating)
-    assert np.linalg.norm(judged.prediction - judged.rating) <= 0.95 * plain_error
+    scored = held_out.merge(predicted, on=PAIR, how="left")
+    assert scored.prediction.between(1, 5).all()
+    warm = scored.user_id.isin(training.user_id) & scored.movie_id.isin(training.movie_id)
+    assert (scored.cold == ~warm).all()
+    movie_mean = scored.movie_id.map(training.groupby("movie_id").rating.mean())
+    plain_error = np.linalg.norm(movie_mean.fillna(training.rating.mean()) - scored.rating)
+    assert np.linalg.norm(scored.prediction - scored.rating) <= 0.95 * plain_error
 
 
 def test_held_out_scores_do_not_reach_the_predictions(spark, tmp_path):
@@ -94,7 +94,8 @@ def test_recommendations_are_personal_and_hit_more_than_the_chart(spark, sample_
     assert all(len(lists[user] - seen[user]) == 10 for user in lists.index)
 
     def hits(offered):
-        return sum(bool(movies & later.get(user, set()) - {chart[0]}) for user, movies in offered.items())
+        found = (movies & later.get(user, set()) for user, movies in offered.items())
+        return sum(bool(movies - {chart[0]}) for movies in found)
 
     assert hits(lists) >= hits(plain)
     assert sum(len(lists[user] & plain[user]) for user in lists.index) <= 0.75 * len(result)
@@ -126,7 +127,7 @@ def test_segments_are_settled_and_explain_the_profiles(spark, sample_dir, rating
 
 
 def test_segments_part_plain_tastes(spark):
-    movies = table(spark, "movies", [(1, 1, "A", "a.b`c"), (2, 2, "B", "it's|it's"), (3, 3, "C", None)])
+    movies = table(spark, "movies", [(1, 1, "A", "a.b`c"), (2, 2, "B", "it's|it's"), (3, 3, "C")])
     rows = [(user, user % 2 + 1) for user in range(6) for _ in range(20 + user)]
     rows += [(9, 1)] * 19 + [(9, 3), (9, None)] + [(None, 1)] * 30
     result = rows_of(segments.taste_segments(table(spark, "ratings", rows), movies, k=2))
@@ -136,11 +137,12 @@ def test_segments_part_plain_tastes(spark):
 
 def test_suggested_genres_are_mostly_right(spark, sample_dir, ratings):
     result = queries.suggest_genres(spark, sample_dir).toPandas()
-    listed = ratings[ratings.movie_id.isin(pd.read_parquet(f"{sample_dir}/movies.parquet").movie_id)]
+    catalog = pd.read_parquet(f"{sample_dir}/movies.parquet")
+    listed = ratings[ratings.movie_id.isin(catalog.movie_id)]
     audiences = listed.groupby("movie_id").user_id.nunique()
     assert sorted(zip(result.movie_id, result.n_raters)) == list(audiences.items())
-    judged = result[result.n_raters >= 20].merge(genre_rows(sample_dir))
-    assert (judged.suggested_genre == judged.genre).sum() >= 2.5 * judged.genre.value_counts().max()
+    scored = result[result.n_raters >= 20].merge(genre_rows(sample_dir))
+    assert (scored.suggested_genre == scored.genre).sum() >= 2.5 * scored.genre.value_counts().max()
 
 
 def test_a_suggestion_equals_learning_without_the_movies_genres(spark, as_if_large):

@@ -161,7 +161,7 @@ def test_youngest_zipcodes_compares_numbers_and_cuts_ties_by_zip(spark):
     assert_rows(zip_ages.youngest_zipcodes(table(spark, USER_FIELDS, rows)), expected)
 
 
-def test_the_band_includes_its_ends_and_judges_the_exact_mean(spark):
+def test_the_band_includes_its_ends_and_goes_by_the_exact_mean(spark):
     scores = {1: [4] * 3 + [5] * 2, 10: [4] * 3 + [5] * 7, 2: [4] * 151 + [5] * 99}
     rows = [(1, movie, float(score)) for movie, given in scores.items() for score in given]
     tables = (

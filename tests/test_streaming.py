@@ -114,7 +114,8 @@ def test_each_active_user_is_announced_once(spark, store, feed):
 
 
 def test_movies_leave_and_reenter_the_band(spark, store, feed):
-    users, movies = table(spark, "users", [(1, 1, "M")]), table(spark, "movies", [(1, 7, "T", "Drama")])
+    users = table(spark, "users", [(1, 1, "M")])
+    movies = table(spark, "movies", [(1, 7, "T", "Drama")])
     job = RatingBand(spark, store, users, movies)
     assert_rows(feed(job, [(1, 7, 4.5), (2, 7, 1.0)]), [(7, "T", "Drama", 1, 4.5)])
     assert_rows(feed(job, [(1, 7, 5.0)]), [])
