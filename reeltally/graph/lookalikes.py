@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.aggregates import count_by, having_count_above
+from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
-from reeltally.operators.skew import SALT, gather, hot_keys, measured, replicate
+from reeltally.operators.skew import SALT, gather, hot_keys, measured, partition_count, replicate
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.sources.scratch import materialize
 
@@ -18,6 +18,9 @@ from reeltally.sources.scratch import materialize
 BAND_PICKS = 4
 BAND_MOVIES = 3
 
+# One task compares this many users of a bucket with the rest of it.
+STRIP_USERS = 100
+
 # The low bits of a pick, which tell its movie.
 _MOVIE_BITS = 16
 
@@ -33,7 +36,7 @@ def lookalike_raters(
     links = materialize(rated_pairs(ratings), "links")
     n_bands = bands_needed(threshold, min_movies, miss_rate)
     buckets = materialize(_buckets(links, min_movies, n_bands), "buckets")
-    candidates = measured(_candidates(buckets, threshold), "candidates")
+    candidates = materialize(_candidates(buckets, threshold), "candidates")
 
     of_first = lookup(links.toDF("user_a", "movie_id"), candidates, "user_a")
     of_both = of_first.join(links.toDF("user_b", "movie_id"), ["user_b", "movie_id"])
@@ -56,42 +59,62 @@ def bands_needed(threshold: float, min_movies: int, miss_rate: float) -> int:
 
 
 def _buckets(links: DataFrame, min_movies: int, n_bands: int) -> DataFrame:
-    """Each user's number of movies, and a ``bucket`` per band. No user's movies are ever listed."""
+    """Each user's ``size``, a hash of their ``whole`` set, and their ``bucket`` in each band.
+
+    That hash is one more bucket, in which exact copies meet. No user's movies are ever listed.
+    """
     mask = 2**_MOVIE_BITS - 1
     picks = (
         f"min(shiftleft(xxhash64(movie ^ {seed}), {_MOVIE_BITS}) | (movie & {mask}))"
         for seed in range(n_bands * BAND_PICKS)
     )
-    band = [F.col("picks")[F.col("band") * BAND_PICKS + i] for i in range(BAND_PICKS)]
+    band = [F.get("picks", F.col("band") * BAND_PICKS + i) for i in range(BAND_PICKS)]
     movies_in_band = F.size(F.array_distinct(F.array(*(pick.bitwiseAND(mask) for pick in band))))
+    for_copies = F.col("band") == n_bands
+    bucket = F.when(for_copies, F.col("whole")).otherwise(F.xxhash64(*band))
     return (
         # Links are far narrower than partial picks, so they are what is shuffled.
         gather(links, "user_id", hot_keys(links, "user_id"))
         .select("user_id", F.xxhash64("movie_id").alias("movie"))
         .groupBy("user_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(picks)})").alias("picks"))
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor("movie").alias("whole"),
+            F.expr(f"array({', '.join(picks)})").alias("picks"),
+        )
         .where(F.col("size") >= min_movies)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-        .where(movies_in_band >= BAND_MOVIES)
-        .select("user_id", "size", F.xxhash64(*band).alias("bucket"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands))))
+        .where(for_copies | (movies_in_band >= BAND_MOVIES))
+        .select("user_id", "size", "whole", bucket.alias("bucket"))
     )
 
 
-def _candidates(buckets: DataFrame, threshold: float, users_per_task: int = 100) -> DataFrame:
-    """The users of close enough sizes who share a bucket. A large bucket is cut into strips."""
-    shared = measured(having_count_above(buckets, ["bucket"], 1), "shared-buckets")
-    members = materialize(lookup(buckets, shared, "bucket"), "members")
-    strips = F.ceil(F.col("n") / users_per_task).cast("int")
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The users of close enough sizes who share a bucket. A large bucket is cut into strips.
+
+    Exact copies share every band, so they are paired in their own bucket only.
+    """
+    for_copies = F.col("bucket") == F.min("whole")
+    shared = (
+        buckets.groupBy("bucket")
+        .agg(F.count("*").alias("n"), (for_copies | (F.min("whole") < F.max("whole"))).alias("due"))
+        .where(F.col("due") & (F.col("n") > 1))
+    )
+    members = materialize(lookup(buckets, measured(shared, "shared-buckets"), "bucket"), "members")
+    strips = F.ceil(F.col("n") / STRIP_USERS).cast("int")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnsRenamed({"user_id": f"user_{name}", "size": f"size_{name}"})
+        columns = rows.select("bucket", SALT, "user_id", "size", "whole")
+        return columns.toDF("bucket", SALT, f"user_{name}", f"size_{name}", f"whole_{name}")
 
     first = side(members.withColumn(SALT, F.pmod(F.hash("user_id"), strips)), "a")
     second = side(replicate(members, strips), "b")
     sizes = ("size_a", "size_b")
     return (
-        first.join(second.hint("merge"), ["bucket", SALT])
+        first.repartition(partition_count(members), "bucket", SALT)
+        .join(second.hint("merge"), ["bucket", SALT])
         .where(F.col("user_a") < F.col("user_b"))
+        .where((F.col("whole_a") != F.col("whole_b")) | (F.col("whole_a") == F.col("bucket")))
         .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
         .select("user_a", "user_b", *sizes)
         .distinct()

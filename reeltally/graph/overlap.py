@@ -2,26 +2,28 @@
 
 The overlaps are the product of the sparse user-by-movie matrix with itself. Movies are hashed into
 blocks, and one task per pair of blocks (a *tile*) receives the links of those users who rated in
-both. It counts in memory and hands on only each movie's best few. A movie that everyone rated is
-thereby spread over a whole row of tiles, and a very active user over all of them.
-
-The few most active users stay out of the product, where their cost would be quadratic. As they
-are fewer than ``min_shared``, every pair that qualifies has another user in common and is found;
-they are then added to its count from one flag bit each.
+both. It counts in memory and hands on only each movie's best few. Two kinds of node stay out of
+the tiles and are counted, just as exactly, in other ways:
+
+- The few most active users, whose cost would be quadratic. As they are fewer than ``min_shared``,
+  every pair that qualifies has another user in common and is found. They are then added to its
+  count from one flag bit each.
+- Blockbusters, whose audience alone would overfill a tile. Their overlaps come from a join and a
+  sum, which spread over all tasks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.graph import tile
+from reeltally.graph.tile import NEIGHBOR_SCHEMA, SLICE_PRODUCTS, Measure, best_in_tile, jaccard
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import first_k_per_group
-from reeltally.operators.skew import HotKeys, hot_keys, measured
+from reeltally.operators.skew import HotKeys, hot_keys, partition_count
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.session import run_together, shuffle_partitions
 from reeltally.sources.scratch import materialize
@@ -33,10 +35,10 @@ TILE_PRODUCTS = 500_000_000
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the Jaccard similarity of their audiences."""
-    return nearest_movies(materialize(rated_pairs(ratings), "links"), k, min_shared, tile.jaccard)
+    return nearest_movies(materialize(rated_pairs(ratings), "links"), k, min_shared, jaccard)
 
 
-def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: tile.Measure) -> DataFrame:
+def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: Measure) -> DataFrame:
     """Each movie's ``k`` best neighbors among those with ``min_shared`` users in common.
 
     ``links`` holds distinct pairs of ``user_id`` and ``movie_id`` and should be stored, as it is
@@ -51,9 +53,12 @@ def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: tile.Meas
         .agg(F.count("*").alias("size"), F.bit_or(flag).alias("flags"))
         .where(F.col("size") >= min_shared)
     )
-    multiplied = links.where(~F.col("user_id").isin(flagged))
-    sized = lookup(multiplied, measured(movies, "audiences"), "movie_id")
-    tiles = _tiles(sized, n_blocks, hot_keys(multiplied, "user_id"))
+    movies = materialize(movies, "audiences")
+    sized = lookup(links, movies, "movie_id")
+    is_blockbuster = F.col("size") > TILE_LINKS // 2
+    unflagged = ~F.col("user_id").isin(flagged)
+    hot_users = hot_keys(links, "user_id")
+    tiles = _tiles(sized.where(unflagged & ~is_blockbuster), n_blocks, hot_users)
 
     # Tiles are few and costly, so they are dealt out in turn rather than hashed or packed by size.
     n_tasks = min(math.comb(n_blocks + 1, 2), 4 * shuffle_partitions(links.sparkSession))
@@ -61,10 +66,11 @@ def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: tile.Meas
         tiles.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "tile")
-        .applyInArrow(
-            lambda rows: tile.best_in_tile(rows, k, min_shared, measure), tile.NEIGHBOR_SCHEMA
-        )
+        .applyInArrow(lambda rows: best_in_tile(rows, k, min_shared, measure), NEIGHBOR_SCHEMA)
     )
+    if not movies.where(is_blockbuster).isEmpty():
+        overlaps = _blockbuster_overlaps(sized, is_blockbuster, hot_users, measure)
+        candidates = candidates.unionByName(overlaps.where(F.col("n_shared") >= min_shared))
     best = first_k_per_group(candidates, ["movie_id"], [F.desc("similarity"), "other_id"], k)
     return best.select("movie_id", "position", "other_id", "n_shared", "similarity")
 
@@ -81,11 +87,11 @@ def _divide_work(links: DataFrame, max_flagged: int) -> tuple[list[int], int]:
     n_links = totals[0] - sum(user.n for user in busiest)
     n_products = max(totals[1] - sum(user.n**2 for user in busiest), n_links)
 
-    # With B blocks a tile holds at most 2 / B of the links, and at most 2 / B^2 of the products.
+    # With B blocks a tile holds up to 2 / B of the links, and about 2 / B^2 of the products.
     for_memory = min(2 * n_links / TILE_LINKS, math.sqrt(2 * n_products / TILE_LINKS))
     for_time = math.sqrt(n_products / TILE_PRODUCTS)
     cores = links.sparkSession.sparkContext.defaultParallelism
-    for_cores = math.sqrt(min(2 * cores, n_products / tile.SLICE_PRODUCTS))
+    for_cores = math.sqrt(min(2 * cores, n_products / SLICE_PRODUCTS))
     return [user.user_id for user in busiest], math.ceil(max(1, for_memory, for_time, for_cores))
 
 
@@ -101,7 +107,7 @@ def _tiles(links: DataFrame, n_blocks: int, hot_users: HotKeys) -> DataFrame:
     return (
         links.withColumn("block", F.pmod(F.hash("movie_id"), n_blocks))
         .withColumn("apart", F.when(is_hot, F.col("block")).otherwise(-1))
-        .repartition(shuffle_partitions(links.sparkSession), "user_id", "apart")
+        .repartition(partition_count(links), "user_id", "apart")
         .groupBy("user_id", "apart", "block")
         .agg(F.collect_list(F.struct("movie_id", "size", "flags")).alias("movies"))
         .withColumn("blocks", F.when(is_hot, all_blocks).otherwise(own_blocks))
@@ -110,3 +116,24 @@ def _tiles(links: DataFrame, n_blocks: int, hot_users: HotKeys) -> DataFrame:
         .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
         .select("tile", "block", "other", "user_id", "movies")
     )
+
+
+def _blockbuster_overlaps(
+    links: DataFrame, is_blockbuster: Column, hot_users: HotKeys, measure: Measure
+) -> DataFrame:
+    """The overlap of each blockbuster with each other movie, once in either direction."""
+    viewers = links.where(is_blockbuster).select(
+        "user_id", F.col("movie_id").alias("other_id"), F.col("size").alias("other_size")
+    )
+    met = lookup(links, viewers, "user_id", hot=hot_users)
+    there = F.struct("movie_id", "other_id")
+    back = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
+    return (
+        count_by(met, ["movie_id", "size", "other_id", "other_size"], "n_shared")
+        .where(F.col("movie_id") != F.col("other_id"))
+        .select(
+            F.inline(F.when(is_blockbuster, F.array(there)).otherwise(F.array(there, back))),
+            "n_shared",
+            measure(F.col("n_shared"), F.col("size"), F.col("other_size")).alias("similarity"),
+        )
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ from reeltally.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# How alike two movies are, from the number of users they share and their audience sizes.
-Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# How alike two movies are, from the number of users they share and their audience sizes. A
+# measure is symmetric, and plain arithmetic so that it works on arrays and on Spark columns.
+Numbers = TypeVar("Numbers")
+Measure = Callable[[Numbers, Numbers, Numbers], Numbers]
 
 NEIGHBOR_SCHEMA = "movie_id bigint, other_id bigint, n_shared bigint, similarity double"
 
@@ -22,19 +24,19 @@ NEIGHBOR_SCHEMA = "movie_id bigint, other_id bigint, n_shared bigint, similarity
 SLICE_PRODUCTS = 250_000
 
 
-def shared_users(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def shared_users(shared: Numbers, size_a: Numbers, size_b: Numbers) -> Numbers:
     """The plain overlap, which favors popular movies."""
-    return shared.astype(np.float64)
+    return shared * 1.0
 
 
-def jaccard(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def jaccard(shared: Numbers, size_a: Numbers, size_b: Numbers) -> Numbers:
     """The overlap as a share of both audiences together."""
     return shared / (size_a + size_b - shared)
 
 
-def cosine(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def cosine(shared: Numbers, size_a: Numbers, size_b: Numbers) -> Numbers:
     """The overlap relative to the geometric mean of the audiences."""
-    return shared / np.sqrt(size_a.astype(np.float64) * size_b)
+    return shared / (1.0 * size_a * size_b) ** 0.5
 
 
 class _Block(NamedTuple):

@@ -26,7 +26,7 @@ from reeltally.operators.skew import (
     scatter,
 )
 
-# A stream cannot be sampled ahead, so each of its keys is cut into this many pieces.
+# Where a stream has no table like it to sample, each of its keys is cut into this many pieces.
 STREAM_PIECES = 16
 
 
@@ -45,11 +45,11 @@ def lookup(
     """
     if is_small(dim):
         return fact.join(F.broadcast(dim), on, how)
-    if fact.isStreaming:
+    sampled = fact if like is None else like
+    if sampled.isStreaming:
         pieces = F.lit(STREAM_PIECES)
     else:
-        if hot is None:
-            hot = hot_keys(fact if like is None else like, on)
+        hot = hot_keys(sampled, on) if hot is None else hot
         if not hot:
             return fact.join(dim, on, how)
         pieces = piece_count(F.col(on), hot)

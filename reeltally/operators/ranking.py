@@ -77,7 +77,7 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, by: Sequence[str] = ())
     ranks = levels.select(*by, measure, (so_far - F.col("_tied") + 1).alias("rank"))
     ranks = ranks.where(F.col("rank") <= k)
     if by:
-        pieces = F.lit(partition_count(df))
+        pieces = F.lit(4 * partition_count(df))
         ranked = scatter(df, pieces).join(replicate(ranks, pieces), [*by, measure, SALT])
     else:
         # Without groups there are at most k ranks.

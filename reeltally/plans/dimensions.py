@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.tags import tag_set
 from reeltally.operators.aggregates import dedupe_last
 from reeltally.operators.filters import filter_any_tag, filter_equals
-from reeltally.operators.joins import join_inner, join_semi
+from reeltally.operators.joins import join_semi, lookup
 from reeltally.operators.skew import is_small, measured
 
 GENDERS = ("M", "F")
@@ -43,9 +43,9 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return current_movies(movies).select("movie_id", tag_set("genres").alias("genres"))
 
 
-def per_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
+def per_genre(rows: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Each row once for every ``genre`` of its movie. Unknown movies have none."""
-    tagged = join_inner(rows, movie_genres(movies), "movie_id")
+    tagged = lookup(rows, movie_genres(movies), "movie_id", like=like)
     return tagged.withColumn("genre", F.explode("genres")).drop("genres")
 
 
@@ -91,10 +91,12 @@ class Band:
         """Each movie's last record that has one of the genres, even if a later one has none."""
         return current_movies(filter_any_tag(movies, "genres", self.genres))
 
-    def votes(self, ratings: DataFrame, users: DataFrame) -> DataFrame:
+    def votes(
+        self, ratings: DataFrame, users: DataFrame, like: DataFrame | None = None
+    ) -> DataFrame:
         """The non-null ratings that the audience gave."""
         scored = identified(ratings).where(F.col("rating").isNotNull())
-        return join_semi(scored, self.audience(users), "user_id")
+        return join_semi(scored, self.audience(users), "user_id", like)
 
     def holds(self, mean: Column) -> Column:
         """Whether an exact mean lies in the band, ends included."""

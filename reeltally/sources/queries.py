@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.formatting import tab_separated
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.ranking import number_rows
-from reeltally.plans.catalog import movie_totals
+from reeltally.reports.zip_ages import STAGED_SCHEMA, stage_means
 from reeltally.sources import sinks, text
 from reeltally.sources.archive import unpack_lines
 from reeltally.sources.scratch import scratch_output
@@ -22,11 +22,10 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of every movie, handed on as tab-separated text and read as a typed table."""
-    totals = movie_totals(read_table(spark, data_dir, "ratings"))
-    staged = scratch_output(spark, "movie-totals")
-    sinks.write_tsv(totals, staged)
-    return text.scan_tsv(spark, staged, totals.schema.toDDL())
+    """The mean age of every zip in the export, from the text that the zip report stages."""
+    staging = scratch_output(spark, "zip-means")
+    stage_means(spark, unpack_lines(read_table(spark, data_dir, "user_lines")), staging)
+    return text.scan_tsv(spark, staging, STAGED_SCHEMA)
 
 
 def sink_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ class ActiveUsers(StreamJob):
         return self.counts.read().where(F.col("crossed_on").isNotNull()).drop("just_crossed")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.counts.read(before=batch_id, among=batch.select("user_id"))
+        known = self.counts.read(before=batch_id, wanted=batch.select("user_id"))
         days = Window.partitionBy("user_id").orderBy("load_date")
         passed_on = F.min(F.when(F.col("so_far") > self.threshold, F.col("load_date")))
         counts = (

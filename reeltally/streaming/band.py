@@ -16,7 +16,8 @@ class RatingBand(StreamJob):
     """Lists the movies whose mean is in the band, and takes off those that leave it.
 
     Ratings may arrive in any order. Spark's state holds one sum and count per movie, and only
-    the movies that a batch touches are looked up in the catalog.
+    the movies that a batch touches are looked up in the catalog. Past ratings, if given as
+    ``history``, tell which users are hot; without them all users are split.
     """
 
     def __init__(
@@ -26,16 +27,18 @@ class RatingBand(StreamJob):
         users: DataFrame,
         movies: DataFrame,
         band: Band = Band(),
+        history: DataFrame | None = None,
     ):
         super().__init__(spark, store)
         self.users = users
         self.catalog = band.catalog(movies)
         self.band = band
+        self.history = history
         schema = "movie_id bigint, title string, genres string, n_ratings bigint, mean double"
         self.listed = KeyedTable(spark, f"{store}/listed", schema, ["movie_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        votes = self.band.votes(stream, self.users)
+        votes = self.band.votes(stream, self.users, like=self.history)
         means = sum_count_avg(votes, ["movie_id"], "rating", "n_ratings")
         return {"means": means.writeStream.outputMode("update").foreachBatch(self._apply)}
 

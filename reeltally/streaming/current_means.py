@@ -37,7 +37,7 @@ class _CurrentMeans(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         offered = batch.groupBy(self.keys).agg(F.max(F.struct(*self.fields)).alias("record"))
-        known = self.records.read(before=batch_id, among=batch.select(self.keys))
+        known = self.records.read(before=batch_id, wanted=batch.select(self.keys))
         record, replaced = F.col("record"), F.col("replaced")
         winners = offered.join(
             known.select(*self.keys, record.alias("replaced")), self.keys, "left"
@@ -45,11 +45,17 @@ class _CurrentMeans(StreamJob):
         winners = self.records.upsert(winners, batch_id)
 
         moves = self._share(winners, "record", 1).unionByName(self._share(winners, "replaced", -1))
-        before = self.means.read(before=batch_id, among=moves.select(self.group)).drop("mean")
+        before = self.means.read(before=batch_id, wanted=moves.select(self.group)).drop("mean")
         means = (
-            moves.unionByName(before)
+            moves.withColumn("moved", F.lit(True))
+            .unionByName(before, allowMissingColumns=True)
             .groupBy(self.group)
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum("total").alias("total"),
+                F.bool_or("moved").alias("moved"),
+            )
+            .where("moved")
             .withColumns({"mean": F.try_divide("total", "n"), "removed": F.col("n") == 0})
         )
         self.means.upsert(means, batch_id)

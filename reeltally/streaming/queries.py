@@ -25,7 +25,7 @@ def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Action or Drama movies that men rate 4.4 to 4.7, after the last batch."""
     ratings, users, movies = read_tables(spark, data_dir, "ratings", "users", "movies")
-    job = RatingBand(spark, scratch_folder(spark, "rating-band"), users, movies)
+    job = RatingBand(spark, scratch_folder(spark, "rating-band"), users, movies, history=ratings)
     backfill_ratings(job, ratings)
     return job.result()
 
@@ -47,7 +47,7 @@ def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_genre_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's volume and mean over sliding seven-day windows of the ratings on time."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    job = GenreWindows(spark, scratch_folder(spark, "genre-windows"), movies)
+    job = GenreWindows(spark, scratch_folder(spark, "genre-windows"), movies, history=ratings)
     backfill_ratings(job, ratings)
     return job.result()
 

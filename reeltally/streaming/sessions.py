@@ -48,7 +48,7 @@ class RatingSessions(StreamJob):
             F.count("rating").alias("n_scores"),
             F.sum("rating").alias("total"),
         )
-        stored = self.sessions.read(before=batch_id, among=batch.select("user_id"))
+        stored = self.sessions.read(before=batch_id, wanted=batch.select("user_id"))
         spans = slots.unionByName(stored, allowMissingColumns=True)
         spans = spans.withColumn("is_new", F.col("slot").isNotNull())
         self.sessions.upsert(self._changes(spans), batch_id)

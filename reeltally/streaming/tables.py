@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.operators.aggregates import dedupe_last
+from reeltally.operators.skew import is_small
 from reeltally.sources.files import publishing
 from reeltally.sources.publish import VersionedFolder
 
@@ -75,12 +76,13 @@ class KeyedTable:
             self.snapshots.append(self._current(batch_id + 1, None), batch_id)
         return stored.drop("batch_id")
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch.
 
-        ``among`` holds some of the key columns. Other keys are dropped ahead of the merge.
+        ``wanted`` holds, in some of the key columns, the keys that the caller needs. If it is
+        small, all others are dropped in the scan; if not, that would not save the shuffle.
         """
-        return self._current(before, among).drop("removed", "batch_id")
+        return self._current(before, wanted).drop("removed", "batch_id")
 
     def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches of changes since."""
@@ -88,13 +90,13 @@ class KeyedTable:
         covered = max(snapshot, default=-1)
         return snapshot, [batch for batch in self.changes.batches(before) if batch > covered]
 
-    def _current(self, before: int | None, among: DataFrame | None) -> DataFrame:
+    def _current(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         snapshot, changes = self._versions(before)
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
+        if wanted is not None and is_small(wanted):
+            rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
             rows = dedupe_last(rows, self.keys, "batch_id")
         return rows.where(~F.col("removed")).select(self.changes.schema.names)

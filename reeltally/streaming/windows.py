@@ -20,6 +20,7 @@ class GenreWindows(StreamJob):
     ``max_delay`` days after its date, and not before; the others go to the table ``untimely``.
     That rule looks at the row alone, so batch boundaries cannot change the result. The watermark
     trails by one day more and so only ever closes days that no row on time can still reach.
+    Past ratings, if given as ``history``, tell which movies are hot; without them all are split.
     """
 
     def __init__(
@@ -29,9 +30,11 @@ class GenreWindows(StreamJob):
         movies: DataFrame,
         length: int = 7,
         max_delay: int = 7,
+        history: DataFrame | None = None,
     ):
         super().__init__(spark, store)
         self.movies = movies
+        self.history = history
         self.length = length
         self.max_delay = max_delay
         schema = "genre string, window_start date, n_ratings bigint, mean double"
@@ -46,7 +49,7 @@ class GenreWindows(StreamJob):
         )
         first_day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
         windows = (
-            per_genre(counted, self.movies)
+            per_genre(counted, self.movies, like=self.history)
             .withWatermark("time", f"{self.max_delay + 1} days")
             .groupBy("genre", F.window("time", f"{self.length} days", "1 day"))
             .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean"))

@@ -20,6 +20,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=400m",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the session's time zone.

@@ -27,9 +27,11 @@ def neighbors_of(rows):
     return grouped(links + [link[::-1] for link in links])
 
 
-@pytest.mark.parametrize("min_shared", [1, 3, 5])
-def test_similar_movies_are_exact_over_many_tiles(spark, as_if_large, monkeypatch, min_shared):
-    monkeypatch.setattr(overlap, "TILE_LINKS", 300)
+@pytest.mark.parametrize(("min_shared", "tile_links"), [(1, 300), (3, 300), (5, 300), (3, 36)])
+def test_similar_movies_are_exact_over_many_tiles_and_blockbusters(
+    spark, as_if_large, monkeypatch, min_shared, tile_links
+):
+    monkeypatch.setattr(overlap, "TILE_LINKS", tile_links)
     monkeypatch.setattr(tile, "SLICE_PRODUCTS", 40)
     rng = random.Random(2)
     movies = [*range(-3, 45), 2**62]

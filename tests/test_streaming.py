@@ -97,7 +97,7 @@ def test_a_keyed_table_reads_the_same_through_snapshots(spark, store, monkeypatc
     assert keyed.snapshots.batches() == [1, 3]
     assert_rows(keyed.read(), [(1, 11), (2, 22)])
     assert_rows(keyed.read(before=3), [(1, 11)])
-    assert_rows(keyed.read(before=1, among=table(spark, "id int", [(2,), (2,)])), [(2, 20)])
+    assert_rows(keyed.read(before=1, wanted=table(spark, "id int", [(2,), (2,)])), [(2, 20)])
     assert_rows(keyed.read(before=0), [])
 
 
