@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Iterations and micro-batches run the same plans again, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression takes longer than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_STARTING = Lock()
+
 
 def table_stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """The Parquet files that arrive below a folder, with the declared schema of a table."""
@@ -72,7 +76,7 @@ class StreamJob(ABC):
             queries = []
             for name, writer in self.writers(stream).items():
                 writer.option("checkpointLocation", f"{self.store}/checkpoints/{name}")
-                with settings(self.spark, chosen):
+                with _STARTING, settings(self.spark, chosen):
                     queries.append(writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
             while queries:

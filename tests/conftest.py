@@ -4,13 +4,12 @@ import os
 
 import pytest
 
-from reeltally.operators import skew
 from reeltally.reports.edition import Edition
-from reeltally.session import build_session, settings
+from reeltally.session import build_session
 from reeltally.sources.tables import SCHEMAS
 from tests import small_export
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, write_files, write_tables
+from tests.support import nothing_is_small, write_files, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the session's time zone.
@@ -61,9 +59,6 @@ def edition(tmp_path) -> Edition:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make tiny tables take the paths for large ones: no broadcasts, and hot keys are split."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
-    with settings(spark, AS_IF_LARGE):
+def as_if_large(spark):
+    with nothing_is_small(spark):
         yield

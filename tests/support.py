@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reeltally.operators import skew
+from reeltally.session import settings
 from reeltally.sources import files
 from reeltally.sources.tables import SCHEMAS
 
-# With these settings no input counts as small, so tiny tables take the paths meant for large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
@@ -28,6 +29,16 @@ AS_IF_LARGE = {
 }
 
 
+@contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Make tiny tables take the paths for large ones: no broadcasts, and hot keys are split."""
+    with (
+        settings(spark, AS_IF_LARGE),
+        mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_SAMPLED_ROWS=2),
+    ):
+        yield
+
+
 class Stopped(BaseException):
     """Stands in for a killed process, which gets no chance to tidy up."""
 
@@ -73,7 +84,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(df: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The rows are equal in any order, doubles to within rounding."""
     actual, expected = rows_of(df), in_order(expected)
     for got, wanted in zip(actual, expected):
@@ -89,12 +100,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
-    """Column names, types and rows are those that the SQL gives. Returns the number of rows."""
+def assert_matches_sql(result: pa.Table, data_dir: str, sql: str) -> None:
+    """Column names, types and rows are those that the SQL gives."""
     expected = run_sql(data_dir, sql)
-    assert df.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(df, rows_of(expected))
-    return expected.num_rows
+    got, wanted = (from_arrow_schema(rows.schema).simpleString() for rows in (result, expected))
+    assert got == wanted, f"{got} != {wanted}"
+    assert_rows(result, rows_of(expected))
 
 
 def genre_rows(data_dir: str) -> pd.DataFrame:

@@ -1,9 +1,11 @@
 """Every ready-made query, against its plain SQL where it has some."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reeltally.registry import all_queries, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, nothing_is_small
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -12,18 +14,47 @@ WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 ROWS_WITHOUT_INPUT = {"all_reports_resumable": 5, "table_quality_checks": 12, "sink_report": 1}
 
 
+def run_selected(request, spark, data_dir):
+    """The outcome of each query that a selected test asks this fixture for.
+
+    A query on tiny tables mostly waits, so several are run at a time.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_root):
+    return run_selected(request, spark, f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with nothing_is_small(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql(QUERIES[name]))
+def test_matches_sql_on_the_sample(on_sample, data_root, name):
+    assert_matches_sql(on_sample[name].result(), f"{data_root}/sf0.001", plain_sql(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert assert_matches_sql(result, awkward_dir, plain_sql(QUERIES[name])) > 0
+def test_matches_sql_on_awkward_rows_with_hot_keys_split(on_awkward_rows, awkward_dir, name):
+    result = on_awkward_rows[name].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, awkward_dir, plain_sql(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_runs_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -79,7 +79,7 @@ def test_a_batch_that_fails_after_a_write_counts_once(spark, awkward_dir, query,
     ):
         result = query(spark, awkward_dir)
     assert len(failures) == 2
-    assert_matches_sql(result, awkward_dir, plain_sql(query))
+    assert_matches_sql(result.toArrow(), awkward_dir, plain_sql(query))
 
 
 def test_a_keyed_table_reads_the_same_through_snapshots(spark, store, monkeypatch):
