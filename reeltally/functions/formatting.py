@@ -12,7 +12,8 @@ def fixed_decimals(value: Column, pattern: str = TWO_DECIMALS) -> Column:
     """The exact binary value rounded half-even, with a point and without grouping.
 
     So 4.625 gives ``4.62`` and 4.525 gives ``4.53``. Spark's ``bround`` and ``format_string``
-    start from the shortest decimal text instead, and differ on such ties.
+    start from the shortest decimal text instead, and differ on such ties. Digits beyond the
+    precision of a double are written as zeros.
     """
     return F.call_function("format_number", value, F.lit(pattern))
 

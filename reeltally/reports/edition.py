@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from reeltally.operators.reshape import union_tagged
 from reeltally.plans.dimensions import Band
 from reeltally.reports import active_users, rating_band, title_genres, top_raters, zip_ages
 from reeltally.session import run_together
-from reeltally.sources.files import exists
+from reeltally.sources.files import exists, make_folder, matching_paths
 
 REPORTS = (
     "active_users",
@@ -46,6 +47,7 @@ def publish_edition(
     A report's folder only appears once it is complete, so the folders are all the record that a
     restart needs. The reports run side by side, and one that fails does not hold up the others.
     """
+    _claim(spark, edition, root)
     inputs = [edition.users, edition.movies, edition.ratings]
     jobs = {
         "active_users": partial(active_users.publish, ratings=edition.ratings, n=edition.threshold),
@@ -64,3 +66,11 @@ def publish_edition(
     n_lines = F.count("*").alias("n_lines")
     counts = {name: spark.read.text(f"{root}/{name}").agg(n_lines) for name in reports}
     return union_tagged(counts).withColumnRenamed("tag", "report")
+
+
+def _claim(spark: SparkSession, edition: Edition, root: str) -> None:
+    """Mark the folder as this edition's, so that a restart cannot mix in other parameters."""
+    mark = f"{root}/_edition-{sha256(repr(edition).encode()).hexdigest()[:16]}"
+    if not exists(spark, mark) and matching_paths(spark, f"{root}/_edition-*"):
+        raise FileExistsError(f"{root} already exists, for other input folders or parameters")
+    make_folder(spark, mark)

@@ -11,7 +11,7 @@ from reeltally.operators.aggregates import avg_by
 from reeltally.operators.ranking import bottom_k
 from reeltally.reports.output import publish_report, read_rejected, set_aside
 from reeltally.session import run_together
-from reeltally.sources.files import exists, publishing, refuse_existing
+from reeltally.sources.files import exists, make_folder, publishing, refuse_existing
 from reeltally.sources.sinks import write_report, write_tsv
 from reeltally.sources.text import Paths, read_lines, scan_tsv
 
@@ -57,14 +57,20 @@ def stage_means(spark: SparkSession, users: Paths, staging: str) -> None:
 def publish(spark: SparkSession, users: Paths, output: str, k: int = DEFAULT_SIZE) -> DataFrame:
     """Stage all means in ``<output>temp``, then publish the youngest zips as one ordered file.
 
-    If the staged means are there from a run that was stopped, the input is not read again.
+    If the staged means are there from a run that was stopped, the input is not read again. Those
+    of a run that finished are refused, as the input may have changed since.
     """
-    refuse_existing(spark, output)
     staging = output.rstrip("/") + STAGING_SUFFIX
+    finished_mark = f"{staging}/_ranked"
+    refuse_existing(spark, output)
+    if exists(spark, finished_mark):
+        raise FileExistsError(f"{staging} already exists, from a run that finished")
     if not exists(spark, staging):
         stage_means(spark, users, staging)
     means, rejected = scan_tsv(spark, staging, STAGED_SCHEMA), read_rejected(spark, staging)
-    return publish_report(output, lambda: youngest_of(means, k), _write, rejected)
+    rows = publish_report(output, lambda: youngest_of(means, k), _write, rejected)
+    make_folder(spark, finished_mark)
+    return rows
 
 
 def _write(rows: DataFrame, folder: str) -> None:

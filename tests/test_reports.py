@@ -73,6 +73,8 @@ def test_restart_finishes_an_edition_and_leaves_finished_reports(
     assert_rows(counts, [(name, text.count("\n")) for name, text in small_export.REPORTS.items()])
     assert {name: "".join(text_files(root / name)) for name in REPORTS} == small_export.REPORTS
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
+    with pytest.raises(FileExistsError, match="other input folders or parameters"):
+        publish_edition(spark, replace(edition, threshold=3), str(root))
 
 
 def test_edition_counts_the_rows_of_each_report(spark, awkward_dir):
@@ -87,6 +89,13 @@ def test_zip_report_resumes_from_the_staged_means(spark, edition, tmp_path):
     assert text_files(tmp_path / "out") == [small_export.REPORTS["youngest_zipcodes"]]
 
 
+def test_zip_report_does_not_reuse_the_means_of_a_finished_run(spark, edition, tmp_path):
+    zip_ages.publish(spark, edition.users, str(tmp_path / "out"))
+    (tmp_path / "out").rename(tmp_path / "last-month")
+    with pytest.raises(FileExistsError, match="outtemp"):
+        zip_ages.publish(spark, edition.users, str(tmp_path / "out"))
+
+
 def test_zip_report_is_not_ranked_from_unfinished_staging(spark, edition, tmp_path):
     with stopped_before_publishing("outtemp"):
         zip_ages.publish(spark, edition.users, str(tmp_path / "out"))
