@@ -76,7 +76,10 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Band:
-    """A question of the form: which movies of these genres does this audience rate this well?"""
+    """A question of the form: which movies of these genres does this audience rate this well?
+
+    The defaults are those of the standing report.
+    """
 
     gender: str = "M"
     genres: Sequence[str] = ("Action", "Drama")

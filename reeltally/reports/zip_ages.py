@@ -15,8 +15,10 @@ from reeltally.sources.files import exists, make_folder, publishing, refuse_exis
 from reeltally.sources.sinks import write_report, write_tsv
 from reeltally.sources.text import Paths, read_lines, scan_tsv
 
+# The number of zips in the report, and what is added to its path for the staged means.
 DEFAULT_SIZE = 105
 STAGING_SUFFIX = "temp"
+
 STAGED_SCHEMA = "zip string, avg_age double"
 TAB_IN_ZIP = "tab_in_zip"
 

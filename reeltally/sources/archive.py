@@ -7,7 +7,9 @@ share, so a large file comes back as several pieces named
 
 from __future__ import annotations
 
+import math
 import re
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +21,8 @@ from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table
 from reeltally.sources.text import BYTE_ORDER_MARK, base_name
 
+MAX_RENAMES_AT_ONCE = 64
+
 _LOWEST = -(2**63)
 
 
@@ -53,10 +57,10 @@ def unpack_lines(lines: DataFrame, keep_order: Column | None = None) -> str:
 def unpack_tables(spark: SparkSession, data_dir: str, **keep_order: Column | None) -> list[str]:
     """:func:`unpack_lines` for each line table named by a keyword, side by side."""
 
-    def unpack(name: str):
-        return lambda: unpack_lines(read_table(spark, data_dir, name), keep_order[name])
+    def unpack(name: str) -> str:
+        return unpack_lines(read_table(spark, data_dir, name), keep_order[name])
 
-    return run_together(spark, *map(unpack, keep_order))
+    return run_together(spark, *(partial(unpack, name) for name in keep_order))
 
 
 def with_archived_paths(per_piece: DataFrame, lines: DataFrame) -> DataFrame:
@@ -81,10 +85,17 @@ def _runs(lines: DataFrame) -> DataFrame:
 
 
 def _name_pieces(spark: SparkSession, written: str, folder: str) -> None:
+    """Spark cannot name the files that it writes, so they are renamed afterwards."""
+
+    def rename(numbered_paths: list[tuple[int, str]]) -> None:
+        for number, path in numbered_paths:
+            file, place, name = (part.partition("=")[2] for part in path.split("/")[-4:-1])
+            # The name was encoded once as a value, and once more as the name of a partition.
+            plain_name = re.sub("[^A-Za-z0-9._-]", "_", unquote(unquote(name)))
+            piece = f"{int(place) - _LOWEST:020d}_{file}_{plain_name}_{number:06d}.txt"
+            move(spark, path, f"{folder}/{piece}")
+
     make_folder(spark, folder)
-    for number, path in enumerate(matching_paths(spark, f"{written}/*/*/*/part-*")):
-        file, place, name = (part.partition("=")[2] for part in path.split("/")[-4:-1])
-        # The name was encoded once above, and once more as the name of a partition.
-        plain_name = re.sub("[^A-Za-z0-9._-]", "_", unquote(unquote(name)))
-        piece = f"{int(place) - _LOWEST:020d}_{file}_{plain_name}_{number:06d}.txt"
-        move(spark, path, f"{folder}/{piece}")
+    paths = list(enumerate(matching_paths(spark, f"{written}/*/*/*/part-*")))
+    lanes = min(math.isqrt(len(paths)), MAX_RENAMES_AT_ONCE)
+    run_together(spark, *(partial(rename, paths[lane::lanes]) for lane in range(lanes)))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.aggregates import count_by
 from reeltally.operators.skew import partition_count
 from reeltally.sources.archive import unpack_lines
 from reeltally.sources.files import child_names, make_folder, move
@@ -17,10 +18,13 @@ DEFAULT_BATCHES = 3
 
 
 def backfill_ratings(job: StreamJob, ratings: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
-    """Stream the ratings in order of ``load_date``, cut into equal spans of days."""
-    day = F.unix_date("load_date").cast("bigint")
-    first, last = ratings.agg(F.min(day), F.max(day)).fillna(0).first()
-    _deliver(job, "ratings", ratings, F.floor((day - first) * batches / (last - first + 1)))
+    """Stream the ratings in order of ``load_date``, in batches of whole days and similar size."""
+    day = F.unix_date("load_date")
+    shares = [(batch + 1) / batches for batch in range(batches)]
+    cuts = F.percentile(day, shares, F.col("n"))
+    last_days = count_by(ratings, ["load_date"]).agg(cuts).first()[0]
+    batch = sum(((day > last).cast("int") for last in last_days or []), F.lit(0))
+    _deliver(job, "ratings", ratings, batch)
 
 
 def backfill_users(job: StreamJob, users: DataFrame, batches: int = DEFAULT_BATCHES) -> None:

@@ -75,6 +75,17 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def null_tables() -> dict[str, list[tuple]]:
+    """A few rows of every table, with null or nothing wherever that is allowed."""
+    lines = [(number, "", "") for number in range(3)]
+    return {
+        "ratings": [(None, None, None, None, DAY_ZERO)] * 3,
+        **dict.fromkeys(["users", "movies", "title_requests"], [(1,), (2,)]),
+        **dict.fromkeys(["user_lines", "movie_lines", "rating_lines"], lines),
+        "movie_files": [(1, None, b"")],
+    }
+
+
 def _ratings(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(2500):

@@ -8,7 +8,7 @@ from reeltally.reports.edition import Edition
 from reeltally.session import build_session
 from reeltally.sources.tables import SCHEMAS
 from tests import small_export
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, null_tables
 from tests.support import nothing_is_small, write_files, write_tables
 
 
@@ -41,6 +41,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def null_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("nulls"), null_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))

@@ -38,6 +38,11 @@ def on_awkward_rows(request, spark, awkward_dir):
         return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def on_null_rows(request, spark, null_dir):
+    return run_selected(request, spark, null_dir)
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
     return run_selected(request, spark, empty_dir)
@@ -55,6 +60,11 @@ def test_matches_sql_on_awkward_rows_with_hot_keys_split(on_awkward_rows, awkwar
     assert_matches_sql(result, awkward_dir, plain_sql(QUERIES[name]))
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_rows_of_nulls(on_null_rows, null_dir, name):
+    assert_matches_sql(on_null_rows[name].result(), null_dir, plain_sql(QUERIES[name]))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
