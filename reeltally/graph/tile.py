@@ -49,22 +49,47 @@ class _Block(NamedTuple):
     link_movie: np.ndarray
 
 
+class _Leaders:
+    """The best ``k`` neighbors so far of each movie of a block. Ties go to the lower id."""
+
+    def __init__(self, ids: np.ndarray, k: int):
+        self.ids, self.k = ids, k
+        self.rows: list[list[np.ndarray]] = []
+        # Neighbors are dealt into k heats. Whoever scores below all k winners need not be sorted.
+        self.heat_winners = np.full((k, len(ids)), -np.inf)
+
+    def offer(self, movie: np.ndarray, other_id: np.ndarray, shared: np.ndarray, score: np.ndarray):
+        """Consider more neighbors. ``movie`` holds places in the block."""
+        np.maximum.at(self.heat_winners.ravel(), other_id % self.k * len(self.ids) + movie, score)
+        contends = np.flatnonzero(score >= self.heat_winners.min(axis=0)[movie])
+        figures = (column[contends] for column in (other_id, shared, score))
+        self.rows.append([self.ids[movie[contends]], *figures])
+        if sum(len(part[0]) for part in self.rows) > 4 * self.heat_winners.size:
+            self.rows = [self.best()]
+
+    def best(self) -> list[np.ndarray]:
+        """The columns of ``NEIGHBOR_SCHEMA``."""
+        movie_id, other_id, shared, score = map(np.concatenate, zip(*self.rows))
+        order = np.lexsort((other_id, -score, movie_id))
+        place = np.arange(len(order)) - np.searchsorted(movie_id[order], movie_id[order])
+        return [column[order[place < self.k]] for column in (movie_id, other_id, shared, score)]
+
+
 def best_in_tile(tile: pa.Table, k: int, min_shared: int, measure: Measure) -> pa.Table:
     """For each movie of the tile's two blocks, its ``k`` best neighbors in the other one."""
-    block, other = tile["block"][0].as_py(), tile["other"][0].as_py()
-    a = _block(tile, block)
-    b = a if other == block else _block(tile, other)
-    found = []
+    numbers = {tile["block"][0].as_py(), tile["other"][0].as_py()}
+    blocks = [_block(tile, number) for number in numbers]
+    leaders = [_Leaders(block.ids, k) for block in blocks]
+    a, b = blocks[0], blocks[-1]
     for in_a, in_b, shared in _overlaps(a, b):
         shared += np.bitwise_count(a.flags[in_a] & b.flags[in_b])
-        in_a, in_b, shared = (values[shared >= min_shared] for values in (in_a, in_b, shared))
+        enough = np.flatnonzero(shared >= min_shared)
+        in_a, in_b, shared = in_a[enough], in_b[enough], shared[enough]
         score = measure(shared, a.sizes[in_a], b.sizes[in_b])
-        found.append(_best(k, a.ids[in_a], b.ids[in_b], shared, score))
-        found.append(_best(k, b.ids[in_b], a.ids[in_a], shared, score))
-        if sum(len(part[0]) for part in found) > 2 * k * (len(a.ids) + len(b.ids)):
-            found = [_best(k, *map(np.concatenate, zip(*found)))]
-    columns = _best(k, *map(np.concatenate, zip(*found)))
-    return pa.table(columns, names=["movie_id", "other_id", "n_shared", "similarity"])
+        leaders[0].offer(in_a, b.ids[in_b], shared, score)
+        leaders[-1].offer(in_b, a.ids[in_a], shared, score)
+    names = ["movie_id", "other_id", "n_shared", "similarity"]
+    return pa.concat_tables(pa.table(side.best(), names=names) for side in leaders)
 
 
 def _block(tile: pa.Table, block: int) -> _Block:
@@ -94,11 +119,3 @@ def _overlaps(a: _Block, b: _Block) -> Iterator[tuple[np.ndarray, ...]]:
         products = np.repeat(row * len(b.ids), length) + b.link_movie[met]
         cells, shared = np.unique(products, return_counts=True)
         yield *np.divmod(cells, len(b.ids)), shared
-
-
-def _best(k: int, *columns: np.ndarray) -> list[np.ndarray]:
-    """Each movie's first ``k`` rows by score, ties going to the lower id."""
-    movie, other, _, score = columns
-    order = np.lexsort((other, -score, movie))
-    place = np.arange(len(order)) - np.searchsorted(movie[order], movie[order])
-    return [column[order[place < k]] for column in columns]
