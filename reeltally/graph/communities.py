@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.graph.overlap import nearest_movies
-from reeltally.graph.tile import cosine
+from reeltally.graph.tile import shrunk_cosine
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.skew import hot_keys, measured
@@ -28,7 +28,7 @@ def movie_communities(
     one. A community is named after its most rated movie; a movie without ties is one by itself.
     """
     links = materialize(rated_pairs(ratings), "links")
-    nearest = nearest_movies(links, neighbors, min_shared, cosine)
+    nearest = nearest_movies(links, neighbors, min_shared, shrunk_cosine)
     labels = propagate_labels(materialize(_both_ways(nearest), "ties"), iterations)
 
     members = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.graph.overlap import nearest_movies
-from reeltally.graph.tile import cosine, shared_users
+from reeltally.graph.tile import shared_users, shrunk_cosine
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import Order, first_k_per_group, number_rows, sort_by_measure
@@ -37,27 +37,28 @@ def also_liked(
 
 
 def recommend_movies(
-    ratings: DataFrame, k: int = 10, neighbors: int = 15, min_shared: int = 2
+    ratings: DataFrame, k: int = 10, neighbors: int = 10, min_shared: int = 3
 ) -> DataFrame:
     """``k`` unrated movies for every user (all, if fewer), by ``position`` from the best.
 
     The model is each movie's nearest neighbors by the cosine of their audiences, and a user's
-    taste is the sum of those of their movies. A list that this leaves short is filled up with the
-    most rated movies.
+    taste is the sum of those of their movies. A movie tells the less about a taste, the larger the
+    share of users who rated it. A list that is left short is filled up with the most rated movies.
     """
     links = materialize(rated_pairs(ratings), "links")
-    nearest = nearest_movies(links, neighbors, min_shared, cosine)
+    users = materialize(count_by(links, ["user_id"], "n_seen"), "users")
+    movies = count_by(links, ["movie_id"], "n_raters")
+    telling = 1 - F.col("n_raters") / (users.count() + 1)
     # Whole numbers add up to the same in any order, so the lists are repeatable.
-    weighted = nearest.withColumn("weight", F.ceil(F.col("similarity") * 1_000_000))
+    weight = F.ceil(F.col("similarity") * telling * 1_000_000)
+    nearest = nearest_movies(links, neighbors, min_shared, shrunk_cosine)
+    weighted = nearest.join(movies, "movie_id").withColumn("weight", weight)
     personal = materialize(_best_unseen(links, weighted, links, k), "lists")
 
-    short = (
-        count_by(links, ["user_id"], "n_seen")
-        .join(personal.where(F.col("position") == k), "user_id", "left_anti")
-        .select("user_id", (F.col("n_seen") + k).alias("depth"))
-    )
+    short = users.join(personal.where(F.col("position") == k), "user_id", "left_anti")
+    short = short.select("user_id", (F.col("n_seen") + k).alias("depth"))
     taken = links.unionByName(personal.select(PAIR))
-    popular = _chart_for(materialize(short, "short-lists"), links).join(taken, PAIR, "left_anti")
+    popular = _chart_for(materialize(short, "short-lists"), movies).join(taken, PAIR, "left_anti")
     offers = personal.drop("position").unionByName(popular)
     return _first_k(offers, k).drop("score")
 
@@ -97,9 +98,9 @@ def _by_user(offered: DataFrame, hot_users: HotKeys) -> DataFrame:
     )
 
 
-def _chart_for(users: DataFrame, links: DataFrame) -> DataFrame:
+def _chart_for(users: DataFrame, movies: DataFrame) -> DataFrame:
     """The most rated movies down to each user's ``depth``, scored below any personal offer."""
-    chart = number_rows(sort_by_measure(count_by(links, ["movie_id"]), "n", ["movie_id"]))
+    chart = number_rows(sort_by_measure(movies, "n_raters", ["movie_id"]))
     entry = F.struct("movie_id", (-F.col("position")).alias("score"))
     pages = chart.groupBy(F.ceil(F.col("position") / CHART_PAGE).alias("page")).agg(
         F.collect_list(entry).alias("entries")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.plans.genres import genre_points
+from reeltally.session import run_together
 from reeltally.sources.scratch import materialize
 
 # A profile has a dimension for each of this many genres, and one more that all rarer ones share.
@@ -15,15 +19,27 @@ MAX_GENRES = 255
 
 
 def taste_segments(
-    ratings: DataFrame, movies: DataFrame, k: int = 8, min_points: int = 20, seed: int = 0
+    ratings: DataFrame,
+    movies: DataFrame,
+    k: int = 8,
+    min_points: int = 20,
+    seeds: Sequence[int] = (0, 1, 2),
 ) -> DataFrame:
-    """A ``segment`` from 0 to ``k - 1`` for each user with enough genre points, by k-means."""
+    """A ``segment`` from 0 to ``k - 1`` for each user with enough genre points, by k-means.
+
+    One start can settle on a poor division, so the tightest result of several ``seeds`` is kept.
+    """
     profiles = materialize(taste_profiles(ratings, movies, min_points), "profiles")
     if profiles.isEmpty():
         return profiles.select("user_id", "n_points", F.lit(0).alias("segment"))
     features = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(features)
-    return model.transform(features).select("user_id", "n_points", "segment")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(features)
+
+    models = run_together(ratings.sparkSession, *(partial(fit, seed) for seed in seeds))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(features).select("user_id", "n_points", "segment")
 
 
 def taste_profiles(ratings: DataFrame, movies: DataFrame, min_points: int) -> DataFrame:

@@ -1,12 +1,16 @@
 """The models, against brute force and by their accuracy on ratings that they have not seen."""
 
 import datetime as dt
+import math
 import random
+import shutil
 from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from reeltally.models import biases, genre_suggestions, queries, recommendations, segments
@@ -16,9 +20,18 @@ from tests.support import assert_rows, genre_rows, rows_of, table, write_tables
 PAIR = ["user_id", "movie_id"]
 
 
-@pytest.fixture(scope="module")
-def sample_dir(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=[None, "user_id", "movie_id"])
+def sample_dir(request, data_root, tmp_path_factory):
+    """The sample as it is, and with a third of its ratings moved to one user or one movie."""
+    sample = f"{data_root}/sf0.01"
+    if request.param is None:
+        return sample
+    folder = tmp_path_factory.mktemp("skewed")
+    shutil.copy(f"{sample}/movies.parquet", folder)
+    rows, key = pq.read_table(f"{sample}/ratings.parquet"), request.param
+    moved = pc.if_else(np.arange(len(rows)) % 3 == 0, pc.mode(rows[key])[0]["mode"], rows[key])
+    pq.write_table(rows.drop_columns(key).append_column(key, moved), folder / "ratings.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +63,7 @@ def test_biases_equal_the_plain_alternation(spark, as_if_large):
     assert_rows(biases.fit_biases(table(spark, "ratings", rows)).adjusted_means(), expected)
 
 
+@pytest.mark.parametrize("sample_dir", [None], indirect=True)
 def test_predictions_beat_the_movie_mean(spark, sample_dir, ratings):
     training, held_out = split(ratings[ratings.rating.between(1, 5)])
     predicted = queries.predict_ratings(spark, sample_dir).toPandas()
@@ -151,12 +165,20 @@ def test_a_suggestion_equals_learning_without_the_movies_genres(spark, as_if_lar
     genres |= {30: ["Only"], 31: list("ABCDE")}
     links = {(rng.randrange(60), rng.randrange(31)) for _ in range(150)} | {(99, 31), (1, 77)}
 
+    degrees = Counter(user for user, _ in links)
+
+    def shares(users, without):
+        points = Counter()
+        for user, other in links:
+            if user in users and other != without:
+                weight = math.ceil(genre_suggestions.POINTS_PER_USER / degrees[user])
+                points.update(dict.fromkeys(genres.get(other, []), weight))
+        return {genre: value / points.total() for genre, value in points.items()}
+
     def suggestion(movie):
         audience = {user for user, rated in links if rated == movie}
-        points = [(u, g) for u, other in links if other != movie for g in genres.get(other, [])]
-        near = [genre for user, genre in points if user in audience]
-        everyone = [genre for _, genre in points]
-        ranked = [(everyone.count(g) / len(everyone) - near.count(g) / len(near), g) for g in near]
+        near, everyone = shares(audience, movie), shares(degrees, movie)
+        ranked = [(everyone[genre] - near[genre], genre) for genre in near]
         elsewhere = [g for other in genres if other != movie for g in genres[other]]
         return movie, len(audience), min(ranked or [(-elsewhere.count(g), g) for g in elsewhere])[1]
 
