@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from reeltally.operators.skew import (
     SALT,
     HotKeys,
+    fits_broadcast,
     gather,
     hot_keys,
-    is_small,
     piece_count,
     replicate,
     scatter,
@@ -43,8 +43,10 @@ def lookup(
     ``dim`` should have few rows per key. The fact is sampled for hot keys, unless they are given
     as ``hot``. If it is costly to compute, name a table ``like`` it to sample instead.
     """
-    if is_small(dim):
+    if fits_broadcast(dim):
         return fact.join(F.broadcast(dim), on, how)
+    # Left to itself, Spark would still broadcast a table whose files are small.
+    dim = dim.hint("merge")
     sampled = fact if like is None else like
     if sampled.isStreaming:
         pieces = F.lit(STREAM_PIECES)

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import materialize
@@ -16,6 +17,9 @@ SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 MIN_PARTITION_BYTES = 2**20
 
+# A broadcast table may take this many times the session's threshold once it is decoded.
+DECODED_FACTOR = 4
+
 # A key with fewer sampled rows than this is harmless, whatever its share.
 MIN_SAMPLED_ROWS = 20
 
@@ -30,12 +34,30 @@ def input_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all the data behind ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether all the files behind ``df`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
+    Such a table is cheap to read again. Whether it fits in memory is for :func:`fits_broadcast`.
     To have a derived table assessed by its own size, pass it through :func:`measured`.
     """
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(df) <= _broadcast_threshold(df)
+
+
+def decoded_bytes(df: DataFrame) -> int:
+    """The memory that the rows of ``df`` take, measured by computing them."""
+    sizes = (_value_bytes(df[place], field.dataType) for place, field in enumerate(df.schema))
+    return df.agg(F.sum(sum(sizes, F.lit(16).cast("bigint")))).collect()[0][0] or 0
+
+
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the decoded rows take at most ``limit`` bytes; by default, what the session allows.
+
+    File sizes only rule a table out. Compression, or an explode or join above the files, can hide
+    any amount of data, so a table that they leave in is measured.
+    """
+    stored_limit = _broadcast_threshold(df) if limit is None else limit
+    decoded_limit = DECODED_FACTOR * stored_limit if limit is None else limit
+    allowed = _broadcast_threshold(df) >= 0
+    return allowed and input_bytes(df) <= stored_limit and decoded_bytes(df) <= decoded_limit
 
 
 def partition_count(df: DataFrame) -> int:
@@ -104,3 +126,22 @@ def gather(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return df.repartition(partitions, key)
     return scatter(df, piece_count(F.col(key), hot)).repartition(partitions, key, SALT)
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return 16 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        zero = F.lit(0).cast("bigint")
+        items = F.aggregate(value, zero, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return 24 + F.coalesce(items, zero)
+    return 8
