@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.words import SLICE_BYTES, Words, opens_run, sliced, with_suffix
 
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 5, 6, 7)
 STEM_MARK = "*"
 PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
 
@@ -36,13 +36,14 @@ def find_terms(
     words = Words(texts, lower=True)
     coded = words.strings().dictionary_encode()
     plain = pc.utf8_trim(pc.utf8_lower(coded.dictionary), PUNCTUATION)
-    stems = with_suffix(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), STEM_MARK)
-    forms = pa.concat_arrays([plain, stems])
+    stems = (with_suffix(pc.utf8_slice_codeunits(plain, 0, n), STEM_MARK) for n in STEM_LETTERS)
+    forms = pa.concat_arrays([plain, *stems])
     vocabulary = forms.unique() if vocabulary is None else vocabulary
 
-    numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1)
-    numbers = numbers[:, coded.indices.to_numpy()]
-    pairs = np.sort(((words.owners() << 32) | numbers)[numbers >= 0])
+    numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
+    numbers = numbers.reshape(1 + len(STEM_LETTERS), -1).take(coded.indices.to_numpy(), axis=1)
+    form, word = np.nonzero(numbers >= 0)
+    pairs = np.sort((words.owners()[word] << 32) | numbers[form, word])
     pairs = pairs[opens_run(pairs)]
     return pairs >> 32, pairs & (2**32 - 1), vocabulary
 
