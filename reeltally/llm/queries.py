@@ -5,8 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import exact_dedup, quality, toxicity, url_filter
-from reeltally.llm.tables import CLASSIFIER_TEST_FOLD, in_fold, read_table, training_labels
+from reeltally.llm import (
+    capture_index,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    lm_scoring,
+    packing,
+    quality,
+    substring_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
+from reeltally.llm.tables import (
+    CLASSIFIER_TEST_FOLD,
+    LANGUAGE_MODEL_TEST_FOLD,
+    in_fold,
+    read_table,
+    training_labels,
+)
+from reeltally.sources.scratch import scratch_output
 
 # The sites and sections of the crawl that are wanted or not.
 SITE_RULES = {
@@ -29,6 +48,27 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents")).drop("doc_key")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is to a model learned from those that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    scores = lm_scoring.fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of the WARC archives that the pages are written to, built by reading them back."""
+    folder = scratch_output(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = capture_index.merge_index(warc.read_archives(spark, folder, payloads=False))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "url_key", "date", "index_part", "index_row")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that saw no held-out label."""
     docs = read_table(spark, data_dir, "documents")
@@ -44,6 +84,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), sites.union(patterns))
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of how many items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and the digest of the rest."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by 90% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.near_duplicates(docs, width=3, percent=90).drop("doc_key")
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     held_out = in_fold(CLASSIFIER_TEST_FOLD).alias("held_out")
     scored = docs.select("doc_id", held_out, score.alias("score"))

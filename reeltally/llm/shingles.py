@@ -12,6 +12,7 @@ import pyarrow as pa
 from reeltally.llm.words import SpanHashes, Words, borders, expand, opens_run
 
 SHINGLE_WORDS = 5
+SIGNATURE_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -34,3 +35,12 @@ def least_shingle(texts: pa.Array) -> pa.Array:
     least = np.zeros(len(texts), np.uint64)
     least[sizes > 0] = shingles[borders(sizes)[:-1][sizes > 0]]
     return pa.array(least.view(np.int64))
+
+
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, ``SIGNATURE_WORDS`` numbers of 64 bits, in which each shingle flips one bit."""
+    bits = np.zeros(len(sizes) * SIGNATURE_WORDS, np.uint64)
+    word = ((shingles >> 6) % SIGNATURE_WORDS).astype(np.intp)
+    word += np.repeat(np.arange(len(sizes)) * SIGNATURE_WORDS, sizes)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (shingles & 63))
+    return bits.view(np.int64)
