@@ -11,6 +11,7 @@ the same place. Each window chooses one such interior symbol as its anchor.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,15 +29,15 @@ class Symbols:
     low: np.ndarray
     high: np.ndarray
 
-    def merged(self, joins_next: np.ndarray) -> Symbols:
-        """Join neighbors. What is joined also depends on the symbol at either side."""
+    def merged(self, joins_next: np.ndarray, open_left: np.ndarray, open_right: np.ndarray) -> Symbols:
+        """Join neighbors. Where a new symbol could have gone on, its context takes in that side."""
         first = np.flatnonzero(np.append(True, ~joins_next))
         last = np.append(first[1:], len(self.names)) - 1
         parts = self.names[first] * GOLDEN + mix(self.names[last] + (last - first).astype(np.uint64))
         return Symbols(
             np.where(first == last, self.names[first], mix(parts)),
-            np.append(-1, self.low)[first],
-            np.append(self.high, self.high[-1] + 1)[last + 1],
+            np.append(-1, self.low)[first + 1 - open_left[first]],
+            np.append(self.high, self.high[-1] + 1)[last + open_right[last]],
         )
 
 
@@ -44,21 +45,19 @@ def recompress(words: np.ndarray, rounds: int) -> Symbols:
     """The top-level symbols of at least one word hash."""
     symbols = Symbols(words, np.arange(len(words)), np.arange(len(words)) + 1)
     for number in range(rounds):
-        symbols = symbols.merged(symbols.names[1:] == symbols.names[:-1])
+        always = np.ones(len(symbols.names), bool)
+        symbols = symbols.merged(symbols.names[1:] == symbols.names[:-1], always, always)
         is_left = (symbols.names >> number) & 1 == 1
-        symbols = symbols.merged(is_left[:-1] & ~is_left[1:])
+        symbols = symbols.merged(is_left[:-1] & ~is_left[1:], ~is_left, is_left)
     return symbols
 
 
 def rounds_for(window: int) -> int:
-    """As many rounds as leave a typical context within two thirds of a window.
+    """As many rounds as leave a typical context within half a window.
 
-    A round adds two symbols to the context at either side, and makes symbols a third longer.
+    A round makes symbols a third longer, and adds about three of them to a context.
     """
-    rounds = 0
-    while 13 * (4 / 3) ** (rounds + 1) - 12 <= 2 * window / 3:
-        rounds += 1
-    return rounds
+    return int(math.log(1 + window / 2 / 9, 4 / 3))
 
 
 def anchored_fragments(
