@@ -41,7 +41,7 @@ PRIOR_COUNT = 2.0
 MIN_CHANCE = 2.0**-12
 
 LEARNING_RATE = 0.7
-MEMORY = 0.98
+MEMORY = 0.85
 DAMPING = 20.0
 
 
@@ -116,7 +116,8 @@ class ContextMixer:
     def adopt(self, summary: np.ndarray) -> None:
         """Take over a sum of summaries: their counts, and their weights averaged by evidence."""
         weighted, self.evidence = summary[: 2 * DEPTHS * GATES].reshape(2, DEPTHS, GATES)
-        self.weights = weighted / (self.evidence + 1)
+        self.weights = weighted / np.where(self.evidence > 0, self.evidence, 1)
+        self._extend_weights()
         self.table = summary[2 * DEPTHS * GATES :].view(np.complex64)
 
     def learn(self, symbols: np.ndarray) -> None:
@@ -130,6 +131,7 @@ class ContextMixer:
             evidence[:] = np.where(curves > 0, MEMORY, 1) * evidence + curves
             self.weights[turns.depth] += LEARNING_RATE * slopes / (evidence + curves + DAMPING)
             np.add.at(self.table, turns.slots.ravel(), np.tile(turns.surprise, HASHED_PREDICTORS))
+        self._extend_weights()
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given its document so far."""
@@ -139,6 +141,13 @@ class ContextMixer:
             total[turns.tokens] -= np.log1p(np.exp(against))
         return total
 
+    def _extend_weights(self) -> None:
+        """Counts grow into gates that are yet unused, so these start from the gate below."""
+        for confidence in range(1, CONFIDENCES):
+            gates = confidence + CONFIDENCES * np.arange(PREDICTORS)
+            used = self.evidence[:, gates] > 0
+            self.weights[:, gates] = np.where(used, self.weights[:, gates], self.weights[:, gates - 1])
+
     def _predict(self, symbols: np.ndarray) -> Iterator[_Turns]:
         """Take all symbols down the tree together. Those at one node stay adjacent, in order."""
         contexts, documents = self._contexts(symbols), np.cumsum(np.roll(symbols, 1) == END)
