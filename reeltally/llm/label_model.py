@@ -48,10 +48,13 @@ class LabelModel:
         return flagged[1] / flagged.sum(axis=0)
 
     def correlations(self) -> np.ndarray:
-        """The mutual information of every two voters given the class, in nats."""
+        """The mutual information of every two voters given the class, in nats.
+
+        It counts as negative in a class where the two avoid each other rather than agree.
+        """
         own, other = self.joint.sum(axis=4, keepdims=True), self.joint.sum(axis=3, keepdims=True)
-        independent = own * other / self.joint.sum(axis=(3, 4), keepdims=True)
-        return (self.joint * np.log(self.joint / independent)).sum(axis=(0, 3, 4))
+        lift = np.log(self.joint * self.joint.sum(axis=(3, 4), keepdims=True) / (own * other))
+        return (np.sign(lift[..., 1, 1]) * (self.joint * lift).sum(axis=(3, 4))).sum(axis=0)
 
 
 def fit_label_model(
@@ -59,7 +62,7 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit weighted combinations of votes. ``known`` is their class where that is given, else NaN.
 
-    It starts with independent voters, then links the two most dependent ones that are not yet
+    It starts with independent voters, then links the two most correlated ones that are not yet
     connected and fits again, until none are left. Every fit runs until it has converged.
     """
     bits = _bits(votes, voters).astype(float)
