@@ -38,7 +38,6 @@ GATES = PREDICTORS * CONFIDENCES + MAP_BINS
 
 # A predictor starts as if it had seen this many turns that went as they do on average.
 PRIOR_COUNT = 2.0
-MIN_CHANCE = 2.0**-12
 
 LEARNING_RATE = 0.7
 MEMORY = 0.85
@@ -86,7 +85,7 @@ class _Turns:
     depth: int
     tokens: np.ndarray
     taken: np.ndarray
-    surprise: np.ndarray
+    excess: np.ndarray
     slots: np.ndarray
     inputs: np.ndarray
     gates: np.ndarray
@@ -104,7 +103,7 @@ class ContextMixer:
 
     def __init__(self, code: WordCode, slots: int):
         self.code = code
-        self.table = np.zeros(slots, np.complex64)
+        self.table = np.zeros(slots + len(code.chances), np.complex64)
         self.weights = np.zeros((DEPTHS, GATES), np.float32)
         self.evidence = np.zeros((DEPTHS, GATES), np.float32)
 
@@ -130,7 +129,10 @@ class ContextMixer:
             evidence = self.evidence[turns.depth]
             evidence[:] = np.where(curves > 0, MEMORY, 1) * evidence + curves
             self.weights[turns.depth] += LEARNING_RATE * slopes / (evidence + curves + DAMPING)
-            np.add.at(self.table, turns.slots.ravel(), np.tile(turns.surprise, HASHED_PREDICTORS))
+            sightings = np.ones(len(error), np.complex64)
+            sightings.imag = turns.excess
+            for slots in turns.slots:
+                np.add.at(self.table, slots, sightings)
         self._extend_weights()
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
@@ -138,7 +140,7 @@ class ContextMixer:
         total = np.zeros(len(symbols))
         for turns in self._predict(symbols):
             against = turns.logits * (1 - 2 * turns.taken.astype(np.float32))
-            total[turns.tokens] -= np.log1p(np.exp(against))
+            np.subtract.at(total, turns.tokens, np.log1p(np.exp(against)).astype(float))
         return total
 
     def _extend_weights(self) -> None:
@@ -150,31 +152,31 @@ class ContextMixer:
 
     def _predict(self, symbols: np.ndarray) -> Iterator[_Turns]:
         """Take all symbols down the tree together. Those at one node stay adjacent, in order."""
-        contexts, documents = self._contexts(symbols), np.cumsum(np.roll(symbols, 1) == END)
+        contexts = self._contexts(symbols)
+        documents = np.cumsum(np.roll(symbols, 1) == END, dtype=np.int32)
         tokens, nodes, depth = np.arange(len(symbols)), np.full(len(symbols), self.code.root), 0
-        first_gates = CONFIDENCES * np.arange(PREDICTORS)[:, None]
         while len(tokens):
-            taken, usual = symbols[tokens] >= nodes, self.code.chances[nodes]
-            surprise = np.ones(len(tokens), np.complex64)
-            surprise.imag = taken - usual
-            slots = (contexts.take(tokens, axis=1) + nodes) & (len(self.table) - 1)
-            seen = np.empty((PREDICTORS, len(tokens)), np.complex64)
-            self.table.take(slots, out=seen[:-1], mode="wrap")
-            seen[-1].real, seen[-1].imag = _earlier(opens_run(nodes, documents[tokens]), taken, usual)
-
-            counts, prior = seen.real + np.float32(PRIOR_COUNT), _logit(usual)
-            low, high = np.minimum(usual, MIN_CHANCE), np.maximum(usual, 1 - MIN_CHANCE)
-            inputs = _logit(np.minimum(np.maximum(usual + seen.imag / counts, low), high)) - prior
-            gates = first_gates + np.minimum(np.log2(counts) - 1, CONFIDENCES - 1).astype(np.intp)
-            mixed = prior + (self.weights[depth].take(gates) * inputs).sum(axis=0)
-            bins = GATES - MAP_BINS + (3 * mixed + MAP_BINS / 2).clip(0, MAP_BINS - 1).astype(np.intp)
-            logits = (mixed + self.weights[depth].take(bins)).clip(-16, 16)
-            yield _Turns(depth, tokens, taken, surprise, slots, inputs, gates, bins, logits)
-
-            nodes = self.code.children[2 * nodes + taken]
+            taken, usual = symbols.take(tokens) >= nodes, self.code.chances.take(nodes)
+            excess = taken - usual
+            slots = contexts.take(tokens, axis=1) + nodes
+            seen = self.table.take(slots)
+            counts, excesses = np.empty((2, PREDICTORS, len(tokens)), np.float32)
+            counts[:-1], excesses[:-1] = seen.real, seen.imag
+            counts[-1], rights = _earlier(opens_run(nodes, documents.take(tokens)), taken)
+            excesses[-1] = rights - counts[-1] * usual
+
+            counts += PRIOR_COUNT
+            inputs, gates = _log_odds(counts, excesses, usual), _gates(counts)
+            weights = self.weights[depth]
+            mixed = np.log(usual / (1 - usual)) + np.einsum("ij,ij->j", weights.take(gates), inputs)
+            bins = (3 * mixed + (GATES - MAP_BINS / 2)).clip(GATES - MAP_BINS, GATES - 1).astype(int)
+            logits = (mixed + weights.take(bins)).clip(-16, 16)
+            yield _Turns(depth, tokens, taken, excess, slots, inputs, gates, bins, logits)
+
+            nodes = self.code.children.take(2 * nodes + taken)
             inner = nodes > 0
             order = np.append(np.flatnonzero(inner & ~taken), np.flatnonzero(inner & taken))
-            tokens, nodes, depth = tokens[order], nodes[order], min(depth + 1, DEPTHS - 1)
+            tokens, nodes, depth = tokens.take(order), nodes.take(order), min(depth + 1, DEPTHS - 1)
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """Where each symbol's contexts start in the table. None reaches into another document."""
@@ -184,22 +186,33 @@ class ContextMixer:
         common = previous[is_common][np.cumsum(is_common) - 1]
         contexts = np.array([previous, (previous << 28) | second, common], np.uint64)
         kinds = np.arange(1, HASHED_PREDICTORS + 1, dtype=np.uint64)[:, None] << 60
-        return (mix(contexts | kinds) >> 2).astype(np.intp)
+        return (mix(contexts | kinds) % (len(self.table) - len(self.code.chances))).astype(int)
 
 
-def _earlier(opens: np.ndarray, taken: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each turn, the number of earlier ones in its run, and their excess of right turns."""
-    starts = np.flatnonzero(opens)
-    sizes = np.diff(starts, append=len(opens))
+def _earlier(opens: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each turn, the number of earlier ones in its run, and of right turns among them."""
+    places = np.arange(len(opens), dtype=np.int32)
+    starts = np.maximum.accumulate(places * opens)
     rights = np.cumsum(taken, dtype=np.int32) - taken
-    count = (np.arange(len(opens)) - np.repeat(starts, sizes)).astype(np.float32)
-    return count, (rights - np.repeat(rights[starts], sizes)).astype(np.float32) - count * usual
+    return places - starts, (rights - rights.take(starts)).astype(np.float32)
+
+
+def _log_odds(counts: np.ndarray, excesses: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """By how much each predictor's smoothed counts shift the usual logit of a right turn."""
+    right, left = excesses * (1 / usual), excesses * (1 / (usual - 1))
+    for side in (right, left):
+        side += counts
+        side.clip(PRIOR_COUNT, np.inf, out=side)
+    right /= left
+    return np.log(right, out=right)
+
+
+def _gates(counts: np.ndarray) -> np.ndarray:
+    confidences = np.log2(counts).clip(1, CONFIDENCES)
+    confidences += np.arange(PREDICTORS, dtype=np.float32)[:, None] * CONFIDENCES - 1
+    return confidences.astype(int)
 
 
 def _by_gate(turns: _Turns, of_inputs: np.ndarray, of_map: np.ndarray) -> np.ndarray:
     mixer = np.bincount(turns.gates.ravel(), of_inputs.ravel(), GATES)
     return mixer + np.bincount(turns.bins, of_map, GATES)
-
-
-def _logit(chance: np.ndarray) -> np.ndarray:
-    return np.log(chance / (1 - chance))

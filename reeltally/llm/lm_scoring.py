@@ -38,7 +38,7 @@ MAX_TABLE_BITS = 22
 SMOOTHING = 0.5
 
 # The tokens that are predicted together before they are learned from.
-STEP_TOKENS = 16_384
+STEP_TOKENS = 32_768
 
 _END_WORD = ""
 _SHARD_VALUES = 2**15
