@@ -42,6 +42,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def hidden_paths(spark: SparkSession, root: str) -> list[str]:
+    """The folders and non-empty files below a path that readers skip for their leading _ or dot."""
+    system, _ = _locate(spark, root)
+    found, level = [], root.rstrip("/")
+    while len(system.globStatus(_locate(spark, f"{level}/*")[1]) or []):
+        found += system.globStatus(_locate(spark, f"{level}/[_.]*")[1]) or []
+        level += "/[^_.]*"
+    return sorted(one.getPath().toString() for one in found if one.isDirectory() or one.getLen())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it is there."""
     system, location = _locate(spark, path)
@@ -49,13 +59,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not make {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a new name under ``parent``. It is removed when the application ends."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
-    make_folder(spark, path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder under ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -7,15 +7,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.files import make_temporary_folder
+from reeltally.session import settings
+from reeltally.sources.files import TemporaryFolder
 from reeltally.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffles that led to them need not wait for the garbage collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return make_temporary_folder(spark, _scratch_root(spark), label)
+    return TemporaryFolder(spark, _scratch_root(spark), label).path
 
 
 def scratch_output(spark: SparkSession, label: str) -> str:
@@ -28,7 +32,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and gives later joins a measured size to plan with.
     """
-    return store_table(df, scratch_output(df.sparkSession, label))
+    with settings(df.sparkSession, _FREE_SHUFFLES):
+        return store_table(df, scratch_output(df.sparkSession, label))
+
+
+class RollingScratch:
+    """Scratch space for an iteration in which each step reads only what the last one wrote."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folders: list[TemporaryFolder] = []
+
+    def next_folder(self) -> str:
+        """A new empty folder. All but the one before it are freed."""
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        self._folders.append(TemporaryFolder(self._spark, _scratch_root(self._spark), self._label))
+        return self._folders[-1].path
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, in the next folder."""
+        return store_table(df, f"{self.next_folder()}/output")
 
 
 def _scratch_root(spark: SparkSession) -> str:
