@@ -45,7 +45,7 @@ def scan_tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the files of the whole export by name; the line counts per file and route."""
     names = ("user_lines", "movie_lines", "rating_lines")
-    folders = unpack_tables(spark, data_dir, **dict.fromkeys(names))
+    folders = unpack_tables(spark, data_dir, per_file=True, **dict.fromkeys(names))
     per_piece = routing.route_files(spark, folders, scratch_output(spark, "routed"))
     archived = reduce(DataFrame.unionByName, read_tables(spark, data_dir, *names))
     return (

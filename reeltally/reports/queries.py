@@ -9,8 +9,10 @@ from reeltally.reports import active_users as active_users_report
 from reeltally.reports import rating_band, title_genres, zip_ages
 from reeltally.reports import top_raters as top_raters_report
 from reeltally.reports.edition import Edition, publish_edition
-from reeltally.sources.archive import unpack_tables
+from reeltally.session import run_together
+from reeltally.sources.archive import pour_lines, unpack_tables
 from reeltally.sources.scratch import scratch_output
+from reeltally.sources.tables import read_table
 from reeltally.sources.text import ROUTES, base_name
 
 FEATURED_TITLES = (
@@ -20,7 +22,7 @@ FEATURED_TITLES = (
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users with more than 50 rating lines."""
-    (ratings,) = unpack_tables(spark, data_dir, rating_lines=None)
+    ratings = pour_lines(read_table(spark, data_dir, "rating_lines"))
     return active_users_report.publish(spark, ratings, scratch_output(spark, "report"))
 
 
@@ -28,19 +30,23 @@ def genres_of_titles(
     spark: SparkSession, data_dir: str, titles: str = FEATURED_TITLES
 ) -> DataFrame:
     """The genres that the featured titles cover."""
-    (movies,) = unpack_tables(spark, data_dir, movie_lines=None)
+    movies = pour_lines(read_table(spark, data_dir, "movie_lines"))
     return title_genres.publish(spark, movies, scratch_output(spark, "report"), titles)
 
 
 def youngest_zipcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 105 zip codes with the lowest average age."""
-    (users,) = unpack_tables(spark, data_dir, user_lines=None)
+    users = pour_lines(read_table(spark, data_dir, "user_lines"))
     return zip_ages.publish(spark, users, scratch_output(spark, "report"))
 
 
 def top_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active raters, with age and gender."""
-    ratings, users = unpack_tables(spark, data_dir, rating_lines=None, user_lines=F.lit(True))
+    ratings, users = run_together(
+        spark,
+        lambda: pour_lines(read_table(spark, data_dir, "rating_lines")),
+        lambda: pour_lines(read_table(spark, data_dir, "user_lines"), in_order=True),
+    )
     return top_raters_report.publish(spark, ratings, users, scratch_output(spark, "report"))
 
 

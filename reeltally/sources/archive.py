@@ -1,38 +1,61 @@
 """Turning an export that was archived as a line table back into text files.
 
 The jobs that read files can then be run again on any past export. Every task writes its own
-share, so a large file comes back as several pieces named
-``<place>_<file key>_<base name>_<number>.txt``. The base name stays in them for routing.
+share. An archived name never becomes part of a path, as it may be too long or odd for one: where
+names matter, a piece is called ``<place>_<file key>_<routes>_<number>.txt``.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from functools import partial
-from urllib.parse import unquote
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.session import run_together
+from reeltally.session import run_together, shuffle_partitions
 from reeltally.sources.files import make_folder, matching_paths, move
-from reeltally.sources.scratch import scratch_folder
+from reeltally.sources.scratch import scratch_folder, scratch_output
+from reeltally.sources.sinks import write_lines
 from reeltally.sources.tables import read_table
-from reeltally.sources.text import BYTE_ORDER_MARK, base_name
+from reeltally.sources.text import BYTE_ORDER_MARK, ROUTES, base_name
 
 MAX_RENAMES_AT_ONCE = 64
 
+# The names that Spark gives to this many files sort in the order of their partitions.
+MAX_ORDERED_FILES = 100_000
+
 _LOWEST = -(2**63)
 
 
-def unpack_lines(lines: DataFrame, keep_order: Column | None = None) -> str:
-    """Write a line table as text files into a new scratch folder, and return its path.
+def pour_lines(lines: DataFrame, in_order: bool = False, shares: int = 1) -> str:
+    """Write just the lines into a new scratch folder, for a job that ignores file names.
+
+    ``in_order`` takes a sort, so ask for it only where a later line replaces an earlier one.
+    Otherwise each task divides its lines into that many ``shares``, a file for each.
+    """
+    spark = lines.sparkSession
+    if in_order:
+        files = min(shuffle_partitions(spark), MAX_ORDERED_FILES)
+        lines = lines.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
+    elif shares > 1:
+        share = F.pmod(F.hash("line_no"), shares)
+        lines = reduce(DataFrame.union, [lines.where(share == number) for number in range(shares)])
+    folder = scratch_output(spark, "unpacked")
+    write_lines(lines, F.col("line"), folder)
+    return folder
+
+
+def unpack_lines(lines: DataFrame, keep_order: Column | None = None, per_file: bool = True) -> str:
+    """Write a line table into a new scratch folder, as files that take the same routes by name.
 
     The lines for which ``keep_order`` holds are read back in the order of their ``line_no``.
-    That takes a sort, so ask for it only where a later line replaces an earlier one.
+    Unless they must be told apart ``per_file``, files with the same routes share their pieces.
     """
     spark = lines.sparkSession
+    taken = (F.when(base_name("file_path").contains(part), part) for part in ROUTES.values())
+    key = F.xxhash64("file_path") if per_file else F.lit(0)
+    lines = lines.withColumn("name", F.concat_ws("_", key, *taken))
     pieces = lines.withColumn("place", F.lit(_LOWEST))
     if keep_order is not None:
         pieces = pieces.where(~keep_order).unionByName(_runs(lines.where(keep_order)))
@@ -40,25 +63,23 @@ def unpack_lines(lines: DataFrame, keep_order: Column | None = None) -> str:
     # Readers drop a mark at the start of a file, so a line that starts with one gets a piece of
     # its own and a second mark.
     marked = F.col("line").startswith(BYTE_ORDER_MARK)
-    piece = {
-        "file": F.xxhash64("file_path"),
-        "place": F.when(marked, F.col("line_no")).otherwise(F.col("place")),
-        "name": F.url_encode(base_name("file_path")),
-    }
+    place = F.when(marked, F.col("line_no")).otherwise(F.col("place"))
     line = F.concat(F.when(marked, BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
-    in_order = pieces.withColumns(piece).sortWithinPartitions(*piece, "line_no")
+    in_order = pieces.withColumn("place", place).sortWithinPartitions("name", "place", "line_no")
 
     root = scratch_folder(spark, "unpacked")
-    in_order.select(*piece, line).write.partitionBy(*piece).text(f"{root}/pieces")
+    in_order.select("name", "place", line).write.partitionBy("name", "place").text(f"{root}/pieces")
     _name_pieces(spark, f"{root}/pieces", f"{root}/files")
     return f"{root}/files"
 
 
-def unpack_tables(spark: SparkSession, data_dir: str, **keep_order: Column | None) -> list[str]:
+def unpack_tables(
+    spark: SparkSession, data_dir: str, per_file: bool = False, **keep_order: Column | None
+) -> list[str]:
     """:func:`unpack_lines` for each line table named by a keyword, side by side."""
 
     def unpack(name: str) -> str:
-        return unpack_lines(read_table(spark, data_dir, name), keep_order[name])
+        return unpack_lines(read_table(spark, data_dir, name), keep_order[name], per_file)
 
     return run_together(spark, *(partial(unpack, name) for name in keep_order))
 
@@ -71,10 +92,10 @@ def with_archived_paths(per_piece: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _runs(lines: DataFrame) -> DataFrame:
-    """Give each run of consecutive lines of one file its first ``line_no`` as ``place``."""
+    """Give each run of consecutive lines of one ``name`` its first ``line_no`` as ``place``."""
     in_range = Window.partitionBy("range").orderBy("line_no")
     marked_line = F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.col("line_no"))
-    origin = F.struct("file_path", marked_line)
+    origin = F.struct("name", marked_line)
     start = F.when(~origin.eqNullSafe(F.lag(origin).over(in_range)), F.col("line_no"))
     return (
         lines.repartitionByRange("line_no")
@@ -89,13 +110,11 @@ def _name_pieces(spark: SparkSession, written: str, folder: str) -> None:
 
     def rename(numbered_paths: list[tuple[int, str]]) -> None:
         for number, path in numbered_paths:
-            file, place, name = (part.partition("=")[2] for part in path.split("/")[-4:-1])
-            # The name was encoded once as a value, and once more as the name of a partition.
-            plain_name = re.sub("[^A-Za-z0-9._-]", "_", unquote(unquote(name)))
-            piece = f"{int(place) - _LOWEST:020d}_{file}_{plain_name}_{number:06d}.txt"
+            name, place = (part.partition("=")[2] for part in path.split("/")[-3:-1])
+            piece = f"{int(place) - _LOWEST:020d}_{name}_{number:06d}.txt"
             move(spark, path, f"{folder}/{piece}")
 
     make_folder(spark, folder)
-    paths = list(enumerate(matching_paths(spark, f"{written}/*/*/*/part-*")))
+    paths = list(enumerate(matching_paths(spark, f"{written}/*/*/part-*")))
     lanes = min(math.isqrt(len(paths)), MAX_RENAMES_AT_ONCE)
     run_together(spark, *(partial(rename, paths[lane::lanes]) for lane in range(lanes)))

@@ -10,21 +10,21 @@ from reeltally.operators.aggregates import count_by
 from reeltally.operators.ranking import number_rows
 from reeltally.reports.zip_ages import STAGED_SCHEMA, stage_means
 from reeltally.sources import sinks, text
-from reeltally.sources.archive import unpack_lines
+from reeltally.sources.archive import pour_lines
 from reeltally.sources.scratch import scratch_output
 from reeltally.sources.tables import MOVIE_FIELDS, read_table
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's movie files as a typed table, with null for each unreadable field."""
-    files = unpack_lines(read_table(spark, data_dir, "movie_lines"))
+    files = pour_lines(read_table(spark, data_dir, "movie_lines"))
     return text.scan_delimited(spark, files, MOVIE_FIELDS, strict=False)
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age of every zip in the export, from the text that the zip report stages."""
     staging = scratch_output(spark, "zip-means")
-    stage_means(spark, unpack_lines(read_table(spark, data_dir, "user_lines")), staging)
+    stage_means(spark, pour_lines(read_table(spark, data_dir, "user_lines")), staging)
     return text.scan_tsv(spark, staging, STAGED_SCHEMA)
 
 

@@ -8,11 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import tab_separated
+from reeltally.sources.text import BYTE_ORDER_MARK
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write all columns as tab-separated lines in parallel, without quoting or trimming."""
-    df.select(tab_separated(*df.columns)).write.mode(mode).text(path)
+    write_lines(df, tab_separated(*df.columns), path, mode)
+
+
+def write_lines(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
+    """Write one file per partition, from which each ``line`` is read back as it was.
+
+    Readers drop a byte order mark at the start of a file, so a first line with one gets a second.
+    """
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    df.select(F.concat(mark, line)).write.mode(mode).option("maxRecordsPerFile", 0).text(path)
 
 
 def write_report(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.skew import partition_count
-from reeltally.sources.archive import unpack_lines
+from reeltally.sources.archive import pour_lines
 from reeltally.sources.files import child_names, make_folder, move
 from reeltally.sources.scratch import scratch_folder
 from reeltally.streaming.job import StreamJob, line_stream, table_stream
@@ -34,7 +34,7 @@ def backfill_users(job: StreamJob, users: DataFrame, batches: int = DEFAULT_BATC
 
 def backfill_lines(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
     """Stream the files of an archived export, a few at a time."""
-    folder = unpack_lines(lines)
+    folder = pour_lines(lines, shares=batches)
     per_batch = max(1, math.ceil(len(child_names(job.spark, folder)) / batches))
     stream = line_stream(job.spark, folder, maxFilesPerTrigger=per_batch)
     job.run(stream, partitions=partition_count(lines))

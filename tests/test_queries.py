@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reeltally.registry import all_queries, plain_sql
-from tests.support import assert_matches_sql, nothing_is_small
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, nothing_is_small, write_tables
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -13,6 +14,19 @@ WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 # The rows that stand for something other than input rows.
 ROWS_WITHOUT_INPUT = {"all_reports_resumable": 5, "table_quality_checks": 12, "sink_report": 1}
 
+FROM_TEXT_FILES = [
+    "active_users",
+    "genres_of_titles",
+    "youngest_zipcodes",
+    "top_raters",
+    "movies_in_rating_band",
+    "all_reports_resumable",
+    "scan_routed",
+    "scan_delimited",
+    "scan_tsv",
+    "stream_monthly_top_raters",
+]
+
 
 def run_selected(request, spark, data_dir):
     """The outcome of each query that a selected test asks this fixture for.
@@ -48,6 +62,27 @@ def on_empty_tables(request, spark, empty_dir):
     return run_selected(request, spark, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def long_names_dir(tmp_path_factory):
+    tables, ending = awkward_tables(), "_оценки_пользователей_за_январь_评分_" + "x" * 250
+    for name in ("user_lines", "movie_lines", "rating_lines"):
+        tables[name] = [(number, path + ending, line) for number, path, line in tables[name]]
+    return write_tables(tmp_path_factory.mktemp("long-names"), tables)
+
+
+@pytest.fixture(scope="module")
+def on_long_names(request, spark, long_names_dir):
+    return run_selected(request, spark, long_names_dir)
+
+
+@pytest.mark.parametrize("name", FROM_TEXT_FILES)
+def test_file_names_may_be_long_and_in_any_script(on_long_names, long_names_dir, name):
+    result = on_long_names[name].result()
+    assert result.num_rows > 0
+    if name in WITH_SQL:
+        assert_matches_sql(result, long_names_dir, plain_sql(QUERIES[name]))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_the_sample(on_sample, data_root, name):
     assert_matches_sql(on_sample[name].result(), f"{data_root}/sf0.001", plain_sql(QUERIES[name]))

@@ -8,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reeltally.sources import sinks, text
-from reeltally.sources.archive import unpack_lines, with_archived_paths
-from reeltally.sources.files import publishing
+from reeltally.sources.archive import pour_lines, unpack_lines, with_archived_paths
+from reeltally.sources.files import exists, publishing
 from reeltally.sources.publish import VersionedFolder
-from reeltally.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from reeltally.sources.scratch import CHECKPOINT_SETTING, RollingScratch, scratch_folder
 from reeltally.sources.tables import MOVIE_FIELDS, RATING_FIELDS, read_table
 from tests.support import assert_rows, rows_of, table, text_files, write_files
 
@@ -109,3 +109,15 @@ def test_a_cluster_must_name_its_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
+
+
+def test_an_iteration_keeps_only_its_last_two_tables(spark):
+    scratch = RollingScratch(spark, "steps")
+    folders = [scratch.next_folder() for _ in range(4)]
+    assert [exists(spark, folder) for folder in folders] == [False, False, True, True]
+
+
+def test_poured_lines_come_back_in_order(spark, awkward_dir, as_if_large):
+    lines = read_table(spark, awkward_dir, "rating_lines")
+    files = text.read_lines(spark, pour_lines(lines, in_order=True))
+    assert files.orderBy("line_no").select("line").collect() == lines.orderBy("line_no").select("line").collect()
