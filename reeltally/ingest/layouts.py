@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from reeltally.functions.fields import parse_number, split_fields, tokens
 from reeltally.operators.filters import filter_nonblank
 from reeltally.operators.reshape import with_computed
-from reeltally.operators.skew import measured
+from reeltally.sources.scratch import materialize
 
 OK = "ok"
 SHORT = "short"
 BAD_NUMBER = "bad_number"
 
+_REJECTED = ("line_no", "file_path", "line", "status")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -96,17 +99,25 @@ RATING_LAYOUT = Layout(
 def sort_out(checked: DataFrame, keep_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """The values of the valid lines, and the place, text and status of the others.
 
-    Large input is read and parsed once for both. The valid rows have their ``line_no`` only if
+    The input is read and parsed once for both. The valid rows have their ``line_no`` only if
     asked to ``keep_order``.
     """
     invalid = F.col("status") != OK
     origin = ["file_path", "line"] if keep_order else ["line_no", "file_path", "line"]
     slim = checked.withColumns({name: F.when(invalid, F.col(name)) for name in origin})
-    parsed = measured(slim, "parsed")
-    return (
-        parsed.where(~invalid).drop(*origin, "status"),
-        parsed.where(invalid).select("line_no", "file_path", "line", "status"),
-    )
+    parsed = materialize(slim, "parsed")
+    return parsed.where(~invalid).drop(*origin, "status"), parsed.where(invalid).select(*_REJECTED)
+
+
+def tally(checked: DataFrame, keys: Sequence[str], *sums: Column) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`sort_out`, but the valid lines are aggregated per key while they are parsed.
+
+    Only those aggregates and the invalid lines are shuffled and stored.
+    """
+    rejected = F.when(F.col("status") != OK, F.struct(*_REJECTED)).alias("rejected")
+    groups = materialize(checked.groupBy(*keys, rejected).agg(*sums), "tallies")
+    valid = F.col("rejected").isNull()
+    return groups.where(valid).drop("rejected"), groups.where(~valid).select("rejected.*")
 
 
 def lenient_users(lines: DataFrame) -> DataFrame:

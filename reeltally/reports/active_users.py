@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import first_token
-from reeltally.ingest.layouts import OK, SHORT, sort_out
+from reeltally.ingest.layouts import OK, SHORT, tally
 from reeltally.operators.aggregates import having_count_above
 from reeltally.operators.filters import filter_nonblank
 from reeltally.operators.ranking import text_key
@@ -35,8 +35,8 @@ def publish(
     refuse_existing(spark, output)
     lines = with_computed(filter_nonblank(read_lines(spark, ratings)), user_id=first_token("line"))
     checked = lines.withColumn("status", F.when(F.col("user_id") == "", SHORT).otherwise(OK))
-    raters, rejected = sort_out(checked)
-    return publish_report(output, lambda: active_users(raters, n), _write, rejected)
+    counts, rejected = tally(checked, ["user_id"], F.count("*").alias("n_ratings"))
+    return publish_report(output, lambda: counts.where(F.col("n_ratings") > n), _write, rejected)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

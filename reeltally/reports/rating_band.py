@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.fields import FIELD_SEPARATOR
 from reeltally.functions.formatting import fixed_decimals, tab_separated
-from reeltally.ingest.layouts import Field, Layout, sort_out
+from reeltally.ingest.layouts import OK, Field, Layout, sort_out, tally
 from reeltally.operators.aggregates import having_between
+from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import number_rows, sort_by_text_key
 from reeltally.plans.dimensions import Band
 from reeltally.reports.output import publish_report
@@ -38,6 +40,10 @@ def movies_in_rating_band(
     catalog is joined, so a movie that everyone rates is a single row by then.
     """
     means = having_between(band.votes(ratings, users), ["movie_id"], "rating", band.low, band.high)
+    return _listing(means, movies, band)
+
+
+def _listing(means: DataFrame, movies: DataFrame, band: Band) -> DataFrame:
     rows = (
         means.join(band.catalog(movies), "movie_id")
         .withColumn("avg_rating", fixed_decimals(F.col("mean")))
@@ -59,8 +65,12 @@ def publish(
     def parse(route: str) -> tuple[DataFrame, DataFrame]:
         return sort_out(_LINES[route].validate(routed[route]), keep_order=route == "movies")
 
-    tables, bad_lines = zip(*run_together(spark, *(partial(parse, route) for route in _LINES)))
-    rejected = reduce(DataFrame.unionByName, bad_lines)
+    (users, bad_users), (movies, bad_movies) = run_together(
+        spark, partial(parse, "users"), partial(parse, "movies")
+    )
+    means, bad_ratings = _audience_means(routed["ratings"], band.audience(users))
+    in_band = means.where(band.holds(F.col("mean")))
+    rejected = bad_users.unionByName(bad_movies).unionByName(bad_ratings)
     write = partial(
         write_report,
         line=tab_separated(*_COLUMNS),
@@ -68,4 +78,13 @@ def publish(
         mode="append",
         single_file=single_file,
     )
-    return publish_report(output, lambda: movies_in_rating_band(*tables, band), write, rejected)
+    return publish_report(output, lambda: _listing(in_band, movies, band), write, rejected)
+
+
+def _audience_means(lines: DataFrame, audience: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each movie's ``mean`` among the audience, and the invalid rating lines, from one parse."""
+    members = audience.select("user_id", F.lit(True).alias("counts")).distinct()
+    raters = lines.select(F.substring_index("line", FIELD_SEPARATOR, 1).alias("user_id"))
+    checked = lookup(_LINES["ratings"].validate(lines), members, "user_id", "left", like=raters)
+    needed = checked.where(F.col("counts") | (F.col("status") != OK))
+    return tally(needed, ["movie_id"], F.avg("rating").alias("mean"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import as_text
-from reeltally.ingest.layouts import Field, Layout, sort_out
+from reeltally.ingest.layouts import Field, Layout, sort_out, tally
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.ranking import number_rows, sort_by_measure, text_key, top_k_with_ties
 from reeltally.plans.dimensions import with_records
 from reeltally.reports.output import publish_report
+from reeltally.session import run_together
 from reeltally.sources.files import refuse_existing
 from reeltally.sources.sinks import write_report
 from reeltally.sources.text import Paths, read_lines
@@ -33,6 +34,10 @@ def top_raters(ratings: DataFrame, users: DataFrame, k: int = DEFAULT_SIZE) -> D
     text. Counting comes first, so only the winners are looked up.
     """
     counts = count_by(ratings.where(F.col("user_id").isNotNull()), ["user_id"], "n_ratings")
+    return _leaders(counts, users, k)
+
+
+def _leaders(counts: DataFrame, users: DataFrame, k: int) -> DataFrame:
     winners = top_k_with_ties(counts, "n_ratings", k)
     described = with_records(winners, users, "user_id").select(*_COLUMNS)
     return number_rows(sort_by_measure(described, "n_ratings", [text_key("user_id")]))
@@ -43,10 +48,14 @@ def publish(
 ) -> DataFrame:
     """Publish the top raters as one ordered file with a header. Ages are printed as written."""
     refuse_existing(spark, output)
-    raters, bad_ratings = sort_out(_RATING_LINE.validate(read_lines(spark, ratings)))
-    records, bad_users = sort_out(_USER_LINE.validate(read_lines(spark, users)), keep_order=True)
+    rating_lines = _RATING_LINE.validate(read_lines(spark, ratings))
+    (counts, bad_ratings), (records, bad_users) = run_together(
+        spark,
+        lambda: tally(rating_lines, ["user_id"], F.count("*").alias("n_ratings")),
+        lambda: sort_out(_USER_LINE.validate(read_lines(spark, users)), keep_order=True),
+    )
     rejected = bad_ratings.unionByName(bad_users)
-    return publish_report(output, lambda: top_raters(raters, records, k), _write, rejected)
+    return publish_report(output, lambda: _leaders(counts, records, k), _write, rejected)
 
 
 def _write(rows: DataFrame, folder: str) -> None:

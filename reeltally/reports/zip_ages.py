@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import tab_separated
-from reeltally.ingest.layouts import Field, Layout, sort_out
+from reeltally.ingest.layouts import Field, Layout, tally
 from reeltally.operators.aggregates import avg_by
 from reeltally.operators.ranking import bottom_k
 from reeltally.reports.output import publish_report, read_rejected, set_aside
@@ -47,11 +47,12 @@ def stage_means(spark: SparkSession, users: Paths, staging: str) -> None:
     """Publish the mean of every zip as ``zip<TAB>mean`` lines, which a tab in a zip would spoil."""
     checked = _USER_LINE.validate(read_lines(spark, users))
     status = F.when(F.col("zip").contains("\t"), TAB_IN_ZIP).otherwise(F.col("status"))
-    records, rejected = sort_out(checked.withColumn("status", status))
+    checked = checked.withColumn("status", status)
+    means, rejected = tally(checked, ["zip"], F.avg("age").alias("avg_age"))
     with publishing(spark, staging) as draft:
         run_together(
             spark,
-            lambda: write_tsv(zip_means(records), draft, mode="append"),
+            lambda: write_tsv(means, draft, mode="append"),
             lambda: set_aside(rejected, draft),
         )
 

@@ -1,6 +1,7 @@
 """The five reports: their text, their edge cases and how they survive a stop."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from reeltally.reports import active_users, queries, rating_band, title_genres,
 from reeltally.reports.edition import REPORTS, publish_edition
 from reeltally.reports.output import read_rejected
 from reeltally.session import settings
+from reeltally.sources import scratch
 from reeltally.sources.tables import MOVIE_FIELDS, RATING_FIELDS, USER_FIELDS
 from reeltally.sources.text import scan_delimited
 from tests import small_export
@@ -182,3 +184,17 @@ def test_the_band_includes_its_ends_and_goes_by_the_exact_mean(spark):
     assert_rows(result, [(10, "4.70", 1), (1, "4.40", 2)])
     other = rating_band.movies_in_rating_band(*tables, Band("F", ["Live"], 4.0, 4.399))
     assert_rows(other.drop("title", "genres"), [(2, "4.40", 1)])
+
+
+def test_a_zip_that_starts_with_a_byte_order_mark_survives_staging(spark, tmp_path):
+    zip_code = "\N{BYTE ORDER MARK}12345"
+    users = write_files(tmp_path / "users", {"u": f"1::M::20::0::{zip_code}\n"})
+    assert_rows(zip_ages.publish(spark, users, str(tmp_path / "out")), [(zip_code, 20.0, 1)])
+
+
+@pytest.mark.parametrize("name", ["active_users", "top_raters", "movies_in_rating_band"])
+def test_no_row_per_rating_is_stored(spark, edition, tmp_path, as_if_large, name):
+    write_files(tmp_path / "ratings", {"more.ratings.dat": "1::1::5::1\n" * 5000})
+    with mock.patch.object(scratch, "store_table", wraps=scratch.store_table) as store:
+        JOBS[name](spark, edition, str(tmp_path / "out"))
+    assert 0 < max(spark.read.parquet(call.args[1]).count() for call in store.call_args_list) < 100
