@@ -35,4 +35,6 @@ def filter_any_tag(
     def holds_a_needle(tag: Column) -> Column:
         return reduce(or_, (tag.contains(needle) for needle in needles), F.lit(False))
 
-    return df.where(F.exists(tag_list(column, separator), holds_a_needle))
+    # The plain test on the whole text is one that the scan can apply.
+    likely = df.where(holds_a_needle(F.col(column)))
+    return likely.where(F.exists(tag_list(column, separator), holds_a_needle))

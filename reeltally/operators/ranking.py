@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.skew import SALT, partition_count, replicate, scatter
+from reeltally.operators.skew import SALT, fits_broadcast, partition_count, replicate, scatter
 from reeltally.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -76,10 +76,10 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, by: Sequence[str] = ())
     so_far = F.sum("_tied").over(Window.partitionBy(*by).orderBy(F.desc(measure)))
     ranks = levels.select(*by, measure, (so_far - F.col("_tied") + 1).alias("rank"))
     ranks = ranks.where(F.col("rank") <= k)
-    if by:
+    # Without groups there are at most k ranks. With groups they are counted first.
+    if by and not fits_broadcast(ranks := materialize(ranks, "ranks")):
         pieces = F.lit(4 * partition_count(df))
         ranked = scatter(df, pieces).join(replicate(ranks, pieces), [*by, measure, SALT])
     else:
-        # Without groups there are at most k ranks.
-        ranked = df.join(F.broadcast(ranks), measure)
+        ranked = df.join(F.broadcast(ranks), [*by, measure])
     return ranked.select(*df.columns, "rank")

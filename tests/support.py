@@ -144,6 +144,20 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The number of rows that a run of the query writes to shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return sum(map(below, children)) + (written.get().value() if written.isDefined() else 0)
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators import aggregates, filters, joins, ranking, reshape
+from reeltally.operators.screen import may_be_among
 from reeltally.operators.sequences import with_neighbors
 from reeltally.operators.skew import hot_keys, is_small
 from reeltally.session import settings
@@ -134,3 +135,23 @@ def test_a_computed_column_is_not_copied_into_filters(spark):
     parts = reshape.with_computed(spark.range(9), parts=F.split(F.col("id").cast("string"), "x"))
     filtered = parts.where((F.size("parts") > 0) & (F.get("parts", 0) != "3"))
     assert final_plan(filtered).count("split(") == 1
+
+
+def test_small_files_that_hide_much_data_are_not_broadcast(spark, facts, dimension, tmp_path):
+    dimension.withColumn("title", F.repeat(F.lit("long"), 50_000)).write.parquet(f"{tmp_path}/titles")
+    compressed = spark.read.parquet(f"{tmp_path}/titles")
+    exploded = dimension.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    for hiding in (compressed, exploded):
+        assert is_small(hiding)
+        assert "Broadcast" not in final_plan(joins.join_lookup(facts.limit(2), hiding, "key"))
+
+
+def test_a_screen_passes_its_keys_and_few_others(spark):
+    passing = spark.range(1_000_000).where(may_be_among(spark.range(0, 1_000_000, 100)))
+    assert passing.where("id % 100 = 0").count() == 10_000 and passing.count() < 10_500
+    assert spark.range(9).where(may_be_among(spark.range(0))).count() == 0
+
+
+def test_a_tag_filter_reaches_the_scan(spark, awkward_dir):
+    movies = spark.read.parquet(f"{awkward_dir}/movies.parquet")
+    assert "StringContains(genres" in final_plan(filters.filter_any_tag(movies, "genres", ["War"]))
