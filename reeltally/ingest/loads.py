@@ -23,10 +23,10 @@ from reeltally.sources.text import Paths, list_files, read_lines
 def load_files(
     spark: SparkSession, paths: Paths, layout: Layout, store: str, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """:func:`load_lines` for text files. Those that were loaded before are not even opened."""
+    """:func:`load_lines` for text files. Those older than every new one are not even opened."""
     new_files = _not_loaded(list_files(spark, paths), VersionedFolder(spark, store))
-    lines = read_lines(spark, paths, encoding, only=[row.file_path for row in new_files.collect()])
-    return load_lines(lines, layout, store)
+    since = new_files.agg(F.coalesce(F.min("modified"), F.lit(2**63 - 1))).first()[0]
+    return load_lines(read_lines(spark, paths, encoding, since), layout, store)
 
 
 def load_lines(lines: DataFrame, layout: Layout, store: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merging raw exports into the stored users, catalog and latest ratings.
 
-Each merge reads the newest version of its store and publishes the next one, together with a
-``quarantine`` of the invalid lines. A stop leaves the old or the new table, never a mix, and
+Each merge publishes the next version of its store, together with a ``quarantine`` of the
+invalid lines. A stop leaves the old or the new table, never a mix, and
 merging the same export again changes no values.
 """
 
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from reeltally.ingest.layouts import MOVIE_LAYOUT, RATING_LAYOUT, USER_LAYOUT, sort_out
 from reeltally.operators.joins import lookup
+from reeltally.operators.screen import may_be_among
+from reeltally.operators.skew import input_bytes
 from reeltally.plans.dimensions import current_movies, current_users
+from reeltally.sources.files import exists
 from reeltally.sources.publish import VersionedFolder
 from reeltally.sources.scratch import materialize
 
@@ -99,12 +102,42 @@ def merge_ratings(lines: DataFrame, store: str) -> DataFrame:
     The greatest ``ts`` wins, with null lowest, and then the greatest rating, so that late and
     repeated lines never overwrite something newer. ``source`` is ``stored`` for the rows that
     the store was started with, and ``new`` for those that an export has brought.
+
+    Only the export's own winners are stored, as ``changes``. The whole table is written anew when
+    those have come to half its size, so merging costs in proportion to the exports.
     """
     folder = VersionedFolder(lines.sparkSession, store)
     records, rejected = sort_out(RATING_LAYOUT.validate(lines))
-    new = records.withColumn("source", F.lit("new"))
-    merged = _latest(folder.read_latest("ratings").unionByName(new))
-    return folder.publish(ratings=merged, quarantine=rejected)["ratings"]
+    new = materialize(_latest(records.withColumn("source", F.lit("new"))), "export")
+    whole, changes = _stored_ratings(folder)
+    changes = changes.union(new) if changes else new
+    if 2 * input_bytes(changes) >= input_bytes(whole):
+        folder.publish(ratings=_with_changes(whole, changes), quarantine=rejected)
+    else:
+        folder.publish(changes=new, quarantine=rejected)
+    return latest_ratings(lines.sparkSession, store)
+
+
+def latest_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """The table that :func:`merge_ratings` keeps in a store."""
+    whole, changes = _stored_ratings(VersionedFolder(spark, store))
+    return _with_changes(whole, changes) if changes else whole
+
+
+def _stored_ratings(folder: VersionedFolder) -> tuple[DataFrame, DataFrame | None]:
+    """The newest whole table, and the changes that were stored after it, if any."""
+    read, changes = folder.spark.read.parquet, []
+    for path in map(folder.path, reversed(folder.versions())):
+        if exists(folder.spark, f"{path}/ratings"):
+            return read(f"{path}/ratings"), read(*changes) if changes else None
+        changes.append(f"{path}/changes")
+    raise FileNotFoundError(f"nothing has been published in {folder.root}")
+
+
+def _with_changes(whole: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored rows that no change contends with pass through without a shuffle."""
+    contested = may_be_among(changes.select("user_id", "movie_id"))
+    return whole.where(~contested).union(_latest(whole.where(contested).union(changes)))
 
 
 def _latest(candidates: DataFrame) -> DataFrame:

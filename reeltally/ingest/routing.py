@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.filters import filter_nonblank
+from reeltally.sources.files import hidden_paths
 from reeltally.sources.publish import publish_tables
-from reeltally.sources.text import ROUTES, Paths, base_name, read_lines, scan_routed
+from reeltally.sources.text import ROUTES, Paths, as_list, base_name, read_lines, scan_routed
 
 IGNORED = "ignored"
+HIDDEN = "hidden"
 
 
 def account_for_files(lines: DataFrame, routes: Mapping[str, str] = ROUTES) -> DataFrame:
@@ -36,8 +38,16 @@ def account_for_files(lines: DataFrame, routes: Mapping[str, str] = ROUTES) -> D
 def route_files(
     spark: SparkSession, paths: Paths, output: str, routes: Mapping[str, str] = ROUTES
 ) -> DataFrame:
-    """Publish each route's non-empty lines and an ``account`` of all files; return the account."""
+    """Publish each route's non-empty lines and an ``account`` of all files; return the account.
+
+    Spark reads nothing whose name starts with ``_`` or a dot. Such files and folders are listed
+    with the route ``hidden`` and without counts.
+    """
     routed = scan_routed(spark, paths, routes)
     tables = {route: filter_nonblank(lines) for route, lines in routed.items()}
     account = account_for_files(read_lines(spark, paths), routes)
+    hidden = [(path, HIDDEN) for root in as_list(paths) for path in hidden_paths(spark, root)]
+    if hidden:
+        unread = spark.createDataFrame(hidden, "file_path string, route string")
+        account = account.unionByName(unread, allowMissingColumns=True)
     return publish_tables(output, account=account, **tables)["account"]

@@ -30,22 +30,26 @@ def base_name(path: Column | str) -> Column:
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_path`` of every non-empty file below the paths. No file is opened."""
+    """The ``file_path`` of every non-empty file below the paths, and when it was ``modified``.
+
+    Times are in microseconds since 1970. No file is opened.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(_as_list(paths)).select("_metadata.file_path")
+    modified = F.unix_micros("_metadata.file_modification_time").alias("modified")
+    return reader.load(as_list(paths)).select("_metadata.file_path", modified)
 
 
 def read_lines(
-    spark: SparkSession, paths: Paths, encoding: str = "UTF-8", only: list[str] | None = None
+    spark: SparkSession, paths: Paths, encoding: str = "UTF-8", since: int | None = None
 ) -> DataFrame:
-    """The line table of all files below the paths, or ``only`` of some from :func:`list_files`.
+    """The line table of all files below the paths, or of those modified ``since`` some time.
 
     The reading order is that of the paths, then of the file names, then of the lines. Bytes that
     are not UTF-8 become U+FFFD, unless ``encoding`` names a single-byte encoding.
     """
     text = _open_text(spark, paths)
-    if only is not None:
-        text = text.where(F.col("file_path").isin(only))
+    if since is not None:
+        text = text.where(F.unix_micros("file_modification_time") >= since)
     return _in_reading_order(text, encoding)
 
 
@@ -103,16 +107,19 @@ def scan_tsv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     return table.replace("", None)
 
 
-def _as_list(paths: Paths) -> list[str]:
+def as_list(paths: Paths) -> list[str]:
+    """One path or several, as a list."""
     return [paths] if isinstance(paths, str) else list(paths)
 
 
 def _open_text(spark: SparkSession, paths: Paths) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", True)
-    origin = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")]
+    origin = [
+        f"_metadata.file_{name}" for name in ("path", "name", "block_start", "modification_time")
+    ]
     inputs = (
         reader.text(path).select(F.lit(place).alias("input"), *origin, "value")
-        for place, path in enumerate(_as_list(paths))
+        for place, path in enumerate(as_list(paths))
     )
     return reduce(DataFrame.union, inputs)
 

@@ -1,6 +1,8 @@
 """What the ingest jobs store, and that a stop or a rerun does no harm."""
 
 import datetime as dt
+import gzip
+import os
 import re
 
 import pytest
@@ -13,6 +15,7 @@ from reeltally.sources.tables import read_table, read_tables
 from tests.support import (
     assert_rows,
     rows_of,
+    shuffled_rows,
     stopped_before_publishing,
     table,
     text_files,
@@ -142,3 +145,30 @@ def test_an_export_is_unquoted_and_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         export.export_ratings(ratings, movies, str(tmp_path / "out"))
     assert "".join(text_files(tmp_path / "out")) == '\t1\t4.5\t "A" B  \\ \n'
+
+
+def test_hidden_files_are_in_the_account(spark, tmp_path):
+    files = {"ratings.dat": "a\n", "_ratings.dat": "b\n", "deep/er/.users.dat": "c\n", "_SUCCESS": ""}
+    inbox = write_files(tmp_path / "in", files)
+    account = routing.route_files(spark, inbox, str(tmp_path / "out"))
+    hidden = [(f"file:{inbox}/{name}", "hidden", None, None) for name in list(files)[1:3]]
+    assert_rows(account, [(f"file:{inbox}/ratings.dat", "ratings", 1, 0), *hidden])
+
+
+def test_files_older_than_all_new_ones_are_not_opened_again(spark, tmp_path, store):
+    inbox = write_files(tmp_path / "in", {"a.gz": gzip.compress(b"1::2::3\n")})
+    load_files(spark, inbox, RATING_LAYOUT, store.root)
+    # The archive is corrupted on purpose: opening it would fail the load.
+    write_files(tmp_path / "in", {"a.gz": "not gzip", "b": "4::5::1\n"})
+    os.utime(tmp_path / "in/a.gz", (0, 0))
+    assert load_files(spark, inbox, RATING_LAYOUT, store.root).count() == 1
+
+
+def test_a_small_export_moves_only_the_stored_rows_that_it_contests(spark, store, as_if_large):
+    columns = "id AS user_id", "xxhash64(id) AS movie_id", "3D AS rating", "id AS ts"
+    merges.store_latest_ratings(spark.range(20_000).selectExpr(*columns), store.root)
+    merges.merge_ratings(export_of(spark, "1::1::5::9", "2::1::5::9"), store.root)
+    merged = merges.merge_ratings(export_of(spark, "1::1::2::10", "2::1::1::8"), store.root)
+    assert_rows(merged.where("source = 'new'"), [(1, 1, 2.0, 10, "new"), (2, 1, 5.0, 9, "new")])
+    assert merged.count() == 20_002 and shuffled_rows(merged) < 20
+    assert store.read_latest("changes").count() == 2
