@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.operators.aggregates import sum_count_avg
+from reeltally.operators.joins import lookup
 from reeltally.plans.dimensions import Band
+from reeltally.sources.scratch import materialize
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.tables import KeyedTable
 
@@ -30,15 +32,16 @@ class RatingBand(StreamJob):
         history: DataFrame | None = None,
     ):
         super().__init__(spark, store)
-        self.users = users
-        self.catalog = band.catalog(movies)
+        self.users = materialize(band.audience(users).select("user_id").distinct(), "audience")
+        self.catalog = materialize(band.catalog(movies), "catalog")
         self.band = band
         self.history = history
         schema = "movie_id bigint, title string, genres string, n_ratings bigint, mean double"
         self.listed = KeyedTable(spark, f"{store}/listed", schema, ["movie_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        votes = self.band.votes(stream, self.users, like=self.history)
+        scored = stream.dropna(subset=["user_id", "movie_id", "rating"])
+        votes = lookup(scored, self.users, "user_id", "left_semi", like=self.history)
         means = sum_count_avg(votes, ["movie_id"], "rating", "n_ratings")
         return {"means": means.writeStream.outputMode("update").foreachBatch(self._apply)}
 

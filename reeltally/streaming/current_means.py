@@ -14,21 +14,23 @@ from reeltally.streaming.tables import KeyedTable
 class _CurrentMeans(StreamJob):
     """Keeps the greatest ``record`` per ``key``, and per ``group`` the mean ``value`` of those.
 
-    Records compare field by field, null lowest, so rows may arrive in any order. A batch adds the
-    records that win and subtracts those that they replace, and never adds up a group again.
+    Records compare field by field, null lowest, so rows may arrive in any order. Each group keeps
+    a whole count per value, to which a batch adds the records that win and from which it takes those
+    that they replace. A value that is taken back therefore leaves no trace in the mean.
     """
 
     def __init__(
         self, spark: SparkSession, store: str, key: str, record: str, group: str, value: str
     ):
         super().__init__(spark, store)
-        self.keys, self.fields, (self.group,) = (
-            StructType.fromDDL(columns).names for columns in (key, record, group)
+        self.keys, self.fields, (self.group,), (self.value,) = (
+            StructType.fromDDL(columns).names for columns in (key, record, group, value)
         )
-        self.value = value
         records = f"{key}, record struct<{record}>, replaced struct<{record}>"
         self.records = KeyedTable(spark, f"{store}/records", records, self.keys)
-        means = f"{group}, n bigint, total double, mean double"
+        counts = f"{group}, {value}, n bigint"
+        self.counts = KeyedTable(spark, f"{store}/counts", counts, [self.group, self.value])
+        means = f"{group}, n bigint, mean double"
         self.means = KeyedTable(spark, f"{store}/means", means, [self.group])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -45,26 +47,26 @@ class _CurrentMeans(StreamJob):
         winners = self.records.upsert(winners, batch_id)
 
         moves = self._share(winners, "record", 1).unionByName(self._share(winners, "replaced", -1))
-        before = self.means.read(before=batch_id, wanted=moves.select(self.group)).drop("mean")
-        means = (
+        before = self.counts.read(before=batch_id, wanted=moves.select(self.group))
+        counts = (
             moves.withColumn("moved", F.lit(True))
             .unionByName(before, allowMissingColumns=True)
-            .groupBy(self.group)
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum("total").alias("total"),
-                F.bool_or("moved").alias("moved"),
-            )
-            .where("moved")
-            .withColumns({"mean": F.try_divide("total", "n"), "removed": F.col("n") == 0})
+            .groupBy(self.group, self.value)
+            .agg(F.sum("n").alias("n"), F.bool_or("moved").alias("moved"))
         )
-        self.means.upsert(means, batch_id)
+        total = F.sum(F.col("n") * F.col(self.value).cast("double"))
+        means = counts.groupBy(self.group).agg(
+            F.try_divide(total, F.sum("n")).alias("mean"),
+            F.sum("n").alias("n"),
+            F.bool_or("moved").alias("moved"),
+        )
+        for table, rows in ((self.counts, counts), (self.means, means)):
+            table.upsert(rows.where("moved").withColumn("removed", F.col("n") == 0), batch_id)
 
     def _share(self, winners: DataFrame, side: str, sign: int) -> DataFrame:
-        """What the records of one side add to, or take from, the count and total of their group."""
+        """What the records of one side add to, or take from, the count of their group's value."""
         values = winners.select(*self.keys, f"{side}.*").dropna(subset=[self.group, self.value])
-        n, total = F.lit(sign).cast("bigint"), sign * F.col(self.value).cast("double")
-        return values.select(self.group, n.alias("n"), total.alias("total"))
+        return values.select(self.group, self.value, F.lit(sign).cast("bigint").alias("n"))
 
 
 class MovieMeans(_CurrentMeans):
@@ -77,7 +79,7 @@ class MovieMeans(_CurrentMeans):
             key="user_id bigint, movie_id bigint",
             record="ts bigint, rating double",
             group="movie_id bigint",
-            value="rating",
+            value="rating double",
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -98,7 +100,7 @@ class ZipAges(_CurrentMeans):
             key="user_id bigint",
             record="line_no bigint, zip string, age int",
             group="zip string",
-            value="age",
+            value="age int",
         )
 
     def result(self) -> DataFrame:

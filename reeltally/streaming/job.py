@@ -24,19 +24,22 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# By default Spark skips a new file that is a week older than the newest one it has seen.
+_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650000d"}
+
 # A query copies the session's settings as it starts, so jobs take turns at changing them.
 _STARTING = Lock()
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """The Parquet files that arrive below a folder, with the declared schema of a table."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.options(**_SOURCE_OPTIONS | options)
     return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
 def line_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The ``file_path`` and ``line`` of each line of the text files that arrive below a folder."""
-    text = spark.readStream.options(recursiveFileLookup=True, **options).text(folder)
+    text = spark.readStream.options(**_SOURCE_OPTIONS | options).text(folder)
     return text.select("_metadata.file_path", F.make_valid_utf8("value").alias("line"))
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.operators.aggregates import dedupe_last
-from reeltally.operators.skew import is_small
+from reeltally.operators.screen import may_be_among
+from reeltally.operators.skew import input_bytes
 from reeltally.sources.files import publishing
 from reeltally.sources.publish import VersionedFolder
 
-# A keyed table is written out whole after this many batches, which bounds what a reader merges.
+# After each run of this many batches, a keyed table is written out whole if its changes have come
+# to half the size of its last snapshot. Rewriting thus costs a constant share of the changes.
 BATCHES_PER_SNAPSHOT = 16
 
 
@@ -72,18 +74,24 @@ class KeyedTable:
             rows = rows.withColumn("removed", F.lit(False))
         stamp = F.lit(batch_id).cast("bigint")
         stored = self.changes.append(rows.withColumn("batch_id", stamp), batch_id)
-        if len(self._versions(batch_id + 1)[1]) >= BATCHES_PER_SNAPSHOT:
+        if self._is_worth_a_snapshot(*self._versions(batch_id + 1)):
             self.snapshots.append(self._current(batch_id + 1, None), batch_id)
         return stored.drop("batch_id")
 
     def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch.
 
-        ``wanted`` holds, in some of the key columns, the keys that the caller needs. If it is
-        small, all others are dropped in the scan; if not, that would not save the shuffle.
+        ``wanted`` holds, in some of the key columns, the keys that the caller needs. Nearly
+        all others are dropped in the scan, so what is shuffled follows the batch and not the table.
         """
         return self._current(before, wanted).drop("removed", "batch_id")
 
+    def _is_worth_a_snapshot(self, snapshot: list[int], changes: list[int]) -> bool:
+        if not changes or len(changes) % BATCHES_PER_SNAPSHOT:
+            return False
+        written = input_bytes(self.snapshots.read(snapshot)) if snapshot else 0
+        return 2 * input_bytes(self.changes.read(changes)) >= written
+
     def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches of changes since."""
         snapshot = self.snapshots.batches(before)[-1:]
@@ -95,8 +103,9 @@ class KeyedTable:
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        if wanted is not None and is_small(wanted):
-            rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        if wanted is not None and (snapshot or changes):
+            typed = (F.col(name).cast(self.changes.schema[name].dataType) for name in wanted.columns)
+            rows = rows.where(may_be_among(wanted.select(*typed)))
         if len(snapshot) + len(changes) > 1:
             rows = dedupe_last(rows, self.keys, "batch_id")
         return rows.where(~F.col("removed")).select(self.changes.schema.names)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.times import SECONDS_PER_DAY, utc_date
-from reeltally.plans.dimensions import per_genre
+from reeltally.operators.joins import lookup
+from reeltally.plans.dimensions import movie_genres
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import SCHEMAS
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.tables import AppendTable, KeyedTable
@@ -33,7 +35,7 @@ class GenreWindows(StreamJob):
         history: DataFrame | None = None,
     ):
         super().__init__(spark, store)
-        self.movies = movies
+        self.genres = materialize(movie_genres(movies), "genres")
         self.history = history
         self.length = length
         self.max_delay = max_delay
@@ -49,7 +51,8 @@ class GenreWindows(StreamJob):
         )
         first_day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
         windows = (
-            per_genre(counted, self.movies, like=self.history)
+            lookup(counted, self.genres, "movie_id", like=self.history)
+            .select(F.explode("genres").alias("genre"), "rating", "time")
             .withWatermark("time", f"{self.max_delay + 1} days")
             .groupBy("genre", F.window("time", f"{self.length} days", "1 day"))
             .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean"))

@@ -1,6 +1,8 @@
 """Streaming jobs batch by batch: corrections, side tables, and resuming after a failure."""
 
 import datetime as dt
+import os
+import time
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -12,11 +14,18 @@ from reeltally.sources import files
 from reeltally.streaming import queries, tables
 from reeltally.streaming.activity import ActiveUsers, MonthlyTopRaters
 from reeltally.streaming.band import RatingBand
-from reeltally.streaming.current_means import ZipAges
+from reeltally.streaming.current_means import MovieMeans, ZipAges
 from reeltally.streaming.job import StreamJob, line_stream, table_stream
 from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.windows import GenreWindows
-from tests.support import arrow_table, assert_matches_sql, assert_rows, table, write_files
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    shuffled_rows,
+    table,
+    write_files,
+)
 
 DAY = 86_400
 
@@ -160,3 +169,31 @@ def test_the_leaderboard_follows_new_files(spark, store, tmp_path):
     assert_rows(job.result(), [(day(0), 2, 3, 1)])
     rejected = job.rejected.read().select("line", "status")
     assert_rows(rejected, [("3::1::1", "short"), ("2::1::1::0", "bad_time")])
+
+
+def test_a_huge_vote_that_is_replaced_leaves_no_trace(spark, store, feed):
+    job = MovieMeans(spark, store)
+    assert_rows(feed(job, [(1, 7, 1e17, 1), (2, 7, 3.0, 1)]), [(7, 2, 5e16)])
+    assert_rows(feed(job, [(1, 7, 4.0, 2)]), [(7, 2, 3.5)])
+
+
+def test_both_readers_take_a_month_old_file_exactly_once(spark, tmp_path):
+    rows, lines = MovieMeans(spark, f"{tmp_path}/a"), MonthlyTopRaters(spark, f"{tmp_path}/b")
+    (tmp_path / "rows").mkdir()
+    for user, age in [(1, 0), (2, 30 * DAY), (3, 0)]:
+        pq.write_table(arrow_table("ratings", [(user, 7, 3.0)]), tmp_path / f"rows/{user}")
+        write_files(tmp_path / "lines", {str(user): "1::7::3::5\n"})
+        for inbox in ("rows", "lines"):
+            os.utime(tmp_path / f"{inbox}/{user}", (0, time.time() - age))
+        rows.run(table_stream(spark, f"{tmp_path}/rows", "ratings"))
+        lines.run(line_stream(spark, f"{tmp_path}/lines"))
+    assert_rows(rows.result(), [(7, 3, 3.0)])
+    assert_rows(lines.result(), [(day(0), 1, 3, 1)])
+
+
+@pytest.mark.parametrize("history", [20_000, 200_000])
+def test_what_a_batch_shuffles_does_not_grow_with_history(spark, store, as_if_large, history):
+    keyed = tables.KeyedTable(spark, store, "id bigint", ["id"])
+    for batch_id in range(2):
+        keyed.upsert(spark.range(history), batch_id)
+    assert 1000 <= shuffled_rows(keyed.read(wanted=spark.range(1000))) < 2100
