@@ -11,13 +11,11 @@ from reeltally.functions.times import month_start
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import join_star
 from reeltally.plans.dimensions import current_users, movie_genres, on_scale, per_genre
+from reeltally.plans.frequent import frequent_ids
 
 # A sketch of 2^14 registers counts distinct values with a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-# Task summaries are merged in this many groups first, so the last merge has a bounded input.
-MERGE_GROUPS = 256
-
 AGE_PERCENTILES = (10, 50, 90)
 
 
@@ -68,27 +66,10 @@ def audience_age_quantiles(ratings: DataFrame, users: DataFrame, movies: DataFra
 def heavy_movies(ratings: DataFrame, k: int = 100, error: float = 1e-4) -> DataFrame:
     """The ``k`` most rated movies, with counts that are off by at most ``error`` times all rows.
 
-    A frequent-items sketch of M counters errs by less than 3.5 / M of the rows, whatever the size
-    of the catalog. It only names movies that stand out from that error; if there are fewer than
-    ``k`` of them, all movies are counted exactly.
+    The summary has 1 / ``error`` counters, whatever the size of the catalog.
     """
-    counters = max(k, math.ceil(3.5 / error))
-    rated = ratings.where(F.col("movie_id").isNotNull())
-    top = (
-        rated.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters})").alias("sketch"))
-        # With a constant key, no input gives no row instead of a sketch that cannot be read.
-        .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
-        .toDF("movie_id", "n_estimate")
-        .toArrow()
-    )
-    if top.num_rows == k:
-        return ratings.sparkSession.createDataFrame(top)
-    counts = count_by(rated, ["movie_id"], "n_estimate")
-    return counts.orderBy(F.desc("n_estimate"), "movie_id").limit(k)
+    top = frequent_ids(ratings, "movie_id", k, counters=math.ceil(1 / error))
+    return top.toDF("movie_id", "n_estimate")
 
 
 def sampled_genre_means(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.plans import estimates, queries
 from reeltally.session import settings
-from tests.support import assert_rows, genre_rows, rows_of, table
+from tests.support import assert_rows, final_plan, genre_rows, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,11 @@ def test_the_seed_alone_decides_the_sample(spark, sample_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
         assert_rows(queries.sampled_genre_means(spark, sample_dir, seed=1), first)
     assert rows_of(queries.sampled_genre_means(spark, sample_dir, seed=2)) != first
+
+
+def test_one_hit_and_a_long_tail_need_no_count_per_movie(spark):
+    ratings = spark.range(3_000_000).selectExpr("if(id % 10 = 0, -1, id) AS movie_id")
+    result = estimates.heavy_movies(ratings)
+    found = dict(rows_of(result))
+    assert len(found) == 100 and abs(found.pop(-1) - 300_000) <= 300 and set(found.values()) == {1}
+    assert "Aggregate" not in final_plan(result)
