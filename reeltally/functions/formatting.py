@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TWO_DECIMALS = "0.00"
 
+# From here on, Spark would write zeros for the digits that a double does not need to be read back.
+_LARGE = 1e9
+
+# The groups of nine digits in the largest double.
+_LIMBS = 35
+
 
 def fixed_decimals(value: Column, pattern: str = TWO_DECIMALS) -> Column:
     """The exact binary value rounded half-even, with a point and without grouping.
 
     So 4.625 gives ``4.62`` and 4.525 gives ``4.53``. Spark's ``bround`` and ``format_string``
-    start from the shortest decimal text instead, and differ on such ties. Digits beyond the
-    precision of a double are written as zeros.
+    start from the shortest decimal text instead, and differ on such ties.
     """
-    return F.call_function("format_number", value, F.lit(pattern))
+    size = F.abs(value)
+    rest = F.call_function("format_number", size % 2, F.lit(pattern))
+    units = (size - size % 2).cast("bigint") + F.substring(rest, 1, 1).cast("bigint")
+    whole = F.when(size < 2.0**62, units.cast("string")).otherwise(_all_digits(size))
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), whole, F.substr(rest, F.lit(2)))
+    plain = F.call_function("format_number", value, F.lit(pattern))
+    return F.when(size.between(_LARGE, sys.float_info.max), exact).otherwise(plain)
 
 
 def as_text(value: Column) -> Column:
@@ -31,3 +44,20 @@ def tab_separated(*columns: str) -> Column:
 def without_breaks(text: Column | str) -> Column:
     """The text with a space for each tab, CR or LF, fit to be one field of one line."""
     return F.translate(text, "\t\r\n", "   ")
+
+
+def _all_digits(size: Column) -> Column:
+    """A double beyond 64-bit integers, written out by doubling its leading bits in base 10^9."""
+    exponent = F.floor(F.log2(size)) - 60
+    leading = F.array((size / F.pow(2, exponent)).cast("bigint"))
+
+    def doubled(limbs: Column, step: Column) -> Column:
+        scaled = F.transform(limbs, lambda limb: F.when(step <= exponent, 2).otherwise(1) * limb)
+        below = F.array_prepend(F.slice(scaled, 1, _LIMBS - 1), 0)
+        carry = F.lit(10**9)
+        return F.zip_with(scaled, below, lambda a, b: a % carry + F.call_function("div", b, carry))
+
+    start = F.concat(leading, F.array_repeat(F.lit(0), _LIMBS - 1)).cast("array<bigint>")
+    limbs = F.aggregate(F.sequence(F.lit(1), exponent + _LIMBS), start, doubled)
+    groups = F.transform(F.reverse(limbs), lambda limb: F.lpad(limb.cast("string"), 9, "0"))
+    return F.ltrim(F.array_join(groups, ""), F.lit("0"))
