@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.graph.components import with_components
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
-from reeltally.operators.skew import hot_keys
+from reeltally.operators.skew import HotKeys, hot_keys
 from reeltally.plans.dimensions import rated_pairs
-from reeltally.sources.scratch import materialize, scratch_folder
+from reeltally.session import send_with_tasks
+from reeltally.sources.scratch import RollingScratch, materialize
 from reeltally.sources.tables import store_apart
 
+send_with_tasks(__name__)
+
+# After this many single layers, the links are shrunk and cascades are followed inside tasks.
+LAYERS_PER_SHRINK = 3
+
+# Cascades run through nodes that fall when they lose more than this many links.
+MAX_FRAGILE_SLACK = 16
+
+LINKS_PER_TASK = 2_000_000
+
 _NODE = ["kind", "id"]
 
 
@@ -27,12 +43,14 @@ def dense_core(links: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
     """The largest set of nodes in which each has its kind's least number of links.
 
     ``links`` is a stored table of distinct pairs, with one column per kind of node. The result has
-    ``kind``, ``id`` and ``degree``. Weak nodes are peeled off until none is left. The links are
-    never rewritten: each step only takes those of the newly peeled nodes off their neighbors.
+    ``kind``, ``id`` and ``degree``. Weak nodes are peeled off until none is left. A plain step only
+    takes one layer's links off their neighbors. Every few steps the links of fallen nodes are
+    dropped, and tasks peel the fragile part as far as they can, however many layers that takes.
     """
     first, second = min_degrees
     hot = {kind: hot_keys(links, kind) for kind in min_degrees}
     least = F.when(F.col("kind") == first, min_degrees[first]).otherwise(min_degrees[second])
+    node_tables, link_tables = (RollingScratch(links.sparkSession, "core") for _ in range(2))
 
     def ends(rows: DataFrame, kind: str) -> DataFrame:
         return rows.select(F.lit(kind).alias("kind"), F.col(kind).alias("id"))
@@ -40,17 +58,73 @@ def dense_core(links: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
     def neighbors(weak: DataFrame, kind: str, other: str) -> DataFrame:
         return ends(lookup(links, nodes_of_kind(weak, kind), kind, "left_semi", hot[kind]), other)
 
-    nodes = count_by(ends(links, first).union(ends(links, second)), _NODE, "degree")
-    while True:
-        folder = scratch_folder(links.sparkSession, "core")
+    def degrees() -> DataFrame:
+        return count_by(ends(links, first).union(ends(links, second)), _NODE, "degree")
+
+    nodes = degrees()
+    for layer in count(1):
+        folder = node_tables.next_folder()
         weak, strong = store_apart(nodes, F.col("degree") < least, folder, ("weak", "strong"))
         if weak.isEmpty():
             return strong
-        affected = neighbors(weak, first, second).union(neighbors(weak, second, first))
-        degree = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
-        nodes = strong.join(count_by(affected, _NODE, "lost"), _NODE, "left").select(*_NODE, degree)
+        if layer % LAYERS_PER_SHRINK == 0:
+            slack = strong.union(weak).select(*_NODE, (F.col("degree") - least).alias("slack"))
+            marked = link_tables.materialize(_with_slack(links, slack, hot))
+            links = link_tables.materialize(_peel_cascades(marked))
+            nodes = degrees()
+        else:
+            lost = neighbors(weak, first, second).union(neighbors(weak, second, first))
+            degree = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
+            nodes = strong.join(count_by(lost, _NODE, "lost"), _NODE, "left").select(*_NODE, degree)
 
 
 def nodes_of_kind(nodes: DataFrame, kind: str) -> DataFrame:
     """The ids of one kind of node, in a column named as in the links."""
     return nodes.where(F.col("kind") == kind).select(F.col("id").alias(kind))
+
+
+def _with_slack(links: DataFrame, nodes: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
+    """The links among these nodes, with how many links each end can lose; under 0 if it is weak."""
+    for kind in hot:
+        slack = nodes.where(F.col("kind") == kind).select("id", "slack")
+        links = lookup(links, slack.toDF(kind, f"{kind}_slack"), kind, hot=hot[kind])
+    return links.select(*hot, *(f"{kind}_slack" for kind in hot))
+
+
+def _peel_cascades(marked: DataFrame) -> DataFrame:
+    """The links that are left when the fragile ones are peeled, those of a component together."""
+    ends, slacks = marked.columns[:2], marked.columns[2:]
+    is_fragile = F.greatest(*slacks) <= MAX_FRAGILE_SLACK
+    fragile = marked.where(is_fragile)
+    a, b = (F.xxhash64(F.lit(kind), kind) for kind in ends)
+    placed = fragile.withColumns({"node": a, "label": F.lit(0)})
+    tasks = max(math.ceil(fragile.count() / LINKS_PER_TASK), 1)
+    if tasks > 1:
+        labels = with_components(placed.select("node").distinct(), fragile.select(a, b))
+        placed = placed.drop("label").join(materialize(labels, "components"), "node")
+    together = placed.repartitionByRange(tasks, "label", "node").select(marked.columns)
+    sturdy = marked.where(~is_fragile).select(ends)
+    return sturdy.union(together.mapInArrow(_peel, sturdy.schema))
+
+
+def _peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A node that loses more links here than its slack must fall, whatever other tasks find."""
+    if not (held := list(batches)):
+        return
+    links = pa.concat_batches(held)
+    a, b = (links[side].dictionary_encode().indices.to_numpy() for side in (0, 1))
+    ends = np.array([a, b + len(a)], np.intp)
+    slack = np.zeros(ends.size, np.int64)
+    slack[ends] = [links[2].to_numpy(), links[3].to_numpy()]
+    by_node = np.argsort(ends, axis=None)
+    first = np.searchsorted(ends.ravel()[by_node], np.arange(ends.size + 1))
+
+    alive, falling = np.ones(len(a), bool), np.flatnonzero(slack < 0)
+    while len(falling):
+        touched = np.concatenate([by_node[first[node] : first[node + 1]] for node in falling]) % len(a)
+        lost = np.unique(touched[alive[touched]])
+        alive[lost] = False
+        standing = ends[:, lost][slack[ends[:, lost]] >= 0]
+        np.subtract.at(slack, standing, 1)
+        falling = np.unique(standing[slack[standing] < 0])
+    yield links.select([0, 1]).filter(alive)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from unittest import mock
 
 import pytest
 
@@ -166,3 +167,27 @@ def test_rings_are_found_among_crowds_and_bursts(spark, as_if_large):
     found = rows_of(rings.rating_rings(table(spark, "ratings", rows + ODD_ROWS)))
     assert [row[1] for row in found] == [*range(1000, 1008), *range(2000, 2005)]
     assert Counter((row[0], *row[2:5]) for row in found) == {(1000, 8, 2, 2): 8, (2000, 5, 3, 0): 5}
+
+
+@pytest.mark.parametrize("links_per_task", [10_000, 1500])
+def test_cascades_of_two_hundred_layers_take_few_steps(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(core, "LINKS_PER_TASK", links_per_task)
+    block = [(user, movie) for user in range(2) for movie in range(2)]
+    tail = [(i, i - step) for i in range(2, 102) for step in (0, 1)]
+    starts = range(0, 10_000, 1000)
+    rows = [(start + user, start + movie) for start in starts for user, movie in block + tail]
+    with mock.patch.object(core, "store_apart", wraps=core.store_apart) as step:
+        result = core.dense_rating_core(table(spark, "ratings", rows), k=2)
+    assert_rows(result, [(kind, s + i, 2) for kind in ("user", "movie") for s in starts for i in (0, 1)])
+    assert step.call_count <= 8
+
+
+def test_the_core_of_a_random_network_equals_plain_peeling(spark, as_if_large):
+    rng = random.Random(8)
+    rows = [(rng.randrange(400), rng.randrange(400)) for _ in range(1400)] + [(0, m) for m in range(60)]
+    neighbors = neighbors_of(rows)
+    while weak := {node for node, others in neighbors.items() if len(others) < 3}:
+        neighbors = {node: others - weak for node, others in neighbors.items() if node not in weak}
+    expected = [(*node, len(others)) for node, others in neighbors.items()]
+    assert expected
+    assert_rows(core.dense_rating_core(table(spark, "ratings", rows), k=3), expected)
