@@ -3,35 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.operators.joins import repeated_lookup
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import RollingScratch
 
 # The values are written out after this many steps, which bounds the plan and what a failure costs.
 STEPS_PER_WRITE = 4
 
 
 def alternate(
-    links: DataFrame, values: DataFrame, update: Sequence[Column], steps: int
+    links: DataFrame,
+    values: DataFrame,
+    update: Sequence[Column],
+    steps: int | None = None,
+    tolerance: float = 0.005,
 ) -> dict[str, DataFrame]:
     """Let the two sides take turns at working out their values from those of the other side.
 
     ``values`` has one row per ``user_id`` or per ``movie_id``, named by its first column. A step
-    joins it to the links and aggregates ``update`` per node of the other side. Returns the last
-    values of both sides, by key column.
+    joins it to the links and aggregates ``update`` per node of the other side. Without a number of
+    ``steps``, they go on until the last column has a root mean square change below ``tolerance``
+    between two writes. Returns the last values of both sides, by key column.
     """
-    key = values.columns[0]
-    latest = {key: values}
+    key, written = values.columns[0], values
+    latest, scratch = {key: values}, RollingScratch(links.sparkSession, "values")
     with (
         repeated_lookup(links, "user_id") as by_user,
         repeated_lookup(links, "movie_id") as by_movie,
     ):
-        for step in range(1, steps + 1):
+        for step in count(1):
+            if steps is not None and step > steps:
+                return latest
             join, key = (by_user, "movie_id") if key == "user_id" else (by_movie, "user_id")
             values = join(values).groupBy(key).agg(*update)
-            if step % STEPS_PER_WRITE == 0 or step >= steps - 1:
-                values = materialize(values, "values")
+            if step % STEPS_PER_WRITE == 0 or (steps is not None and step >= steps - 1):
+                values = scratch.materialize(values)
+                if steps is None and _change(written, values) < tolerance:
+                    steps = step + 1
+                written = values
             latest[key] = values
-    return latest
+
+
+def _change(before: DataFrame, after: DataFrame) -> float:
+    key, *_, value = after.columns
+    both = after.join(before.select(key, F.col(value).alias("before")), key)
+    return both.agg(F.sqrt(F.avg((F.col(value) - F.col("before")) ** 2))).first()[0] or 0.0

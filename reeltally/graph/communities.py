@@ -1,82 +1,133 @@
-"""Groups of movies that share their audiences, whatever the catalog says about them."""
+"""Groups of movies that share their audiences, whatever the catalog says about them.
+
+Everything works on the links between users and movies, so no pair of movies is ever formed and
+each step is linear in the links.
+"""
 
 from __future__ import annotations
 
+from itertools import cycle
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.graph.overlap import nearest_movies
-from reeltally.graph.tile import shrunk_cosine
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.joins import lookup
-from reeltally.operators.skew import hot_keys, measured
+from reeltally.operators.joins import join_star, lookup, repeated_lookup
+from reeltally.operators.skew import measured, partition_count
 from reeltally.plans.dimensions import rated_pairs
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import RollingScratch, materialize
+
+SEEDS = 32
 
-# One movie in this many sits out each iteration, so that neighbors do not swap labels for ever.
-RESTING_ONE_IN = 8
+# Labels count as settled when a step adds less than this to their modularity.
+TOLERANCE = 1e-3
 
+# The factorization holds a node's links in one task. Busier nodes get their label by propagation.
+MAX_FACTORIZED_DEGREE = 1_000_000
 
-def movie_communities(
-    ratings: DataFrame, neighbors: int = 10, min_shared: int = 2, iterations: int = 8
-) -> DataFrame:
+
+def movie_communities(ratings: DataFrame, seeds: int = SEEDS) -> DataFrame:
     """Per rated movie: its raters, its ``community`` and that community's number of movies.
 
-    Each movie is tied to its nearest neighbors by the cosine of their audiences. Movies then keep
-    moving to the community that they are tied to most, beyond what its size alone would explain
-    (label propagation on modularity), which keeps the blockbusters from pulling everything into
-    one. A community is named after its most rated movie; a movie without ties is one by itself.
+    A community is named after its most rated movie; a movie without ties is one by itself.
     """
     links = materialize(rated_pairs(ratings), "links")
-    nearest = nearest_movies(links, neighbors, min_shared, shrunk_cosine)
-    labels = propagate_labels(materialize(_both_ways(nearest), "ties"), iterations)
+    members = count_by(links, ["movie_id"], "n_raters")
+    members = measured(members.join(label_movies(links, seeds), "movie_id", "left"), "members")
+    most_rated = F.min_by("movie_id", F.struct(-F.col("n_raters"), "movie_id"))
+    named = members.groupBy("label").agg(most_rated.alias("name"), F.count("*").alias("size"))
+    return lookup(members, named, "label", "left").select(
+        "movie_id",
+        "n_raters",
+        F.coalesce("name", "movie_id").alias("community"),
+        F.coalesce("size", F.lit(1)).alias("n_movies"),
+    )
+
+
+def label_movies(links: DataFrame, seeds: int = SEEDS) -> DataFrame:
+    """A ``label`` below ``seeds`` for each movie that stored links tie to a shared audience.
+
+    Users and movies take turns at moving to the label that they are linked to most, beyond what
+    its size alone would explain. Labels that are linked to each other like that are merged. Both
+    raise the modularity (Barber, 2007), and the turns go on until it has stopped rising.
+    """
+    labels = _first_labels(links, seeds)
+    volumes = np.zeros(seeds)
+    for label, volume in labels.groupBy("label").sum("degree").collect():
+        volumes[label] = volume
+    if not volumes.any():
+        return labels.drop("degree")
 
-    members = (
-        count_by(links, ["movie_id"], "n_raters")
-        .join(labels, "movie_id", "left")
-        .withColumn("label", F.coalesce("label", "movie_id"))
+    scratch, reached = RollingScratch(links.sparkSession, "labels"), []
+    with repeated_lookup(links, "movie_id") as by_movie, repeated_lookup(links, "user_id") as by_user:
+        for join, key in cycle([(by_movie, "user_id"), (by_user, "movie_id")]):
+            moved = scratch.materialize(_move(join(labels), key, volumes / volumes.sum()))
+            merged, volumes, modularity = _merge(_links_between(moved, seeds))
+            labels = moved.select(key, F.lit(merged.tolist())[F.col("label")].alias("label"))
+            reached.append(modularity)
+            if key == "movie_id" and modularity < max(reached[:-1]) + TOLERANCE:
+                return labels
+
+
+def _first_labels(links: DataFrame, seeds: int) -> DataFrame:
+    """Cluster the movies with several raters by the direction of their implicit ALS factors."""
+    movies, users = (count_by(links, [key], "degree") for key in ("movie_id", "user_id"))
+    movies = materialize(movies.where(F.col("degree").between(2, MAX_FACTORIZED_DEGREE)), "movies")
+    users = users.where(F.col("degree") <= MAX_FACTORIZED_DEGREE)
+    shared = join_star(links, semi=[(movies, "movie_id"), (users, "user_id")])
+
+    # ALS takes 32-bit ids. Hashes that collide only blur a guess that propagation corrects.
+    user, item = F.hash("user_id").alias("user"), F.hash("movie_id").alias("item")
+    rated = materialize(shared.select(user, item, F.lit(1.0).alias("rating")), "rated")
+    if rated.isEmpty():
+        return movies.withColumn("label", F.lit(0)).limit(0)
+    als = ALS(rank=16, maxIter=6, regParam=0.01, alpha=5.0, implicitPrefs=True, seed=0)
+    factors = als.setNumBlocks(partition_count(rated)).fit(rated).itemFactors
+    placed = movies.join(factors, F.hash("movie_id") == F.col("id"))
+    placed = placed.select("movie_id", "degree", array_to_vector("features").alias("factors"))
+    placed = Normalizer(inputCol="factors", outputCol="features").transform(placed).drop("factors")
+    placed = materialize(placed.withColumn("weight", F.sqrt("degree")), "directions")
+    clusters = KMeans(k=seeds, seed=0, tol=0.02, weightCol="weight", predictionCol="label")
+    return clusters.fit(placed).transform(placed).select("movie_id", "degree", "label")
+
+
+def _move(labelled_links: DataFrame, key: str, shares: np.ndarray) -> DataFrame:
+    """Each node's links per label as ``counts``, and the ``label`` that most exceeds its share."""
+    counts = ", ".join(f"count_if(label = {label})" for label in range(len(shares)))
+    nodes = labelled_links.groupBy(key).agg(
+        F.expr(f"array({counts})").alias("counts"), F.count("*").alias("degree")
     )
-    members = measured(members, "members")
-    most_rated = F.min_by("movie_id", F.struct(-F.col("n_raters"), "movie_id"))
-    named = members.groupBy("label").agg(
-        most_rated.alias("community"), F.count("*").alias("n_movies")
+    gains = F.zip_with(
+        "counts", F.lit(shares.tolist()), lambda n, share: F.when(n > 0, n - share * F.col("degree"))
     )
-    return lookup(members, named, "label").select("movie_id", "n_raters", "community", "n_movies")
-
-
-def propagate_labels(ties: DataFrame, iterations: int) -> DataFrame:
-    """A ``label`` per movie, from stored two-way ties ``(movie_id, other_id, weight)``."""
-    all_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
-    hot = hot_keys(ties, "other_id")
-    labels = ties.groupBy("movie_id").agg(F.sum("weight").alias("strength"))
-    labels = materialize(labels.withColumn("label", F.col("movie_id")), "labels")
-
-    for iteration in range(iterations):
-        volumes = labels.groupBy("label").agg(F.sum("strength").alias("volume"))
-        offers = lookup(labels, volumes, "label").select(
-            F.col("movie_id").alias("other_id"), F.col("label").alias("offer"), "volume"
-        )
-        own = F.col("offer") == F.col("label")
-        others = F.col("volume") - F.when(own, F.col("strength")).otherwise(0)
-        gain = F.col("weight") - F.col("strength") / all_weight * others
-        rests = F.pmod(F.xxhash64("movie_id", F.lit(iteration)), RESTING_ONE_IN) == 0
-        choice = F.when(rests, F.col("label")).otherwise(F.col("best"))
-        labels = materialize(
-            lookup(ties, offers, "other_id", hot=hot)
-            .groupBy("movie_id", "offer", "volume")
-            .agg(F.sum("weight").alias("weight"))
-            .transform(lookup, labels, "movie_id", hot=hot)
-            .groupBy("movie_id", "strength", "label")
-            .agg(F.min_by("offer", F.struct(-gain, "offer")).alias("best"))
-            .select("movie_id", "strength", choice.alias("label")),
-            "labels",
-        )
-    return labels.select("movie_id", "label")
-
-
-def _both_ways(nearest: DataFrame) -> DataFrame:
-    """Ties in both directions. Whole-number weights make their sums independent of row order."""
-    there = F.struct("movie_id", "other_id")
-    back = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
-    weight = F.ceil(F.col("similarity") * 1_000_000).alias("weight")
-    return nearest.select(F.inline(F.array(there, back)), weight).distinct()
+    label = F.array_position(gains, F.array_max(gains)).cast("int") - 1
+    return nodes.select(key, "counts", label.alias("label"))
+
+
+def _links_between(nodes: DataFrame, seeds: int) -> np.ndarray:
+    """The number of links from each label of these nodes to each label of the other side."""
+    cells = nodes.select("label", F.posexplode("counts").alias("other", "n"))
+    between = np.zeros((seeds, seeds))
+    for label, other, n in cells.groupBy("label", "other").sum("n").collect():
+        between[label, other] = n
+    return between
+
+
+def _merge(between: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Merge labels while that pays: each one's new label, the new volumes, and the modularity."""
+    shares = between / between.sum()
+    excess = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
+    merged = np.arange(len(between))
+    while True:
+        member = np.eye(len(between))[merged]
+        pooled = member.T @ excess @ member
+        gains = np.triu(pooled + pooled.T, 1)
+        if gains.max() < TOLERANCE / len(between):
+            return merged, between.sum(axis=1) @ member, float(pooled.trace())
+        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
+        merged[merged == absorbed] = kept

@@ -20,9 +20,6 @@ Measure = Callable[[Numbers, Numbers, Numbers], Numbers]
 
 NEIGHBOR_SCHEMA = "movie_id bigint, other_id bigint, n_shared bigint, similarity double"
 
-# An overlap of this many users counts for half in the shrunk cosine.
-HALF_TRUSTED_OVERLAP = 10
-
 # A task works through its tile in slices of about this many products, which bounds its memory.
 SLICE_PRODUCTS = 250_000
 
@@ -37,14 +34,6 @@ def jaccard(shared: Numbers, size_a: Numbers, size_b: Numbers) -> Numbers:
     return shared / (size_a + size_b - shared)
 
 
-def shrunk_cosine(shared: Numbers, size_a: Numbers, size_b: Numbers) -> Numbers:
-    """The overlap relative to the geometric mean of the audiences, discounted if it is small.
-
-    Otherwise a few accounts that rate everything would make all obscure movies look alike.
-    """
-    return shared / (1.0 * size_a * size_b) ** 0.5 * shared / (shared + HALF_TRUSTED_OVERLAP)
-
-
 class _Block(NamedTuple):
     """A block's movies, and its links as parallel arrays in order of user and movie."""
 

@@ -13,6 +13,8 @@ from reeltally.operators.reshape import union_tagged
 from reeltally.operators.skew import measured
 from reeltally.plans.dimensions import HIGHEST_SCORE, LOWEST_SCORE, identified, on_scale
 
+DEFAULT_DAMPING = 10.0
+
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -44,13 +46,16 @@ class BiasModel:
         return known.select(*pairs.columns, clipped.alias("prediction"), cold.alias("cold"))
 
 
-def fit_biases(ratings: DataFrame, damping: float = 10.0, iterations: int = 10) -> BiasModel:
+def fit_biases(
+    ratings: DataFrame, damping: float = DEFAULT_DAMPING, iterations: int | None = 10
+) -> BiasModel:
     """Fit the offsets by alternating least squares, movies first, on the ratings on the scale.
 
     ``damping`` is a number of neutral ratings that every user and movie is taken to have besides,
-    so that a few ratings cannot give a large offset.
+    so that a few ratings cannot give a large offset. Without a number of ``iterations``, they go
+    on until the offsets have settled.
     """
-    scores = on_scale(identified(ratings)).select("user_id", "movie_id", "rating")
+    scores = _scores(ratings)
     mean = scores.agg(F.avg("rating")).first()[0] or (LOWEST_SCORE + HIGHEST_SCORE) / 2
 
     def fitted(unexplained: Column) -> list[Column]:
@@ -59,5 +64,23 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, iterations: int = 10)
 
     deviation = F.col("rating") - mean
     movies = scores.groupBy("movie_id").agg(*fitted(deviation))
-    sides = alternate(scores, movies, fitted(deviation - F.col("offset")), 2 * iterations - 1)
+    steps = None if iterations is None else 2 * iterations - 1
+    sides = alternate(scores, movies, fitted(deviation - F.col("offset")), steps)
     return BiasModel(mean, sides["user_id"], sides["movie_id"])
+
+
+def estimate_damping(ratings: DataFrame) -> float:
+    """The damping that these ratings call for: their variance within movies over that between.
+
+    It is at least 1, and the default if the ratings are too few to tell the two apart.
+    """
+    movies = _scores(ratings).groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_samp("rating").alias("within")
+    )
+    between = F.var_samp("mean") - F.avg(F.col("within") / F.col("n"))
+    within, between = movies.where(F.col("n") > 1).agg(F.avg("within"), between).first()
+    return max(within / between, 1.0) if between and between > 0 else DEFAULT_DAMPING
+
+
+def _scores(ratings: DataFrame) -> DataFrame:
+    return on_scale(identified(ratings)).select("user_id", "movie_id", "rating")

@@ -26,7 +26,8 @@ def predict_ratings(
     """The predicted score of each held-out user and movie, learned from the earlier ratings."""
     ratings = read_table(spark, data_dir, "ratings")
     earlier = F.col("load_date") < holdout_start
-    model = biases.fit_biases(ratings.where(earlier), damping=3.0, iterations=2)
+    training = ratings.where(earlier)
+    model = biases.fit_biases(training, biases.estimate_damping(training), iterations=None)
     return model.predict(rated_pairs(on_scale(ratings.where(~earlier))))
 
 

@@ -1,12 +1,13 @@
-"""Recommending movies through the neighbors of those that a user has rated."""
+"""Recommending movies through the neighbors or the communities of those that a user has rated."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.graph.communities import label_movies
 from reeltally.graph.overlap import nearest_movies
-from reeltally.graph.tile import shared_users, shrunk_cosine
+from reeltally.graph.tile import shared_users
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import Order, first_k_per_group, number_rows, sort_by_measure
@@ -19,6 +20,17 @@ PAIR = ["user_id", "movie_id"]
 # The chart of popular movies is handed out in pages of this length.
 CHART_PAGE = 16
 
+# Personal offers come from a user's first few communities, and from the top of their charts.
+COMMUNITIES_PER_USER = 4
+COMMUNITY_CHART = 100
+
+# Each user is taken to have this many ratings besides, spread as everyone's are. The number was
+# chosen by predicting the last quarter of the training period from the time before it.
+PRIOR_RATINGS = 8
+
+_POINTS_PER_RATING = 1000
+_ALL_MOVIES = -1
+
 
 def also_liked(
     ratings: DataFrame, k: int = 5, neighbors: int = 10, min_shared: int = 3
@@ -36,24 +48,22 @@ def also_liked(
     return _best_unseen(likes, weighted, pairs, k)
 
 
-def recommend_movies(
-    ratings: DataFrame, k: int = 10, neighbors: int = 10, min_shared: int = 3
-) -> DataFrame:
+def recommend_movies(ratings: DataFrame, k: int = 10, min_raters: int = 3) -> DataFrame:
     """``k`` unrated movies for every user (all, if fewer), by ``position`` from the best.
 
-    The model is each movie's nearest neighbors by the cosine of their audiences, and a user's
-    taste is the sum of those of their movies. A movie tells the less about a taste, the larger the
-    share of users who rated it. A list that is left short is filled up with the most rated movies.
+    A user's taste is how their ratings are spread over the communities of movies. A movie with at
+    least ``min_raters`` scores that share, times its own share of its community's ratings. A movie
+    tells the less about a taste, the more users rated it. A list that is left short is filled up
+    with the most rated movies.
     """
     links = materialize(rated_pairs(ratings), "links")
     users = materialize(count_by(links, ["user_id"], "n_seen"), "users")
     movies = count_by(links, ["movie_id"], "n_raters")
-    telling = 1 - F.col("n_raters") / (users.count() + 1)
     # Whole numbers add up to the same in any order, so the lists are repeatable.
-    weight = F.ceil(F.col("similarity") * telling * 1_000_000)
-    nearest = nearest_movies(links, neighbors, min_shared, shrunk_cosine)
-    weighted = nearest.join(movies, "movie_id").withColumn("weight", weight)
-    personal = materialize(_best_unseen(links, weighted, links, k), "lists")
+    telling = F.ceil(_POINTS_PER_RATING * (1 - F.col("n_raters") / (users.count() + 1)))
+    labelled = movies.join(label_movies(links), "movie_id").withColumn("telling", telling)
+    offers = _community_offers(links, materialize(labelled, "labelled"), k, min_raters)
+    personal = materialize(_first_k(offers.join(links, PAIR, "left_anti"), k), "lists")
 
     short = users.join(personal.where(F.col("position") == k), "user_id", "left_anti")
     short = short.select("user_id", (F.col("n_seen") + k).alias("depth"))
@@ -63,6 +73,30 @@ def recommend_movies(
     return _first_k(offers, k).drop("score")
 
 
+def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: int) -> DataFrame:
+    """From a user's main communities and from all movies, enough leaders for ``k`` to be new."""
+    movies = movies.withColumn("label", F.explode(F.array("label", F.lit(_ALL_MOVIES))))
+    popular = movies.where(F.col("n_raters") >= min_raters)
+    leading = first_k_per_group(popular, ["label"], [F.desc("n_raters"), "movie_id"], COMMUNITY_CHART)
+    chart = F.sort_array(F.collect_list(F.struct("position", "movie_id", "n_raters")))
+    volumes = movies.groupBy("label").agg(F.sum(F.col("n_raters") * F.col("telling")).alias("volume"))
+    prior = PRIOR_RATINGS * _POINTS_PER_RATING / (volumes.agg(F.max("volume")).first()[0] or 1)
+
+    # There are a fixed number of labels, so both of their tables are small.
+    tastes = (
+        lookup(links, movies, "movie_id")
+        .groupBy("user_id", "label")
+        .agg(F.count("*").alias("n_seen"), F.sum("telling").alias("points"))
+        .transform(first_k_per_group, ["user_id"], [F.desc("points"), "label"], 1 + COMMUNITIES_PER_USER)
+        .join(F.broadcast(volumes), "label")
+        .join(F.broadcast(leading.groupBy("label").agg(chart.alias("chart"))), "label")
+    )
+    own = F.when(F.col("label") != _ALL_MOVIES, F.col("points") / F.col("volume")).otherwise(0)
+    depth = F.least(F.col("n_seen") + k, F.lit(COMMUNITY_CHART)).cast("int")
+    offers = tastes.select("user_id", (own + prior).alias("taste"), F.inline(F.slice("chart", 1, depth)))
+    return offers.groupBy(PAIR).agg(F.max(F.col("taste") * F.col("n_raters")).alias("score"))
+
+
 def _best_unseen(links: DataFrame, nearest: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` unseen movies with the most ``weight`` from their linked movies.
 

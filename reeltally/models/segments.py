@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reeltally.operators.joins import lookup
+from reeltally.operators.ranking import number_rows
 from reeltally.plans.genres import genre_points
 from reeltally.session import run_together
-from reeltally.sources.scratch import materialize
-
-# A profile has a dimension for each of this many genres, and one more that all rarer ones share.
-MAX_GENRES = 255
+from reeltally.sources.scratch import materialize, scratch_output
 
 
 def taste_segments(
@@ -29,10 +29,10 @@ def taste_segments(
 
     One start can settle on a poor division, so the tightest result of several ``seeds`` is kept.
     """
-    profiles = materialize(taste_profiles(ratings, movies, min_points), "profiles")
+    profiles = taste_profiles(ratings, movies, min_points)
     if profiles.isEmpty():
         return profiles.select("user_id", "n_points", F.lit(0).alias("segment"))
-    features = profiles.withColumn("features", array_to_vector("profile"))
+    features = profiles.withColumnRenamed("profile", "features")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(features)
@@ -43,22 +43,28 @@ def taste_segments(
 
 
 def taste_profiles(ratings: DataFrame, movies: DataFrame, min_points: int) -> DataFrame:
-    """Each user's ``n_points``, one per rating and genre, and the ``profile`` of their shares."""
-    points = materialize(genre_points(ratings, movies), "points")
-    use = points.groupBy("genre").agg(F.sum("n_ratings").alias("n"))
-    genres = [row.genre for row in use.orderBy(F.desc("n"), "genre").limit(MAX_GENRES).collect()]
+    """Each user's ``n_points``, one per rating and genre, and the ``profile`` of their shares.
 
-    # A genre that is not listed is at position 0.
-    dimension = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre"))
-    shares = (
-        f"sum(if(dimension = {i}, n_ratings, 0)) / sum(n_ratings)" for i in range(len(genres) + 1)
-    )
-    return (
-        points.withColumn("dimension", dimension)
+    A profile is a sparse vector with a dimension for every genre in use. The table is stored.
+    """
+    spark = ratings.sparkSession
+    points = materialize(genre_points(ratings, movies), "points")
+    genres = number_rows(points.select("genre").distinct().orderBy("genre"))
+    entry = F.struct((F.col("position") - 1).cast("int").alias("dimension"), "n_ratings")
+    users = (
+        lookup(points, genres, "genre")
         .groupBy("user_id")
-        .agg(
-            F.sum("n_ratings").alias("n_points"),
-            F.expr(f"array({', '.join(shares)})").alias("profile"),
-        )
+        .agg(F.sum("n_ratings").alias("n_points"), F.sort_array(F.collect_list(entry)).alias("own"))
         .where(F.col("n_points") >= min_points)
     )
+    # No built-in function makes a sparse vector, so its stored form is written and read back.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(genres.count()).alias("size"),
+        F.col("own.dimension").alias("indices"),
+        F.transform("own.n_ratings", lambda n: n / F.col("n_points")).alias("values"),
+    )
+    path = scratch_output(spark, "profiles")
+    users.select("user_id", "n_points", vector.alias("profile")).write.parquet(path)
+    schema = StructType(users.schema.fields[:2]).add("profile", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

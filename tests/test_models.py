@@ -191,3 +191,30 @@ def test_no_genre_is_suggested_if_no_other_movie_has_one(spark):
     movies = table(spark, "movies", [(1, 1, "A", "War"), (2, 2, "B", "")])
     result = genre_suggestions.suggest_genres(table(spark, "ratings", [(1, 1), (1, 2)]), movies)
     assert_rows(result, [(1, 1, None), (2, 1, "War")])
+
+
+def test_tastes_among_hundreds_of_genres_fill_all_segments(spark):
+    common = "|".join(f"common {number}" for number in range(255))
+    movies = [(0, 0, "T", common), *((m, m, "T", f"rare {m}") for m in range(1, 8))]
+    rows = [(user, 0 if user < 1200 else user % 7 + 1) for user in range(1240)] * 20
+    result = segments.taste_segments(table(spark, "ratings", rows), table(spark, "movies", movies))
+    assert sorted(Counter(row[2] for row in rows_of(result)).values()) == [5, 5, *[6] * 5, 1200]
+
+
+def test_an_open_ended_fit_goes_on_until_the_offsets_have_settled(spark):
+    # Lenient users see only the later movies, so leniency and quality take long to tell apart.
+    rows = [(user, user + step, 1.5 + user / 4) for user in range(12) for step in (0, 1)] * 5
+    ratings = table(spark, "ratings", rows)
+
+    def offsets(iterations):
+        return np.array(rows_of(biases.fit_biases(ratings, 1.0, iterations).users))[:, 2]
+
+    settled = offsets(20)
+    assert abs(offsets(None) - settled).max() < 0.03 < abs(offsets(2) - settled).max() / 5
+
+
+def test_the_damping_follows_from_the_noise_in_the_ratings(spark):
+    draw = np.random.default_rng(0)
+    scores = 3 + draw.normal(0, 0.2, (800, 1)) + draw.normal(0, 0.4, (800, 10))
+    rows = [(user, movie, score) for (movie, user), score in np.ndenumerate(scores)]
+    assert biases.estimate_damping(table(spark, "ratings", rows)) == pytest.approx(4, rel=0.2)
