@@ -19,6 +19,7 @@ MIN_PARTITION_BYTES = 2**20
 
 # A broadcast table may take this many times the session's threshold once it is decoded.
 DECODED_FACTOR = 4
+MAX_REMEMBERED_SIZES = 1024
 
 # A key with fewer sampled rows than this is harmless, whatever its share.
 MIN_SAMPLED_ROWS = 20
@@ -26,6 +27,8 @@ MIN_SAMPLED_ROWS = 20
 # Each hot key, with the number of pieces to cut it into.
 HotKeys = Mapping[object, int]
 
+_decoded_sizes: dict[tuple, int] = {}
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of all the stored data that ``df`` is computed from. This starts no job."""
@@ -43,9 +46,15 @@ def is_small(df: DataFrame) -> bool:
 
 
 def decoded_bytes(df: DataFrame) -> int:
-    """The memory that the rows of ``df`` take, measured by computing them."""
-    sizes = (_value_bytes(df[place], field.dataType) for place, field in enumerate(df.schema))
-    return df.agg(F.sum(sum(sizes, F.lit(16).cast("bigint")))).collect()[0][0] or 0
+    """The memory that the rows of ``df`` take, measured once for each plan and input."""
+    key = df.semanticHash(), input_bytes(df), df.schema.simpleString()
+    if (size := _decoded_sizes.get(key)) is None:
+        sizes = (_value_bytes(df[place], field.dataType) for place, field in enumerate(df.schema))
+        size = df.agg(F.sum(sum(sizes, F.lit(16).cast("bigint")))).collect()[0][0] or 0
+        if len(_decoded_sizes) >= MAX_REMEMBERED_SIZES:
+            _decoded_sizes.clear()
+        _decoded_sizes[key] = size
+    return size
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
