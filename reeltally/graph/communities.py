@@ -64,7 +64,10 @@ def label_movies(links: DataFrame, seeds: int = SEEDS) -> DataFrame:
         return labels.drop("degree")
 
     scratch, reached = RollingScratch(links.sparkSession, "labels"), []
-    with repeated_lookup(links, "movie_id") as by_movie, repeated_lookup(links, "user_id") as by_user:
+    with (
+        repeated_lookup(links, "movie_id") as by_movie,
+        repeated_lookup(links, "user_id") as by_user,
+    ):
         for join, key in cycle([(by_movie, "user_id"), (by_user, "movie_id")]):
             moved = scratch.materialize(_move(join(labels), key, volumes / volumes.sum()))
             merged, volumes, modularity = _merge(_links_between(moved, seeds))
@@ -102,9 +105,8 @@ def _move(labelled_links: DataFrame, key: str, shares: np.ndarray) -> DataFrame:
     nodes = labelled_links.groupBy(key).agg(
         F.expr(f"array({counts})").alias("counts"), F.count("*").alias("degree")
     )
-    gains = F.zip_with(
-        "counts", F.lit(shares.tolist()), lambda n, share: F.when(n > 0, n - share * F.col("degree"))
-    )
+    expected = F.transform(F.lit(shares.tolist()), lambda share: share * F.col("degree"))
+    gains = F.zip_with("counts", expected, lambda n, usual: F.when(n > 0, n - usual))
     label = F.array_position(gains, F.array_max(gains)).cast("int") - 1
     return nodes.select(key, "counts", label.alias("label"))
 

@@ -116,12 +116,12 @@ def _peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = np.array([a, b + len(a)], np.intp)
     slack = np.zeros(ends.size, np.int64)
     slack[ends] = [links[2].to_numpy(), links[3].to_numpy()]
-    by_node = np.argsort(ends, axis=None)
-    first = np.searchsorted(ends.ravel()[by_node], np.arange(ends.size + 1))
+    by_node = np.argsort(ends, axis=None) % len(a)
+    first = np.searchsorted(np.sort(ends, axis=None), np.arange(ends.size + 1))
 
     alive, falling = np.ones(len(a), bool), np.flatnonzero(slack < 0)
     while len(falling):
-        touched = np.concatenate([by_node[first[node] : first[node + 1]] for node in falling]) % len(a)
+        touched = np.concatenate([by_node[first[node] : first[node + 1]] for node in falling])
         lost = np.unique(touched[alive[touched]])
         alive[lost] = False
         standing = ends[:, lost][slack[ends[:, lost]] >= 0]

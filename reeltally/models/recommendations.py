@@ -77,9 +77,11 @@ def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: i
     """From a user's main communities and from all movies, enough leaders for ``k`` to be new."""
     movies = movies.withColumn("label", F.explode(F.array("label", F.lit(_ALL_MOVIES))))
     popular = movies.where(F.col("n_raters") >= min_raters)
-    leading = first_k_per_group(popular, ["label"], [F.desc("n_raters"), "movie_id"], COMMUNITY_CHART)
+    most_rated, most_points = [F.desc("n_raters"), "movie_id"], [F.desc("points"), "label"]
+    leading = first_k_per_group(popular, ["label"], most_rated, COMMUNITY_CHART)
     chart = F.sort_array(F.collect_list(F.struct("position", "movie_id", "n_raters")))
-    volumes = movies.groupBy("label").agg(F.sum(F.col("n_raters") * F.col("telling")).alias("volume"))
+    volume = F.sum(F.col("n_raters") * F.col("telling")).alias("volume")
+    volumes = movies.groupBy("label").agg(volume)
     prior = PRIOR_RATINGS * _POINTS_PER_RATING / (volumes.agg(F.max("volume")).first()[0] or 1)
 
     # There are a fixed number of labels, so both of their tables are small.
@@ -87,13 +89,15 @@ def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: i
         lookup(links, movies, "movie_id")
         .groupBy("user_id", "label")
         .agg(F.count("*").alias("n_seen"), F.sum("telling").alias("points"))
-        .transform(first_k_per_group, ["user_id"], [F.desc("points"), "label"], 1 + COMMUNITIES_PER_USER)
+        .transform(first_k_per_group, ["user_id"], most_points, 1 + COMMUNITIES_PER_USER)
         .join(F.broadcast(volumes), "label")
         .join(F.broadcast(leading.groupBy("label").agg(chart.alias("chart"))), "label")
     )
     own = F.when(F.col("label") != _ALL_MOVIES, F.col("points") / F.col("volume")).otherwise(0)
     depth = F.least(F.col("n_seen") + k, F.lit(COMMUNITY_CHART)).cast("int")
-    offers = tastes.select("user_id", (own + prior).alias("taste"), F.inline(F.slice("chart", 1, depth)))
+    offers = tastes.select(
+        "user_id", (own + prior).alias("taste"), F.inline(F.slice("chart", 1, depth))
+    )
     return offers.groupBy(PAIR).agg(F.max(F.col("taste") * F.col("n_raters")).alias("score"))
 
 

@@ -14,19 +14,27 @@ MAX_WORDS = 2**22
 BITS_PER_KEY = 5
 
 
-def may_be_among(keys: DataFrame) -> Column:
-    """A Bloom filter of the rows of ``keys``, as a condition on columns of the same names and types.
+def may_be_among(keys: DataFrame, *values: Column) -> Column:
+    """Whether the ``values`` pass a Bloom filter of the rows of ``keys``, which have their types.
 
-    It holds for all those keys, and for about one other in ten thousand. It never takes more than
-    32 MB: with tens of millions of keys it lets more of the others through instead.
+    By default they are the columns of the same names. All keys pass, and about one other in ten
+    thousand. The filter never takes more than 32 MB: with tens of millions of keys it lets more of
+    the others through instead.
     """
     hashed = F.xxhash64(*keys.columns)
-    one = F.lit(1).cast("bigint")
-    places = (F.shiftright(hashed, 58 - 6 * i).bitwiseAND(63) for i in range(BITS_PER_KEY))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at.cast("int")) for at in places))
-    used = keys.groupBy(hashed.bitwiseAND(MAX_WORDS - 1)).agg(F.bit_or(bits)).toArrow()
+    used = keys.groupBy(hashed.bitwiseAND(MAX_WORDS - 1)).agg(F.bit_or(_bits(hashed))).toArrow()
 
     words = np.zeros(min(2 ** used.num_rows.bit_length(), MAX_WORDS), np.int64)
     np.bitwise_or.at(words, used[0].to_numpy() % len(words), used[1].to_numpy())
     table = keys.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    return table[hashed.bitwiseAND(len(words) - 1).cast("int")].bitwiseAND(bits) == bits
+    asked = F.xxhash64(*values) if values else hashed
+    word, bits = table[asked.bitwiseAND(len(words) - 1).cast("int")], _bits(asked)
+    return word.bitwiseAND(bits) == bits
+
+
+def _bits(hashed: Column) -> Column:
+    """The bits that a key sets. They come from the high end of its hash, its word from the low."""
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, 58 - 6 * i).bitwiseAND(63) for i in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)

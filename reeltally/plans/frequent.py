@@ -40,7 +40,7 @@ def _summarize(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Add up counts, keep the largest, and take the largest of the rest off each of them."""
     summary = []
     while held := list(islice(batches, BATCHES_AT_ONCE)):
-        seen, weights = (np.concatenate([batch[name] for batch in held + summary]) for name in ("id", "n"))
+        seen, weights = map(np.concatenate, zip(*(batch.columns for batch in held + summary)))
         ids, inverse = np.unique(seen, return_inverse=True)
         counts = np.bincount(inverse, weights).astype(np.int64)
         kept, dropped = np.split(np.argsort(-counts, kind="stable"), [counters])

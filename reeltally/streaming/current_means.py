@@ -15,8 +15,8 @@ class _CurrentMeans(StreamJob):
     """Keeps the greatest ``record`` per ``key``, and per ``group`` the mean ``value`` of those.
 
     Records compare field by field, null lowest, so rows may arrive in any order. Each group keeps
-    a whole count per value, to which a batch adds the records that win and from which it takes those
-    that they replace. A value that is taken back therefore leaves no trace in the mean.
+    a whole count per value, to which a batch adds the records that win and from which it takes
+    those that they replace. A value that is taken back therefore leaves no trace in the mean.
     """
 
     def __init__(

@@ -104,7 +104,7 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
         if wanted is not None and (snapshot or changes):
-            typed = (F.col(name).cast(self.changes.schema[name].dataType) for name in wanted.columns)
+            typed = (F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns)
             rows = rows.where(may_be_among(wanted.select(*typed)))
         if len(snapshot) + len(changes) > 1:
             rows = dedupe_last(rows, self.keys, "batch_id")

@@ -67,7 +67,9 @@ def test_tags(spark, texts):
 def test_two_decimals_follow_the_exact_binary_value(spark):
     means = [total / count for total in range(-50, 1200) for count in (3, 8, 40, 200, 1000)]
     means += [4.625, 4.475, 4.525, 1234567.895, 1e15 + 0.125, -1e15 - 1.875, 1e10 - 0.001]
-    means += [sign * base**power for sign in (1, -1) for base in (2.0, 10.0) for power in range(308)]
+    means += [
+        sign * base**power for sign in (1, -1) for base in (2.0, 10.0) for power in range(308)
+    ]
     expected = [f"{mean:.2f}" for mean in means]
     assert evaluate(spark, "double", means, formatting.fixed_decimals) == expected
 

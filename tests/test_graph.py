@@ -178,13 +178,17 @@ def test_cascades_of_two_hundred_layers_take_few_steps(spark, monkeypatch, links
     rows = [(start + user, start + movie) for start in starts for user, movie in block + tail]
     with mock.patch.object(core, "store_apart", wraps=core.store_apart) as step:
         result = core.dense_rating_core(table(spark, "ratings", rows), k=2)
-    assert_rows(result, [(kind, s + i, 2) for kind in ("user", "movie") for s in starts for i in (0, 1)])
+    assert_rows(
+        result, [(kind, s + i, 2) for kind in ("user", "movie") for s in starts for i in (0, 1)]
+    )
     assert step.call_count <= 8
 
 
 def test_the_core_of_a_random_network_equals_plain_peeling(spark, as_if_large):
     rng = random.Random(8)
-    rows = [(rng.randrange(400), rng.randrange(400)) for _ in range(1400)] + [(0, m) for m in range(60)]
+    rows = [(rng.randrange(400), rng.randrange(400)) for _ in range(1400)] + [
+        (0, m) for m in range(60)
+    ]
     neighbors = neighbors_of(rows)
     while weak := {node for node, others in neighbors.items() if len(others) < 3}:
         neighbors = {node: others - weak for node, others in neighbors.items() if node not in weak}

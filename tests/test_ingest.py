@@ -148,7 +148,12 @@ def test_an_export_is_unquoted_and_never_overwritten(spark, tmp_path):
 
 
 def test_hidden_files_are_in_the_account(spark, tmp_path):
-    files = {"ratings.dat": "a\n", "_ratings.dat": "b\n", "deep/er/.users.dat": "c\n", "_SUCCESS": ""}
+    files = {
+        "ratings.dat": "a\n",
+        "_ratings.dat": "b\n",
+        "deep/er/.users.dat": "c\n",
+        "_SUCCESS": "",
+    }
     inbox = write_files(tmp_path / "in", files)
     account = routing.route_files(spark, inbox, str(tmp_path / "out"))
     hidden = [(f"file:{inbox}/{name}", "hidden", None, None) for name in list(files)[1:3]]

@@ -138,7 +138,9 @@ def test_a_computed_column_is_not_copied_into_filters(spark):
 
 
 def test_small_files_that_hide_much_data_are_not_broadcast(spark, facts, dimension, tmp_path):
-    dimension.withColumn("title", F.repeat(F.lit("long"), 50_000)).write.parquet(f"{tmp_path}/titles")
+    dimension.withColumn("title", F.repeat(F.lit("long"), 50_000)).write.parquet(
+        f"{tmp_path}/titles"
+    )
     compressed = spark.read.parquet(f"{tmp_path}/titles")
     exploded = dimension.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000))))
     for hiding in (compressed, exploded):

@@ -49,7 +49,16 @@ def test_contrarian_raters(run):
 
 
 def test_rating_revisions(run):
-    history = [(3.0, 10), (3.0, 20), (1.0, 30), (4.0, 30), (3.0, 40), (5.0, 0), (5.0, 2**32), (None, 35)]
+    history = [
+        (3.0, 10),
+        (3.0, 20),
+        (1.0, 30),
+        (4.0, 30),
+        (3.0, 40),
+        (5.0, 0),
+        (5.0, 2**32),
+        (None, 35),
+    ]
     result = run(queries.rating_revisions, ratings=[(1, 7, *row) for row in history * 2])
     assert_rows(result, [(1, 7, 1, 3.0, 10, 30), (1, 7, 2, 4.0, 30, 40), (1, 7, 3, 3.0, 40, None)])
 
@@ -75,7 +84,12 @@ def test_genres_of_title_requests(run):
             (4, 2, None, "Comedy"),
             (5, 3, "", ""),
         ],
-        title_requests=[(1, "Iron Harbor;Harbor 100%"), (2, "Harbors"), (3, "harbor 100%"), (4, None)],
+        title_requests=[
+            (1, "Iron Harbor;Harbor 100%"),
+            (2, "Harbors"),
+            (3, "harbor 100%"),
+            (4, None),
+        ],
     )
     assert_rows(result, [(1, 4, ",Action,Drama,War"), (2, 2, ",Drama,War")])
 
@@ -137,7 +151,11 @@ def test_rating_bursts(run):
 def test_zip_rollup(run):
     result = run(
         queries.zip_rollup,
-        users=[(1, 1, "M", 20, 0, "01234-5678"), (2, 2, "M", None, 0, "01999"), (3, 3, "M", 9, 0, "0123")],
+        users=[
+            (1, 1, "M", 20, 0, "01234-5678"),
+            (2, 2, "M", None, 0, "01999"),
+            (3, 3, "M", 9, 0, "0123"),
+        ],
         ratings=[(1, 7, 1.0), (1, None, 4.0), (2, 7, None), (3, 7, 5.0)],
     )
     assert_rows(
@@ -151,7 +169,9 @@ def test_zip_rollup(run):
 
 
 def test_activity_thresholds(run):
-    result = run(queries.activity_thresholds, ratings=[(u,) for u in (1, 2, 2, 3, 3, 4, 4, 4, 4, None)])
+    result = run(
+        queries.activity_thresholds, ratings=[(u,) for u in (1, 2, 2, 3, 3, 4, 4, 4, 4, None)]
+    )
     assert_rows(result, [(1, 1, 3, 8), (2, 2, 1, 4), (4, 1, 0, 0)])
 
 
@@ -161,17 +181,25 @@ def test_user_favorite_genres(run):
         movies=[(1, 7, "T", "a|C|B|Z"), (2, 8, "T", "Z")],
         ratings=[(1, 7, 1.0), (1, 8, 4.0), (1, 9, 5.0), (1, None, 5.0), (1, 7, None), (2, 9, 1.0)],
     )
-    assert_rows(result, [(1, 1, "Z", 2, 2.5, 0.5), (1, 2, "B", 1, 1.0, 0.25), (1, 3, "C", 1, 1.0, 0.25)])
+    assert_rows(
+        result, [(1, 1, "Z", 2, 2.5, 0.5), (1, 2, "B", 1, 1.0, 0.25), (1, 3, "C", 1, 1.0, 0.25)]
+    )
 
 
 def test_monthly_genre_trend(run):
     scores = [(1.0, 1), (2.0, 1), (6.0, 59 * DAY), (4.0, 90 * DAY), (9.0, None)]
     result = run(
-        queries.monthly_genre_trend, movies=[(1, 7, "T", "War")], ratings=[(1, 7, *s) for s in scores]
+        queries.monthly_genre_trend,
+        movies=[(1, 7, "T", "War")],
+        ratings=[(1, 7, *s) for s in scores],
     )
     assert_rows(
         result,
-        [("War", JANUARY, 2, 1.5, 1.5, 2), ("War", MARCH, 1, 6.0, 3.0, 1), ("War", APRIL, 1, 4.0, 5.0, 0)],
+        [
+            ("War", JANUARY, 2, 1.5, 1.5, 2),
+            ("War", MARCH, 1, 6.0, 3.0, 1),
+            ("War", APRIL, 1, 4.0, 5.0, 0),
+        ],
     )
 
 
@@ -184,7 +212,12 @@ def test_unmatched_keys(run):
     )
     assert_rows(
         result,
-        [("unknown_user", 3, 2), ("unknown_movie", 9, 1), ("idle_user", 2, 2), ("unrated_movie", 8, 1)],
+        [
+            ("unknown_user", 3, 2),
+            ("unknown_movie", 9, 1),
+            ("idle_user", 2, 2),
+            ("unrated_movie", 8, 1),
+        ],
     )
 
 
