@@ -88,7 +88,9 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate([quantiles, even, [np.inf]]))
 
 
-def _histograms(binned: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray) -> np.ndarray:
+def _histograms(
+    binned: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray
+) -> np.ndarray:
     """The sum of the weights up to each bin, by node and feature."""
     sums = [np.bincount(node * BINS + column, weights, nodes * BINS) for column in binned]
     return np.reshape(sums, (-1, nodes, BINS)).swapaxes(0, 1).cumsum(axis=2)

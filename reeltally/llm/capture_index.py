@@ -34,6 +34,12 @@ BATCHES_PER_RUN = 20
 
 SAMPLES_PER_PART = 64
 
+# Its groups are the host, a port other than the default, the path and the query.
+_URL_PARTS = (
+    r"^(?:[^:/?#]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#]*?)"
+    r"(?::(?:80|443)|(:\d+))?(?=[/?#]|$)([^?#]*)\??([^#]*)"
+)
+
 Item = TypeVar("Item")
 
 
@@ -43,8 +49,7 @@ def url_key(url: Column | str) -> Column:
     It is in lower case, without scheme, user, ``www.``, default port and fragment, and with the
     parameters of the query sorted.
     """
-    parts = r"^(?:[^:/?#]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(?=[/?#]|$)([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(F.lower(url), parts, n) for n in (1, 2, 3, 4))
+    host, port, path, query = (F.regexp_extract(F.lower(url), _URL_PARTS, n) for n in (1, 2, 3, 4))
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
@@ -126,5 +131,5 @@ def _merge_slices(slices: pa.Table) -> pa.Table:
     keys = list(zip(captures["sort_key"].to_pylist(), range(captures.num_rows)))
     merged = loser_tree_merge([keys[a:b] for a, b in pairwise(runs.offsets.to_pylist())])
     ordered = captures.take([row for _, row in merged])
-    part = pa.repeat(slices["index_part"][0], len(keys))
-    return ordered.append_column("index_part", part).append_column("index_row", [np.arange(len(keys))])
+    ordered = ordered.append_column("index_part", pa.repeat(slices["index_part"][0], len(keys)))
+    return ordered.append_column("index_row", [np.arange(len(keys))])

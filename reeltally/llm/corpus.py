@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.screen import may_be_among
 from reeltally.operators.skew import fits_broadcast, input_bytes
 from reeltally.sources.scratch import materialize
 
@@ -40,10 +41,17 @@ def join_findings(rows: DataFrame, findings: DataFrame, on: Column | str, how: s
 
 
 def select_documents(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The whole rows whose ``doc_key`` is in a stored table, or with ``left_anti`` the others."""
+    """The whole rows whose ``doc_key`` is in a stored table, or with ``left_anti`` the others.
+
+    If the keys are too many to broadcast, only the texts that pass their Bloom filter are shuffled.
+    """
     keys = keys.select("doc_key")
     own_key = doc_key(docs["doc_id"], text_hash(docs["text"]))
-    return join_findings(docs, keys, own_key == keys["doc_key"], how)
+    if fits_broadcast(keys, MAX_BROADCAST_BYTES):
+        return docs.join(F.broadcast(keys), own_key == keys["doc_key"], how)
+    likely = may_be_among(keys, own_key)
+    joined = docs.where(likely).join(keys.hint("merge"), own_key == keys["doc_key"], how)
+    return joined.union(docs.where(~likely)) if how == "left_anti" else joined
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -61,8 +69,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if thinned.isEmpty():
         return untouched
     repeats = select_documents(docs, thinned).select(doc_key(), F.struct("*")).toDF("key", "row")
-    one_each = repeats.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return untouched.union(one_each.select("row.*"))
+    least = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return untouched.union(repeats.groupBy("key").agg(least).select("row.*"))
 
 
 def sampled(key: Column, wanted: int, total: int) -> Column:

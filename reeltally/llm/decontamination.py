@@ -108,7 +108,7 @@ def find_overlaps(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated`` and ``n_items``, the item ids that it overlaps."""
+    """For every row: ``doc_id``, ``contaminated`` and the ``n_items`` that it overlaps."""
     counts = find_overlaps(docs, benchmark).groupBy("doc_key").agg(F.count("*").alias("n_items"))
     keyed = id_and_text(docs).select("doc_id", doc_key().alias("doc_key"))
     joined = join_findings(keyed, materialize(counts, "overlaps"), "doc_key", "left")

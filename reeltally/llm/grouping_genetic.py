@@ -6,6 +6,7 @@ other, removes the bins that now hold an item twice, and best-fits the items tha
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from dataclasses import dataclass
 from itertools import count
@@ -52,7 +53,8 @@ class Island:
 
     def evolve(self, population: list[Packing], size: int, births: int) -> list[Packing]:
         """The fittest ``size`` packings after that many births, or once no bin can be saved."""
-        fewest = max(-(-self.lengths.sum() // self.capacity), np.sum(2 * self.lengths > self.capacity))
+        by_volume = math.ceil(self.lengths.sum() / self.capacity)
+        fewest = max(by_volume, np.sum(2 * self.lengths > self.capacity))
         ranked = {packing.fitness(): packing for packing in population}
         for _ in range(births):
             if len(ranked[max(ranked)].loads) == fewest:
@@ -65,7 +67,8 @@ class Island:
 
     def cross(self, receiver: Packing, donor: Packing) -> Packing:
         """A child. As its mutation, some of the receiver's emptier bins are dissolved too."""
-        injected = np.isin(donor.bins, self._draw(donor.loads >= donor.loads.mean(), MAX_INJECTED_BINS))
+        well_filled = self._draw(donor.loads >= donor.loads.mean(), MAX_INJECTED_BINS)
+        injected = np.isin(donor.bins, well_filled)
         emptier = self._draw(self.capacity - receiver.loads + 1, MAX_DISSOLVED_BINS)
         displaced = np.isin(receiver.bins, np.append(receiver.bins[injected], emptier))
         bins = np.where(displaced, UNPLACED, receiver.bins)

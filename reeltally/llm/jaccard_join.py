@@ -99,8 +99,8 @@ def _prepare(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Pref
     rows = lookup(sets.drop("shingles", "signature"), nodes, "identity", "left")
     rows = materialize(rows.withColumn("node", F.coalesce("node", "row")).drop("identity"), "rows")
     chosen = rows.where(F.col("linkable") & (F.col("node") == F.col("row"))).select("node")
-    sets = sets.where(F.col("linkable")).select(F.col("row").alias("node"), "size", "shingles", "signature")
-    distinct = join_findings(sets, chosen, "node", "left_semi")
+    contents = F.col("row").alias("node"), "size", "shingles", "signature"
+    distinct = join_findings(sets.where("linkable").select(*contents), chosen, "node", "left_semi")
     return rows, PrefixJoin.of(materialize(distinct, "distinct-sets"), percent)
 
 
@@ -115,7 +115,9 @@ def _linkable_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     columns = "token bigint, text_hash bigint, size bigint"
     witnesses = docs.drop("doc_id").mapInArrow(partial(_witnesses, width, share), columns)
     owners = witnesses.groupBy("token").agg(
-        F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last"), F.max("size").alias("size")
+        F.min("text_hash").alias("text_hash"),
+        F.max("text_hash").alias("last"),
+        F.max("size").alias("size"),
     )
     own = owners.where(F.col("text_hash") == F.col("last")).groupBy("text_hash", "size").count()
     shared_at_most = F.col("size") - (F.col("count") - 1)

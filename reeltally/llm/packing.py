@@ -67,7 +67,9 @@ def cut_pieces(
     return texts.mapInArrow(partial(_cut, definition, capacity), _PIECE_COLUMNS)
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, how: Evolution = Evolution()) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, how: Evolution = Evolution()
+) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset``, in place of any columns so named.
 
     Every ``length`` must be from 1 to ``capacity``. A sequence is filled from 0 without gaps.

@@ -29,11 +29,14 @@ class Symbols:
     low: np.ndarray
     high: np.ndarray
 
-    def merged(self, joins_next: np.ndarray, open_left: np.ndarray, open_right: np.ndarray) -> Symbols:
+    def merged(
+        self, joins_next: np.ndarray, open_left: np.ndarray, open_right: np.ndarray
+    ) -> Symbols:
         """Join neighbors. Where a new symbol could have gone on, its context takes in that side."""
         first = np.flatnonzero(np.append(True, ~joins_next))
         last = np.append(first[1:], len(self.names)) - 1
-        parts = self.names[first] * GOLDEN + mix(self.names[last] + (last - first).astype(np.uint64))
+        length = (last - first).astype(np.uint64)
+        parts = self.names[first] * GOLDEN + mix(self.names[last] + length)
         return Symbols(
             np.where(first == last, self.names[first], mix(parts)),
             np.append(-1, self.low)[first + 1 - open_left[first]],
@@ -75,7 +78,8 @@ def anchored_fragments(
     start, windows, choice = starts[first], np.diff(first, append=len(starts)), choice[first]
     content = spans.of(start, start + windows - 1 + window)
     key, anchor = content.copy(), (choice[choice != _NONE] & (2**32 - 1)).astype(np.intp)
-    key[choice != _NONE] = mix(symbols.names[anchor]) ^ spans.of(symbols.low[anchor], symbols.high[anchor])
+    context = spans.of(symbols.low[anchor], symbols.high[anchor])
+    key[choice != _NONE] = mix(symbols.names[anchor]) ^ context
     return start, windows, key, content
 
 

@@ -62,7 +62,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, voters: Voters = Voters(), max_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
-    """Learn from the votes on all documents and from ``labels`` (doc_id, label), which may be empty.
+    """Learn from the votes on all documents and from any ``labels`` (doc_id, label).
 
     Terms and weights come from a sample of at most ``max_rows`` labelled documents and about as
     many others, in which copies and near copies count once. Null labels teach nothing. Without any

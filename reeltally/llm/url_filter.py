@@ -33,6 +33,8 @@ UNWANTED_PATTERNS = (
 )
 
 _ANY_URL = ""
+_TOKEN = "[a-z0-9]+"
+_WHOLE_TOKEN = f"(?<=[^a-z0-9*]){_TOKEN}(?=[^a-z0-9*])"
 
 
 def site_rules(rules: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``address`` (host and path) with the rules whose rarest token it has."""
-    tokens = F.regexp_extract_all(_lower(F.col("address")), F.lit("[a-z0-9]+"), 0)
+    tokens = F.regexp_extract_all(_lower(F.col("address")), F.lit(_TOKEN), 0)
     tokens = F.array_union(tokens, F.array(F.lit(_ANY_URL)))
     present = addresses.select("address", F.explode(tokens).alias("token"))
 
@@ -106,7 +108,7 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _compiled(rules: DataFrame, regex: Column, literal: Column, is_site: bool) -> DataFrame:
     """Only a token with a separator on both sides is sure to be a whole token of a fitting URL."""
-    whole = F.regexp_extract_all(_lower(literal), F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"), 0)
+    whole = F.regexp_extract_all(_lower(literal), F.lit(_WHOLE_TOKEN), 0)
     return rules.dropna(subset=["rule", "verdict"]).select(
         "rule",
         "verdict",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +14,19 @@ from reeltally.llm.terms import STEM_MARK, find_terms
 
 # Common English terms of abuse, by kind.
 LEXICONS = {
-    "stupidity": "cretin dimwit dumb fool halfwit idiot idiots imbecile moron morons stupid".split(),
-    "name_calling": "clown coward creep freak jerk loser losers lowlife scumbag weirdo".split(),
-    "contempt": "despicable disgusting pathetic repulsive revolting useless vile worthless".split(),
-    "dehumanizing": "filth garbage parasite parasites scum subhuman trash vermin".split(),
-    "profanity": "asshole bastard bitch bullshit dickhead fuck fucking shit".split(),
+    kind: words.split()
+    for kind, words in {
+        "stupidity": "cretin dimwit dumb fool halfwit idiot idiots imbecile moron morons stupid",
+        "name_calling": "clown coward creep freak jerk loser losers lowlife scumbag weirdo",
+        "contempt": "despicable disgusting pathetic repulsive revolting useless vile worthless",
+        "dehumanizing": "filth garbage parasite parasites scum subhuman trash vermin",
+        "profanity": "asshole bastard bitch bullshit dickhead fuck fucking shit",
+    }.items()
 }
 
 # Regular expressions for ways of attacking someone that no single word gives away.
 PATTERNS = {
-    "personal_attack": r"you(?: are|'re) (?:such |just |nothing but )?(?:an? )?(?:disgrace|joke|waste)",
+    "belittling": r"you(?: are|'re) (?:such |just |nothing but )?(?:an? )?(?:disgrace|joke|waste)",
     "threat": r"(?:i will|i'll|gonna|going to) (?:beat|destroy|hurt|kill) you",
     "wishing_harm": r"drop dead|go to hell|hope you die|kill yourself",
     "silencing": r"nobody (?:likes|wants) you|shut (?:the \w+ )?up",
@@ -82,7 +86,5 @@ class Voters:
 
     def pattern_hits(self, texts: pa.Array) -> list[np.ndarray]:
         """For each pattern, the numbers of the texts that it fits."""
-        return [
-            np.flatnonzero(pc.match_substring_regex(texts, regex, ignore_case=True).fill_null(False))
-            for regex in self.patterns.values()
-        ]
+        fits = partial(pc.match_substring_regex, texts.fill_null(""), ignore_case=True)
+        return [np.flatnonzero(fits(regex)) for regex in self.patterns.values()]

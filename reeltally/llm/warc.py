@@ -74,7 +74,8 @@ def write_archives(
     )
     paired = join_findings(fetches, materialize(originals, "originals"), "content", "left")
     is_revisit = ~F.col("fetch.page_id").eqNullSafe(F.col("original.page_id"))
-    records = paired.select("fetch", "payload", F.when(is_revisit, F.col("original")).alias("original"))
+    original = F.when(is_revisit, F.col("original")).alias("original")
+    records = paired.select("fetch", "payload", original)
     write = partial(_write_files, qualified_uri(spark, folder), archive_bytes)
     records.mapInArrow(write, "file string").write.parquet(f"{folder}/{MANIFEST}")
 

@@ -60,7 +60,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def encode_record(fetch: Fetch, payload: bytes, original: Fetch | None = None) -> bytes:
-    """A response, or given the ``original`` a revisit, which has the HTTP headers but no payload."""
+    """A response, or given the ``original`` a revisit, which has HTTP headers but no payload."""
     digest = payload_digest(payload)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)

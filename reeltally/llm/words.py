@@ -67,7 +67,9 @@ class SpanHashes:
 
     def __init__(self, hashes: np.ndarray, base: np.uint64 = GOLDEN):
         inverse = np.uint64(pow(int(base), -1, 2**64))
-        self._sums = np.append(np.uint64(0), np.cumsum(hashes * np.full(len(hashes), base).cumprod()))
+        self._sums = np.append(
+            np.uint64(0), np.cumsum(hashes * np.full(len(hashes), base).cumprod())
+        )
         self._scales = np.full(len(hashes) + 1, inverse).cumprod()
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -72,4 +72,6 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = DOCS) -> DataFrame:
     """The rows in a few partitions, with extra columns whose names clash."""
-    return table(spark, schema, rows).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    return table(spark, schema, rows).repartition(3).withColumns(
+        dict.fromkeys(CLASHING, F.lit("x"))
+    )

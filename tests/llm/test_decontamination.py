@@ -4,7 +4,12 @@ import re
 
 import pytest
 
-from reeltally.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
+from reeltally.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -15,7 +20,10 @@ def best_window(text, item):
     """The most equal words among 13 positions, over all alignments."""
     own, other = (re.findall(r"[^\W_]+", part.lower()) for part in (text, item))
     return max(
-        sum(0 <= i + shift < len(own) and own[i + shift] == other[i] for i in range(len(other))[start:][:13])
+        sum(
+            0 <= i + shift < len(own) and own[i + shift] == other[i]
+            for i in range(len(other))[start:][:13]
+        )
         for shift in range(-len(other), len(own))
         for start in range(len(other))
     )
@@ -29,7 +37,10 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_any_two_changed_words_are_tolerated_and_no_three(spark):
     item = " ".join(f"t{i}" for i in range(13))
     changes = [places for n in range(4) for places in itertools.combinations(range(13), n)]
-    rows = [(i, f"{prose(i, i % 4)} {edited(item, *places)} {prose(i, i % 3)}") for i, places in enumerate(changes)]
+    rows = [
+        (i, f"{prose(i, i % 4)} {edited(item, *places)} {prose(i, i % 3)}")
+        for i, places in enumerate(changes)
+    ]
     overlaps = find_overlaps(documents(spark, rows), documents(spark, [(0, item)], ITEMS))
     expected = [(i, 13 - len(places)) for i, places in enumerate(changes) if len(places) <= 2]
     assert_rows(overlaps.select("doc_id", "matched_words"), expected)
@@ -39,7 +50,9 @@ def test_blocks_of_seeds_equal_brute_force_on_repetitive_text(spark, as_if_large
     draw = random.Random(0)
     texts = [" ".join(draw.choices("abc", [3, 2, 1], k=draw.randrange(11, 45))) for _ in range(48)]
     rows, items = list(enumerate(texts[:40])), list(enumerate(texts[40:]))
-    overlaps = find_overlaps(documents(spark, rows), documents(spark, items, ITEMS), seeds_per_block=120)
+    overlaps = find_overlaps(
+        documents(spark, rows), documents(spark, items, ITEMS), seeds_per_block=120
+    )
     matched = [(i, j, best_window(text, item)) for i, text in rows for j, item in items]
     expected = [row for row in matched if row[2] >= 11]
     assert 10 < len(expected) < len(matched)
@@ -49,7 +62,10 @@ def test_blocks_of_seeds_equal_brute_force_on_repetitive_text(spark, as_if_large
 def test_odd_rows_and_odd_items(spark):
     short = "Is this, in just nine words, a whole item?"
     items = [(None, prose(2, 40)), (1, None), (2, ""), (3, "one"), (4, short), (4, short)]
-    rows = odd_rows() + [(None, "so IS THIS in just nine words a whole item"), (20, edited(short, 8))]
+    rows = odd_rows() + [
+        (None, "so IS THIS in just nine words a whole item"),
+        (20, edited(short, 8)),
+    ]
     docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
     flags = rows_of(flag_contaminated(docs, benchmark))
     assert len(flags) == len(rows)

@@ -55,8 +55,10 @@ def test_a_sealed_snapshot_keeps_its_rows_against_a_much_larger_batch(spark, tmp
         ingest(old, [], path)
 
 
-def test_dropping_keeps_one_whole_row_of_each_text(spark):
-    docs = documents(spark, [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, "c"), (None, "c"), (3, None)])
+def test_dropping_keeps_one_whole_row_of_each_text(spark, as_if_large):
+    docs = documents(
+        spark, [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, "c"), (None, "c"), (3, None)]
+    )
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(2, "A"), (2, "b"), (None, "c"), (3, None)])

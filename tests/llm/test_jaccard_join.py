@@ -38,7 +38,8 @@ def families(seed):
     while len(texts) < 250:
         words = draw.choice(texts).split()
         place = draw.randrange(len(words) + 1)
-        words[place : place + draw.randrange(3)] = prose(draw.random(), draw.randrange(3), 60).split()
+        inserted = prose(draw.random(), draw.randrange(3), 60).split()
+        words[place : place + draw.randrange(3)] = inserted
         texts.append(" ".join(words))
     draw.shuffle(texts)
     return list(enumerate(texts))
@@ -56,7 +57,9 @@ def test_all_links_between_different_sets_are_listed(spark):
     links, members = similar_pairs(documents(spark, rows), 2, 75)
     set_of = dict(rows_of(members))
     pairs = brute_force_links([shingles(text, 2) for _, text in rows], 75)
-    assert_rows(links, {(*sorted([set_of[i], set_of[j]]), value) for i, j, value in pairs if value < 1})
+    assert_rows(
+        links, {(*sorted([set_of[i], set_of[j]]), value) for i, j, value in pairs if value < 1}
+    )
 
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
@@ -79,5 +82,6 @@ def test_a_large_family_is_joined_without_forming_its_pairs(spark):
     docs = documents(spark, rows + [rows[0], (None, source), (1500, ""), (1501, "")])
     with mock.patch.object(prefix_join, "materialize", counting):
         kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(0,), (1500,), (1501,)]
+    assert kept.columns == docs.columns
+    assert rows_of(kept.select("doc_id")) == [(0,), (1500,), (1501,)]
     assert stored["pairs"] + stored["half-pairs"] < 10 * len(rows)

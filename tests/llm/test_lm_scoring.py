@@ -68,7 +68,9 @@ def test_context_is_learned_for_unseen_texts(spark):
     fluent, jumbled, foreign = sorted(scores.collect())
     assert 200 * math.log10(1 / 2) > fluent.score > fluent.base_score / 3
     assert fluent.score > jumbled.score / 3 and foreign.n_known == 1
-    assert fluent.bits_per_byte * (len(chain(999)) + 1) == pytest.approx(-fluent.score / math.log10(2))
+    assert fluent.bits_per_byte * (len(chain(999)) + 1) == pytest.approx(
+        -fluent.score / math.log10(2)
+    )
 
 
 def test_without_training_rows_nothing_is_known(spark):

@@ -44,7 +44,9 @@ def count_sequences(packed: pa.Table, capacity: int) -> int:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
+)
 def test_cached_words_give_the_ids_of_the_whole_text(texts):
     ids, edges = ENCODER.encode(pa.array(["skipped", *texts], pa.string())[1:])
     assert [part.tolist() for part in np.split(ids, edges[1:-1])] == list(map(ids_of, texts))
@@ -75,7 +77,9 @@ def test_odd_rows_are_cut_and_packed_whole(spark):
 
 def test_many_shards_stay_close_to_the_bound(spark, as_if_large):
     lengths = np.random.default_rng(1).integers(1, 65, 3000).tolist() + [7] * 1500
-    pieces = spark.createDataFrame([(n, "x", "y") for n in lengths], "length long, position string, offset string")
+    pieces = spark.createDataFrame(
+        [(n, "x", "y") for n in lengths], "length long, position string, offset string"
+    )
     packed = packing.pack(pieces, 64, packing.Evolution(shard_pieces=500)).toArrow()
     assert sorted(packed["length"].to_pylist()) == sorted(lengths)
     assert count_sequences(packed, 64) <= 1.02 * sum(lengths) / 64

@@ -17,7 +17,9 @@ def ids_after_each_stage(spark, docs, data_dir):
 
 def test_each_stage_drops_what_was_planted_for_it(spark, data_root):
     sample = f"{data_root}/sf0.01"
-    labelled = pd.read_parquet(f"{sample}/documents.parquet").merge(pd.read_parquet(f"{sample}/labels.parquet"))
+    labelled = pd.read_parquet(f"{sample}/documents.parquet").merge(
+        pd.read_parquet(f"{sample}/labels.parquet")
+    )
     items = pd.read_parquet(f"{sample}/benchmark.parquet").text
     good = labelled[(labelled.quality == 1) & labelled.n_chars.between(1500, 3000)].text.unique()
     a, b, c, d = [text for text in good if not any(item[:30] in text for item in items)][:4]

@@ -43,7 +43,12 @@ def test_the_forest_learns_an_interaction_and_its_arrays_are_plain_trees():
 def test_statistics_worked_out_by_hand():
     statistics = text_statistics(pa.array(["Go go go go.", None]))
     assert all(values[1] == 0 for values in statistics.values())
-    expected = {"upper_case": 1 / 12, "stutters": 1 / 4, "repeated_words": 1 / 4, "word_bytes": 9 / 4}
+    expected = {
+        "upper_case": 1 / 12,
+        "stutters": 1 / 4,
+        "repeated_words": 1 / 4,
+        "word_bytes": 9 / 4,
+    }
     assert {name: statistics[name][0] for name in expected} == pytest.approx(expected)
 
 

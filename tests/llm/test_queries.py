@@ -40,7 +40,8 @@ def test_matches_sql(spark, sample, query):
             connection.read_parquet(f"{sample}/{name}.parquet").create_view(name)
         expected = connection.sql(plain_sql(query)).to_arrow_table()
     result = query(spark, sample).toArrow()
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))
 
 
@@ -101,4 +102,6 @@ def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(spark, sampl
     docs = pd.read_parquet(f"{sample}/documents.parquet")
     quoted = set().union(*phrases(pd.read_parquet(f"{sample}/benchmark.parquet")))
     expected = [(doc_id, bool(own & quoted)) for doc_id, own in zip(docs.doc_id, phrases(docs))]
-    assert_rows(queries.benchmark_overlaps(spark, sample).select("doc_id", "contaminated"), expected)
+    assert_rows(
+        queries.benchmark_overlaps(spark, sample).select("doc_id", "contaminated"), expected
+    )

@@ -33,7 +33,11 @@ def fragments_of(words, window):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("abcd", min_size=50, max_size=70), st.lists(st.text("abcde"), min_size=3), st.integers(1, 50))
+@given(
+    st.text("abcd", min_size=50, max_size=70),
+    st.lists(st.text("abcde"), min_size=3),
+    st.integers(1, 50),
+)
 def test_equal_windows_get_the_same_anchor_in_any_surroundings(passage, fillers, window):
     words = passage.join(fillers)
     _, windows, keys, _ = fragments_of(words, window)
@@ -59,11 +63,15 @@ def test_copies_runs_and_periods_equal_brute_force(spark, as_if_large, window):
 
     texts = [" ".join(part() for _ in range(draw.randrange(5))) for _ in range(200)]
     rows = list(zip(draw.sample(range(-500, 500), 300), texts + [" ".join(source)] * 100))
-    assert_rows(remove_repeats(documents(spark, rows), window).drop("removed"), brute_force(rows, window))
+    assert_rows(
+        remove_repeats(documents(spark, rows), window).drop("removed"), brute_force(rows, window)
+    )
 
 
 def test_odd_rows(spark):
-    assert_rows(remove_repeats(documents(spark, odd_rows())).drop("removed"), brute_force(odd_rows()))
+    assert_rows(
+        remove_repeats(documents(spark, odd_rows())).drop("removed"), brute_force(odd_rows())
+    )
 
 
 def test_removed_ranges_worked_out_by_hand(spark):

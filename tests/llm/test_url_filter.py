@@ -6,7 +6,12 @@ from tests.support import assert_rows, final_plan, table
 
 PAGES = "page_id bigint, url string"
 RULES = "rule string, verdict string"
-SITES = [("net/", "block"), ("example.net/en/", "allow"), ("a+b.org/(x)*", "block"), ("Any.com", "block")]
+SITES = [
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("a+b.org/(x)*", "block"),
+    ("Any.com", "block"),
+]
 
 # Each URL with its host, path, rule, verdict and pattern.
 CASES = {
@@ -19,7 +24,13 @@ CASES = {
     "http://a+b.org/(x)*y\n": ("a+b.org", "/(x)*y\n", "a+b.org/(x)*", "block", None),
     "http://aab.org/xx": ("aab.org", "/xx", None, "allow", None),
     "x://É.any.com#://": ("É.any.com", "", "Any.com", "block", None),
-    "http://casino.example.net/en/": ("casino.example.net", "/en/", "example.net/en/", "allow", None),
+    "http://casino.example.net/en/": (
+        "casino.example.net",
+        "/en/",
+        "example.net/en/",
+        "allow",
+        None,
+    ),
     "http://x.org/Casino": ("x.org", "/Casino", None, "block", "^casino^"),
     "http://x.org/casinos": ("x.org", "/casinos", None, "allow", None),
     "http://x.org/mybanner9.gifs": ("x.org", "/mybanner9.gifs", None, "block", "banner*.gif"),
@@ -32,7 +43,9 @@ CASES = {
 
 def test_cases_worked_out_by_hand(spark):
     patterns = [("^casino^", "block"), ("banner*.gif", "block"), (None, "block"), ("x", None)]
-    rules = site_rules(table(spark, RULES, SITES)).union(pattern_rules(table(spark, RULES, patterns)))
+    rules = site_rules(table(spark, RULES, SITES)).union(
+        pattern_rules(table(spark, RULES, patterns))
+    )
     rows = [*enumerate(CASES), (None, "http://net/"), (3, "http://net/")]
     verdicts = judge_urls(documents(spark, rows, PAGES), rules)
     assert_rows(verdicts, [(page_id, *CASES[url]) for page_id, url in rows])
@@ -40,7 +53,9 @@ def test_cases_worked_out_by_hand(spark):
 
 
 def test_many_rules_equal_trying_them_all(spark, as_if_large):
-    hosts = [".".join(parts) for n in (1, 2, 3) for parts in itertools.product(["a", "ab"], repeat=n)]
+    hosts = [
+        ".".join(parts) for n in (1, 2, 3) for parts in itertools.product(["a", "ab"], repeat=n)
+    ]
     places = list(itertools.product(hosts, ["/", "/a", "/a/", "/ab/a"]))
     rules = [(host, path, ("allow", "block")[i % 2]) for i, (host, path) in enumerate(places[2::3])]
     rules.append((*rules[0][:2], "block"))
@@ -61,6 +76,10 @@ def test_many_rules_equal_trying_them_all(spark, as_if_large):
 
 
 def test_a_rule_is_only_tried_on_urls_with_its_rarest_token(spark):
-    addresses = table(spark, "address string", [("rare.com/",), *((f"s{i}.example.com/",) for i in range(9))])
+    addresses = table(
+        spark, "address string", [("rare.com/",), *((f"s{i}.example.com/",) for i in range(9))]
+    )
     rules = site_rules(table(spark, RULES, [("rare.example.com/", "block")]))
-    assert_rows(candidate_rules(addresses, rules).select("address", "token"), [("rare.com/", "rare")])
+    assert_rows(
+        candidate_rules(addresses, rules).select("address", "token"), [("rare.com/", "rare")]
+    )

@@ -27,7 +27,11 @@ ODD_PAGES = [
     (None, None, "only without an id"),
     (2, None, None),
     (0, "", ""),
-    (-3, "http://d.example/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (
+        -3,
+        "http://d.example/\r\nWARC-Type: revisit",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n",
+    ),
     (4, "no scheme", "漢字 \x00" * 300_000),
 ]
 
@@ -38,7 +42,8 @@ def brute_force(rows, min_bytes=0):
         equal = [i for i, _, other in rows if (other or "") == (html or "") and i is not None]
         original = max(equal, default=None) if len(payload) >= min_bytes else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 @given(st.lists(st.lists(st.integers(0, 20)).map(sorted), max_size=13))
@@ -66,7 +71,10 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, as_if_large, min_bytes):
     Path(folder, "lost.warc.gz").write_bytes(encode_record(Fetch(99, None, 0), b""))
     captures = read_archives(spark, folder).toArrow()
     assert_rows(captures.select(RECORD), brute_force(ODD_PAGES, min_bytes))
-    assert set(captures["payload"].to_pylist()) == {None, *((p[2] or "").encode() for p in ODD_PAGES)}
+    assert set(captures["payload"].to_pylist()) == {
+        None,
+        *((p[2] or "").encode() for p in ODD_PAGES),
+    }
     for file, offset, size in rows_of(captures.select(["file", "offset", "stored_bytes"])):
         member = Path(folder, file).read_bytes()[offset : offset + size]
         assert gzip.decompress(member).startswith(b"WARC/1.1")
@@ -77,15 +85,23 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, as_if_large, min_bytes):
 def test_histories_are_in_order_and_a_hot_url_spans_parts(spark, tmp_path):
     start = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
     rows = [
-        (i, f"http://site{i % 3 and i % 41}.example/", f"page {i}", start + dt.timedelta(i * 7 % 50))
+        (
+            i,
+            f"http://site{i % 3 and i % 41}.example/",
+            f"page {i}",
+            start + dt.timedelta(i * 7 % 50),
+        )
         for i in range(600)
     ]
-    write_archives(documents(spark, rows, f"{PAGES}, fetched timestamp"), f"{tmp_path}/a", "fetched")
+    write_archives(
+        documents(spark, rows, f"{PAGES}, fetched timestamp"), f"{tmp_path}/a", "fetched"
+    )
     index = merge_index(read_archives(spark, f"{tmp_path}/a"), captures_per_part=40).toArrow()
     index = index.sort_by([("index_part", "ascending"), ("index_row", "ascending")]).to_pandas()
     history = list(zip(index.url_key, index.date))
     assert history == sorted(history) and sorted(index.page_id) == list(range(600))
-    assert index.date.min() == "2024-01-01T00:00:00Z" and index.index_part.value_counts().max() < 100
+    assert index.date.min() == "2024-01-01T00:00:00Z"
+    assert index.index_part.value_counts().max() < 100
 
 
 def test_url_keys(spark):
