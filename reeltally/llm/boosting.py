@@ -17,7 +17,7 @@ class Boosting:
     depth: int = 4
     rate: float = 0.2
     penalty: float = 1.0
-    feature_share: float = 0.5
+    feature_share: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def fit_forest(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting()) -> Forest:
-    """Fit labels between 0 and 1. Without rows, the forest predicts one half."""
+def fit_forest(
+    rows: np.ndarray,
+    labels: np.ndarray,
+    how: Boosting = Boosting(),
+    directions: np.ndarray | None = None,
+) -> Forest:
+    """Fit labels between 0 and 1. Without rows, the forest predicts one half.
+
+    A feature whose direction is 1 or -1 is only split where higher values raise or lower the label.
+    """
     n, width = rows.shape
     inner = 2**how.depth - 1
     forest = Forest(
@@ -61,6 +69,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting())
     edges = np.array([_bin_edges(column) for column in rows.T])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T)], np.uint8)
     logits = np.full(n, forest.bias)
+    directions = np.zeros(width) if directions is None else directions
     random = np.random.default_rng(0)
     for tree in range(how.trees):
         chance = sigmoid(logits)
@@ -70,7 +79,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting())
         for level in range(how.depth):
             nodes = 2**level
             sums = (_histograms(binned[offered], node, nodes, part) for part in (slope, curve))
-            choice, cut = _best_splits(*sums, how.penalty)
+            choice, cut = _best_splits(*sums, directions[offered], how.penalty)
             feature = offered[choice]
             forest.features[tree, nodes - 1 : 2 * nodes - 1] = feature
             forest.thresholds[tree, nodes - 1 : 2 * nodes - 1] = edges[feature, cut]
@@ -97,11 +106,13 @@ def _histograms(
 
 
 def _best_splits(
-    slopes: np.ndarray, curves: np.ndarray, penalty: float
+    slopes: np.ndarray, curves: np.ndarray, directions: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best feature and bin. Of equally good bins, the middle one has most margin."""
     right_slopes, right_curves = slopes[..., -1:] - slopes, curves[..., -1:] - curves
-    gains = slopes**2 / (curves + penalty) + right_slopes**2 / (right_curves + penalty)
+    left, right = slopes / (curves + penalty), right_slopes / (right_curves + penalty)
+    allowed = (directions[:, None] * (right - left) >= 0) | (np.arange(BINS) == BINS - 1)
+    gains = np.where(allowed, left * slopes + right * right_slopes, -np.inf)
     feature = gains.max(axis=2).argmax(axis=1)
     by_bin = gains[np.arange(len(gains)), feature]
     best_so_far = (by_bin == by_bin.max(axis=1, keepdims=True)).cumsum(axis=1)

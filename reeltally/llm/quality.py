@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.boosting import Boosting, Forest, fit_forest
 from reeltally.llm.corpus import id_and_text, label_sample
-from reeltally.llm.text_statistics import statistics_matrix
+from reeltally.llm.text_statistics import directions, statistics_matrix
 from reeltally.llm.words import lists, per_text
 
 MAX_TRAINING_ROWS = 100_000
@@ -57,9 +57,9 @@ def fit_quality_model(
     statistics = per_text(_statistics_lists, "array<double>", "text").alias("statistics")
     examples = labelled.select("doc_id", "label", statistics).distinct()
     sample = examples.orderBy(F.xxhash64("doc_id", "statistics")).limit(max_rows).toArrow()
-    width = statistics_matrix(pa.array([""])).shape[1]
-    rows = sample["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return QualityModel(fit_forest(rows, sample["label"].to_numpy(), boosting))
+    signs = directions()
+    rows = sample["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(signs))
+    return QualityModel(fit_forest(rows, sample["label"].to_numpy(), boosting, signs))
 
 
 def _statistics_lists(texts: pa.Array) -> pa.Array:

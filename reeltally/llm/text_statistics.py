@@ -9,9 +9,9 @@ import pyarrow as pa
 
 from reeltally.llm.words import SpanHashes, Words, bytes_and_offsets, opens_run
 
-# The kinds of byte whose share of a text is measured.
+# The kinds of byte whose share of a text is measured. Other scripts count as lower case.
 BYTE_CLASSES = {
-    "lower_case": string.ascii_lowercase.encode(),
+    "lower_case": string.ascii_lowercase.encode() + bytes(range(128, 256)),
     "upper_case": string.ascii_uppercase.encode(),
     "digits": string.digits.encode(),
     "stops": b".,;:",
@@ -19,9 +19,13 @@ BYTE_CLASSES = {
     "symbols": b"#$%&*+/<=>@[\\]^_`{|}~",
     "line_ends": b"\n",
     "blanks": b" \t",
-    "non_ascii": bytes(range(128, 256)),
 }
 
+# The statistics of which more is a sign of prose, and those that can go either way. More of any
+# other is a sign of junk. This keeps a model from taking one corpus's style for quality.
+SIGNS_OF_PROSE = {"lower_case", "short_words", "open_with_letter", "close_with_letter"}
+NEUTRAL = {"log_bytes", "log_words"}
+
 PHRASE_WORDS = 5
 SHORT_WORD_BYTES = 3
 LONG_WORD_BYTES = 25
@@ -39,6 +43,12 @@ def statistics_matrix(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(texts).values()))
 
 
+def directions() -> np.ndarray:
+    """For each column of the matrix: 1 if it speaks for a text, -1 if against it, else 0."""
+    names = text_statistics(pa.array([""]))
+    return np.array([1 if name in SIGNS_OF_PROSE else -(name not in NEUTRAL) for name in names])
+
+
 def _byte_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = bytes_and_offsets(texts)
     counts = np.array([np.bincount(part, minlength=256) for part in np.split(data, offsets[1:-1])])

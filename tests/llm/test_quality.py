@@ -76,3 +76,11 @@ def test_the_sample_of_labels_is_bounded_and_averages_conflicts(spark):
     labels = table(spark, LABELS, [(i, label) for i in range(500) for label in (0, 1)])
     sample = rows_of(label_sample(labels, 100))
     assert 25 <= len(sample) <= 100 and {label for _, label in sample} == {0.5}
+
+
+def test_a_feature_is_not_split_against_its_direction():
+    rows = np.linspace(0, 1, 200)[:, None]
+    labels = (rows[:, 0] > 0.5).astype(float)
+    along, against = (fit_forest(rows, labels, directions=np.array([d])) for d in (1, -1))
+    assert along.predict(rows).round().tolist() == labels.tolist()
+    assert against.predict(rows) == pytest.approx(0.5)
