@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import id_and_text, join_findings, text_hash
 from reeltally.llm.recompression import anchored_fragments
-from reeltally.llm.words import MULTIPLIERS, SpanHashes, Words, expand, lists, mix, opens_run, sliced
+from reeltally.llm.words import (
+    MULTIPLIERS,
+    SpanHashes,
+    Words,
+    expand,
+    lists,
+    mix,
+    opens_run,
+    sliced,
+)
 from reeltally.sources.scratch import materialize
 
 WINDOW_WORDS = 20
@@ -58,6 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     A null text has no words. A null id counts as the largest. Different texts with one id are
     ordered by their hash; a repeated row is the same document, and does not remove itself.
+    ``docs`` should be a stored table, as it is read three times.
     """
     turn = F.coalesce("doc_id", F.lit(2**63 - 1))
     docs = id_and_text(docs).withColumns({"turn": turn, "text_hash": text_hash()})
@@ -90,8 +100,20 @@ def _settle(docs: DataFrame, records_of: Callable, keys: Sequence[str]) -> DataF
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    gathered = F.collect_set(F.struct("start", "windows")).alias("spans")
-    by_document = materialize(spans.groupBy(*_DOCUMENT).agg(gathered), "spans")
+    """Attach each document's ``spans``, those that touch joined into one."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    end = F.col("start") + F.col("windows")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("start") > reached)
+    by_document = (
+        spans.withColumn("opening", F.when(opens, F.col("start")))
+        .select(*_DOCUMENT, F.max("opening").over(in_order).alias("start"), end.alias("end"))
+        .groupBy(*_PLACE)
+        .agg((F.max("end") - F.col("start")).alias("windows"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+        .transform(materialize, "spans")
+    )
     return join_findings(docs, by_document, _DOCUMENT, how)
 
 
