@@ -120,6 +120,5 @@ def test_an_iteration_keeps_only_its_last_two_tables(spark):
 def test_poured_lines_come_back_in_order(spark, awkward_dir, as_if_large):
     lines = read_table(spark, awkward_dir, "rating_lines")
     files = text.read_lines(spark, pour_lines(lines, in_order=True))
-    assert files.orderBy("line_no").select("line").collect() == lines.orderBy("line_no").select(
-        "line"
-    ).collect()
+    poured, archived = (df.orderBy("line_no").select("line").collect() for df in (files, lines))
+    assert poured == archived
