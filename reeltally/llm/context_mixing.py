@@ -3,9 +3,9 @@
 A symbol is spelled as the turns on its way down a binary tree, and every turn is predicted:
 
 1. Predictors look up how the turn went before: after the same word, the same two words and the
-   same recent common words (hashed into one table), and earlier in the same document.
-2. Their logits are added with weights that are gated by the depth of the turn and by how much
-   each predictor has seen.
+   same last common word (hashed into one table), and earlier in the same document.
+2. Their logits are added with weights that are selected by the depth of the turn and gated by how
+   much each predictor has seen.
 3. An adaptive map corrects the sum by how such predictions have turned out.
 
 Learning is online: each slice of text is predicted before it is learned from. Since each turn gets
@@ -30,11 +30,13 @@ COMMON_SYMBOLS = 96
 HASHED_PREDICTORS = 3
 PREDICTORS = HASHED_PREDICTORS + 1
 
-# Gates, at each of so many depths: per predictor and log2 of its count, then the map's bins.
+# There is a set of weights and a map for each of this many depths; deeper turns share the last.
 DEPTHS = 16
-CONFIDENCES = 12
 MAP_BINS = 32
-GATES = PREDICTORS * CONFIDENCES + MAP_BINS
+
+# Each predictor has a second weight, behind a gate that is half closed at this count.
+INPUTS = 2 * PREDICTORS
+GATE_COUNT = 32.0
 
 # A predictor starts as if it had seen this many turns that went as they do on average.
 PRIOR_COUNT = 2.0
@@ -43,6 +45,9 @@ LEARNING_RATE = 0.7
 MEMORY = 0.85
 DAMPING = 20.0
 
+# Every turn adds to the slope. The curvature only scales the step, and is judged from this many.
+CURVATURE_TURNS = 2048
+
 
 @dataclass(frozen=True)
 class WordCode:
@@ -88,7 +93,6 @@ class _Turns:
     excess: np.ndarray
     slots: np.ndarray
     inputs: np.ndarray
-    gates: np.ndarray
     bins: np.ndarray
     logits: np.ndarray
 
@@ -104,36 +108,31 @@ class ContextMixer:
     def __init__(self, code: WordCode, slots: int):
         self.code = code
         self.table = np.zeros(slots + len(code.chances), np.complex64)
-        self.weights = np.zeros((DEPTHS, GATES), np.float32)
-        self.evidence = np.zeros((DEPTHS, GATES), np.float32)
+        self.weights = np.zeros((DEPTHS, INPUTS + MAP_BINS), np.float32)
+        self._curvature = np.zeros((DEPTHS, INPUTS, INPUTS))
+        self._map_curvature = np.zeros((DEPTHS, MAP_BINS))
+        self._turns = np.zeros((DEPTHS, 1), np.float32)
 
     def summary(self) -> np.ndarray:
         """All that was learned, as numbers that can be added to those of other learners."""
-        parts = (self.weights * self.evidence, self.evidence, self.table.view(np.float32))
+        parts = (self.table.view(np.float32), self.weights * self._turns, self._turns)
         return np.concatenate([part.ravel() for part in parts])
 
     def adopt(self, summary: np.ndarray) -> None:
-        """Take over a sum of summaries: their counts, and their weights averaged by evidence."""
-        weighted, self.evidence = summary[: 2 * DEPTHS * GATES].reshape(2, DEPTHS, GATES)
-        self.weights = weighted / np.where(self.evidence > 0, self.evidence, 1)
-        self._extend_weights()
-        self.table = summary[2 * DEPTHS * GATES :].view(np.complex64)
+        """Take over a sum of summaries: their counts, and their weights averaged over all turns."""
+        table, weighted, turns = np.split(summary, [2 * len(self.table), len(summary) - DEPTHS])
+        self.table = table.view(np.complex64)
+        self.weights = weighted.reshape(self.weights.shape) / np.maximum(turns, 1)[:, None]
 
     def learn(self, symbols: np.ndarray) -> None:
         """Predict the symbols, move the weights by a damped Newton step, and count the turns."""
         for turns in self._predict(symbols):
-            chance = sigmoid(turns.logits)
-            error, curve = turns.taken - chance, chance * (1 - chance)
-            slopes = _by_gate(turns, turns.inputs * error, error)
-            curves = _by_gate(turns, turns.inputs * turns.inputs * curve, curve)
-            evidence = self.evidence[turns.depth]
-            evidence[:] = np.where(curves > 0, MEMORY, 1) * evidence + curves
-            self.weights[turns.depth] += LEARNING_RATE * slopes / (evidence + curves + DAMPING)
-            sightings = np.ones(len(error), np.complex64)
+            sightings = np.ones(len(turns.taken), np.complex64)
             sightings.imag = turns.excess
             for slots in turns.slots:
                 np.add.at(self.table, slots, sightings)
-        self._extend_weights()
+            self._turns[turns.depth] += len(sightings)
+            self.weights[turns.depth] += LEARNING_RATE * self._newton_step(turns)
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given its document so far."""
@@ -143,12 +142,18 @@ class ContextMixer:
             np.subtract.at(total, turns.tokens, np.log1p(np.exp(against)).astype(float))
         return total
 
-    def _extend_weights(self) -> None:
-        """Counts grow into gates that are yet unused, so these start from the gate below."""
-        for confidence in range(1, CONFIDENCES):
-            gates = confidence + CONFIDENCES * np.arange(PREDICTORS)
-            used = self.evidence[:, gates] > 0
-            self.weights[:, gates] = np.where(used, self.weights[:, gates], self.weights[:, gates - 1])
+    def _newton_step(self, turns: _Turns) -> np.ndarray:
+        chance = sigmoid(turns.logits)
+        error, curve = turns.taken - chance, chance * (1 - chance)
+        stride = 1 + len(error) // CURVATURE_TURNS
+        some = turns.inputs[:, ::stride].copy()
+        mixer, refiner = self._curvature[turns.depth], self._map_curvature[turns.depth]
+        mixer[:] = MEMORY * mixer + stride * (some * curve[::stride]) @ some.T
+        refiner[:] = MEMORY * refiner + np.bincount(turns.bins, curve, MAP_BINS)
+        damped = mixer + np.diag(DAMPING + mixer.diagonal() / 10)
+        mixer_step = np.linalg.solve(damped, turns.inputs @ error)
+        map_step = np.bincount(turns.bins, error, MAP_BINS) / (2 * refiner + DAMPING)
+        return np.append(mixer_step, map_step).clip(-1, 1)
 
     def _predict(self, symbols: np.ndarray) -> Iterator[_Turns]:
         """Take all symbols down the tree together. Those at one node stay adjacent, in order."""
@@ -156,27 +161,27 @@ class ContextMixer:
         documents = np.cumsum(np.roll(symbols, 1) == END, dtype=np.int32)
         tokens, nodes, depth = np.arange(len(symbols)), np.full(len(symbols), self.code.root), 0
         while len(tokens):
-            taken, usual = symbols.take(tokens) >= nodes, self.code.chances.take(nodes)
-            excess = taken - usual
-            slots = contexts.take(tokens, axis=1) + nodes
-            seen = self.table.take(slots)
-            counts, excesses = np.empty((2, PREDICTORS, len(tokens)), np.float32)
+            taken, usual = _take(symbols, tokens) >= nodes, _take(self.code.chances, nodes)
+            excess, slots = taken - usual, _take(contexts, tokens) + nodes
+            seen = _take(self.table, slots)
+            inputs = np.empty((INPUTS, len(tokens)), np.float32)
+            excesses, counts = inputs[:PREDICTORS], inputs[PREDICTORS:]
             counts[:-1], excesses[:-1] = seen.real, seen.imag
-            counts[-1], rights = _earlier(opens_run(nodes, documents.take(tokens)), taken)
+            counts[-1], rights = _earlier(opens_run(nodes, _take(documents, tokens)), taken)
             excesses[-1] = rights - counts[-1] * usual
+            _turn_into_inputs(excesses, counts, usual)
 
-            counts += PRIOR_COUNT
-            inputs, gates = _log_odds(counts, excesses, usual), _gates(counts)
-            weights = self.weights[depth]
-            mixed = np.log(usual / (1 - usual)) + np.einsum("ij,ij->j", weights.take(gates), inputs)
-            bins = (3 * mixed + (GATES - MAP_BINS / 2)).clip(GATES - MAP_BINS, GATES - 1).astype(int)
-            logits = (mixed + weights.take(bins)).clip(-16, 16)
-            yield _Turns(depth, tokens, taken, excess, slots, inputs, gates, bins, logits)
+            weights, corrections = self.weights[depth, :INPUTS], self.weights[depth, INPUTS:]
+            mixed = np.log(usual / (1 - usual)) + weights @ inputs
+            bins = (3 * mixed + MAP_BINS / 2).clip(0, MAP_BINS - 1).astype(int)
+            logits = (mixed + _take(corrections, bins)).clip(-16, 16)
+            yield _Turns(depth, tokens, taken, excess, slots, inputs, bins, logits)
 
-            nodes = self.code.children.take(2 * nodes + taken)
+            nodes = _take(self.code.children, 2 * nodes + taken)
             inner = nodes > 0
             order = np.append(np.flatnonzero(inner & ~taken), np.flatnonzero(inner & taken))
-            tokens, nodes, depth = tokens.take(order), nodes.take(order), min(depth + 1, DEPTHS - 1)
+            tokens, nodes = _take(tokens, order), _take(nodes, order)
+            depth = min(depth + 1, DEPTHS - 1)
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """Where each symbol's contexts start in the table. None reaches into another document."""
@@ -194,25 +199,24 @@ def _earlier(opens: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarr
     places = np.arange(len(opens), dtype=np.int32)
     starts = np.maximum.accumulate(places * opens)
     rights = np.cumsum(taken, dtype=np.int32) - taken
-    return places - starts, (rights - rights.take(starts)).astype(np.float32)
+    return places - starts, (rights - _take(rights, starts)).astype(np.float32)
 
 
-def _log_odds(counts: np.ndarray, excesses: np.ndarray, usual: np.ndarray) -> np.ndarray:
-    """By how much each predictor's smoothed counts shift the usual logit of a right turn."""
-    right, left = excesses * (1 / usual), excesses * (1 / (usual - 1))
-    for side in (right, left):
+def _turn_into_inputs(excesses: np.ndarray, counts: np.ndarray, usual: np.ndarray) -> None:
+    """Overwrite each excess by its shift of the usual logit, and each count by that shift gated."""
+    counts += PRIOR_COUNT
+    left = excesses * (1 / (usual - 1))
+    excesses *= 1 / usual
+    for side in (excesses, left):
         side += counts
-        side.clip(PRIOR_COUNT, np.inf, out=side)
-    right /= left
-    return np.log(right, out=right)
-
-
-def _gates(counts: np.ndarray) -> np.ndarray:
-    confidences = np.log2(counts).clip(1, CONFIDENCES)
-    confidences += np.arange(PREDICTORS, dtype=np.float32)[:, None] * CONFIDENCES - 1
-    return confidences.astype(int)
+        np.maximum(side, PRIOR_COUNT, out=side)
+    excesses /= left
+    np.log(excesses, out=excesses)
+    counts *= 1 / GATE_COUNT
+    counts += 1
+    np.divide(excesses, counts, out=counts)
 
 
-def _by_gate(turns: _Turns, of_inputs: np.ndarray, of_map: np.ndarray) -> np.ndarray:
-    mixer = np.bincount(turns.gates.ravel(), of_inputs.ravel(), GATES)
-    return mixer + np.bincount(turns.bins, of_map, GATES)
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Index the last axis by places known to be in range, in the fastest way."""
+    return values.take(places, axis=-1, mode="wrap")

@@ -81,7 +81,8 @@ class LanguageModel:
         ``score`` is the log10 probability of the text and ``bits_per_byte`` its cost, where the
         end counts as a byte. ``base_score`` is the log10 probability by smoothed token counts
         alone. ``n_known`` of the ``n_tokens`` were among the ``train_tokens``. A null or empty text
-        is just the end mark.
+        is just the end mark. Long texts are scored whole, other columns are ignored, and an empty
+        table gives no rows.
         """
         shared = _share(docs, self.alphabet, self.mixer)
         scored = id_and_text(docs).mapInArrow(partial(_score, shared), _SCORE_COLUMNS)
@@ -191,6 +192,8 @@ def _shard_row(shard: int, values: np.ndarray) -> pa.RecordBatch:
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     alphabet, mixer = cloudpickle.loads(shared.value)
+    # NumPy puts an array of its own in huge pages, where random access is much faster.
+    mixer.table = mixer.table.copy()
     log_counts = np.log10(alphabet.counts + SMOOTHING)
     log_counts[RARE] = 0
     for batch in sliced(batches, 4 * SLICE_BYTES):
