@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.graph.components import with_components
 from reeltally.llm.corpus import doc_key, id_and_text, join_findings, keep_rows, text_hash
 from reeltally.llm.prefix_join import PrefixJoin, least_overlap
 from reeltally.llm.shingles import SHINGLE_WORDS, SIGNATURE_WORDS, shingle_sets, signatures
@@ -43,18 +42,12 @@ def near_duplicates(
     Two rows are linked if they share at least ``percent`` of the union of their shingles. The
     component's id is the smallest id that links reach, and exactly one row with that id is kept.
     A text without words is linked with nothing, not even its repeats. Rows with a null id link
-    like any other, and name a component only if it has no other id.
+    like any other, and name a component only if it has no other id. Long texts are compared whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     rows, join = _prepare(docs, width, percent)
-    nodes = join.members.select("node")
-    first_links = join.pivot_links().drop("similarity")
-    labels = materialize(with_components(nodes, first_links), "labels")
-    further_links = join.links(labels).drop("similarity")
-    if not further_links.isEmpty():
-        labels = materialize(with_components(nodes, first_links.union(further_links)), "labels")
-
-    rows = lookup(rows, labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    rows = materialize(rows, "labelled")
+    rows = lookup(rows, join.components(), "node", "left")
+    rows = materialize(rows.withColumn("label", F.coalesce("label", "node")), "labelled")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "row")).alias("first")
     return lookup(rows, rows.groupBy("label").agg(first), "label").select(
         "doc_id",

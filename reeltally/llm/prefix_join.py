@@ -2,7 +2,7 @@
 
 With all shingles ordered from rare to frequent, two similar sets must share one among the first
 few of each, their prefixes. Sets with the same size and prefix form a group, which stands for all
-of them while pairs are found and filtered. Only then are groups expanded and their members verified.
+of them while pairs are found and filtered. Only then are groups expanded and members verified.
 
 The sets come as a stored table of ``node``, ``size``, ``shingles`` and ``signature``. No two may
 be equal. Similarity is a whole percentage, so that every comparison is exact.
@@ -11,16 +11,26 @@ be equal. Similarity is a whole percentage, so that every comparison is exact.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.graph.components import with_components
 from reeltally.llm.corpus import join_findings
 from reeltally.llm.shingles import SIGNATURE_WORDS
-from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
+from reeltally.operators.reshape import with_computed
+from reeltally.operators.screen import may_be_among
 from reeltally.sources.scratch import materialize
 
+# Shingles of two to this many sets count as equally rare, so their counts need not be looked up.
+MAX_ORDINARY_COUNT = 8
+
+# How many sets under one shingle meet all the others in the first pass, and how fast that grows.
+FIRST_PROBES = 64
+PROBE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class PrefixJoin:
@@ -32,33 +42,63 @@ class PrefixJoin:
 
     @classmethod
     def of(cls, sets: DataFrame, percent: int) -> PrefixJoin:
-        """Order the shingles by their exact counts, and cut the prefixes.
+        """Order the shingles by how many sets have them, and cut the prefixes.
 
         Shingles that occur once take up places in a prefix, but are not listed in it. So sets
         that differ only in such shingles fall into one group.
         """
-        entries = sets.select("node", F.explode("shingles").alias("token"))
-        counts = count_by(entries, ["token"]).where(F.col("n") > 1)
-        shared = lookup(entries, materialize(counts, "shingle-counts"), "token")
-        ordered = F.sort_array(F.collect_list(F.struct("n", "token"))).alias("shared")
-        lined_up = shared.groupBy("node").agg(ordered).join(sets.drop("shingles"), "node")
+        lined_up = sets.join(_unusual_shingles(sets).hint("merge"), "node", "left")
+        unusual = F.coalesce("unusual", F.array())
+        lined_up = lined_up.withColumn("frequent", F.filter(unusual, lambda one: one["n"] > 1))
+        ordinary = F.array_except("shingles", unusual["token"])
+        median = F.try_element_at("frequent.n", -F.ceil(F.col("size") / 2).cast("int"))
+        lined_up = with_computed(
+            lined_up, shared=F.concat(ordinary, "frequent.token"), median=median
+        )
 
-        reach, counts = F.size("shared"), F.col("shared.n")
+        # The shingles that are much rarer than most of a set's are what makes it odd in its family.
+        reach, median = F.size("shared"), F.col("median")
         listed = reach - least_overlap(F.col("size"), percent) + 1
-        usual = F.col("shared")[F.floor(reach / 2).cast("int")]["n"]
-        typical = F.size(F.filter(counts, lambda n: 2 * n > usual))
+        as_frequent = F.size(F.filter("frequent.n", lambda n: 2 * n > median))
+        typical = F.when(median.isNull(), reach).otherwise(as_frequent)
         members = lined_up.where(listed > 0).select(
             "node",
             "size",
             "signature",
             reach.alias("reach"),
-            F.slice("shared.token", 1, listed.cast("int")).alias("prefix"),
+            F.slice("shared", 1, listed.cast("int")).alias("prefix"),
             (F.col("size") - typical).alias("oddness"),
         )
         group = F.md5(F.to_json(F.struct("size", "reach", "prefix")))
         return cls(sets, materialize(members.withColumn("group", group), "members"), percent)
 
-    def pivot_links(self) -> DataFrame:
+    def links(self) -> DataFrame:
+        """All links, as ``a`` < ``b`` with their ``similarity``."""
+        unlabelled = {"label": F.lit(None).cast("bigint"), "lot": F.lit(0.0)}
+        return self._pass(self.members.withColumns(unlabelled), FIRST_PROBES)[0]
+
+    def components(self) -> DataFrame:
+        """A ``label`` that the ``node`` of two members share exactly if links connect them.
+
+        Pairs that are already connected are never formed. After the pivots, each pass lets more of
+        the sets that are still apart meet the others, until no shingle has any left waiting. So a
+        densely linked family merges while the work is still linear, and no link is missed.
+        """
+        nodes = self.members.select("node")
+        labels = materialize(with_components(nodes, self._pivot_links().select("a", "b")), "labels")
+        waiting = None
+        for number in count():
+            lot = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2**53)) / 2**53
+            cell = {"group": F.concat_ws(":", "group", "label"), "lot": lot}
+            members = materialize(self.members.join(labels, "node").withColumns(cell), "labelled")
+            links, waiting = self._pass(members, FIRST_PROBES * PROBE_GROWTH**number, waiting)
+            if not links.isEmpty():
+                edges = links.select("a", "b").union(labels)
+                labels = materialize(with_components(nodes, edges), "labels")
+            if waiting.isEmpty():
+                return labels
+
+    def _pivot_links(self) -> DataFrame:
         """The links of each set with one pivot per shingle of its prefix: the most typical set.
 
         They connect most of a family of near copies at a cost that is linear in its size.
@@ -68,40 +108,54 @@ class PrefixJoin:
         choice = F.min(F.struct("leader.*", "size", "rest")).alias("pivot")
         pivots = postings.groupBy("token").agg(choice).select("token", "pivot.*")
         met = lookup(postings.drop("leader"), _other(pivots, "token"), "token")
-        groups = met.where(self._may_reach()).select("group", "other_node", "other_size", "other_signature")
+        met = met.where(self._may_reach())
+        groups = met.select("group", "other_node", "other_size", "other_signature")
         return self._verify(lookup(self.members, materialize(groups.distinct(), "pivots"), "group"))
 
-    def links(self, labels: DataFrame | None = None) -> DataFrame:
-        """All links as ``a`` < ``b`` with their ``similarity``, but for those within a ``label``.
+    def _pass(
+        self, members: DataFrame, probes: int, tokens: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Links between labels under these tokens or all, and the tokens that need another pass.
 
-        Under each shingle, only the groups outside its most common label are paired with the
-        others, so the pairs within a large label are never formed.
+        Under each token, only the groups outside its most common label are paired with the others.
+        If they have more than ``probes`` members, those with a high ``lot`` wait for a later pass.
         """
-        if labels is None:
-            members = self.members.withColumn("label", F.lit(None).cast("bigint"))
-        else:
-            members = self.members.join(labels, "node")
-            members = members.withColumn("group", F.concat_ws(":", "group", "label"))
-            members = materialize(members, "labelled")
-        postings = materialize(_postings(members, F.first("label").alias("label")), "postings")
-        by_label = postings.groupBy("token", "label").agg(
-            F.count("*").alias("n"), F.min("size").alias("size")
-        )
-        tokens = by_label.groupBy("token").agg(
-            F.max(F.struct("n", "label"))["label"].alias("main_label"),
+        postings = self._contested_postings(members, tokens)
+        by_label = postings.groupBy("token", "label").agg(F.sum("n").alias("n"))
+        main = F.max(F.struct("n", "label"))
+        share = F.lit(probes) / F.greatest(F.sum("n") - main["n"], F.lit(1))
+        shares = by_label.groupBy("token").agg(main["label"].alias("main"), share.alias("share"))
+        shares = materialize(shares, "shares")
+
+        is_probe = _differ("label", "main") & (F.col("lot") < F.col("share"))
+        probing = lookup(postings, shares, "token").where(is_probe)
+        met = lookup(postings, _other(probing, "token"), "token")
+        met = met.where(_differ("label", "other_label") & self._may_reach())
+        groups = met.groupBy("group", "other_group").agg(F.max("other_share").alias("share"))
+
+        members = members.select("group", "node", "size", "signature", "label", "lot")
+        halves = lookup(_other(members), materialize(groups, "group-pairs"), "other_group")
+        halves = materialize(halves.where(F.col("other_lot") < F.col("share")), "half-pairs")
+        waiting = shares.where(F.col("share") < 1).select("token")
+        # Under a token that gets another pass, one try for each probe and label will do for now.
+        meeting = F.struct(F.col("other_node").alias("a"), F.col("label").alias("b"))
+        purpose = F.when(F.col("share") < 1, meeting)
+        return self._verify(lookup(members, halves, "group"), purpose), waiting
+
+    def _contested_postings(self, members: DataFrame, tokens: DataFrame | None) -> DataFrame:
+        """The postings under a token with several labels that could match its smallest set."""
+        label, lot = F.first("label").alias("label"), F.min("lot").alias("lot")
+        postings = materialize(_postings(members, label, lot, F.count("*").alias("n")), "postings")
+        contested = postings.groupBy("token").agg(
             F.min("size").alias("smallest"),
-            F.count("*").alias("labels"),
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
         )
-        contested = tokens.where((F.col("labels") > 1) | F.col("main_label").isNull())
+        contested = contested.where(_differ("low", "high")).drop("low", "high")
+        if tokens is not None:
+            contested = contested.join(tokens, "token", "left_semi")
         live = lookup(postings, materialize(contested, "contested"), "token")
-        live = materialize(live.where(self._suffices(F.col("rest"), "smallest")), "live")
-
-        outsiders = _other(live.where(_differ("label", "main_label")), "token")
-        met = lookup(live, outsiders, "token").where(_differ("label", "other_label"))
-        groups = met.where(self._may_reach()).select("group", "other_group").distinct()
-        members = members.select("group", "node", "size", "signature")
-        halves = lookup(_other(members), materialize(groups, "group-pairs"), "other_group")
-        return self._verify(lookup(members, materialize(halves, "half-pairs"), "group"))
+        return materialize(live.where(self._suffices(F.col("rest"), "smallest")), "live")
 
     def _suffices(self, overlap: Column, other_size: str = "other_size") -> Column:
         return overlap * (100 + self.percent) >= self.percent * (F.col("size") + F.col(other_size))
@@ -110,24 +164,30 @@ class PrefixJoin:
         """If this is the first shingle that two groups share, they can share only what follows."""
         return self._suffices(F.least("rest", "other_rest"))
 
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        """Each bit in which two signatures differ proves a shingle that only one set has."""
+    def _verify(self, candidates: DataFrame, purpose: Column | None = None) -> DataFrame:
+        """The candidates that are links. Of those with one ``purpose``, the likeliest is tried.
+
+        Each bit in which two signatures differ proves a shingle that only one of the sets has,
+        which rules out most candidates before their shingles are fetched.
+        """
         own, other = F.col("signature"), F.col("other_signature")
         apart = sum(F.bit_count(own[i].bitwiseXOR(other[i])) for i in range(SIGNATURE_WORDS))
         at_most = F.floor((F.col("size") + F.col("other_size") - apart) / 2)
         likely = candidates.where((F.col("node") != F.col("other_node")) & self._suffices(at_most))
-        ends = F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")
-        pairs = materialize(likely.select(*ends).distinct(), "pairs")
-
-        compared = pairs
-        for end, names in (("a", ("size", "shingles")), ("b", ("other_size", "other_shingles"))):
-            sets = self.sets.select("node", "size", "shingles").toDF(end, *names)
-            needed = join_findings(sets, pairs.select(end).distinct(), end, "left_semi")
-            compared = lookup(compared, needed, end, like=pairs)
+        is_own = F.lit(True) if purpose is None else purpose.isNull()
+        tried = likely.groupBy(is_own, F.when(is_own, _unordered("node")).otherwise(purpose))
+        best = F.min(F.struct(apart.alias("apart"), "node", "other_node")).alias("best")
+        pairs = materialize(tried.agg(best).select("best.node", "best.other_node"), "pairs")
+
+        sets = self.sets.select("node", "size", "shingles")
+        others = join_findings(_other(sets), pairs.select("other_node"), "other_node", "left_semi")
+        halves = join_findings(sets, pairs, "node", "inner")
+        compared = lookup(halves, others, "other_node", like=pairs)
         overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
         linked = compared.withColumn("overlap", overlap).where(self._suffices(F.col("overlap")))
         similarity = F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))
-        return materialize(linked.select("a", "b", similarity.alias("similarity")), "links")
+        linked = linked.select(_unordered("node").alias("ends"), similarity.alias("similarity"))
+        return materialize(linked.select("ends.*", "similarity"), "links")
 
 
 def least_overlap(size: Column, percent: int) -> Column:
@@ -135,10 +195,22 @@ def least_overlap(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / 100)
 
 
-def _postings(members: DataFrame, summary: Column) -> DataFrame:
+def _unusual_shingles(sets: DataFrame) -> DataFrame:
+    """Per node, the count ``n`` and ``token`` of its unique and its frequent shingles, in order."""
+    entries = sets.select("node", F.explode("shingles").alias("token"))
+    counts = entries.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    counts = materialize(counts.where(~F.col("n").between(2, MAX_ORDINARY_COUNT)), "shingle-counts")
+    frequent = counts.where(F.col("n") > 1).drop("node")
+    found = lookup(entries.where(may_be_among(frequent.select("token"))), frequent, "token")
+    listed = F.sort_array(F.collect_list(F.struct("n", "token"))).alias("unusual")
+    unusual = found.unionByName(counts.where(F.col("n") == 1))
+    return unusual.repartition("node").groupBy("node").agg(listed)
+
+
+def _postings(members: DataFrame, *summary: Column) -> DataFrame:
     """One row per group and ``token`` of its prefix; ``rest`` shingles come from that one on."""
     alike = (F.first(name).alias(name) for name in ("size", "reach", "prefix"))
-    groups = members.groupBy("group").agg(*alike, summary)
+    groups = members.groupBy("group").agg(*alike, *summary)
     listed = groups.select("*", F.posexplode("prefix").alias("place", "token"))
     rest = (F.col("reach") - F.col("place")).cast("bigint")
     return listed.withColumn("rest", rest).drop("reach", "prefix", "place")
@@ -148,6 +220,11 @@ def _other(df: DataFrame, *unchanged: str) -> DataFrame:
     return df.toDF(*(name if name in unchanged else f"other_{name}" for name in df.columns))
 
 
+def _unordered(name: str) -> Column:
+    ends = name, f"other_{name}"
+    return F.struct(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
+
 def _differ(label: str, other: str) -> Column:
     """A null label differs from every label, null included."""
     return F.coalesce(F.col(label) != F.col(other), F.lit(True))

@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 from itertools import combinations
-from unittest import mock
 
 import pytest
 
@@ -69,19 +68,42 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert {(22, 20), (25, 25)} <= set(rows_of(found.select(["doc_id", "component_id"])))
 
 
-def test_a_large_family_is_joined_without_forming_its_pairs(spark):
-    source, draw, stored = prose(0, 300), random.Random(0), Counter()
-    rows = [(i, edited(source, *draw.sample(range(300), 2), mark=f"e{i}x")) for i in range(1500)]
-    materialize = prefix_join.materialize
+@pytest.fixture
+def stored(monkeypatch):
+    """The number of rows that the join has stored, by kind of table."""
+    counts, materialize = Counter(), prefix_join.materialize
 
     def counting(df, label):
         table = materialize(df, label)
-        stored[label] += table.count()
+        counts[label] += table.count()
         return table
 
+    monkeypatch.setattr(prefix_join, "materialize", counting)
+    return counts
+
+
+def test_a_large_family_is_joined_without_forming_its_pairs(spark, stored):
+    source, draw = prose(0, 300), random.Random(0)
+    rows = [(i, edited(source, *draw.sample(range(300), 2), mark=f"e{i}x")) for i in range(1500)]
     docs = documents(spark, rows + [rows[0], (None, source), (1500, ""), (1501, "")])
-    with mock.patch.object(prefix_join, "materialize", counting):
-        kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id")) == [(0,), (1500,), (1501,)]
     assert stored["pairs"] + stored["half-pairs"] < 10 * len(rows)
+
+
+def test_a_family_without_a_center_merges_before_its_pairs_are_formed(spark, stored):
+    # Two of these are linked only if their edits lie at most two words apart.
+    source = " ".join(f"t{place}" for place in range(100))
+    rows = [(i, edited(source, 3 + i % 94, mark=f"e{i}x")) for i in range(12_000)]
+    found = near_duplicates(documents(spark, rows), 3, 90)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, len(rows))]
+    assert stored["group-pairs"] < 200 * len(rows) and stored["pairs"] < 50 * len(rows)
+
+
+def test_sets_that_wait_for_later_passes_lose_no_link(spark, monkeypatch, stored):
+    monkeypatch.setattr(prefix_join, "FIRST_PROBES", 1)
+    rows = families(2)
+    found = near_duplicates(documents(spark, rows), 3, 90).toArrow()
+    assert_rows(found.select(range(3)), brute_force(rows, 3, 90))
+    assert stored["labelled"] > stored["members"]
