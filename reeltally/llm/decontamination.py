@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import doc_key, id_and_text, join_findings, select_documents
+from reeltally.llm.corpus import doc_key, id_and_text, join_findings, text_hash
 from reeltally.operators.joins import lookup
 from reeltally.sources.scratch import materialize
 
@@ -73,6 +73,7 @@ def find_overlaps(
     The columns are ``doc_id``, ``doc_key``, ``item_id``, ``first_word`` and ``last_word`` (where
     verified seeds start in the document, from 0) and ``matched_words`` (in the best window). Null
     and empty texts overlap nothing. Null ids count like any other; a repeated row is listed once.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     items = _seeded(benchmark.select("item_id", "text"), seeds)
     least = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("least")
@@ -117,9 +118,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The whole rows that overlap no item, repeats included."""
-    contaminated = find_overlaps(docs, benchmark).select("doc_key").distinct()
-    return select_documents(docs, materialize(contaminated, "contaminated"), "left_anti")
+    """The whole rows that overlap no item, with their repeats and all their columns."""
+    found = materialize(find_overlaps(docs, benchmark).select("doc_key").distinct(), "contaminated")
+    own_key = doc_key(docs["doc_id"], text_hash(docs["text"]))
+    return join_findings(docs, found, own_key == found["doc_key"], "left_anti")
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:

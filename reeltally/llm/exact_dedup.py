@@ -93,7 +93,8 @@ def find_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
 
     The table is ingested in ``batches`` ranges of ids, the highest first, so of equal texts the
     row with the largest id stays. A null id is the least. Repeated rows each count in the size,
-    and only one of them is kept. Null and empty texts form one group.
+    and only one of them is kept. Null and empty texts form one group. Long texts are compared
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = id_and_text(docs)
     cuts = docs.approxQuantile("doc_id", [part / batches for part in range(1, batches)], 0.01)

@@ -29,7 +29,10 @@ class QualityModel:
     forest: Forest
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is of good quality. A null text scores as an empty one."""
+        """The probability that a text is of good quality, judged on all of it however long.
+
+        A null text scores as an empty one, whose statistics are all 0. No other column is read.
+        """
         forest = self.forest
 
         def predict(texts: pa.Array) -> pa.Array:

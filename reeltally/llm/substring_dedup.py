@@ -67,6 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     A null text has no words. A null id counts as the largest. Different texts with one id are
     ordered by their hash; a repeated row is the same document, and does not remove itself.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     ``docs`` should be a stored table, as it is read three times.
     """
     turn = F.coalesce("doc_id", F.lit(2**63 - 1))

@@ -49,7 +49,11 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. A null text scores as an empty one."""
+        """The probability that a text is toxic anywhere, however long it is.
+
+        A null or empty text scores like any without a telling term. No other column is read, so
+        repeated rows score alike.
+        """
         features, weights = partial(_features, self.voters, self.vocabulary), self.weights
 
         def predict(texts: pa.Array) -> pa.Array:

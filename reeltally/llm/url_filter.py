@@ -67,7 +67,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` is a union of compiled rules. Site rules come before patterns, then the longest
     wins, then ``block``. The winner is in ``rule`` or ``pattern``; with none, the verdict is
     ``default``. A URL that is null or lacks ``://`` has an empty host and path. Repeated rows and
-    null ids are judged like any other. Rules with a null are ignored.
+    null ids are judged like any other. Rules with a null and other columns are ignored. Long URLs
+    are matched whole, and an empty table gives no rows.
     """
     host = _lower(F.regexp_extract("url", "://([^/?#]*)", 1))
     path = F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1)
