@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.screen import may_be_among
@@ -14,13 +16,31 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 LONG_TASK_BYTES = 256 * 2**20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 * 2**20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has a setting of its own.
+
+    Both processes hold several copies of a batch, outside the heap that Spark manages.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that the operators read, with null texts made empty."""
+    """The two columns that the operators read, with null texts made empty, ready for Python."""
+    limit_arrow_batches(docs.sparkSession)
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text.alias("text"))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z, and nothing else, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def text_hash(text: Column | str = "text") -> Column:
     """A checksum that tells apart the texts of rows with the same id."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import doc_key, id_and_text, keep_rows, select_documents
+from reeltally.llm.corpus import ascii_lower, doc_key, id_and_text, keep_rows, select_documents
 from reeltally.llm.fuse_filter import FuseFilter
 from reeltally.llm.words import per_text
 from reeltally.operators.joins import lookup
@@ -148,7 +148,7 @@ def _find_known(groups: DataFrame, batch: DataFrame, snapshot: Snapshot) -> Data
 
 
 def _normalized(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    body = per_text(_lower, "string", "text").alias("body")
+    body = ascii_lower(F.col("text")).alias("body")
     return select_documents(docs, keys).select(doc_key().alias("doc_key"), body).distinct()
 
 
@@ -166,12 +166,9 @@ def _key() -> Column:
     return F.conv(F.substring("text_sha256", 1, KEY_DIGITS), 16, 10).cast("bigint")
 
 
-def _lower(texts: pa.Array) -> pa.Array:
-    return pc.ascii_lower(texts)
-
-
 def _sha256(texts: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in _lower(texts)])
+    bodies = pc.ascii_lower(texts)
+    return pa.array([hashlib.sha256(body.as_buffer()).hexdigest() for body in bodies])
 
 
 def _build_filter(keys: pa.Table) -> pa.Table:

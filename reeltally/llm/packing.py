@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.corpus import id_and_text, in_long_tasks
 from reeltally.llm.grouping_genetic import Island
 from reeltally.llm.tokenizing import CachingEncoder
-from reeltally.llm.words import SLICE_BYTES, borders, expand, sliced
+from reeltally.llm.words import SLICE_BYTES, borders, expand, release_memory, sliced
 from reeltally.operators.ranking import number_rows
 from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import materialize
@@ -90,7 +90,11 @@ def pack(
 
 
 def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece goes, with the CRC-32 of its ids instead of the ids themselves."""
+    """Where each piece goes, with the CRC-32 of its ids instead of the ids themselves.
+
+    Every row is packed, repeats and null ids included. Other columns are ignored, and an empty
+    table gives no rows.
+    """
     pieces = cut_pieces(docs, tokenizer_path)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -106,7 +110,7 @@ def _cut(
     definition: Broadcast, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = CachingEncoder(definition.value)
-    for batch in sliced(batches, 8 * SLICE_BYTES):
+    for batch in sliced(batches, 3 * SLICE_BYTES):
         ids, edges = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, edges[1:], END_ID).astype("<u4"), np.diff(edges) + 1
         doc, piece = expand((sizes - 1) // capacity + 1)
@@ -116,6 +120,8 @@ def _cut(
         parts = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary())
         columns = [batch["doc_id"].take(doc), piece.astype(np.int32), start, end - start, parts]
         yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+    del encoder
+    release_memory()
 
 
 def _place(items: DataFrame, capacity: int, how: Evolution) -> DataFrame:

@@ -36,8 +36,8 @@ class CachingEncoder:
         self._tokenizer = tokenizer
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token) for token in tokens])
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders between the texts."""
@@ -53,15 +53,16 @@ class CachingEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Asking for the cached words among the batch's keeps the hash table small.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        asked = pc.index_in(self._words, words)
+        cached, is_new = asked.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[cached] = False
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([*self._ids.filter(asked.is_valid()).chunks, new_ids])
         if len(self._words) < MAX_CACHED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(cached, np.flatnonzero(is_new))))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words that are cut off whatever precedes them share a call, which halves the time."""

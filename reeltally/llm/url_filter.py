@@ -7,11 +7,10 @@ only those expressions are run. A rule without a whole token is a candidate for
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.llm.corpus import ascii_lower
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import join_semi, lookup
 from reeltally.sources.scratch import materialize
@@ -43,7 +42,7 @@ def site_rules(rules: DataFrame) -> DataFrame:
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The case of
     the path counts. Without a slash, it fits any path.
     """
-    host = _lower(F.substring_index("rule", "/", 1))
+    host = ascii_lower(F.substring_index("rule", "/", 1))
     path = F.regexp_extract("rule", "(?s)/.*", 0)
     ending = F.when(path == "", r"(?:/|\z)").otherwise(_escaped(path))
     regex = F.concat(F.lit(r"\A(?:[^/]*\.)?"), _escaped(host), ending)
@@ -70,7 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     null ids are judged like any other. Rules with a null and other columns are ignored. Long URLs
     are matched whole, and an empty table gives no rows.
     """
-    host = _lower(F.regexp_extract("url", "://([^/?#]*)", 1))
+    host = ascii_lower(F.regexp_extract("url", "://([^/?#]*)", 1))
     path = F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1)
     parts = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     parts = parts.select("page_id", host.alias("host"), path.alias("path"))
@@ -92,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``address`` (host and path) with the rules whose rarest token it has."""
-    tokens = F.regexp_extract_all(_lower(F.col("address")), F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(ascii_lower(F.col("address")), F.lit(_TOKEN), 0)
     tokens = F.array_union(tokens, F.array(F.lit(_ANY_URL)))
     present = addresses.select("address", F.explode(tokens).alias("token"))
 
@@ -109,7 +108,7 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _compiled(rules: DataFrame, regex: Column, literal: Column, is_site: bool) -> DataFrame:
     """Only a token with a separator on both sides is sure to be a whole token of a fitting URL."""
-    whole = F.regexp_extract_all(_lower(literal), F.lit(_WHOLE_TOKEN), 0)
+    whole = F.regexp_extract_all(ascii_lower(literal), F.lit(_WHOLE_TOKEN), 0)
     return rules.dropna(subset=["rule", "verdict"]).select(
         "rule",
         "verdict",
@@ -119,9 +118,5 @@ def _compiled(rules: DataFrame, regex: Column, literal: Column, is_site: bool) -
     )
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")

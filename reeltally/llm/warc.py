@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reeltally.llm.corpus import join_findings
+from reeltally.llm.corpus import join_findings, limit_arrow_batches
 from reeltally.llm.warc_format import Fetch, Record, encode_record, payload_digest, read_records
 from reeltally.llm.words import SLICE_BYTES, slice_bounds
 from reeltally.sources.files import make_folder, qualified_uri, refuse_existing
@@ -55,9 +55,11 @@ def write_archives(
 
     Of rows with equal payloads of at least ``min_revisit_bytes``, those with the largest id are
     responses and the others revisit it; a null id is the least. A null html is an empty payload,
-    a null URL is ``about:blank``, and without a time a record is dated 1970.
+    a null URL is ``about:blank``, and without a time a record is dated 1970. Payloads of any size
+    are stored whole, other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = pages.sparkSession
+    limit_arrow_batches(spark)
     refuse_existing(spark, folder)
     make_folder(spark, folder)
     seconds = F.coalesce(F.unix_seconds(time_column), F.lit(0)) if time_column else F.lit(0)

@@ -134,7 +134,14 @@ def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` is bounded as by :func:`slice_bounds`."""
-    return (batch[part] for batch in batches for part in slice_bounds(batch["text"], size))
+    for batch in batches:
+        yield from (batch[part] for part in slice_bounds(batch["text"], size))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed, or the worker would keep it while it waits for a task."""
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:

@@ -3,6 +3,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reeltally.llm.corpus import ARROW_BATCH_BYTES, id_and_text
 from reeltally.llm.shingles import shingle_sets
 from reeltally.llm.words import SpanHashes, Words, slice_bounds
 from tests.llm.support import lower, words_of
@@ -40,3 +41,11 @@ def test_slices_cover_every_text_once(texts):
 def test_short_texts_have_one_shingle_and_blank_ones_none():
     _, sizes = shingle_sets(pa.array([None, " ", "a", "a b", "a b c", "a b c A B C a"]), 3)
     assert sizes.tolist() == [0, 0, 1, 1, 1, 3]
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 1e6) AS text")
+    sizes = id_and_text(docs).mapInArrow(
+        lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n bigint"
+    )
+    assert max(row.n for row in sizes.collect()) < 2 * ARROW_BATCH_BYTES
