@@ -1,7 +1,7 @@
 """Near-duplicate documents, by the exact Jaccard similarity of their word shingles.
 
-Documents with the same set of shingles become one node, however many they are. Nodes that are
-proven to have too many shingles of their own are set aside, which for most corpora is most of
+Documents with the same set of shingles become one node, however many they are. Nodes that share
+too few of their longest shingles to have any link are set aside, which in most corpora is most of
 them. The others go through the grouped prefix join of :mod:`reeltally.llm.prefix_join`.
 """
 
@@ -10,23 +10,27 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import doc_key, id_and_text, join_findings, keep_rows, text_hash
-from reeltally.llm.prefix_join import PrefixJoin, least_overlap
+from reeltally.llm.prefix_join import PrefixJoin
 from reeltally.llm.shingles import SHINGLE_WORDS, SIGNATURE_WORDS, shingle_sets, signatures
-from reeltally.llm.words import borders, lists, sliced
+from reeltally.llm.words import borders, expand, lists, opens_run, sliced
 from reeltally.operators.joins import lookup
 from reeltally.sources.scratch import materialize
 
 SIMILARITY_PERCENT = 80
 
-# The share of all shingles that is counted to set nodes aside, over the share that may differ.
-PROOF_MARGIN = 1.4
+# How far beyond its prefix a set is listed to rule it out, in percent of its size.
+EXTENSION_PERCENT = 4
+
+# The slices of text whose shingles a task compares before the shuffle.
+SLICES_AT_ONCE = 16
 
 _SET_COLUMNS = (
     "doc_id bigint, text_hash bigint, size bigint, identity string, linkable boolean, "
@@ -100,35 +104,53 @@ def _prepare(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Pref
 def _linkable_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``text_hash`` of every text that may be linked with a different text.
 
-    A text with a link shares all but a few of its shingles. The shingles in one fixed range of
-    hashes are counted over all documents, and a text is ruled out if more than those few, in that
-    range alone, occur in no other text. The range decides how much is saved, never the result.
+    If prefixes are made n shingles longer, those of two linked sets share n more. So each text
+    starts in debt by the number that it must share, and earns a point for every shingle of its
+    extended prefix that is also in another's.
     """
-    share = min(PROOF_MARGIN * (101 - percent) / 100, 1)
-    columns = "token bigint, text_hash bigint, size bigint"
-    witnesses = docs.drop("doc_id").mapInArrow(partial(_witnesses, width, share), columns)
-    owners = witnesses.groupBy("token").agg(
-        F.min("text_hash").alias("text_hash"),
-        F.max("text_hash").alias("last"),
-        F.max("size").alias("size"),
-    )
-    own = owners.where(F.col("text_hash") == F.col("last")).groupBy("text_hash", "size").count()
-    shared_at_most = F.col("size") - (F.col("count") - 1)
-    linkable = own.where(shared_at_most >= least_overlap(F.col("size"), percent))
-    linkable = linkable.where(F.col("size") > 0).select("text_hash", F.lit(True).alias("linkable"))
-    return materialize(linkable.distinct(), "linkable")
+    columns = "token bigint, text_hash bigint, points bigint"
+    claims = docs.drop("doc_id").mapInArrow(partial(_claims, width, percent), columns)
+    token = Window.partitionBy("token")
+    is_shared = F.min("text_hash").over(token) != F.max("text_hash").over(token)
+    due = claims.withColumn("due", is_shared | (F.col("token") == F.col("text_hash"))).where("due")
+    balances = due.groupBy("text_hash").agg((F.sum("points") >= 0).alias("linkable"))
+    return materialize(balances.where("linkable"), "linkable")
 
 
-def _witnesses(
-    width: int, share: float, batches: Iterator[pa.RecordBatch]
+def _claims(
+    width: int, percent: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The shingles in the counted range, and each text's own hash so that none goes unlisted."""
-    for batch in sliced(batches):
-        shingles, sizes = shingle_sets(batch["text"], width)
-        hashes, counted = batch["text_hash"].to_numpy(), shingles >> 32 < int(share * 2**32)
-        text = np.append(np.repeat(np.arange(len(sizes)), sizes)[counted], np.arange(len(sizes)))
-        tokens = np.append(shingles[counted].view(np.int64), hashes)
-        yield pa.record_batch({"token": tokens, "text_hash": hashes[text], "size": sizes[text]})
+    """Each text's balance so far, under its own hash as the token, and its claims to more points.
+
+    A shingle that is shared within the task earns its points at once and is sent on only once,
+    without an owner, so no shingle is too frequent for the task that receives it.
+    """
+    prefixes = (_extended_prefixes(batch, width, percent) for batch in sliced(batches))
+    while held := list(islice(prefixes, SLICES_AT_ONCE)):
+        tokens, lengths, debts, hashes = map(np.concatenate, zip(*held))
+        order = np.argsort(tokens)
+        tokens, text = tokens[order], np.repeat(np.arange(len(hashes)), lengths)[order]
+        opens = opens_run(tokens)
+        group = np.cumsum(opens) - 1
+        is_shared = (np.bincount(group, opens_run(tokens, hashes[text])) > 1)[group]
+        balances = np.bincount(text[is_shared], minlength=len(hashes)) - debts
+        yield pa.record_batch({"token": hashes, "text_hash": hashes, "points": balances})
+
+        owners = np.where(is_shared, tokens, hashes[text])[opens]
+        points = np.where(is_shared[opens], -1, np.bincount(group))
+        yield pa.record_batch({"token": tokens[opens], "text_hash": owners, "points": points})
+
+
+def _extended_prefixes(batch: pa.RecordBatch, width: int, percent: int) -> tuple[np.ndarray, ...]:
+    """The prefixes end to end, their lengths, how many each must share, and the texts' hashes."""
+    shingles, sizes = shingle_sets(batch["text"], width)
+    overlap = -(-sizes * percent // 100)
+    lengths = np.minimum(sizes - overlap + 1 + sizes * EXTENSION_PERCENT // 100, sizes)
+    text, place = expand(lengths)
+    # The smallest possible partner has the shortest extension, and that one decides.
+    debts = 1 + overlap * EXTENSION_PERCENT // 100
+    tokens = shingles[borders(sizes)[text] + place].view(np.int64)
+    return tokens, lengths, debts, batch["text_hash"].to_numpy()
 
 
 def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

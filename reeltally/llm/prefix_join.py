@@ -58,7 +58,7 @@ class PrefixJoin:
 
         # The shingles that are much rarer than most of a set's are what makes it odd in its family.
         reach, median = F.size("shared"), F.col("median")
-        listed = reach - least_overlap(F.col("size"), percent) + 1
+        listed = reach - F.ceil(F.col("size") * percent / 100) + 1
         as_frequent = F.size(F.filter("frequent.n", lambda n: 2 * n > median))
         typical = F.when(median.isNull(), reach).otherwise(as_frequent)
         members = lined_up.where(listed > 0).select(
@@ -190,11 +190,6 @@ class PrefixJoin:
         return materialize(linked.select("ends.*", "similarity"), "links")
 
 
-def least_overlap(size: Column, percent: int) -> Column:
-    """How many of its shingles a set must share with any set that it is linked to."""
-    return F.ceil(size * percent / 100)
-
-
 def _unusual_shingles(sets: DataFrame) -> DataFrame:
     """Per node, the count ``n`` and ``token`` of its unique and its frequent shingles, in order."""
     entries = sets.select("node", F.explode("shingles").alias("token"))

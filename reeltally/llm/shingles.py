@@ -2,6 +2,9 @@
 
 Words are compared with A to Z in lower case. A text with fewer words than a shingle has the one
 shingle of all its words, and a text without words has none.
+
+The first byte of a hash falls with the shingle's length. Sorting thus puts long shingles first,
+which are the rare ones in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -22,7 +25,9 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarra
     counts = np.where(words.counts > 0, words.counts - widths + 1, 0)
     text, place = expand(counts)
     starts = words.first[text] + place
-    shingles = SpanHashes(words.hashes()).of(starts, starts + widths[text])
+    ends, letters = starts + widths[text], borders(words.ends - words.starts)
+    brevity = np.maximum(255 - letters[ends] + letters[starts], 0).astype(np.uint64)
+    shingles = (brevity << 56) | (SpanHashes(words.hashes()).of(starts, ends) >> 8)
     for own in np.split(shingles, borders(counts)[1:-1]):
         own.sort()
     distinct = opens_run(text, shingles)
@@ -33,7 +38,7 @@ def least_shingle(texts: pa.Array) -> pa.Array:
     """A value that two texts share with a probability equal to their Jaccard similarity."""
     shingles, sizes = shingle_sets(texts)
     least = np.zeros(len(texts), np.uint64)
-    least[sizes > 0] = shingles[borders(sizes)[:-1][sizes > 0]]
+    least[sizes > 0] = np.minimum.reduceat(shingles << 8, borders(sizes)[:-1][sizes > 0])
     return pa.array(least.view(np.int64))
 
 
