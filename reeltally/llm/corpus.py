@@ -17,7 +17,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 LONG_TASK_BYTES = 256 * 2**20
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 * 2**20
+ARROW_BATCH_BYTES = 2 * 2**20
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from reeltally.llm.words import borders, bytes_and_offsets, is_space, lists
+from reeltally.llm.words import borders, bytes_and_offsets, is_space, lists, release_memory
 
 # The cache stops growing here. Frequent words come early, and the others are encoded again.
 MAX_CACHED_WORDS = 1_000_000
@@ -42,12 +42,10 @@ class CachingEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders between the texts."""
         data, offsets = bytes_and_offsets(texts.cast(pa.large_string()).fill_null(""))
-        cut = np.append(_opens_word(data), True)
-        cut[1:-1] |= is_space(data[1:]) & (data[:-1] > 32) & (data[:-1] < 127)
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
+        cuts = _safe_cuts(data, offsets)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        release_memory()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
@@ -76,6 +74,14 @@ class CachingEncoder:
         return lists(ids, np.diff(np.searchsorted(borders(self._token_bytes[ids]), offsets)))
 
 
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where no token can cross: between texts, before a word's space, and after an ASCII word."""
+    cut = np.append(_opens_word(data), True)
+    cut[1:-1] |= is_space(data[1:]) & (data[:-1] > 32) & (data[:-1] < 127)
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 def _opens_word(data: np.ndarray) -> np.ndarray:
     """The spaces before a character that is certainly no white space."""
     visible = np.arange(256) > 32

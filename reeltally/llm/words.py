@@ -140,8 +140,9 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed, or the worker would keep it while it waits for a task."""
-    pa.default_memory_pool().release_unused()
+    """Hand back freed memory, which the worker would otherwise keep for as long as it lives."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
