@@ -17,6 +17,8 @@ Order = Sequence[Column | str]
 # The low bits of ``monotonically_increasing_id``, which count the rows of a partition.
 _ROW_BITS = 2**33 - 1
 
+_FEW_COPIES = 256
+
 
 def text_key(key: str, suffix: str = "") -> Column:
     """An id as text to sort by: 1, 10, 100, 2, or with a letter as suffix 100, 10, 1, 2."""
@@ -76,9 +78,11 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, by: Sequence[str] = ())
     so_far = F.sum("_tied").over(Window.partitionBy(*by).orderBy(F.desc(measure)))
     ranks = levels.select(*by, measure, (so_far - F.col("_tied") + 1).alias("rank"))
     ranks = ranks.where(F.col("rank") <= k)
-    # Without groups there are at most k ranks. With groups they are counted first.
-    if by and not fits_broadcast(ranks := materialize(ranks, "ranks")):
-        pieces = F.lit(4 * partition_count(df))
+    # Without groups there are at most k ranks. With groups, measuring them only pays if they
+    # would otherwise be copied many times.
+    copies = 4 * partition_count(df) if by else 0
+    if by and (copies <= _FEW_COPIES or not fits_broadcast(ranks := materialize(ranks, "ranks"))):
+        pieces = F.lit(copies)
         ranked = scatter(df, pieces).join(replicate(ranks, pieces), [*by, measure, SALT])
     else:
         ranked = df.join(F.broadcast(ranks), [*by, measure])

@@ -62,13 +62,15 @@ def publish(
     refuse_existing(spark, output)
     routed = scan_routed(spark, inputs)
 
-    def parse(route: str) -> tuple[DataFrame, DataFrame]:
-        return sort_out(_LINES[route].validate(routed[route]), keep_order=route == "movies")
-
-    (users, bad_users), (movies, bad_movies) = run_together(
-        spark, partial(parse, "users"), partial(parse, "movies")
+    def audience_and_means() -> tuple[DataFrame, DataFrame, DataFrame]:
+        users, bad_users = sort_out(_LINES["users"].validate(routed["users"]))
+        return bad_users, *_audience_means(routed["ratings"], band.audience(users))
+
+    (bad_users, means, bad_ratings), (movies, bad_movies) = run_together(
+        spark,
+        audience_and_means,
+        lambda: sort_out(_LINES["movies"].validate(routed["movies"]), keep_order=True),
     )
-    means, bad_ratings = _audience_means(routed["ratings"], band.audience(users))
     in_band = means.where(band.holds(F.col("mean")))
     rejected = bad_users.unionByName(bad_movies).unionByName(bad_ratings)
     write = partial(

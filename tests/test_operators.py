@@ -157,3 +157,11 @@ def test_a_screen_passes_its_keys_and_few_others(spark):
 def test_a_tag_filter_reaches_the_scan(spark, awkward_dir):
     movies = spark.read.parquet(f"{awkward_dir}/movies.parquet")
     assert "StringContains(genres" in final_plan(filters.filter_any_tag(movies, "genres", ["War"]))
+
+
+def test_ranks_are_broadcast_rather_than_copied_many_times(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_FEW_COPIES", 0)
+    rows = spark.range(10).selectExpr("id % 2 AS side", "id")
+    ranked = ranking.top_k_with_ties(rows, "id", 1, ["side"])
+    assert_rows(ranked, [(0, 8, 1), (1, 9, 1)])
+    assert "Generate" not in final_plan(ranked)
