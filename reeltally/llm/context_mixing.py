@@ -3,7 +3,7 @@
 A symbol is spelled as the turns on its way down a binary tree, and every turn is predicted:
 
 1. Predictors look up how the turn went before: after the same word, the same two words and the
-   same last common word (hashed into one table), and earlier in the same document.
+   same last common word (counted over the corpus), and earlier in the same document.
 2. Their logits are added with weights that are selected by the depth of the turn and gated by how
    much each predictor has seen.
 3. An adaptive map corrects the sum by how such predictions have turned out.
@@ -15,7 +15,7 @@ a probability, the probabilities of all symbols add up to 1 in every context.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -48,6 +48,9 @@ DAMPING = 20.0
 # Every turn adds to the slope. The curvature only scales the step, and is judged from this many.
 CURVATURE_TURNS = 2048
 
+# For each context of these tokens: how many symbols in it began with so many of the same turns.
+Seen = Callable[[np.ndarray, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class WordCode:
@@ -57,8 +60,8 @@ class WordCode:
     ``children[2 * node + turn]`` is 0 at a leaf, and ``chances`` are those of turning right.
     """
 
-    root: int
     children: np.ndarray
+    lengths: np.ndarray
     chances: np.ndarray
     is_common: np.ndarray
 
@@ -67,7 +70,7 @@ class WordCode:
         """The code for at least two symbols of these positive weights."""
         below = list(accumulate(weights.tolist(), initial=0))
         children, chances = np.zeros(2 * len(weights), np.intp), np.zeros(len(weights), np.float32)
-        pending = [(0, 0, len(weights))]
+        lengths, pending = np.zeros(len(weights), np.intp), [(0, 0, len(weights))]
         while pending:
             link, low, high = pending.pop()
             if high - low > 1:
@@ -75,12 +78,32 @@ class WordCode:
                 node = bisect_left(below, half, low + 1, high - 1)
                 node -= node > low + 1 and below[node] + below[node - 1] > 2 * half
                 children[link] = node
+                lengths[low:high] += 1
                 chances[node] = (below[high] - below[node]) / (below[high] - below[low])
                 pending += [(2 * node, low, node), (2 * node + 1, node, high)]
         is_common = np.zeros(len(weights), bool)
         is_common[np.argsort(-weights, kind="stable")[:COMMON_SYMBOLS]] = True
         is_common[[END, RARE]] = True, False
-        return cls(int(children[0]), children, chances.clip(1e-6, 1 - 1e-6), is_common)
+        return cls(children, lengths, chances.clip(1e-6, 1 - 1e-6), is_common)
+
+    @property
+    def mask(self) -> np.uint64:
+        """The low bits that hold any symbol."""
+        return np.uint64(2 ** len(self.lengths).bit_length() - 1)
+
+    def roots(self, symbols: np.ndarray) -> np.ndarray:
+        """The node at which each symbol starts."""
+        return np.full(len(symbols), self.children[0])
+
+    def contexts(self, symbols: np.ndarray) -> np.ndarray:
+        """The hashes of each symbol's contexts. None reaches into another document."""
+        previous = np.roll(symbols, 1)
+        second = np.where(previous == END, END, np.roll(symbols, 2))
+        is_common = self.is_common[previous]
+        common = previous[is_common][np.cumsum(is_common) - 1]
+        contexts = np.array([previous, (previous << 28) | second, common], np.uint64)
+        kinds = np.arange(1, HASHED_PREDICTORS + 1, dtype=np.uint64)[:, None] << 60
+        return mix(contexts | kinds)
 
 
 @dataclass(frozen=True)
@@ -90,8 +113,6 @@ class _Turns:
     depth: int
     tokens: np.ndarray
     taken: np.ndarray
-    excess: np.ndarray
-    slots: np.ndarray
     inputs: np.ndarray
     bins: np.ndarray
     logits: np.ndarray
@@ -100,14 +121,11 @@ class _Turns:
 class ContextMixer:
     """Works on the symbols of whole documents, end to end, each closed by ``END``.
 
-    A slot of the table is a complex number, so that one memory access serves both parts: how
-    often its turn was seen, and by how much right turns exceeded their expected number. Contexts
-    that collide in a slot thus cancel out rather than mislead.
+    It holds only weights. The counts of the symbols' contexts are handed in as ``seen``.
     """
 
-    def __init__(self, code: WordCode, slots: int):
+    def __init__(self, code: WordCode):
         self.code = code
-        self.table = np.zeros(slots + len(code.chances), np.complex64)
         self.weights = np.zeros((DEPTHS, INPUTS + MAP_BINS), np.float32)
         self._curvature = np.zeros((DEPTHS, INPUTS, INPUTS))
         self._map_curvature = np.zeros((DEPTHS, MAP_BINS))
@@ -115,29 +133,23 @@ class ContextMixer:
 
     def summary(self) -> np.ndarray:
         """All that was learned, as numbers that can be added to those of other learners."""
-        parts = (self.table.view(np.float32), self.weights * self._turns, self._turns)
-        return np.concatenate([part.ravel() for part in parts])
+        return np.hstack([self.weights * self._turns, self._turns]).ravel()
 
     def adopt(self, summary: np.ndarray) -> None:
-        """Take over a sum of summaries: their counts, and their weights averaged over all turns."""
-        table, weighted, turns = np.split(summary, [2 * len(self.table), len(summary) - DEPTHS])
-        self.table = table.view(np.complex64)
-        self.weights = weighted.reshape(self.weights.shape) / np.maximum(turns, 1)[:, None]
-
-    def learn(self, symbols: np.ndarray) -> None:
-        """Predict the symbols, move the weights by a damped Newton step, and count the turns."""
-        for turns in self._predict(symbols):
-            sightings = np.ones(len(turns.taken), np.complex64)
-            sightings.imag = turns.excess
-            for slots in turns.slots:
-                np.add.at(self.table, slots, sightings)
-            self._turns[turns.depth] += len(sightings)
+        """Take over a sum of summaries: their weights, averaged over all turns."""
+        summary = summary.reshape(len(self.weights), -1)
+        self.weights[:] = summary[:, :-1] / np.maximum(summary[:, -1:], 1)
+
+    def learn(self, symbols: np.ndarray, seen: Seen) -> None:
+        """Predict the symbols, and move the weights by a damped Newton step."""
+        for turns in self._predict(symbols, seen):
+            self._turns[turns.depth] += len(turns.taken)
             self.weights[turns.depth] += LEARNING_RATE * self._newton_step(turns)
 
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, symbols: np.ndarray, seen: Seen) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given its document so far."""
         total = np.zeros(len(symbols))
-        for turns in self._predict(symbols):
+        for turns in self._predict(symbols, seen):
             against = turns.logits * (1 - 2 * turns.taken.astype(np.float32))
             np.subtract.at(total, turns.tokens, np.log1p(np.exp(against)).astype(float))
         return total
@@ -155,43 +167,37 @@ class ContextMixer:
         map_step = np.bincount(turns.bins, error, MAP_BINS) / (2 * refiner + DAMPING)
         return np.append(mixer_step, map_step).clip(-1, 1)
 
-    def _predict(self, symbols: np.ndarray) -> Iterator[_Turns]:
+    def _predict(self, symbols: np.ndarray, seen: Seen) -> Iterator[_Turns]:
         """Take all symbols down the tree together. Those at one node stay adjacent, in order."""
-        contexts = self._contexts(symbols)
-        documents = np.cumsum(np.roll(symbols, 1) == END, dtype=np.int32)
-        tokens, nodes, depth = np.arange(len(symbols)), np.full(len(symbols), self.code.root), 0
+        documents = document_numbers(symbols)
+        tokens, nodes, turn = np.arange(len(symbols)), self.code.roots(symbols), 0
         while len(tokens):
+            depth = min(turn, DEPTHS - 1)
             taken, usual = _take(symbols, tokens) >= nodes, _take(self.code.chances, nodes)
-            excess, slots = taken - usual, _take(contexts, tokens) + nodes
-            seen = _take(self.table, slots)
+            reached, alike = seen(tokens, turn), seen(tokens, turn + 1)
             inputs = np.empty((INPUTS, len(tokens)), np.float32)
             excesses, counts = inputs[:PREDICTORS], inputs[PREDICTORS:]
-            counts[:-1], excesses[:-1] = seen.real, seen.imag
-            counts[-1], rights = _earlier(opens_run(nodes, _take(documents, tokens)), taken)
-            excesses[-1] = rights - counts[-1] * usual
+            counts[:-1], excesses[:-1] = reached, np.where(taken, alike, reached - alike)
+            counts[-1], excesses[-1] = _earlier(opens_run(nodes, _take(documents, tokens)), taken)
+            excesses -= counts * usual
             _turn_into_inputs(excesses, counts, usual)
 
             weights, corrections = self.weights[depth, :INPUTS], self.weights[depth, INPUTS:]
             mixed = np.log(usual / (1 - usual)) + weights @ inputs
             bins = (3 * mixed + MAP_BINS / 2).clip(0, MAP_BINS - 1).astype(int)
             logits = (mixed + _take(corrections, bins)).clip(-16, 16)
-            yield _Turns(depth, tokens, taken, excess, slots, inputs, bins, logits)
+            yield _Turns(depth, tokens, taken, inputs, bins, logits)
 
             nodes = _take(self.code.children, 2 * nodes + taken)
             inner = nodes > 0
             order = np.append(np.flatnonzero(inner & ~taken), np.flatnonzero(inner & taken))
             tokens, nodes = _take(tokens, order), _take(nodes, order)
-            depth = min(depth + 1, DEPTHS - 1)
+            turn += 1
 
-    def _contexts(self, symbols: np.ndarray) -> np.ndarray:
-        """Where each symbol's contexts start in the table. None reaches into another document."""
-        previous = np.roll(symbols, 1)
-        second = np.where(previous == END, END, np.roll(symbols, 2))
-        is_common = self.code.is_common[previous]
-        common = previous[is_common][np.cumsum(is_common) - 1]
-        contexts = np.array([previous, (previous << 28) | second, common], np.uint64)
-        kinds = np.arange(1, HASHED_PREDICTORS + 1, dtype=np.uint64)[:, None] << 60
-        return (mix(contexts | kinds) % (len(self.table) - len(self.code.chances))).astype(int)
+
+def document_numbers(symbols: np.ndarray) -> np.ndarray:
+    """The number of each symbol's document."""
+    return np.cumsum(np.roll(symbols, 1) == END, dtype=np.int32)
 
 
 def _earlier(opens: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,14 +5,14 @@ counted exactly, in a table that stays distributed. The most frequent words are
 :class:`ContextMixer`; any other word is the symbol ``RARE`` followed by its share among the rare
 words, which comes from a join with the counts.
 
-Every task learns online from its part of the training texts. What the tasks learned is then added
-up, so the model has seen all of them.
+The symbols are also counted in all their contexts, in a sharded table that texts are joined with.
+Every task learns the mixer's weights online from its part of the training texts, predicting each
+from the counts of all the others. The tasks' weights are then averaged.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,19 +20,29 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.context_mixing import END, FIRST_WORD, RARE, ContextMixer, WordCode
+from reeltally.llm.context_counts import ContextCounter, in_blocks, keys_of
+from reeltally.llm.context_mixing import (
+    END,
+    FIRST_WORD,
+    HASHED_PREDICTORS,
+    RARE,
+    ContextMixer,
+    WordCode,
+    document_numbers,
+)
 from reeltally.llm.corpus import id_and_text, in_long_tasks
 from reeltally.llm.words import SLICE_BYTES, Words, lists, opens_run, sliced
 from reeltally.operators.joins import lookup
 from reeltally.sources.scratch import materialize
 
-# The bounds of what is broadcast: words with a symbol of their own, and slots of 8 bytes.
+# The bound of what is broadcast: words with a symbol of their own.
 MAX_SYMBOL_WORDS = 2**16
-MAX_TABLE_BITS = 22
+
+# The context counts get one more shard for every 2**SHARD_BITS sightings.
+SHARD_BITS = 22
 
 # Added to the count of every token, and of one unknown token.
 SMOOTHING = 0.5
@@ -41,7 +51,6 @@ SMOOTHING = 0.5
 STEP_TOKENS = 32_768
 
 _END_WORD = ""
-_SHARD_VALUES = 2**15
 _SCORE_COLUMNS = (
     "doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, "
     "count_score double, mixer_score double, rare array<string>"
@@ -73,6 +82,8 @@ class LanguageModel:
     total_mass: float
     rare_mass: float
     alphabet: Alphabet
+    counter: ContextCounter
+    context_counts: DataFrame
     mixer: ContextMixer
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -84,8 +95,9 @@ class LanguageModel:
         is just the end mark. Long texts are scored whole, other columns are ignored, and an empty
         table gives no rows.
         """
-        shared = _share(docs, self.alphabet, self.mixer)
-        scored = id_and_text(docs).mapInArrow(partial(_score, shared), _SCORE_COLUMNS)
+        joined = self.counter.join(in_blocks(id_and_text(docs)), self.context_counts)
+        score_blocks = partial(_score, self.alphabet, self.counter, self.mixer)
+        scored = joined.mapInArrow(score_blocks, _SCORE_COLUMNS)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
 
         rare = scored.select("row", F.explode("rare").alias("word"))
@@ -111,14 +123,15 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, symbol_words: int = MAX_SYMBOL_WORDS, table_bits: int = MAX_TABLE_BITS
+    docs: DataFrame, symbol_words: int = MAX_SYMBOL_WORDS, table_bits: int = SHARD_BITS
 ) -> LanguageModel:
     """Learn from every row, repeats included. Without rows, every word is unknown.
 
     The counts do not depend on how the rows are split into tasks; the mixer's weights do a little.
+    ``table_bits`` sets the size of one shard of the context counts, not how many are kept.
     """
-    texts = id_and_text(docs).select("text")
-    counted = texts.mapInArrow(_count_tokens, "word string, n bigint")
+    docs = id_and_text(docs)
+    counted = docs.select("text").mapInArrow(_count_tokens, "word string, n bigint")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     alphabet = _alphabet(vocabulary, symbol_words)
@@ -126,14 +139,18 @@ def fit_language_model(
     total_mass = tokens + SMOOTHING * (distinct + 1)
     weights = alphabet.counts + SMOOTHING
     weights[RARE] = total_mass - weights[alphabet.counts > 0].sum()
-    slots = 2 ** min(table_bits, (64 * tokens).bit_length())
-    mixer = _train(texts, alphabet, WordCode.of(weights), slots)
-    return LanguageModel(vocabulary, tokens, total_mass, weights[RARE], alphabet, mixer)
+    code, shards = WordCode.of(weights), 1 + (HASHED_PREDICTORS * tokens >> table_bits)
+    counter = ContextCounter(code, partial(_in_context, alphabet, code), shards)
+    blocks = in_blocks(docs)
+    table = counter.count(blocks)
+    mixer = _train(counter, counter.join(blocks, table))
+    masses = total_mass, weights[RARE]
+    return LanguageModel(vocabulary, tokens, *masses, alphabet, counter, table, mixer)
 
 
-def _share(df: DataFrame, *values: object) -> Broadcast:
-    """Broadcast objects together with their classes, which executors need not have."""
-    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(values))
+def _in_context(alphabet: Alphabet, code: WordCode, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    symbols, _ = alphabet.spell(texts)
+    return symbols, code.contexts(symbols)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,67 +169,52 @@ def _alphabet(vocabulary: DataFrame, size: int) -> Alphabet:
     return Alphabet(pa.array(words, pa.large_string()), np.array([ends, 0, *map(top.get, words)]))
 
 
-def _train(texts: DataFrame, alphabet: Alphabet, code: WordCode, slots: int) -> ContextMixer:
-    shared = _share(texts, alphabet, code)
-    columns = "shard bigint, summary binary"
-    learned = in_long_tasks(texts).mapInArrow(partial(_learn, shared, slots), columns)
-    shards = learned.repartition("shard").mapInArrow(_add_up, columns).toArrow().sort_by("shard")
-    mixer = ContextMixer(code, slots)
-    if shards.num_rows:
-        mixer.adopt(np.frombuffer(b"".join(shards["summary"].to_pylist()), np.float32))
+def _train(counter: ContextCounter, joined: DataFrame) -> ContextMixer:
+    columns = "place bigint, value double"
+    learned = in_long_tasks(joined).mapInArrow(partial(_learn, counter), columns)
+    sums = learned.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
+    mixer = ContextMixer(counter.code)
+    if sums.num_rows:
+        mixer.adopt(sums["value"].to_numpy())
     return mixer
 
 
-def _learn(
-    shared: Broadcast, slots: int, batches: Iterator[pa.RecordBatch]
+def _learn(counter: ContextCounter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    code, mixer = counter.code, ContextMixer(counter.code)
+    for _, symbols, contexts, paths in counter.read(batches):
+        keys, documents = keys_of(code, symbols, contexts), document_numbers(symbols)
+        for step in _steps(symbols):
+            mixer.learn(symbols[step], paths[step].elsewhere(code, keys[:, step], documents[step]))
+    summary = mixer.summary().astype(float)
+    yield pa.record_batch({"place": np.arange(len(summary)), "value": summary})
+
+
+def _score(
+    alphabet: Alphabet,
+    counter: ContextCounter,
+    mixer: ContextMixer,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    alphabet, code = cloudpickle.loads(shared.value)
-    mixer = ContextMixer(code, slots)
-    for batch in sliced(batches, 4 * SLICE_BYTES):
-        for symbols in _steps(alphabet.spell(batch["text"])[0]):
-            mixer.learn(symbols)
-    summary = mixer.summary()
-    for start in range(0, len(summary), _SHARD_VALUES):
-        yield _shard_row(start, summary[start : start + _SHARD_VALUES])
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
-    for batch in batches:
-        for shard, summary in zip(batch["shard"].to_pylist(), batch["summary"]):
-            totals[shard] += np.frombuffer(summary.as_buffer(), np.float32).astype(float)
-    for shard, total in totals.items():
-        yield _shard_row(shard, total)
-
-
-def _shard_row(shard: int, values: np.ndarray) -> pa.RecordBatch:
-    summary = values.astype(np.float32).tobytes()
-    return pa.record_batch([[shard], [summary]], names=["shard", "summary"])
-
-
-def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet, mixer = cloudpickle.loads(shared.value)
-    # NumPy puts an array of its own in huge pages, where random access is much faster.
-    mixer.table = mixer.table.copy()
     log_counts = np.log10(alphabet.counts + SMOOTHING)
     log_counts[RARE] = 0
-    for batch in sliced(batches, 4 * SLICE_BYTES):
-        symbols, rare = alphabet.spell(batch["text"])
+    for batch, symbols, _, paths in counter.read(batches):
+        _, rare = alphabet.spell(batch["text"])
         by_text = partial(np.add.reduceat, indices=np.flatnonzero(np.roll(symbols, 1) == END))
-        mixed = np.concatenate([mixer.log_probabilities(step) for step in _steps(symbols)])
+        mixed = [mixer.log_probabilities(symbols[step], paths[step]) for step in _steps(symbols)]
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
             "n_tokens": by_text(np.ones_like(symbols)),
             "n_known": by_text(np.sign(alphabet.counts)[symbols]),
             "count_score": by_text(log_counts[symbols]),
-            "mixer_score": by_text(mixed) / math.log(10),
+            "mixer_score": by_text(np.concatenate(mixed)) / math.log(10),
             "rare": lists(rare.cast(pa.string()), by_text((symbols == RARE).astype(np.int64))),
         }
         yield pa.record_batch(columns)
 
 
-def _steps(symbols: np.ndarray) -> list[np.ndarray]:
+def _steps(symbols: np.ndarray) -> list[slice]:
     """The symbols in portions of whole documents."""
     starts = np.flatnonzero(np.roll(symbols, 1) == END)
-    return np.split(symbols, starts[opens_run(starts // STEP_TOKENS)][1:])
+    starts = starts[opens_run(starts // STEP_TOKENS)].tolist()
+    return list(map(slice, starts, [*starts[1:], len(symbols)]))

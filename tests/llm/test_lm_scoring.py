@@ -1,12 +1,16 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from reeltally.llm.context_counts import Paths, Tally, in_blocks, keys_of
 from reeltally.llm.context_mixing import END, ContextMixer, WordCode
+from reeltally.llm.corpus import id_and_text
 from reeltally.llm.lm_scoring import fit_language_model
+from reeltally.llm.words import borders
 from tests.llm.support import documents, lower, odd_rows, prose, words_of
 from tests.support import assert_rows, rows_of
 
@@ -35,22 +39,56 @@ def chain(seed: int, n_words: int = 200) -> str:
     return " ".join(words)
 
 
+def counted(code, training, symbols):
+    """The symbols, and the counts of their contexts in the training symbols."""
+    known, asked = (keys_of(code, own, code.contexts(own)) for own in (training, symbols))
+    counts = Tally(code, *np.unique(known, return_counts=True)).paths(asked.ravel())
+    starts = borders(np.tile(code.lengths[symbols] + 1, len(asked)))[:-1]
+    return symbols, Paths(counts, starts.reshape(asked.shape))
+
+
 def test_an_untrained_mixer_gives_the_shares_of_the_weights():
     weights = np.random.default_rng(0).uniform(0.5, 50, 40)
     symbols = np.array([*range(1, 40), END])
-    logs = ContextMixer(WordCode.of(weights), 16).log_probabilities(symbols)
+    code = WordCode.of(weights)
+    logs = ContextMixer(code).log_probabilities(*counted(code, symbols, symbols))
     assert np.exp(logs) == pytest.approx(weights[symbols] / weights.sum(), rel=1e-4)
 
 
 def test_probabilities_add_up_to_one_and_ignore_other_documents():
     draw = np.random.default_rng(1)
-    mixer = ContextMixer(WordCode.of(draw.uniform(1, 9, 12)), 2**10)
+    mixer = ContextMixer(WordCode.of(draw.uniform(1, 9, 12)))
+    training = np.array([END])
     for _ in range(20):
-        mixer.learn(np.append(np.repeat(draw.integers(12, size=200), 2), END))
-    last = [mixer.log_probabilities(np.array([5, 5, 7, symbol, END]))[3] for symbol in range(12)]
+        symbols = np.append(np.repeat(draw.integers(12, size=200), 2), END)
+        mixer.learn(*counted(mixer.code, training, symbols))
+        training = np.append(training, symbols)
+
+    def logs(*symbols):
+        return mixer.log_probabilities(*counted(mixer.code, training, np.array(symbols)))
+
+    last = [logs(5, 5, 7, symbol, END)[3] for symbol in range(12)]
     assert np.exp(last).sum() == pytest.approx(1, abs=1e-5)
-    alone = mixer.log_probabilities(np.array([3, 4, END]))
-    assert mixer.log_probabilities(np.array([4, 3, END, 3, 4, END]))[3:] == pytest.approx(alone)
+    assert logs(4, 3, END, 3, 4, END)[3:] == pytest.approx(logs(3, 4, END))
+
+
+def test_contexts_stay_apart_when_they_outgrow_a_shard(spark):
+    def pairs(seed, shift=0):
+        firsts = random.Random(seed).sample(range(2000), 100)
+        return " ".join(f"a{first} b{(first + shift) % 2000}" for first in firsts)
+
+    rows = [(i, pairs(i)) for i in range(400)]
+    model = fit_language_model(documents(spark, rows), table_bits=10)
+    asked = documents(spark, [(1, pairs(999)), (2, pairs(999, shift=777))])
+    paired, mismatched = sorted(model.score(asked).collect())
+    assert paired.score > 0.8 * mismatched.score
+
+    joined = model.counter.join(in_blocks(id_and_text(asked)), model.context_counts)
+    true = Counter(pair for _, text in rows for pair in pairwise([None, *tokens(text)]))
+    for docs, symbols, _, paths in model.counter.read(joined.toArrow().to_batches()):
+        found = paths.counts[paths.starts[0] + model.counter.code.lengths[symbols]]
+        own = [token for text in docs["text"].to_pylist() for token in tokens(text)]
+        assert found.tolist() == [true[pair] for pair in pairwise([None, *own])]
 
 
 def test_counts_are_exact_on_odd_rows_with_most_words_rare(spark, as_if_large):
