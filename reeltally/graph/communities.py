@@ -16,12 +16,14 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.graph.components import with_components
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import join_star, lookup, repeated_lookup
 from reeltally.operators.skew import measured, partition_count
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.sources.scratch import RollingScratch, materialize
 
+# Propagation starts from this many labels, each of which can fall into any number of communities.
 SEEDS = 32
 
 # Labels count as settled when a step adds less than this to their modularity.
@@ -50,7 +52,23 @@ def movie_communities(ratings: DataFrame, seeds: int = SEEDS) -> DataFrame:
 
 
 def label_movies(links: DataFrame, seeds: int = SEEDS) -> DataFrame:
-    """A ``label`` below ``seeds`` for each movie that stored links tie to a shared audience.
+    """A ``label`` for each movie that stored links tie to a shared audience.
+
+    The label is the id of one of its movies. Any two of them are joined by a chain of shared
+    viewers that never leaves the label, so unrelated audiences stay apart however many there are.
+    """
+    groups = _propagate(links, seeds)
+    grouped = lookup(links, groups, "movie_id")
+    viewer = F.concat_ws(":", "user_id", "label").alias("viewer")
+    grouped = materialize(grouped.select(viewer, "movie_id"), "grouped")
+    anchors = grouped.groupBy("viewer").agg(F.min("movie_id").alias("anchor"))
+    ties = materialize(lookup(grouped, anchors, "viewer").drop("viewer").distinct(), "ties")
+    labels = with_components(groups.select(F.col("movie_id").alias("node")), ties)
+    return materialize(labels.select(F.col("node").alias("movie_id"), "label"), "communities")
+
+
+def _propagate(links: DataFrame, seeds: int) -> DataFrame:
+    """A ``label`` below ``seeds`` for the same movies, which unrelated audiences may still share.
 
     Users and movies take turns at moving to the label that they are linked to most, beyond what
     its size alone would explain. Labels that are linked to each other like that are merged. Both

@@ -143,6 +143,14 @@ def test_communities_are_the_planted_audiences(spark):
     assert 7 in members
 
 
+def test_more_disjoint_audiences_than_seeds_stay_apart(spark):
+    starts = range(-100, 700, 10)
+    rows = [(s + user, s + movie) for s in starts for user in range(4) for movie in range(3)]
+    assert len(starts) > communities.SEEDS
+    result = communities.movie_communities(table(spark, "ratings", rows))
+    assert_rows(result, [(s + movie, 4, s, 3) for s in starts for movie in range(3)])
+
+
 def test_rings_are_found_among_crowds_and_bursts(spark, as_if_large):
     rng = random.Random(6)
     start, span = 1_600_000_000, 90 * 24 * HOUR
