@@ -8,6 +8,10 @@ A symbol is spelled as the turns on its way down a binary tree, and every turn i
    much each predictor has seen.
 3. An adaptive map corrects the sum by how such predictions have turned out.
 
+A word without a symbol of its own is ``RARE`` followed by its bytes and a space. Bytes have their
+own tree and weights. Their contexts are the word so far, with and without the word before it, and
+the last two bytes.
+
 Learning is online: each slice of text is predicted before it is learned from. Since each turn gets
 a probability, the probabilities of all symbols add up to 1 in every context.
 """
@@ -15,14 +19,14 @@ a probability, the probabilities of all symbols add up to 1 in every context.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 
 from reeltally.llm.boosting import sigmoid
-from reeltally.llm.words import mix, opens_run
+from reeltally.llm.words import SpanHashes, expand, mix, opens_run
 
 END, RARE, FIRST_WORD = range(3)
 
@@ -30,7 +34,7 @@ COMMON_SYMBOLS = 96
 HASHED_PREDICTORS = 3
 PREDICTORS = HASHED_PREDICTORS + 1
 
-# There is a set of weights and a map for each of this many depths; deeper turns share the last.
+# Each tree has a set of weights and a map for this many depths; deeper turns share the last.
 DEPTHS = 16
 MAP_BINS = 32
 
@@ -58,19 +62,23 @@ class WordCode:
 
     A node's number is the first symbol on its right, so words that sort together share nodes.
     ``children[2 * node + turn]`` is 0 at a leaf, and ``chances`` are those of turning right.
+    The symbols from ``first_byte`` on form a second tree; ``children[:2]`` are the two roots.
     """
 
+    first_byte: int
     children: np.ndarray
     lengths: np.ndarray
     chances: np.ndarray
     is_common: np.ndarray
 
     @classmethod
-    def of(cls, weights: np.ndarray) -> WordCode:
-        """The code for at least two symbols of these positive weights."""
+    def of(cls, word_weights: np.ndarray, byte_weights: Sequence[float] = ()) -> WordCode:
+        """The code for at least two symbols of these positive weights, and for any bytes."""
+        weights, first_byte = np.append(word_weights, byte_weights), len(word_weights)
         below = list(accumulate(weights.tolist(), initial=0))
         children, chances = np.zeros(2 * len(weights), np.intp), np.zeros(len(weights), np.float32)
-        lengths, pending = np.zeros(len(weights), np.intp), [(0, 0, len(weights))]
+        lengths = np.zeros(len(weights), np.intp)
+        pending = [(0, 0, first_byte), (1, first_byte, len(weights))]
         while pending:
             link, low, high = pending.pop()
             if high - low > 1:
@@ -82,9 +90,9 @@ class WordCode:
                 chances[node] = (below[high] - below[node]) / (below[high] - below[low])
                 pending += [(2 * node, low, node), (2 * node + 1, node, high)]
         is_common = np.zeros(len(weights), bool)
-        is_common[np.argsort(-weights, kind="stable")[:COMMON_SYMBOLS]] = True
+        is_common[np.argsort(-word_weights, kind="stable")[:COMMON_SYMBOLS]] = True
         is_common[[END, RARE]] = True, False
-        return cls(children, lengths, chances.clip(1e-6, 1 - 1e-6), is_common)
+        return cls(first_byte, children, lengths, chances.clip(1e-6, 1 - 1e-6), is_common)
 
     @property
     def mask(self) -> np.uint64:
@@ -93,17 +101,32 @@ class WordCode:
 
     def roots(self, symbols: np.ndarray) -> np.ndarray:
         """The node at which each symbol starts."""
-        return np.full(len(symbols), self.children[0])
+        return np.where(symbols < self.first_byte, *self.children[:2])
+
+    def contexts(self, symbols: np.ndarray, names: np.ndarray | None = None) -> np.ndarray:
+        """The hashes of each word's contexts. None reaches into another document.
 
-    def contexts(self, symbols: np.ndarray) -> np.ndarray:
-        """The hashes of each symbol's contexts. None reaches into another document."""
-        previous = np.roll(symbols, 1)
-        second = np.where(previous == END, END, np.roll(symbols, 2))
-        is_common = self.is_common[previous]
+        ``names`` are hashes that tell apart the words with the same symbol.
+        """
+        names = mix(symbols.astype(np.uint64)) if names is None else names
+        before, previous = np.roll(symbols, 1), np.roll(names, 1)
+        second = np.where(before == END, previous, np.roll(names, 2))
+        is_common = self.is_common[before]
         common = previous[is_common][np.cumsum(is_common) - 1]
-        contexts = np.array([previous, (previous << 28) | second, common], np.uint64)
-        kinds = np.arange(1, HASHED_PREDICTORS + 1, dtype=np.uint64)[:, None] << 60
-        return mix(contexts | kinds)
+        return _by_kind([previous, previous + mix(second + 1), common], 1)
+
+
+def byte_contexts(data: np.ndarray, lengths: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """The hashes of each byte's contexts, in words of these lengths that follow ``previous``."""
+    word, place = expand(lengths)
+    spans, ends = SpanHashes(mix(data.astype(np.uint64) + 1)), np.arange(len(data))
+    so_far, last_two = spans.of(ends - place, ends), spans.of(ends - np.minimum(place, 2), ends)
+    return _by_kind([so_far, so_far + previous[word], last_two], 1 + HASHED_PREDICTORS)
+
+
+def _by_kind(contexts: list[np.ndarray], first_kind: int) -> np.ndarray:
+    kinds = np.arange(first_kind, first_kind + HASHED_PREDICTORS, dtype=np.uint64)
+    return mix(np.array(contexts) + (kinds[:, None] << 60))
 
 
 @dataclass(frozen=True)
@@ -126,10 +149,10 @@ class ContextMixer:
 
     def __init__(self, code: WordCode):
         self.code = code
-        self.weights = np.zeros((DEPTHS, INPUTS + MAP_BINS), np.float32)
-        self._curvature = np.zeros((DEPTHS, INPUTS, INPUTS))
-        self._map_curvature = np.zeros((DEPTHS, MAP_BINS))
-        self._turns = np.zeros((DEPTHS, 1), np.float32)
+        self.weights = np.zeros((2 * DEPTHS, INPUTS + MAP_BINS), np.float32)
+        self._curvature = np.zeros((2 * DEPTHS, INPUTS, INPUTS))
+        self._map_curvature = np.zeros((2 * DEPTHS, MAP_BINS))
+        self._turns = np.zeros((2 * DEPTHS, 1), np.float32)
 
     def summary(self) -> np.ndarray:
         """All that was learned, as numbers that can be added to those of other learners."""
@@ -168,11 +191,17 @@ class ContextMixer:
         return np.append(mixer_step, map_step).clip(-1, 1)
 
     def _predict(self, symbols: np.ndarray, seen: Seen) -> Iterator[_Turns]:
-        """Take all symbols down the tree together. Those at one node stay adjacent, in order."""
-        documents = document_numbers(symbols)
-        tokens, nodes, turn = np.arange(len(symbols)), self.code.roots(symbols), 0
+        is_byte = symbols >= self.code.first_byte
+        yield from self._descend(symbols, seen, np.flatnonzero(~is_byte), 0)
+        yield from self._descend(symbols, seen, np.flatnonzero(is_byte), DEPTHS)
+
+    def _descend(
+        self, symbols: np.ndarray, seen: Seen, tokens: np.ndarray, first_depth: int
+    ) -> Iterator[_Turns]:
+        """Take the tokens down their tree together. Those at one node stay adjacent, in order."""
+        documents, nodes, turn = document_numbers(symbols), self.code.roots(symbols[tokens]), 0
         while len(tokens):
-            depth = min(turn, DEPTHS - 1)
+            depth = first_depth + min(turn, DEPTHS - 1)
             taken, usual = _take(symbols, tokens) >= nodes, _take(self.code.chances, nodes)
             reached, alike = seen(tokens, turn), seen(tokens, turn + 1)
             inputs = np.empty((INPUTS, len(tokens)), np.float32)

@@ -2,8 +2,8 @@
 
 Tokens are words with A to Z in lower case, and one end mark per text. All training tokens are
 counted exactly, in a table that stays distributed. The most frequent words are the symbols of a
-:class:`ContextMixer`; any other word is the symbol ``RARE`` followed by its share among the rare
-words, which comes from a join with the counts.
+:class:`ContextMixer`; any other word is the symbol ``RARE`` followed by its bytes, which the mixer
+predicts too. As context, every word is itself.
 
 The symbols are also counted in all their contexts, in a sharded table that texts are joined with.
 Every task learns the mixer's weights online from its part of the training texts, predicting each
@@ -31,14 +31,23 @@ from reeltally.llm.context_mixing import (
     RARE,
     ContextMixer,
     WordCode,
+    byte_contexts,
     document_numbers,
 )
 from reeltally.llm.corpus import id_and_text, in_long_tasks
-from reeltally.llm.words import SLICE_BYTES, Words, lists, opens_run, sliced
+from reeltally.llm.words import (
+    SLICE_BYTES,
+    Words,
+    bytes_and_offsets,
+    lists,
+    opens_run,
+    sliced,
+    with_suffix,
+)
 from reeltally.operators.joins import lookup
 from reeltally.sources.scratch import materialize
 
-# The bound of what is broadcast: words with a symbol of their own.
+# The bound of what is broadcast: words with a symbol of their own. All others are spelled out.
 MAX_SYMBOL_WORDS = 2**16
 
 # The context counts get one more shard for every 2**SHARD_BITS sightings.
@@ -64,9 +73,8 @@ class Alphabet:
     words: pa.Array
     counts: np.ndarray
 
-    def spell(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The symbols of the texts end to end, and the words that are rare."""
-        words = Words(texts, lower=True)
+    def look_up(self, words: Words) -> tuple[np.ndarray, pa.Array]:
+        """One symbol for each word and each end of a text, and the words that are rare."""
         strings = words.strings()
         found = pc.index_in(strings, self.words)
         symbols = found.fill_null(RARE - FIRST_WORD).to_numpy().astype(np.intp) + FIRST_WORD
@@ -75,12 +83,11 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. The masses are smoothed counts: of all tokens, and of the rare ones."""
+    """A fitted model. ``total_mass`` is the smoothed count of all tokens."""
 
     vocabulary: DataFrame
     train_tokens: int
     total_mass: float
-    rare_mass: float
     alphabet: Alphabet
     counter: ContextCounter
     context_counts: DataFrame
@@ -103,14 +110,12 @@ class LanguageModel:
         rare = scored.select("row", F.explode("rare").alias("word"))
         counted = lookup(rare, self.vocabulary, "word", "left")
         rare_sums = counted.groupBy("row").agg(
-            F.count("*").alias("n_rare"),
             F.count("n").alias("rare_known"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_score"),
         )
         rows = scored.join(rare_sums, "row", "left").fillna(0, rare_sums.columns)
         all_shares = F.col("n_tokens") * math.log10(self.total_mass)
-        rare_shares = F.col("n_rare") * math.log10(self.rare_mass)
-        score = F.col("mixer_score") + F.col("rare_score") - rare_shares
+        score = F.col("mixer_score")
         return rows.select(
             "doc_id",
             "n_tokens",
@@ -139,18 +144,50 @@ def fit_language_model(
     total_mass = tokens + SMOOTHING * (distinct + 1)
     weights = alphabet.counts + SMOOTHING
     weights[RARE] = total_mass - weights[alphabet.counts > 0].sum()
-    code, shards = WordCode.of(weights), 1 + (HASHED_PREDICTORS * tokens >> table_bits)
-    counter = ContextCounter(code, partial(_in_context, alphabet, code), shards)
+    code = WordCode.of(weights, _byte_counts(vocabulary) + SMOOTHING)
+    shards = 1 + (HASHED_PREDICTORS * (tokens + _spelled_bytes(vocabulary, alphabet)) >> table_bits)
+    counter = ContextCounter(code, partial(_spell, alphabet, code), shards)
     blocks = in_blocks(docs)
     table = counter.count(blocks)
     mixer = _train(counter, counter.join(blocks, table))
-    masses = total_mass, weights[RARE]
-    return LanguageModel(vocabulary, tokens, *masses, alphabet, counter, table, mixer)
+    return LanguageModel(vocabulary, tokens, total_mass, alphabet, counter, table, mixer)
+
+
+def _spell(alphabet: Alphabet, code: WordCode, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts end to end, with rare words spelled out, and their contexts."""
+    words = Words(texts, lower=True)
+    symbols, rare = alphabet.look_up(words)
+    contexts = code.contexts(symbols, np.insert(words.hashes(), words.first[1:], END))
+    data, offsets = bytes_and_offsets(with_suffix(rare, " "))
+    escapes, lengths = np.flatnonzero(symbols == RARE), np.diff(offsets)
+    places = np.repeat(escapes + 1, lengths)
+    return (
+        np.insert(symbols, places, code.first_byte + data.astype(np.intp)),
+        np.insert(contexts, places, byte_contexts(data, lengths, contexts[0, escapes]), axis=1),
+    )
+
+
+def _byte_counts(vocabulary: DataFrame) -> np.ndarray:
+    """How often each byte occurs in the distinct words, each closed by a space."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(256, np.int64)
+        for batch in batches:
+            data, _ = bytes_and_offsets(with_suffix(batch["word"].cast(pa.large_string()), " "))
+            counts += np.bincount(data, minlength=256)
+        yield pa.record_batch({"byte": np.arange(256), "n": counts})
 
-def _in_context(alphabet: Alphabet, code: WordCode, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    symbols, _ = alphabet.spell(texts)
-    return symbols, code.contexts(symbols)
+    counted = vocabulary.select("word").mapInArrow(count, "byte bigint, n bigint")
+    totals = dict(counted.groupBy("byte").sum("n").collect())
+    return np.array([totals.get(byte, 0) for byte in range(256)])
+
+
+def _spelled_bytes(vocabulary: DataFrame, alphabet: Alphabet) -> int:
+    """The number of symbols that it takes to spell out the rare training tokens."""
+    words = vocabulary.where(F.col("word") != _END_WORD)
+    total = words.agg(F.sum(F.col("n") * (F.octet_length("word") + 1))).first()[0] or 0
+    lengths = pc.binary_length(alphabet.words).to_numpy() + 1
+    return total - int(alphabet.counts[FIRST_WORD:] @ lengths)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,24 +234,29 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     log_counts = np.log10(alphabet.counts + SMOOTHING)
     log_counts[RARE] = 0
-    for batch, symbols, _, paths in counter.read(batches):
-        _, rare = alphabet.spell(batch["text"])
-        by_text = partial(np.add.reduceat, indices=np.flatnonzero(np.roll(symbols, 1) == END))
-        mixed = [mixer.log_probabilities(symbols[step], paths[step]) for step in _steps(symbols)]
+    for batch, spelled, _, paths in counter.read(batches):
+        symbols, rare = alphabet.look_up(Words(batch["text"], lower=True))
+        by_text = partial(np.add.reduceat, indices=_text_starts(symbols))
+        mixed = [mixer.log_probabilities(spelled[step], paths[step]) for step in _steps(spelled)]
+        logs = np.add.reduceat(np.concatenate(mixed), _text_starts(spelled))
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
             "n_tokens": by_text(np.ones_like(symbols)),
             "n_known": by_text(np.sign(alphabet.counts)[symbols]),
             "count_score": by_text(log_counts[symbols]),
-            "mixer_score": by_text(np.concatenate(mixed)) / math.log(10),
+            "mixer_score": logs / math.log(10),
             "rare": lists(rare.cast(pa.string()), by_text((symbols == RARE).astype(np.int64))),
         }
         yield pa.record_batch(columns)
 
 
+def _text_starts(symbols: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.roll(symbols, 1) == END)
+
+
 def _steps(symbols: np.ndarray) -> list[slice]:
     """The symbols in portions of whole documents."""
-    starts = np.flatnonzero(np.roll(symbols, 1) == END)
+    starts = _text_starts(symbols)
     starts = starts[opens_run(starts // STEP_TOKENS)].tolist()
     return list(map(slice, starts, [*starts[1:], len(symbols)]))

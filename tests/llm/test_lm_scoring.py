@@ -111,6 +111,17 @@ def test_context_is_learned_for_unseen_texts(spark):
     )
 
 
+def test_words_outside_the_alphabet_count_by_order_and_length(spark):
+    training = documents(spark, [(i, chain(i, 1000)) for i in range(150)])
+    shuffled = " ".join(random.Random(0).sample(chain(999).split(), 200))
+    junk = random.Random(0).randbytes(500).hex()  # Made up for the test.
+    asked = documents(spark, list(enumerate([chain(999), shuffled, junk[:10], junk])))
+    scores = fit_language_model(training, symbol_words=0).score(asked)
+    fluent, jumbled, short, long = sorted(scores.collect())
+    assert fluent.score > jumbled.score / 2
+    assert long.score < 20 * short.score and long.bits_per_byte > 4
+
+
 def test_without_training_rows_nothing_is_known(spark):
     scores = fit_language_model(documents(spark, [])).score(documents(spark, [(1, "a b")]))
     assert rows_of(scores.select(COUNTED)) == [(1, 3, 0, 0, 0.0)]
