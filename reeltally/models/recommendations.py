@@ -17,19 +17,15 @@ from reeltally.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
 
-# The chart of popular movies is handed out in pages of this length.
+# Charts of popular movies are handed out in pages of this length.
 CHART_PAGE = 16
 
-# Personal offers come from a user's first few communities, and from the top of their charts.
-COMMUNITIES_PER_USER = 4
-COMMUNITY_CHART = 100
-
 # Each user is taken to have this many ratings besides, spread as everyone's are. The number was
 # chosen by predicting the last quarter of the training period from the time before it.
 PRIOR_RATINGS = 8
 
 _POINTS_PER_RATING = 1000
-_ALL_MOVIES = -1
+_ALL_MOVIES = "all"
 
 
 def also_liked(
@@ -74,30 +70,34 @@ def recommend_movies(ratings: DataFrame, k: int = 10, min_raters: int = 3) -> Da
 
 
 def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: int) -> DataFrame:
-    """From a user's main communities and from all movies, enough leaders for ``k`` to be new."""
-    movies = movies.withColumn("label", F.explode(F.array("label", F.lit(_ALL_MOVIES))))
+    """From each of a user's communities and from all movies, enough leaders for ``k`` to be new."""
+    labels = F.array(F.col("label").cast("string"), F.lit(_ALL_MOVIES))
+    movies = movies.withColumn("label", F.explode(labels))
     popular = movies.where(F.col("n_raters") >= min_raters)
-    most_rated, most_points = [F.desc("n_raters"), "movie_id"], [F.desc("points"), "label"]
-    leading = first_k_per_group(popular, ["label"], most_rated, COMMUNITY_CHART)
-    chart = F.sort_array(F.collect_list(F.struct("position", "movie_id", "n_raters")))
+    charts = number_rows(popular.orderBy("label", F.desc("n_raters"), "movie_id"))
+    ends = F.min("position").alias("first"), F.max("position").alias("last")
     volume = F.sum(F.col("n_raters") * F.col("telling")).alias("volume")
     volumes = movies.groupBy("label").agg(volume)
     prior = PRIOR_RATINGS * _POINTS_PER_RATING / (volumes.agg(F.max("volume")).first()[0] or 1)
+    spans = materialize(charts.groupBy("label").agg(*ends).join(volumes, "label"), "spans")
+
+    # The charts lie end to end, and a page is named by the position at which it starts.
+    page = F.col("position") - (F.col("position") - F.col("first")) % CHART_PAGE
+    entries = F.collect_list(F.struct("movie_id", "n_raters")).alias("entries")
+    pages = lookup(charts, spans, "label").groupBy(page.alias("page")).agg(entries)
 
-    # There are a fixed number of labels, so both of their tables are small.
     tastes = (
         lookup(links, movies, "movie_id")
         .groupBy("user_id", "label")
         .agg(F.count("*").alias("n_seen"), F.sum("telling").alias("points"))
-        .transform(first_k_per_group, ["user_id"], most_points, 1 + COMMUNITIES_PER_USER)
-        .join(F.broadcast(volumes), "label")
-        .join(F.broadcast(leading.groupBy("label").agg(chart.alias("chart"))), "label")
+        .transform(materialize, "tastes")
+        .transform(lookup, spans, "label")
     )
     own = F.when(F.col("label") != _ALL_MOVIES, F.col("points") / F.col("volume")).otherwise(0)
-    depth = F.least(F.col("n_seen") + k, F.lit(COMMUNITY_CHART)).cast("int")
-    offers = tastes.select(
-        "user_id", (own + prior).alias("taste"), F.inline(F.slice("chart", 1, depth))
-    )
+    deepest = F.least(F.col("first") + F.col("n_seen") + k - 1, "last")
+    needed = F.explode(F.sequence("first", deepest, F.lit(CHART_PAGE))).alias("page")
+    wanted = tastes.select("user_id", (own + prior).alias("taste"), needed)
+    offers = lookup(wanted, pages, "page").select("user_id", "taste", F.inline("entries"))
     return offers.groupBy(PAIR).agg(F.max(F.col("taste") * F.col("n_raters")).alias("score"))
 
 

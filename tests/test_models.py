@@ -124,6 +124,31 @@ def test_short_lists_are_filled_with_all_that_is_left(spark, as_if_large):
     assert lists == {1: [39, 37, 38], 3: list(range(10))}
 
 
+def test_recommendations_equal_scoring_every_movie(spark, as_if_large, monkeypatch):
+    groups = {-1: range(130), **{g: range(200 * g, 200 * g + 12) for g in range(1, 6)}}
+    audiences = {-1: 3, 1: 20, 2: 20, 3: 20, 4: 20, 5: 3}
+    groups[5] = groups[5][:2]
+    seen = {100 * g + fan: set(groups[g]) for g, n in audiences.items() for fan in range(n)}
+    # One user has exhausted the top of a chart; the other's best offer is in a fifth community.
+    seen |= {0: set(range(115)), 1: {200, 201, 400, 401, 600, 601, 800, 801, 1000}}
+    label = {movie: g for g, movies in groups.items() for movie in movies}
+    labels = table(spark, "movie_id bigint, label bigint", list(label.items()))
+    monkeypatch.setattr(recommendations, "label_movies", lambda links: labels)
+
+    raters = Counter(movie for movies in seen.values() for movie in movies)
+    telling = {m: math.ceil(1000 * (1 - n / (len(seen) + 1))) for m, n in raters.items()}
+    volumes = {g: sum(raters[m] * telling[m] for m in movies) for g, movies in groups.items()}
+    prior = 1000 * recommendations.PRIOR_RATINGS / sum(volumes.values())
+    expected = []
+    for user, own in seen.items():
+        taste = {g: sum(telling[m] for m in own if label[m] == g) / volumes[g] for g in groups}
+        ranked = sorted((-(taste[label[m]] + prior) * raters[m], m) for m in set(label) - own)
+        expected += [(user, place, m) for place, (_, m) in enumerate(ranked[:10], 1)]
+    assert {(0, 1, 115), (1, 1, 1001)} <= set(expected)
+    rows = [(user, movie) for user, own in seen.items() for movie in own]
+    assert_rows(recommendations.recommend_movies(table(spark, "ratings", rows)), expected)
+
+
 def test_segments_are_settled_and_explain_the_profiles(spark, sample_dir, ratings):
     tagged = ratings.merge(genre_rows(sample_dir))
     points = pd.crosstab(tagged.user_id, tagged.genre)
