@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.words import SLICE_BYTES, Words, opens_run, sliced, with_suffix
@@ -25,6 +26,9 @@ PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
 # About how many distinct terms each document adds to those that could stand out by chance.
 TERMS_PER_DOCUMENT = 100
 
+# Terms that share a slot of the screen pass it more easily, which costs time but loses none.
+SCREEN_SLOTS = 2**24
+
 
 def find_terms(
     texts: pa.Array, vocabulary: pa.Array | None = None
@@ -48,8 +52,8 @@ def find_terms(
     return pairs >> 32, pairs & (2**32 - 1), vocabulary
 
 
-def telling_terms(examples: DataFrame, max_terms: int, min_precision: float) -> list[str]:
-    """Up to ``max_terms`` terms that go with a high ``target``, the most significant first.
+def telling_terms(examples: DataFrame, min_precision: float) -> list[str]:
+    """All terms that go with a high ``target``, the most significant first.
 
     The mean target of the examples with the term must reach ``min_precision``, and exceed the
     overall mean by more than any of that many terms would by chance.
@@ -57,23 +61,57 @@ def telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
     total, prior = examples.agg(F.count("*"), F.avg("target")).first()
     if not total or not 0 < prior < 1:
         return []
-    counted = examples.mapInArrow(_term_counts, "term string, n bigint, positive double")
+    needed = math.log(total * TERMS_PER_DOCUMENT)
+    count = partial(_term_counts, _screen(examples, prior, needed))
+    counted = examples.mapInArrow(count, "term string, n bigint, positive double")
     terms = counted.groupBy("term").agg(
         F.sum("n").alias("n"), (F.sum("positive") / F.sum("n")).alias("precision")
     )
-    share = F.least(F.col("precision"), F.lit(1 - 1e-9))
-    divergence = share * F.log(share / prior) + (1 - share) * F.log((1 - share) / (1 - prior))
     telling = (
         terms.where(F.col("precision") >= max(min_precision, prior))
-        .withColumn("evidence", F.col("n") * divergence)
-        .where(F.col("evidence") >= math.log(total * TERMS_PER_DOCUMENT))
+        .select("term", (F.col("n") * _divergence("precision", prior)).alias("evidence"))
+        .where(F.col("evidence") >= needed)
+        .toArrow()
     )
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)]
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
+
+
+def _divergence(share: str, prior: float) -> Column:
+    own = F.least(share, F.lit(1 - 1e-9))
+    return own * F.log(own / prior) + (1 - own) * F.log((1 - own) / (1 - prior))
+
+
+def _screen(examples: DataFrame, prior: float, needed: float) -> np.ndarray:
+    """One bit per slot, set if a term in it can have the ``needed`` evidence.
+
+    The divergence is convex, so a term's evidence is at most the summed divergence of its examples
+    above the prior. Only those are read, and most terms then need not be shuffled.
+    """
+    above = examples.where(F.col("target") > prior)
+    above = above.select("text", _divergence("target", prior).alias("target"))
+    sums = above.mapInArrow(_slot_sums, "slot int, bound double").groupBy("slot")
+    passing = sums.agg(F.sum("bound").alias("bound")).where(F.col("bound") >= needed - 1e-3)
+    screen = np.zeros(SCREEN_SLOTS, bool)
+    screen[passing.select("slot").toArrow()["slot"].to_numpy()] = True
+    return np.packbits(screen, bitorder="little")
+
+
+def _slot_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slots, counts in _counts_with_slots(batches):
+        yield pa.record_batch({"slot": slots, "bound": counts["positive"]})
+
+
+def _term_counts(screen: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slots, counts in _counts_with_slots(batches):
+        yield counts.filter((screen[slots >> 3] >> (slots & 7)) & 1 > 0)
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts_with_slots(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
     for batch in sliced(batches, 4 * SLICE_BYTES):
         text, term, vocabulary = find_terms(batch["text"])
+        slots = Words(with_suffix(vocabulary, ".")).hashes() % SCREEN_SLOTS
         positive = np.bincount(term, batch["target"].to_numpy()[text]).astype(float)
         columns = [vocabulary.cast(pa.string()), np.bincount(term), positive]
-        yield pa.record_batch(columns, names=["term", "n", "positive"])
+        yield slots.astype(np.int32), pa.record_batch(columns, names=["term", "n", "positive"])

@@ -4,12 +4,13 @@
    from them.
 2. A generative model learns from the counts of all vote combinations how accurate each voter is
    and which ones echo each other.
-3. Its posteriors label a sample, on which a logistic regression over terms is trained. That
+3. Its posteriors label the corpus, on which a logistic regression over terms is trained. That
    classifier also picks up terms that no voter knows, and it alone gives the score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,22 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.boosting import sigmoid
-from reeltally.llm.corpus import doc_key, id_and_text, label_sample, sampled
+from reeltally.llm.corpus import id_and_text, join_findings
 from reeltally.llm.label_model import LabelModel, fit_label_model
 from reeltally.llm.shingles import least_shingle
 from reeltally.llm.terms import find_terms, telling_terms
 from reeltally.llm.voters import Voters
 from reeltally.llm.words import lists, per_text
+from reeltally.operators.joins import lookup
+from reeltally.operators.skew import decoded_bytes
 from reeltally.sources.scratch import materialize
 
-MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 4096
 MIN_TERM_PRECISION = 0.8
 TOXICITY_THRESHOLD = 0.5
 
 WEIGHT_PENALTY = 0.003
 TOLERANCE = 1e-3
 
+# Feature rows up to this size are fitted in one process. Beyond it, each step is a Spark job.
+LOCAL_FIT_BYTES = 64 * 2**20
+
+# The slopes of the log likelihood at some weights.
+Slopes = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -64,58 +71,68 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, voters: Voters = Voters(), max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame, labels: DataFrame, voters: Voters = Voters()
 ) -> ToxicityModel:
     """Learn from the votes on all documents and from any ``labels`` (doc_id, label).
 
-    Terms and weights come from a sample of at most ``max_rows`` labelled documents and about as
-    many others, in which copies and near copies count once. Null labels teach nothing. Without any
-    documents, every text scores one half.
+    Terms and weights come from all documents, among which copies and near copies count once. Null
+    labels teach nothing. Without any documents, every text scores one half.
     """
     docs = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    sample = _training_sample(docs, labels, max_rows)
-    labelled = sample.where(F.col("label").isNotNull())
-    examples = labelled.select("text", F.col("label").alias("target"))
-    voters = voters.with_mined(telling_terms(examples, MAX_TERMS, MIN_TERM_PRECISION))
-    label_model = _model_votes(voters, docs, labelled)
-
-    def posterior(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.vote(texts).to_numpy()))
-
-    target = F.coalesce("label", per_text(posterior, "double", "text"))
-    examples = sample.select("text", target.alias("target"))
-    terms = {*voters.terms(), *telling_terms(examples, MAX_TERMS, MIN_TERM_PRECISION)}
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    picks = _representatives(docs, labels)
+    given = picks.dropna(subset="label").withColumnRenamed("label", "target")
+    voters = voters.with_mined(telling_terms(_examples(docs, given), MIN_TERM_PRECISION))
+
+    votes = docs.select("key", per_text(voters.vote, "bigint", "text").alias("votes"))
+    votes = materialize(votes, "votes")
+    picks = picks.join(votes.distinct(), "key")
+    label_model = _model_votes(voters, votes, picks.dropna(subset="label"))
+
+    @F.arrow_udf("double")
+    def posterior(cast: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(cast.to_numpy()))
+
+    target = F.coalesce("label", posterior("votes")).alias("target")
+    examples = _examples(docs, materialize(picks.select("key", "repeated", target), "targets"))
+    terms = {*voters.terms(), *telling_terms(examples, MIN_TERM_PRECISION)}
     vocabulary = pa.array(sorted(terms), pa.large_string())
 
     features = per_text(partial(_features, voters, vocabulary), "array<bigint>", "text")
-    rows = examples.select(features.alias("features"), "target").toArrow().combine_chunks()
+    alike = examples.select(features.alias("features"), "target").groupBy("features")
+    rows = alike.agg(F.count("*").alias("n"), F.sum("target").alias("positive"))
     width = len(vocabulary) + len(voters.patterns) + 1
-    weights = _fit_weights(rows["features"].combine_chunks(), rows["target"].to_numpy(), width)
+    weights = _fit_weights(_slopes_over(materialize(rows, "features"), width), width)
     return ToxicityModel(voters, label_model, vocabulary, weights)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """A stored ``text`` and nullable ``label`` for at most twice ``max_rows`` documents.
+def _representatives(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A stored ``key`` and nullable ``label`` per family of texts, and if that row is ``repeated``.
 
     One text stands for all that have the same least shingle. Otherwise a much-copied toxic text
-    would make each of its harmless words look telling.
+    would make each of its harmless words look telling. An id with several labels gets their mean.
     """
-    wanted = F.col("label").isNotNull() | sampled(doc_key(), max_rows, docs.count())
-    chosen = docs.join(label_sample(labels, max_rows), "doc_id", "left").where(wanted)
+    usable = labels.where(F.col("label").isin(0, 1))
+    means = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
     family = per_text(least_shingle, "bigint", "text").alias("family")
-    members = chosen.select(family, F.struct("label", doc_key().alias("doc_key")).alias("member"))
-    picks = members.groupBy("family").agg(F.max("member").alias("member"))
-    picks = picks.orderBy(F.xxhash64("family")).limit(2 * max_rows).select("member.*")
-    texts = docs.withColumn("doc_key", doc_key())
-    sample = texts.join(F.broadcast(materialize(picks, "picks")), "doc_key")
-    return materialize(sample.select("text", "label").distinct(), "sample")
+    members = materialize(docs.select("doc_id", "key", family), "families")
+    members = lookup(members, means, "doc_id", "left").groupBy("family", "label", "key").count()
+    member = F.struct("label", "key", (F.col("count") > 1).alias("repeated"))
+    picks = members.groupBy("family").agg(F.max(member).alias("member"))
+    return materialize(picks.select("member.*"), "picks")
+
+
+def _examples(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``text`` and ``target`` of each stored key, once even if its row is repeated."""
+    chosen = join_findings(docs.select("key", "text"), targets, "key", "inner")
+    repeats = materialize(chosen.where("repeated").distinct(), "repeats")
+    return chosen.where(~F.col("repeated")).union(repeats).select("text", "target")
 
 
-def _model_votes(voters: Voters, docs: DataFrame, labelled: DataFrame) -> LabelModel:
+def _model_votes(voters: Voters, votes: DataFrame, labelled: DataFrame) -> LabelModel:
     """Where there are labels, the corpus weighs as much as they do, and so cannot drown them."""
-    votes = per_text(voters.vote, "bigint", "text").alias("votes")
-    hidden = docs.select(votes).groupBy("votes").count().toArrow()
-    given = labelled.select(votes, "label").groupBy("votes", "label").count().toArrow()
+    hidden = votes.groupBy("votes").count().toArrow()
+    given = labelled.groupBy("votes", "label").count().toArrow()
     hidden_counts, given_counts = hidden["count"].to_numpy(), given["count"].to_numpy()
     scale = given_counts.sum() / hidden_counts.sum() if given.num_rows else 1.0
     return fit_label_model(
@@ -147,13 +164,41 @@ def _design(features: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray,
     )
 
 
-def _fit_weights(features: pa.ListArray, targets: np.ndarray, width: int) -> np.ndarray:
-    """Penalized logistic regression, by resilient steps that shrink where the slope turns."""
+def _slopes_of(rows: pa.RecordBatch | pa.Table, width: int) -> Slopes:
+    """For rows of ``features`` that ``n`` texts have, of which so many are ``positive``."""
+    features, n, positive = (column.combine_chunks() for column in pa.table(rows).columns)
     row, column, value = _design(features, width)
+    n, positive = n.to_numpy(), positive.to_numpy()
+
+    def slopes(weights: np.ndarray) -> np.ndarray:
+        errors = positive - n * sigmoid(np.bincount(row, value * weights[column]))
+        return np.bincount(column, value * errors[row], width)
+
+    return slopes
+
+
+def _slopes_over(rows: DataFrame, width: int) -> Slopes:
+    """Like :func:`_slopes_of`, for a stored table of any size."""
+    if decoded_bytes(rows) <= LOCAL_FIT_BYTES:
+        return _slopes_of(rows.toArrow(), width)
+
+    def in_task(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sum((_slopes_of(batch, width)(weights) for batch in batches), np.zeros(width))
+        yield pa.record_batch({"place": np.flatnonzero(own), "slope": own[own != 0]})
+
+    def slopes(weights: np.ndarray) -> np.ndarray:
+        parts = rows.mapInArrow(partial(in_task, weights), "place bigint, slope double")
+        places, sums = parts.groupBy("place").sum("slope").toArrow().columns
+        return np.bincount(places.to_numpy(), sums.to_numpy(), width)
+
+    return slopes
+
+
+def _fit_weights(slopes_at: Slopes, width: int) -> np.ndarray:
+    """Penalized logistic regression, by resilient steps that shrink where the slope turns."""
     weights, steps, before = np.zeros(width), np.full(width, 0.1), np.zeros(width)
     while True:
-        errors = targets - sigmoid(np.bincount(row, value * weights[column]))
-        slopes = np.bincount(column, value * errors[row], width) - WEIGHT_PENALTY * weights
+        slopes = slopes_at(weights) - WEIGHT_PENALTY * weights
         if np.all((np.abs(slopes) < TOLERANCE) | (steps < TOLERANCE**2)):
             return weights
         turned = slopes * before < 0

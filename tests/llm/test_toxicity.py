@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reeltally.llm import toxicity
 from reeltally.llm.label_model import fit_label_model
 from reeltally.llm.toxicity import fit_toxicity_model
 from reeltally.llm.voters import Voters
@@ -65,3 +66,33 @@ def test_labels_teach_new_stems_and_a_much_copied_text_taints_no_word(spark):
     model = fit_toxicity_model(documents(spark, rows), labels)
     inflected, harmless = scores_of(spark, model, "w1 blargish w2", "w1 harmless w2")
     assert inflected > 0.5 > harmless
+
+
+def weights_of(model):
+    return dict(zip(model.vocabulary.to_pylist(), model.weights))
+
+
+def test_thousands_of_telling_terms_all_get_a_weight(spark):
+    slurs = [f"zorg{number}" for number in range(5000)]
+    rows = [
+        (i, prose(i, 40) if i % 5 else " ".join(random.Random(i).sample(slurs, 2500)))
+        for i in range(300)
+    ]
+    labels = table(spark, LABELS, [(i, int(i % 5 == 0)) for i, _ in rows])
+    weights = weights_of(fit_toxicity_model(documents(spark, rows), labels))
+    assert all(weights.get(slur, 0) > 0 for slur in slurs)
+
+
+def test_a_word_in_twenty_of_many_unlabelled_documents_gets_a_weight(spark):
+    abuse = "if(id % 5 = 0, ' idiot loser scum', ''), if(id % 10000 = 0, ' zorg', '')"
+    docs = spark.range(200_000).selectExpr("id AS doc_id", f"concat('w', id, {abuse}) AS text")
+    assert weights_of(fit_toxicity_model(docs, table(spark, LABELS, []))).get("zorg", 0) > 0
+
+
+def test_slopes_summed_by_tasks_equal_those_of_one_process(spark, monkeypatch):
+    rows = [([], 50, 1.5), ([0], 3, 2.0), ([0, 2], 7, 6.5), ([2], 1, 0.0)]
+    rows = spark.createDataFrame(rows, "features array<bigint>, n bigint, positive double")
+    weights = np.array([0.5, 1.0, -2.0, 0.25])
+    local = toxicity._slopes_over(rows, 4)(weights)
+    monkeypatch.setattr(toxicity, "LOCAL_FIT_BYTES", 0)
+    assert toxicity._slopes_over(rows, 4)(weights) == pytest.approx(local)
