@@ -16,10 +16,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.graph.blocks import LinkBlocks, block_count, link_blocks
 from reeltally.graph.components import with_components
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.joins import join_star, lookup, repeated_lookup
-from reeltally.operators.skew import measured, partition_count
+from reeltally.operators.joins import join_star, lookup
+from reeltally.operators.skew import measured, spread
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.sources.scratch import RollingScratch, materialize
 
@@ -61,7 +62,7 @@ def label_movies(links: DataFrame, seeds: int = SEEDS) -> DataFrame:
     grouped = lookup(links, groups, "movie_id")
     viewer = F.concat_ws(":", "user_id", "label").alias("viewer")
     grouped = materialize(grouped.select(viewer, "movie_id"), "grouped")
-    anchors = grouped.groupBy("viewer").agg(F.min("movie_id").alias("anchor"))
+    anchors = spread(grouped, "viewer").groupBy("viewer").agg(F.min("movie_id").alias("anchor"))
     ties = materialize(lookup(grouped, anchors, "viewer").drop("viewer").distinct(), "ties")
     labels = with_components(groups.select(F.col("movie_id").alias("node")), ties)
     return materialize(labels.select(F.col("node").alias("movie_id"), "label"), "communities")
@@ -82,12 +83,9 @@ def _propagate(links: DataFrame, seeds: int) -> DataFrame:
         return labels.drop("degree")
 
     scratch, reached = RollingScratch(links.sparkSession, "labels"), []
-    with (
-        repeated_lookup(links, "movie_id") as by_movie,
-        repeated_lookup(links, "user_id") as by_user,
-    ):
-        for join, key in cycle([(by_movie, "user_id"), (by_user, "movie_id")]):
-            moved = scratch.materialize(_move(join(labels), key, volumes / volumes.sum()))
+    with link_blocks(links) as blocks:
+        for key in cycle(["user_id", "movie_id"]):
+            moved = scratch.materialize(_move(blocks, labels, volumes / volumes.sum()))
             merged, volumes, modularity = _merge(_links_between(moved, seeds))
             labels = moved.select(key, F.lit(merged.tolist())[F.col("label")].alias("label"))
             reached.append(modularity)
@@ -108,7 +106,8 @@ def _first_labels(links: DataFrame, seeds: int) -> DataFrame:
     if rated.isEmpty():
         return movies.withColumn("label", F.lit(0)).limit(0)
     als = ALS(rank=16, maxIter=6, regParam=0.01, alpha=5.0, implicitPrefs=True, seed=0)
-    factors = als.setNumBlocks(partition_count(rated)).fit(rated).itemFactors
+    # A checkpoint lets go of the shuffles before it, which would otherwise pile up on disk.
+    factors = als.setNumBlocks(block_count(rated)).setCheckpointInterval(1).fit(rated).itemFactors
     placed = movies.join(factors, F.hash("movie_id") == F.col("id"))
     placed = placed.select("movie_id", "degree", array_to_vector("features").alias("factors"))
     placed = Normalizer(inputCol="factors", outputCol="features").transform(placed).drop("factors")
@@ -117,16 +116,16 @@ def _first_labels(links: DataFrame, seeds: int) -> DataFrame:
     return clusters.fit(placed).transform(placed).select("movie_id", "degree", "label")
 
 
-def _move(labelled_links: DataFrame, key: str, shares: np.ndarray) -> DataFrame:
+def _move(blocks: LinkBlocks, labels: DataFrame, shares: np.ndarray) -> DataFrame:
     """Each node's links per label as ``counts``, and the ``label`` that most exceeds its share."""
     counts = ", ".join(f"count_if(label = {label})" for label in range(len(shares)))
-    nodes = labelled_links.groupBy(key).agg(
-        F.expr(f"array({counts})").alias("counts"), F.count("*").alias("degree")
+    nodes = blocks.step(
+        labels, [F.expr(f"array({counts})").alias("counts"), F.count("*").alias("degree")]
     )
     expected = F.transform(F.lit(shares.tolist()), lambda share: share * F.col("degree"))
     gains = F.zip_with("counts", expected, lambda n, usual: F.when(n > 0, n - usual))
     label = F.array_position(gains, F.array_max(gains)).cast("int") - 1
-    return nodes.select(key, "counts", label.alias("label"))
+    return nodes.select(nodes.columns[0], "counts", label.alias("label"))
 
 
 def _links_between(nodes: DataFrame, seeds: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 A dimension is broadcast only when its size has been checked. Otherwise the join is shuffled, with
 the fact's hot keys split over many tasks. Adaptive execution does not do that by itself here: it
 leaves a join alone when one side is fresh from an aggregation, as most dimensions are.
+The number of tasks grows with the tables, so that each sorts a bounded share of them.
 
 Null keys match nothing.
 """
@@ -24,6 +25,7 @@ from reeltally.operators.skew import (
     piece_count,
     replicate,
     scatter,
+    task_count,
 )
 
 # Where a stream has no table like it to sample, each of its keys is cut into this many pieces.
@@ -45,17 +47,15 @@ def lookup(
     """
     if fits_broadcast(dim):
         return fact.join(F.broadcast(dim), on, how)
-    # Left to itself, Spark would still broadcast a table whose files are small.
-    dim = dim.hint("merge")
     sampled = fact if like is None else like
     if sampled.isStreaming:
         pieces = F.lit(STREAM_PIECES)
     else:
         hot = hot_keys(sampled, on) if hot is None else hot
         if not hot:
-            return fact.join(dim, on, how)
+            return _merge_join(fact, dim, [on], how)
         pieces = piece_count(F.col(on), hot)
-    return scatter(fact, pieces).join(replicate(dim, pieces), [on, SALT], how).drop(SALT)
+    return _merge_join(scatter(fact, pieces), replicate(dim, pieces), [on, SALT], how).drop(SALT)
 
 
 def join_lookup(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
@@ -105,3 +105,10 @@ def repeated_lookup(fact: DataFrame, on: str) -> Iterator[Callable[[DataFrame],
         yield join
     finally:
         placed.unpersist()
+
+
+def _merge_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if tasks := task_count(fact, dim):
+        fact, dim = fact.repartition(tasks, *keys), dim.repartition(tasks, *keys)
+    # Left to itself, Spark would still broadcast a table whose files are small.
+    return fact.join(dim.hint("merge"), keys, how)

@@ -17,6 +17,9 @@ SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 MIN_PARTITION_BYTES = 2**20
 
+# The stored bytes that one task sorts or groups. Narrow rows take tens of times that in memory.
+TASK_BYTES = 4 * 2**20
+
 # A broadcast table may take this many times the session's threshold once it is decoded.
 DECODED_FACTOR = 4
 MAX_REMEMBERED_SIZES = 1024
@@ -29,11 +32,14 @@ HotKeys = Mapping[object, int]
 
 _decoded_sizes: dict[tuple, int] = {}
 
+# Spark only guesses the size of these inputs, and gives the greatest long for an unknown one.
+_GUESSED_INPUTS = ("LogicalRDD", "InMemoryRelation")
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of all the stored data that ``df`` is computed from. This starts no job."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+    return sum(size for _, size in _inputs(df))
 
 
 def is_small(df: DataFrame) -> bool:
@@ -76,6 +82,26 @@ def partition_count(df: DataFrame) -> int:
     return min(needed, shuffle_partitions(spark))
 
 
+def tasks_filled(df: DataFrame) -> float:
+    """How many times ``TASK_BYTES`` the inputs of ``df`` hold, as far as their sizes are known."""
+    known = (n for kind, n in _inputs(df) if kind not in _GUESSED_INPUTS and n < _UNKNOWN_BYTES)
+    return sum(known) / TASK_BYTES
+
+
+def task_count(*tables: DataFrame) -> int | None:
+    """Enough tasks for each to take ``TASK_BYTES`` of the tables; ``None`` if one per core will do.
+
+    Spark's own choice stops at the session's number of partitions, and merges those by their
+    compressed size, so its tasks grow with the input.
+    """
+    if any(table.isStreaming for table in tables):
+        return None
+    spark, needed = tables[0].sparkSession, math.ceil(sum(map(tasks_filled, tables)))
+    if needed <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(needed, shuffle_partitions(spark))
+
+
 def measured(df: DataFrame, label: str) -> DataFrame:
     """The same rows, stored first unless they are known to be small.
 
@@ -92,7 +118,7 @@ def hot_keys(df: DataFrame, key: Column | str) -> HotKeys:
     """
     if is_small(df):
         return {}
-    slots = 2 * shuffle_partitions(df.sparkSession)
+    slots = 2 * (task_count(df) or shuffle_partitions(df.sparkSession))
     keys = df.select(key).toDF("key").sample(SAMPLE_FRACTION, seed=0)
     counts = keys.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("is_total"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(slots + 1).collect()
@@ -137,6 +163,32 @@ def gather(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     return scatter(df, piece_count(F.col(key), hot)).repartition(partitions, key, SALT)
 
 
+def divide(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition a large table into tasks of bounded size, by keys that have few rows each."""
+    tasks = task_count(df)
+    return df.repartition(tasks, *keys) if tasks else df
+
+
+def spread(df: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
+    """Like :func:`divide` for keys that may be hot, ahead of a grouping that includes them.
+
+    The grouping runs in place. If hot keys had to be split, it combines each task's rows first and
+    shuffles again. If ``df`` is costly to compute, name a table ``like`` it to sample instead.
+    """
+    if not task_count(df):
+        return df
+    key = F.xxhash64(*keys)
+    if hot := hot_keys(df if like is None else like, key):
+        return divide(scatter(df, piece_count(key, hot)), *keys, SALT).drop(SALT)
+    return divide(df, *keys)
+
+
+def _inputs(df: DataFrame) -> list[tuple[str, int]]:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = map(leaves.apply, range(leaves.size()))
+    return [(leaf.nodeName(), int(str(leaf.computeStats().sizeInBytes()))) for leaf in inputs]
+
+
 def _broadcast_threshold(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

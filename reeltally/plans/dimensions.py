@@ -12,7 +12,7 @@ from reeltally.functions.tags import tag_set
 from reeltally.operators.aggregates import dedupe_last
 from reeltally.operators.filters import filter_any_tag, filter_equals
 from reeltally.operators.joins import join_semi, lookup
-from reeltally.operators.skew import is_small, measured
+from reeltally.operators.skew import is_small, measured, spread
 
 GENDERS = ("M", "F")
 LOWEST_SCORE = 1.0
@@ -71,7 +71,7 @@ def identified(ratings: DataFrame) -> DataFrame:
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """The distinct pairs of a user and a movie that they rated."""
-    return identified(ratings).select("user_id", "movie_id").distinct()
+    return spread(identified(ratings).select("user_id", "movie_id"), "user_id").distinct()
 
 
 @dataclass(frozen=True)
