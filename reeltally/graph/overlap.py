@@ -19,13 +19,22 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.graph.tile import NEIGHBOR_SCHEMA, SLICE_PRODUCTS, Measure, best_in_tile, jaccard
+from reeltally.graph.tile import (
+    NEIGHBOR_SCHEMA,
+    PARCEL_SCHEMA,
+    SLICE_PRODUCTS,
+    Measure,
+    best_in_tile,
+    jaccard,
+    link_parcels,
+    movie_parcels,
+)
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import first_k_per_group
-from reeltally.operators.skew import HotKeys, hot_keys, partition_count
+from reeltally.operators.skew import HotKeys, divide, hot_keys, partition_count, task_count
 from reeltally.plans.dimensions import rated_pairs
-from reeltally.session import run_together, shuffle_partitions
+from reeltally.session import run_together
 from reeltally.sources.scratch import materialize
 
 # The links that a tile should hold, and the products that it should work out, at most.
@@ -54,22 +63,21 @@ def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: Measure)
         .where(F.col("size") >= min_shared)
     )
     movies = materialize(movies, "audiences")
-    sized = lookup(links, movies, "movie_id")
     is_blockbuster = F.col("size") > TILE_LINKS // 2
-    unflagged = ~F.col("user_id").isin(flagged)
+    # A tile also holds k neighbors for each movie of its blocks.
+    n_blocks = max(n_blocks, math.ceil(k * movies.count() / TILE_LINKS))
+    unflagged = links.where(~F.col("user_id").isin(flagged))
     hot_users = hot_keys(links, "user_id")
-    tiles = _tiles(sized.where(unflagged & ~is_blockbuster), n_blocks, hot_users)
 
-    # Tiles are few and costly, so they are dealt out in turn rather than hashed or packed by size.
-    n_tasks = min(math.comb(n_blocks + 1, 2), 4 * shuffle_partitions(links.sparkSession))
+    # Each tile has a task to itself, which therefore never holds more than one.
     candidates = (
-        tiles.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "tile")
+        _tiles(unflagged, movies.where(~is_blockbuster), n_blocks, hot_users)
+        .repartitionById(math.comb(n_blocks + 1, 2), "tile")
+        .groupBy("tile")
         .applyInArrow(lambda rows: best_in_tile(rows, k, min_shared, measure), NEIGHBOR_SCHEMA)
     )
     if not movies.where(is_blockbuster).isEmpty():
-        overlaps = _blockbuster_overlaps(sized, is_blockbuster, hot_users, measure)
+        overlaps = _blockbuster_overlaps(links, movies, is_blockbuster, hot_users, measure)
         candidates = candidates.unionByName(overlaps.where(F.col("n_shared") >= min_shared))
     best = first_k_per_group(candidates, ["movie_id"], [F.desc("similarity"), "other_id"], k)
     return best.select("movie_id", "position", "other_id", "n_shared", "similarity")
@@ -95,41 +103,57 @@ def _divide_work(links: DataFrame, max_flagged: int) -> tuple[list[int], int]:
     return [user.user_id for user in busiest], math.ceil(max(1, for_memory, for_time, for_cores))
 
 
-def _tiles(links: DataFrame, n_blocks: int, hot_users: HotKeys) -> DataFrame:
-    """Each user's movies per block, once for every tile in which they meet others of that user.
+def _tiles(links: DataFrame, movies: DataFrame, n_blocks: int, hot_users: HotKeys) -> DataFrame:
+    """The parcels of each ``tile``: its movies, and the links that meet others of their user there.
 
-    A hot user's blocks stay apart, and each goes to all of its tiles without asking the others.
+    Users are hashed to senders, which pack their links. A hot user is a sender of their own, and
+    their blocks are packed by different tasks.
     """
-    is_hot = F.col("user_id").isin(list(hot_users))
-    own_blocks = F.collect_list("block").over(Window.partitionBy("user_id", "apart"))
-    all_blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    low, high = F.least("block", "other"), F.greatest("block", "other").cast("bigint")
-    return (
-        links.withColumn("block", F.pmod(F.hash("movie_id"), n_blocks))
-        .withColumn("apart", F.when(is_hot, F.col("block")).otherwise(-1))
-        .repartition(partition_count(links), "user_id", "apart")
-        .groupBy("user_id", "apart", "block")
-        .agg(F.collect_list(F.struct("movie_id", "size", "flags")).alias("movies"))
-        .withColumn("blocks", F.when(is_hot, all_blocks).otherwise(own_blocks))
-        .withColumn("other", F.explode("blocks"))
-        .where((F.col("other") != F.col("block")) | (F.size("movies") > 1))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .select("tile", "block", "other", "user_id", "movies")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    movies = divide(movies.withColumn("block", F.pmod(F.hash("movie_id"), n_blocks)), "block")
+    movies = materialize(movies.withColumn("place", place), "blocks")
+    listed = movies.groupBy("block").applyInArrow(
+        lambda rows: movie_parcels(rows, n_blocks), PARCEL_SCHEMA
+    )
+
+    n_senders = task_count(links) or partition_count(links)
+    sender = F.pmod(F.hash("user_id"), n_senders)
+    if hot_users:
+        number = F.array_position(F.lit(list(hot_users)), F.col("user_id")).cast("int")
+        sender = F.when(number > 0, -number).otherwise(sender)
+    apart = F.when(F.col("sender") < 0, F.col("block")).otherwise(0)
+    packed = (
+        lookup(links, movies.select("movie_id", "block", "place"), "movie_id")
+        .select("user_id", "block", "place", sender.alias("sender"))
+        .withColumn("task", F.pmod(F.col("sender") + apart, n_senders))
+        .repartitionById(n_senders, "task")
+        .groupBy("task", "sender")
+        .applyInArrow(lambda rows: link_parcels(rows, n_blocks), PARCEL_SCHEMA)
     )
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return listed.union(packed).withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
 
 
 def _blockbuster_overlaps(
-    links: DataFrame, is_blockbuster: Column, hot_users: HotKeys, measure: Measure
+    links: DataFrame,
+    movies: DataFrame,
+    is_blockbuster: Column,
+    hot_users: HotKeys,
+    measure: Measure,
 ) -> DataFrame:
     """The overlap of each blockbuster with each other movie, once in either direction."""
-    viewers = links.where(is_blockbuster).select(
-        "user_id", F.col("movie_id").alias("other_id"), F.col("size").alias("other_size")
+    # There is at most one blockbuster for every half tile of links.
+    blockbusters = F.broadcast(
+        movies.where(is_blockbuster).select("movie_id", "size").toDF("other_id", "other_size")
     )
-    met = lookup(links, viewers, "user_id", hot=hot_users)
+    viewers = links.select("user_id", F.col("movie_id").alias("other_id"))
+    met = lookup(links, viewers.join(blockbusters, "other_id", "semi"), "user_id", hot=hot_users)
+    counted = count_by(met, ["movie_id", "other_id"], "n_shared")
     there = F.struct("movie_id", "other_id")
     back = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
     return (
-        count_by(met, ["movie_id", "size", "other_id", "other_size"], "n_shared")
+        lookup(counted, movies, "movie_id", hot={})
+        .join(blockbusters, "other_id")
         .where(F.col("movie_id") != F.col("other_id"))
         .select(
             F.inline(F.when(is_blockbuster, F.array(there)).otherwise(F.array(there, back))),

@@ -1,4 +1,9 @@
-"""The task that multiplies one tile of the movie-by-movie overlap matrix."""
+"""The tasks that fill and multiply the tiles of the movie-by-movie overlap matrix.
+
+A tile receives packed parcels. One per block, without a ``sender``, lists the block's movies. The
+others hold links, each as its movie's place in that list and a bit that marks a user's first. A
+sender's two parcels for a tile have the same users in the same order, so no user id travels.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reeltally.operators.packed import pack, unpack
 from reeltally.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -19,6 +25,8 @@ Numbers = TypeVar("Numbers")
 Measure = Callable[[Numbers, Numbers, Numbers], Numbers]
 
 NEIGHBOR_SCHEMA = "movie_id bigint, other_id bigint, n_shared bigint, similarity double"
+PARCEL_SCHEMA = "block int, other int, sender int, data binary"
+_PARCEL = pa.schema({"block": "int32", "other": "int32", "sender": "int32", "data": "binary"})
 
 # A task works through its tile in slices of about this many products, which bounds its memory.
 SLICE_PRODUCTS = 250_000
@@ -70,10 +78,49 @@ class _Leaders:
         return [column[order[place < self.k]] for column in (movie_id, other_id, shared, score)]
 
 
+def movie_parcels(movies: pa.Table, n_blocks: int) -> pa.Table:
+    """The list of one block's movies, for each of its tiles."""
+    movies, block = movies.sort_by("place"), movies["block"][0].as_py()
+    columns = [movies[name].to_numpy() for name in ("movie_id", "size", "flags")]
+    data = pack(np.array(columns, np.int64).view(np.uint64))
+    return _parcels([(block, other, None, data) for other in range(n_blocks)])
+
+
+def link_parcels(links: pa.Table, n_blocks: int) -> pa.Table:
+    """One sender's links, for each tile in which they meet others of the same user.
+
+    A negative sender is one user with further blocks elsewhere, so each goes to all of its tiles.
+    """
+    sender, links = links["sender"][0].as_py(), links.select(["block", "user_id", "place"])
+    links = links.sort_by([(name, "ascending") for name in links.column_names])
+    blocks, user_ids, places = (column.to_numpy() for column in links)
+    users = np.unique(user_ids, return_inverse=True)[1]
+    opens = np.append(True, (np.diff(blocks) != 0) | (np.diff(users) != 0))
+    codes, borders = 2 * places + opens, np.searchsorted(blocks, np.arange(n_blocks + 1))
+    has_company = ~(opens & np.append(opens[1:], True))
+
+    parcels = []
+    for other in range(n_blocks):
+        own = slice(*borders[other : other + 2])
+        in_other = np.full(users.max() + 1, sender < 0)
+        in_other[users[own]] = True
+        meets = in_other[users]
+        meets[own] = has_company[own]
+        sent = np.flatnonzero(meets)
+        parts = enumerate(np.split(codes[sent], np.searchsorted(sent, borders[1:-1])))
+        parcels += [(block, other, sender, pack(part)) for block, part in parts if len(part)]
+    return _parcels(parcels)
+
+
 def best_in_tile(tile: pa.Table, k: int, min_shared: int, measure: Measure) -> pa.Table:
     """For each movie of the tile's two blocks, its ``k`` best neighbors in the other one."""
     numbers = {tile["block"][0].as_py(), tile["other"][0].as_py()}
-    blocks = [_block(tile, number) for number in numbers]
+    sides = [tile.filter(pc.field("block") == number).sort_by("sender") for number in numbers]
+    senders = np.intersect1d(*(side["sender"].drop_null() for side in (sides[0], sides[-1])))
+    names = ["movie_id", "other_id", "n_shared", "similarity"]
+    if not len(senders):
+        return pa.table([*np.empty((3, 0), np.int64), np.empty(0)], names=names)
+    blocks = [_block(side, senders) for side in sides]
     leaders = [_Leaders(block.ids, k) for block in blocks]
     a, b = blocks[0], blocks[-1]
     for in_a, in_b, shared in _overlaps(a, b):
@@ -83,20 +130,18 @@ def best_in_tile(tile: pa.Table, k: int, min_shared: int, measure: Measure) -> p
         score = measure(shared, a.sizes[in_a], b.sizes[in_b])
         leaders[0].offer(in_a, b.ids[in_b], shared, score)
         leaders[-1].offer(in_b, a.ids[in_a], shared, score)
-    names = ["movie_id", "other_id", "n_shared", "similarity"]
     return pa.concat_tables(pa.table(side.best(), names=names) for side in leaders)
 
 
-def _block(tile: pa.Table, block: int) -> _Block:
-    rows = tile.filter(pc.field("block") == block).sort_by("user_id")
-    links = pc.list_flatten(rows["movies"])
-    movie, size, flags = (field.to_numpy() for field in links.flatten())
-    ids, first, link_movie = np.unique(movie, return_index=True, return_inverse=True)
-    lengths = pc.list_value_length(rows["movies"]).to_numpy()
-    link_user = np.repeat(rows["user_id"].to_numpy(), lengths)
-    row_start = np.repeat(np.arange(len(rows)) * len(ids), lengths)
-    link_movie = np.sort(row_start + link_movie) - row_start
-    return _Block(ids, size[first], flags[first], link_user, link_movie)
+def _parcels(rows: list[tuple]) -> pa.Table:
+    return pa.table(list(zip(*rows)), schema=_PARCEL) if rows else _PARCEL.empty_table()
+
+
+def _block(parcels: pa.Table, senders: np.ndarray) -> _Block:
+    (movies,) = parcels.filter(pc.field("sender").is_null())["data"].to_pylist()
+    links = parcels.filter(pc.field("sender").isin(senders))["data"].to_pylist()
+    codes = np.concatenate([unpack(data) for data in links], dtype=np.int64)
+    return _Block(*unpack(movies).astype(np.int64).reshape(3, -1), np.cumsum(codes & 1), codes >> 1)
 
 
 def _overlaps(a: _Block, b: _Block) -> Iterator[tuple[np.ndarray, ...]]:

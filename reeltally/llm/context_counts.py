@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from reeltally.llm.context_mixing import Seen, WordCode
 from reeltally.llm.words import borders, mix, opens_run, release_memory, sliced
+from reeltally.operators.packed import pack, unpack
 from reeltally.sources.scratch import materialize
 
 # Rows go ``to`` a shard or a block. What it owns has a negative ``sender``, and so comes first.
@@ -111,7 +112,7 @@ class ContextCounter:
         for _, docs, answers in _blocks(batches):
             symbols, contexts = self.spell(docs["text"])
             _, keys, which = self._distinct(symbols, contexts)
-            counts = np.concatenate([_unpack(answer) for answer in answers], dtype=np.int64)
+            counts = np.concatenate([unpack(answer) for answer in answers], dtype=np.int64)
             yield docs, symbols, contexts, Paths(counts, _path_borders(self.code, keys)[which])
 
     def _distinct(self, symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -140,10 +141,10 @@ class ContextCounter:
             stored, tally = [np.empty((2, 0), np.uint64)], None
             for _, block, _, data in rows:
                 if block < 0:
-                    stored.append(_unpack(data).reshape(2, -1))
+                    stored.append(unpack(data).reshape(2, -1))
                 else:
                     tally = tally or Tally(self.code, *np.hstack(stored))
-                    yield _mail([block], shard, [tally.paths(_unpack(data).astype(np.uint64))])
+                    yield _mail([block], shard, [tally.paths(unpack(data).astype(np.uint64))])
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +168,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, rows in _by_addressee(batches):
         held, waiting = [np.empty((2, 0), np.uint64)], 0
         for *_, data in rows:
-            held.append(_unpack(data).reshape(2, -1))
+            held.append(unpack(data).reshape(2, -1))
             waiting += held[-1].size
             if waiting > 4 * held[0].size:
                 held, waiting = [_summed(held)], 0
@@ -190,7 +191,7 @@ def _path_borders(code: WordCode, keys: np.ndarray) -> np.ndarray:
 
 def _mail(addressees: list[int], sender: int, parts: list[np.ndarray]) -> pa.RecordBatch:
     n = len(parts)
-    return pa.record_batch([addressees, [sender] * n, [None] * n, [*map(_pack, parts)]], _MAIL)
+    return pa.record_batch([addressees, [sender] * n, [None] * n, [*map(pack, parts)]], _MAIL)
 
 
 def _deliver(mail: DataFrame) -> DataFrame:
@@ -199,16 +200,3 @@ def _deliver(mail: DataFrame) -> DataFrame:
 
 def _by_addressee(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
     return groupby((row for batch in batches for row in zip(*batch.to_pydict().values())), _TO)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers from 0 up, with the bytes of equal significance side by side."""
-    values = values.ravel().astype(np.min_scalar_type(values.max()))
-    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-    header = bytes([values.itemsize]) + len(planes).to_bytes(7)
-    return header + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[1:8]), "zstd"), np.uint8)
-    return np.stack(planes.reshape(data[0], -1), axis=1).ravel().view(f"u{data[0]}")

@@ -9,12 +9,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.graph import blocks, communities
+from reeltally.graph import blocks, communities, overlap
 from reeltally.operators import skew
+from reeltally.registry import all_queries, plain_sql
 from reeltally.session import settings, shuffle_partitions
 from reeltally.sources.tables import read_table
-from tests.support import assert_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 
+QUERIES = all_queries()
 N_USERS, N_MOVIES, N_RATINGS = 3000, 200, 40_000
 
 
@@ -96,3 +98,14 @@ def test_steps_along_blocks_equal_plain_joins(spark, even_dir, as_if_large, user
 def test_a_table_of_unknown_size_is_left_to_the_session(spark, many_tasks):
     rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "key bigint")
     assert skew.task_count(rows) is None
+
+
+def test_each_tile_has_a_task_and_its_links_travel_packed(spark, even_dir, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_LINKS", N_RATINGS // 5)
+    query = QUERIES["similar_movies"]
+    with stages_run(spark) as stages:
+        result = query(spark, even_dir).toArrow()
+    assert_matches_sql(result, even_dir, plain_sql(query))
+    tiles = max(stages, key=lambda stage: stage.numCompleteTasks())
+    assert tiles.numTasks() > 4 * shuffle_partitions(spark)
+    assert tiles.shuffleReadBytes() < 20 * N_RATINGS
