@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.aggregates import having_between, sum_count_avg
 from reeltally.operators.joins import join_inner, join_star
 from reeltally.operators.ranking import bottom_k, number_rows, sort_by_measure
+from reeltally.operators.skew import spread
 from reeltally.plans.dimensions import (
     GENDERS,
     Band,
@@ -55,7 +56,8 @@ def youngest_audiences(
 ) -> DataFrame:
     """The ``k`` movies whose distinct raters of known age are youngest on average."""
     ages = current_users(users).where(F.col("age").isNotNull()).select("user_id", "age")
-    raters = join_inner(identified(ratings).select("user_id", "movie_id"), ages, "user_id")
+    pairs = identified(ratings).select("user_id", "movie_id")
+    raters = spread(join_inner(pairs, ages, "user_id"), "user_id", like=pairs)
     audiences = (
         sum_count_avg(raters.distinct(), ["movie_id"], "age", "n_raters")
         .where(F.col("n_raters") >= min_raters)

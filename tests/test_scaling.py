@@ -19,6 +19,10 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 QUERIES = all_queries()
 N_USERS, N_MOVIES, N_RATINGS = 3000, 200, 40_000
 
+DIVIDED = [
+    "youngest_audiences",
+]
+
 
 @pytest.fixture(scope="module")
 def even_dir(tmp_path_factory):
@@ -45,11 +49,11 @@ def even_dir(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark, even_dir, as_if_large, monkeypatch):
-    """Let the ratings fill more tasks than the session has cores or partitions; their number."""
-    tasks = 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    """Let even the bare links fill more tasks than the session has cores or partitions."""
+    tasks = 5 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     size = skew.input_bytes(read_table(spark, even_dir, "ratings"))
     monkeypatch.setattr(skew, "TASK_BYTES", size // tasks)
-    return tasks
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.1)
 
 
 @contextmanager
@@ -109,3 +113,22 @@ def test_each_tile_has_a_task_and_its_links_travel_packed(spark, even_dir, monke
     tiles = max(stages, key=lambda stage: stage.numCompleteTasks())
     assert tiles.numTasks() > 4 * shuffle_partitions(spark)
     assert tiles.shuffleReadBytes() < 20 * N_RATINGS
+
+
+@pytest.mark.parametrize("name", DIVIDED)
+def test_large_shuffles_feed_as_many_tasks_as_the_input_fills(spark, even_dir, many_tasks, name):
+    with stages_run(spark) as stages:
+        result = QUERIES[name](spark, even_dir).toArrow()
+    assert result.num_rows > 0
+    if sql := plain_sql(QUERIES[name]):
+        assert_matches_sql(result, even_dir, sql)
+    large = [stage for stage in stages if stage.shuffleReadRecords() > 0.75 * N_RATINGS]
+    assert min(stage.numTasks() for stage in large) > shuffle_partitions(spark)
+
+
+def test_spreading_splits_a_hot_key_and_keeps_the_totals(spark, even_dir, many_tasks):
+    rows = read_table(spark, even_dir, "ratings").selectExpr("if(ts % 2 = 0, NULL, user_id) AS key")
+    parts = skew.spread(rows, "key")
+    assert_rows(parts.groupBy("key").count(), rows_of(rows.groupBy("key").count()))
+    sizes = parts.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(size for _, size in sizes.collect()) < N_RATINGS / 2
