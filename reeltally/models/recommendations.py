@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.graph.communities import label_movies
 from reeltally.graph.overlap import nearest_movies
 from reeltally.graph.tile import shared_users
 from reeltally.operators.aggregates import count_by
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import join_semi, lookup
 from reeltally.operators.ranking import Order, first_k_per_group, number_rows, sort_by_measure
-from reeltally.operators.skew import SALT, HotKeys, hot_keys, partition_count, piece_count
+from reeltally.operators.skew import (
+    SALT,
+    HotKeys,
+    divide,
+    hot_keys,
+    partition_count,
+    piece_count,
+    spread,
+    task_count,
+)
 from reeltally.plans.dimensions import identified, is_liking, rated_pairs
 from reeltally.sources.scratch import materialize
 
@@ -40,8 +49,10 @@ def also_liked(
     pairs = materialize(pairs, "pairs")
     likes = pairs.where("likes").select(PAIR)
     nearest = nearest_movies(likes, neighbors, min_shared, shared_users)
-    weighted = nearest.withColumnRenamed("n_shared", "weight")
-    return _best_unseen(likes, weighted, pairs, k)
+    offer = F.struct(F.col("other_id").alias("movie_id"), F.col("n_shared").alias("weight"))
+    lists = nearest.groupBy("movie_id").agg(F.collect_list(offer).alias("offers"))
+    offered = lookup(likes, materialize(lists, "neighbors"), "movie_id").select("user_id", "offers")
+    return _best_unseen(offered, F.sum("weight"), pairs, k)
 
 
 def recommend_movies(ratings: DataFrame, k: int = 10, min_raters: int = 3) -> DataFrame:
@@ -58,36 +69,44 @@ def recommend_movies(ratings: DataFrame, k: int = 10, min_raters: int = 3) -> Da
     # Whole numbers add up to the same in any order, so the lists are repeatable.
     telling = F.ceil(_POINTS_PER_RATING * (1 - F.col("n_raters") / (users.count() + 1)))
     labelled = movies.join(label_movies(links), "movie_id").withColumn("telling", telling)
-    offers = _community_offers(links, materialize(labelled, "labelled"), k, min_raters)
-    personal = materialize(_first_k(offers.join(links, PAIR, "left_anti"), k), "lists")
+    offered = _community_offers(links, materialize(labelled, "labelled"), k, min_raters)
+    score = F.max(F.col("taste") * F.col("weight"))
+    personal = materialize(_best_unseen(offered, score, links, k), "lists")
 
     short = users.join(personal.where(F.col("position") == k), "user_id", "left_anti")
     short = short.select("user_id", (F.col("n_seen") + k).alias("depth"))
-    taken = links.unionByName(personal.select(PAIR))
-    popular = _chart_for(materialize(short, "short-lists"), movies).join(taken, PAIR, "left_anti")
+    if (short := materialize(short, "short-lists")).isEmpty():
+        return personal.drop("score")
+    taken = join_semi(links.unionByName(personal.select(PAIR)), short, "user_id")
+    popular = _chart_for(short, movies).join(taken, PAIR, "left_anti")
     offers = personal.drop("position").unionByName(popular)
     return _first_k(offers, k).drop("score")
 
 
 def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: int) -> DataFrame:
-    """From each of a user's communities and from all movies, enough leaders for ``k`` to be new."""
+    """From each of a user's communities and from all movies, enough leaders for ``k`` to be new.
+
+    A row is a page of ``offers``, weighted by their raters, and the user's ``taste`` for them.
+    """
     labels = F.array(F.col("label").cast("string"), F.lit(_ALL_MOVIES))
-    movies = movies.withColumn("label", F.explode(labels))
-    popular = movies.where(F.col("n_raters") >= min_raters)
+    members = movies.withColumn("label", F.explode(labels))
+    popular = members.where(F.col("n_raters") >= min_raters)
     charts = number_rows(popular.orderBy("label", F.desc("n_raters"), "movie_id"))
     ends = F.min("position").alias("first"), F.max("position").alias("last")
     volume = F.sum(F.col("n_raters") * F.col("telling")).alias("volume")
-    volumes = movies.groupBy("label").agg(volume)
+    volumes = members.groupBy("label").agg(volume)
     prior = PRIOR_RATINGS * _POINTS_PER_RATING / (volumes.agg(F.max("volume")).first()[0] or 1)
     spans = materialize(charts.groupBy("label").agg(*ends).join(volumes, "label"), "spans")
 
     # The charts lie end to end, and a page is named by the position at which it starts.
     page = F.col("position") - (F.col("position") - F.col("first")) % CHART_PAGE
-    entries = F.collect_list(F.struct("movie_id", "n_raters")).alias("entries")
+    offer = F.struct("movie_id", F.col("n_raters").alias("weight"))
+    entries = F.collect_list(offer).alias("offers")
     pages = lookup(charts, spans, "label").groupBy(page.alias("page")).agg(entries)
 
     tastes = (
-        lookup(links, movies, "movie_id")
+        spread(lookup(links, movies, "movie_id"), "user_id", like=links)
+        .withColumn("label", F.explode(labels))
         .groupBy("user_id", "label")
         .agg(F.count("*").alias("n_seen"), F.sum("telling").alias("points"))
         .transform(materialize, "tastes")
@@ -97,42 +116,44 @@ def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: i
     deepest = F.least(F.col("first") + F.col("n_seen") + k - 1, "last")
     needed = F.explode(F.sequence("first", deepest, F.lit(CHART_PAGE))).alias("page")
     wanted = tastes.select("user_id", (own + prior).alias("taste"), needed)
-    offers = lookup(wanted, pages, "page").select("user_id", "taste", F.inline("entries"))
-    return offers.groupBy(PAIR).agg(F.max(F.col("taste") * F.col("n_raters")).alias("score"))
+    return lookup(wanted, pages, "page").select("user_id", "taste", "offers")
 
 
-def _best_unseen(links: DataFrame, nearest: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` unseen movies with the most ``weight`` from their linked movies.
+def _best_unseen(offered: DataFrame, score: Column, seen: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best unseen movies, by a ``score`` that aggregates a movie's offers.
 
-    Offers are shuffled as one list per link, and only unpacked in the task that adds them up.
+    ``offers`` are shuffled as lists, and only unpacked in the task that scores and ranks them.
     """
-    offer = F.struct(F.col("other_id").alias("movie_id"), "weight")
-    lists = nearest.groupBy("movie_id").agg(F.collect_list(offer).alias("offers"))
-    offered = lookup(links, materialize(lists, "neighbors"), "movie_id").select("user_id", "offers")
-
     # A seen movie rides along as an offer without weight, which saves joining the summed offers.
     veto = F.struct("movie_id", F.lit(None).cast("bigint").alias("weight"))
-    offered = offered.union(seen.select("user_id", F.array(veto)))
+    vetoes = seen.select("user_id", F.array(veto).alias("offers"))
+    hot_users = hot_keys(seen, "user_id")
+    keys = ["user_id", SALT] if hot_users else ["user_id"]
 
     scores = (
-        _by_user(offered, hot_keys(seen, "user_id"))
-        .select("user_id", SALT, F.inline("offers"))
-        .groupBy("user_id", SALT, "movie_id")
-        .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
+        _by_user(offered.unionByName(vetoes, allowMissingColumns=True), hot_users)
+        .select("*", F.inline("offers"))
+        .groupBy(*keys, "movie_id")
+        .agg(score.alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
         .where(~F.col("seen"))
     )
-    return _first_k(first_k_per_group(scores, ["user_id", SALT], _best_first(), k), k)
+    if hot_users:
+        scores = divide(first_k_per_group(scores, keys, _best_first(), k), "user_id")
+    return _first_k(scores, k)
 
 
 def _by_user(offered: DataFrame, hot_users: HotKeys) -> DataFrame:
     """Partition lists of offers by user. A hot user's lists are taken apart and split by movie."""
+    tasks = 4 * (task_count(offered) or partition_count(offered))
+    if not hot_users:
+        return offered.repartition(tasks, "user_id")
     pieces = piece_count(F.col("user_id"), hot_users)
     singly = F.transform("offers", lambda offer: F.array(offer))
     lists = F.explode(F.when(pieces > 1, singly).otherwise(F.array("offers")))
     return (
-        offered.select("user_id", lists.alias("offers"))
+        offered.withColumn("offers", lists)
         .withColumn(SALT, F.pmod(F.hash(F.col("offers")[0]["movie_id"]), pieces))
-        .repartition(4 * partition_count(offered), "user_id", SALT)
+        .repartition(tasks, "user_id", SALT)
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.graph import blocks, communities, overlap
+from reeltally.models import recommendations
 from reeltally.operators import skew
 from reeltally.registry import all_queries, plain_sql
 from reeltally.session import settings, shuffle_partitions
@@ -132,3 +133,11 @@ def test_spreading_splits_a_hot_key_and_keeps_the_totals(spark, even_dir, many_t
     assert_rows(parts.groupBy("key").count(), rows_of(rows.groupBy("key").count()))
     sizes = parts.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(size for _, size in sizes.collect()) < N_RATINGS / 2
+
+
+def test_offers_are_shuffled_as_pages(spark, even_dir, as_if_large, monkeypatch):
+    labels = spark.range(N_MOVIES).selectExpr("id AS movie_id", "id % 4 AS label")
+    monkeypatch.setattr(recommendations, "label_movies", lambda links: labels)
+    with stages_run(spark) as stages:
+        assert QUERIES["recommend_movies"](spark, even_dir).toArrow().num_rows == 10 * N_USERS
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * N_RATINGS
