@@ -45,7 +45,8 @@ def also_liked(
     A movie's ``score`` adds up the fans that it shares with each of the user's liked movies that
     has it among its nearest ``neighbors``.
     """
-    pairs = identified(ratings).groupBy(PAIR).agg(F.bool_or(is_liking("rating")).alias("likes"))
+    votes = identified(ratings).select(*PAIR, is_liking("rating").alias("likes"))
+    pairs = spread(votes, "user_id").groupBy(PAIR).agg(F.bool_or("likes").alias("likes"))
     pairs = materialize(pairs, "pairs")
     likes = pairs.where("likes").select(PAIR)
     nearest = nearest_movies(likes, neighbors, min_shared, shared_users)
