@@ -23,6 +23,7 @@ N_USERS, N_MOVIES, N_RATINGS = 3000, 200, 40_000
 DIVIDED = [
     "youngest_audiences",
     "also_liked_recommendations",
+    "user_favorite_genres",
 ]
 
 
