@@ -24,6 +24,7 @@ DIVIDED = [
     "youngest_audiences",
     "also_liked_recommendations",
     "user_favorite_genres",
+    "audience_genre_cube",
 ]
 
 
