@@ -25,6 +25,7 @@ DIVIDED = [
     "also_liked_recommendations",
     "user_favorite_genres",
     "audience_genre_cube",
+    "genres_per_user",
 ]
 
 
