@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import number_rows
+from reeltally.operators.skew import task_count
 from reeltally.plans.genres import genre_points
 from reeltally.session import run_together
 from reeltally.sources.scratch import materialize, scratch_output
@@ -51,9 +52,12 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame, min_points: int) -> Da
     points = materialize(genre_points(ratings, movies), "points")
     genres = number_rows(points.select("genre").distinct().orderBy("genre"))
     entry = F.struct((F.col("position") - 1).cast("int").alias("dimension"), "n_ratings")
+    numbered = lookup(points, genres, "genre")
+    # Stored points compress too well for their size to tell how many tasks they need.
+    if tasks := task_count(ratings):
+        numbered = numbered.repartition(tasks, "user_id")
     users = (
-        lookup(points, genres, "genre")
-        .groupBy("user_id")
+        numbered.groupBy("user_id")
         .agg(F.sum("n_ratings").alias("n_points"), F.sort_array(F.collect_list(entry)).alias("own"))
         .where(F.col("n_points") >= min_points)
     )

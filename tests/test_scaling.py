@@ -26,6 +26,7 @@ DIVIDED = [
     "user_favorite_genres",
     "audience_genre_cube",
     "genres_per_user",
+    "taste_segments",
 ]
 
 
