@@ -28,6 +28,7 @@ DIVIDED = [
     "genres_per_user",
     "taste_segments",
     "top_raters_per_genre",
+    "suggest_genres",
 ]
 
 
