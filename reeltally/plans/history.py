@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.times import SECONDS_PER_DAY, is_usable_time, month_start, utc_date
 from reeltally.operators.aggregates import sum_count_avg
 from reeltally.operators.sequences import with_neighbors
-from reeltally.operators.skew import hot_keys
+from reeltally.operators.skew import divide, hot_keys, task_count
 from reeltally.plans.dimensions import Band, identified
 
 
@@ -25,7 +25,8 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
         day = F.when(F.xxhash64(*pair).isin(*hot), F.floor(F.col("ts") / SECONDS_PER_DAY))
     else:
         # With no pair to split, one shuffle serves the grouping and both windows.
-        day, timed = None, timed.repartition(*pair)
+        day = None
+        timed = divide(timed, *pair) if task_count(timed) else timed.repartition(*pair)
 
     standing = timed.groupBy(*pair, "ts").agg(F.max("rating").alias("rating"))
     changes = (

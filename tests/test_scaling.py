@@ -29,6 +29,7 @@ DIVIDED = [
     "taste_segments",
     "top_raters_per_genre",
     "suggest_genres",
+    "rating_revisions",
 ]
 
 
