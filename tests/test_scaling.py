@@ -31,6 +31,7 @@ DIVIDED = [
     "suggest_genres",
     "rating_revisions",
     "rating_band_by_audience",
+    "band_entries_and_exits",
 ]
 
 
