@@ -34,6 +34,7 @@ DIVIDED = [
     "band_entries_and_exits",
     "all_reports_resumable",
     "movies_in_rating_band",
+    "refresh_movie_totals",
 ]
 
 
