@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import repeated_lookup
+from reeltally.graph.blocks import BLOCK, link_blocks
 from reeltally.sources.scratch import RollingScratch
 
 # The values are written out after this many steps, which bounds the plan and what a failure costs.
@@ -31,21 +31,17 @@ def alternate(
     """
     key, written = values.columns[0], values
     latest, scratch = {key: values}, RollingScratch(links.sparkSession, "values")
-    with (
-        repeated_lookup(links, "user_id") as by_user,
-        repeated_lookup(links, "movie_id") as by_movie,
-    ):
+    with link_blocks(links) as blocks:
         for step in count(1):
             if steps is not None and step > steps:
                 return latest
-            join, key = (by_user, "movie_id") if key == "user_id" else (by_movie, "user_id")
-            values = join(values).groupBy(key).agg(*update)
+            values = blocks.step(values, update)
             if step % STEPS_PER_WRITE == 0 or (steps is not None and step >= steps - 1):
-                values = scratch.materialize(values)
+                values = scratch.materialize(values.drop(BLOCK))
                 if steps is None and _change(written, values) < tolerance:
                     steps = step + 1
                 written = values
-            latest[key] = values
+            latest[values.columns[0]] = values.drop(BLOCK)
 
 
 def _change(before: DataFrame, after: DataFrame) -> float:

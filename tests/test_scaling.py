@@ -154,3 +154,10 @@ def test_offers_are_shuffled_as_pages(spark, even_dir, as_if_large, monkeypatch)
     with stages_run(spark) as stages:
         assert QUERIES["recommend_movies"](spark, even_dir).toArrow().num_rows == 10 * N_USERS
     assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * N_RATINGS
+
+
+def test_fitting_biases_shuffles_the_ratings_only_once(spark, even_dir, as_if_large):
+    with stages_run(spark) as stages:
+        result = QUERIES["user_movie_biases"](spark, even_dir).toArrow()
+    assert result.num_rows == N_USERS + N_MOVIES
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * N_RATINGS
