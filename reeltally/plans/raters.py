@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.times import is_usable_time, month_number, month_start, utc_date
 from reeltally.operators.aggregates import count_by, having_count_above, sum_count_avg
 from reeltally.operators.joins import join_lookup, join_star
-from reeltally.operators.skew import measured
+from reeltally.operators.skew import measured, spread
 from reeltally.plans.dimensions import current_users, identified, on_scale
 
 
@@ -22,7 +22,7 @@ def ratings_with_raters(ratings: DataFrame, users: DataFrame) -> DataFrame:
 def rater_activity(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per rater: age, gender, the number of their rows and of the distinct movies in them."""
     activity = (
-        ratings.where(F.col("user_id").isNotNull())
+        spread(ratings.where(F.col("user_id").isNotNull()), "user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), F.count_distinct("movie_id").alias("n_movies"))
     )

@@ -35,6 +35,7 @@ DIVIDED = [
     "all_reports_resumable",
     "movies_in_rating_band",
     "refresh_movie_totals",
+    "count_with_attrs",
 ]
 
 
