@@ -36,6 +36,7 @@ DIVIDED = [
     "movies_in_rating_band",
     "refresh_movie_totals",
     "count_with_attrs",
+    "gender_rating_gap",
 ]
 
 
