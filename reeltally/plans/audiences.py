@@ -45,7 +45,8 @@ def rating_band_by_audience(
         .select("user_id", "gender", (age - age % 10).alias("age_decade"))
     )
     keys = ["gender", "age_decade", "movie_id"]
-    votes = join_inner(identified(ratings), audiences, "user_id")
+    rated = identified(ratings)
+    votes = spread(join_inner(rated, audiences, "user_id"), "movie_id", like=rated)
     means = having_between(votes, keys, "rating", band.low, band.high)
     titled = means.join(band.catalog(movies), "movie_id")
     return titled.select(*keys, "title", F.col("n").alias("n_ratings"), "mean")
