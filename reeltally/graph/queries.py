@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.graph import communities, components, core, lookalikes, overlap, rings, walk
+from reeltally.graph import communities, components, core, lookalikes, overlap, rings, rules, walk
 from reeltally.sources.tables import read_table
 
 
@@ -41,3 +41,8 @@ def approx_lookalike_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that push the same movies up or down together, by ring."""
     return rings.rating_rings(read_table(spark, data_dir, "ratings"))
+
+
+def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of movies that many users like together, as rules."""
+    return rules.association_rules(read_table(spark, data_dir, "ratings"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.ingest import encoded, export, layouts, loads, merges, routing, totals
+from reeltally.ingest.monthly_archive import MonthlyArchive
 from reeltally.sources.archive import unpack_tables, with_archived_paths
 from reeltally.sources.scratch import scratch_folder, scratch_output
 from reeltally.sources.tables import read_table, read_tables
@@ -90,3 +91,14 @@ def refresh_movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     months = totals.load_months(ratings)
     totals.refresh_totals(ratings, users, months[:-1], store)
     return totals.refresh_totals(ratings, users, months, store)
+
+
+def compact_rating_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings by the month rated, after a backfill, the newest month's load and compaction."""
+    ratings = read_table(spark, data_dir, "ratings")
+    archive = MonthlyArchive(spark, scratch_folder(spark, "archive"))
+    months = totals.load_months(ratings)
+    archive.append(ratings, months[:-1])
+    archive.append(ratings, months)
+    archive.compact()
+    return archive.read()

@@ -37,7 +37,7 @@ def refresh_totals(
     if started and not new_months:
         return folder.read_latest("totals")
 
-    parts = _as_totals(_loaded_in(ratings, new_months), users)
+    parts = _as_totals(loaded_in(ratings, new_months), users)
     if started:
         parts = parts.unionByName(folder.read_latest("totals").drop("mean"))
     totals = parts.groupBy("movie_id", "gender").agg(
@@ -51,7 +51,8 @@ def refresh_totals(
     return folder.publish(totals=totals, months=ledger)["totals"]
 
 
-def _loaded_in(ratings: DataFrame, months: list[dt.date]) -> DataFrame:
+def loaded_in(ratings: DataFrame, months: list[dt.date]) -> DataFrame:
+    """The ratings loaded in these months, which are given by their first days, in order."""
     if not months:
         return ratings.where(F.lit(False))
     # The plain range is what reaches the scan and lets it skip the other loads.

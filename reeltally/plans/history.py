@@ -9,7 +9,7 @@ from reeltally.functions.times import SECONDS_PER_DAY, is_usable_time, month_sta
 from reeltally.operators.aggregates import sum_count_avg
 from reeltally.operators.sequences import with_neighbors
 from reeltally.operators.skew import divide, hot_keys, task_count
-from reeltally.plans.dimensions import Band, identified
+from reeltally.plans.dimensions import Band, identified, on_scale
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:
@@ -79,3 +79,31 @@ def rating_bursts(
         .where((n >= min_ratings) & (days * n > factor * F.col("n_before")))
         .select("movie_id", "day", "n_ratings", "n_before", "mean")
     )
+
+
+def means_at_rating_time(ratings: DataFrame) -> DataFrame:
+    """Every timed score with the count and mean of its movie's, and its user's, earlier ones."""
+    timed = on_scale(identified(ratings)).where(is_usable_time(F.col("ts")))
+    rows = timed.select("user_id", "movie_id", "rating", "ts")
+    for side in ("movie", "user"):
+        rows = _with_earlier(rows, side, list(hot_keys(timed, f"{side}_id")))
+    return rows
+
+
+def _with_earlier(rows: DataFrame, side: str, hot: list) -> DataFrame:
+    """A hot key's history is summed day by day, on top of the totals of the days before."""
+    key, day = f"{side}_id", F.floor(F.col("ts") / SECONDS_PER_DAY)
+    is_hot = F.col(key).isin(hot)
+    dated = rows.withColumn("day", F.when(is_hot, day).otherwise(-1))
+    earlier = Window.partitionBy(key, "day").orderBy("ts")
+    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sum_count_avg(dated.where(is_hot), [key, "day"], "rating").select(
+        key, "day", *(F.sum(name).over(before).alias(name) for name in ("n", "total"))
+    )
+    n = F.count("*").over(earlier) + F.zeroifnull("n")
+    total = F.zeroifnull(F.sum("rating").over(earlier)) + F.zeroifnull("total")
+    joined = divide(dated, key, "day").join(carried, [key, "day"], "left")
+    return joined.select(*rows.columns, n.alias(f"{side}_n"), total.alias("sum")).select(
+        *rows.columns, f"{side}_n", F.try_divide("sum", f"{side}_n").alias(f"{side}_mean")
+    )

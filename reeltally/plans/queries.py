@@ -129,6 +129,11 @@ def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rating_revisions(read_table(spark, data_dir, "ratings"))
 
 
+def means_at_rating_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the count and mean that its movie and its user had just before it."""
+    return history.means_at_rating_time(read_table(spark, data_dir, "ratings"))
+
+
 def band_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which movies entered or left the 4.4 to 4.7 band of men's ratings."""
     tables = read_tables(spark, data_dir, "ratings", "users", "movies")
