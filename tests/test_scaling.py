@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from reeltally.graph import blocks, communities, overlap
 from reeltally.models import recommendations
 from reeltally.operators import skew
+from reeltally.plans.dimensions import current_users
 from reeltally.registry import all_queries, plain_sql
 from reeltally.session import settings, shuffle_partitions
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 
 QUERIES = all_queries()
@@ -63,6 +64,23 @@ def even_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("even"), tables)
 
 
+@pytest.fixture(scope="module")
+def hot_dir(spark, even_dir, tmp_path_factory):
+    """The same tables, with a third of the ratings by one user and a quarter for one movie."""
+    tables = {name: rows_of(read_table(spark, even_dir, name)) for name in ("users", "movies")}
+    ids = {
+        "user_id": F.expr("if(ts % 3 = 0, 7L, user_id)"),
+        "movie_id": F.expr("if(ts % 4 = 0, 0L, movie_id)"),
+    }
+    tables["ratings"] = rows_of(read_table(spark, even_dir, "ratings").withColumns(ids))
+    return write_tables(tmp_path_factory.mktemp("hot"), dict.fromkeys(SCHEMAS, []) | tables)
+
+
+@pytest.fixture(params=["even_dir", "hot_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_tasks(spark, even_dir, as_if_large, monkeypatch):
     """Let even the bare links fill more tasks than the session has cores or partitions."""
@@ -88,6 +106,16 @@ def stages_run(spark):
     stages += map(store.lastStageAttempt, known)
 
 
+def assert_no_large_stage_has_few_tasks(spark, data_dir, name):
+    """A stage is large if it receives clearly more rows than there are users."""
+    with stages_run(spark) as stages:
+        result = QUERIES[name](spark, data_dir).toArrow()
+    assert result.num_rows > 0
+    assert_matches_sql(result, data_dir, plain_sql(QUERIES[name]))
+    large = [stage for stage in stages if stage.shuffleReadRecords() > 2 * N_USERS]
+    assert min(stage.numTasks() for stage in large) > shuffle_partitions(spark)
+
+
 def test_factors_are_not_copied_to_a_block_per_shuffle_partition(spark, even_dir, monkeypatch):
     monkeypatch.setattr(skew, "MIN_PARTITION_BYTES", 100)
     links = read_table(spark, even_dir, "ratings").select("user_id", "movie_id")
@@ -163,3 +191,17 @@ def test_fitting_biases_shuffles_the_ratings_only_once(spark, even_dir, as_if_la
         result = QUERIES["user_movie_biases"](spark, even_dir).toArrow()
     assert result.num_rows == N_USERS + N_MOVIES
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * N_RATINGS
+
+
+def test_audience_cells_are_summed_in_many_tasks(spark, any_dir, many_tasks):
+    assert_no_large_stage_has_few_tasks(spark, any_dir, "audience_genre_cube")
+
+
+def test_current_records_are_picked_in_many_tasks(spark, even_dir, as_if_large, monkeypatch):
+    users = read_table(spark, even_dir, "users").withColumn("user_id", F.col("user_id") % 1000)
+    expected = rows_of(users.where(F.col("line_no") >= N_USERS - 1000).drop("line_no"))
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    monkeypatch.setattr(skew, "TASK_BYTES", skew.input_bytes(users) // tasks)
+    current = current_users(users)
+    assert_rows(current, expected)
+    assert current.rdd.getNumPartitions() >= tasks
