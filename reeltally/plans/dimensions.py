@@ -100,7 +100,7 @@ class Band:
     ) -> DataFrame:
         """The non-null ratings that the audience gave."""
         scored = identified(ratings).where(F.col("rating").isNotNull())
-        return join_semi(scored, self.audience(users), "user_id", like)
+        return join_semi(scored, spread(self.audience(users), "user_id"), "user_id", like)
 
     def holds(self, mean: Column) -> Column:
         """Whether an exact mean lies in the band, ends included."""

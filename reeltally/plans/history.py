@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.times import SECONDS_PER_DAY, is_usable_time, month_start, utc_date
 from reeltally.operators.aggregates import sum_count_avg
 from reeltally.operators.sequences import with_neighbors
-from reeltally.operators.skew import divide, hot_keys, task_count
+from reeltally.operators.skew import divide, fold_by, hot_keys, task_count
 from reeltally.plans.dimensions import Band, identified, on_scale
 
 
@@ -47,11 +47,12 @@ def band_entries_and_exits(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, band: Band = Band()
 ) -> DataFrame:
     """The months in which a movie's mean to date ``entered`` or ``left`` the band."""
-    votes = band.votes(ratings, users).withColumn("month", month_start("load_date"))
+    votes = band.votes(ratings, users)
+    sums = {"total": (F.sum("rating"), F.sum), "n": (F.count("*"), F.sum)}
     to_date = Window.partitionBy("movie_id").orderBy("month")
     inside = band.holds(F.col("mean"))
     return (
-        sum_count_avg(votes, ["movie_id", "month"], "rating")
+        fold_by(votes, "movie_id", sums, like=identified(ratings), month=month_start("load_date"))
         .join(band.catalog(movies), "movie_id", "left_semi")
         .withColumn("n_ratings", F.sum("n").over(to_date))
         .withColumn("mean", F.sum("total").over(to_date) / F.col("n_ratings"))
