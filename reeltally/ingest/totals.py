@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import month_start
 from reeltally.operators.joins import join_lookup
+from reeltally.operators.skew import fold_by
 from reeltally.plans.dimensions import current_users, gender_group
 from reeltally.sources.publish import VersionedFolder
 
@@ -37,15 +38,18 @@ def refresh_totals(
     if started and not new_months:
         return folder.read_latest("totals")
 
-    parts = _as_totals(loaded_in(ratings, new_months), users)
+    counted = loaded_in(ratings, new_months).dropna(subset=["movie_id", "rating"])
+    parts = _as_totals(counted, users)
     if started:
         parts = parts.unionByName(folder.read_latest("totals").drop("mean"))
-    totals = parts.groupBy("movie_id", "gender").agg(
-        F.sum("n_ratings").alias("n_ratings"),
-        F.sum("total").alias("total"),
-        (F.sum("total") / F.sum("n_ratings")).alias("mean"),
-        F.max("last_load_date").alias("last_load_date"),
-    )
+    folds = {
+        "n_ratings": (F.sum("n_ratings"), F.sum),
+        "total": (F.sum("total"), F.sum),
+        "last_load_date": (F.max("last_load_date"), F.max),
+    }
+    sums = fold_by(parts, "movie_id", folds, like=counted, gender=F.col("gender"))
+    mean = (F.col("total") / F.col("n_ratings")).alias("mean")
+    totals = sums.select("movie_id", "gender", "n_ratings", "total", mean, "last_load_date")
     all_months = F.lit(sorted(applied.union(new_months))).cast("array<date>")
     ledger = spark.range(1, numPartitions=1).select(F.explode(all_months).alias("month"))
     return folder.publish(totals=totals, months=ledger)["totals"]
@@ -60,8 +64,7 @@ def loaded_in(ratings: DataFrame, months: list[dt.date]) -> DataFrame:
     return ratings.where(in_range & month_start("load_date").isin(months))
 
 
-def _as_totals(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    counted = ratings.dropna(subset=["movie_id", "rating"])
+def _as_totals(counted: DataFrame, users: DataFrame) -> DataFrame:
     return join_lookup(counted, current_users(users), "user_id").select(
         "movie_id",
         gender_group("gender").alias("gender"),

@@ -209,3 +209,7 @@ def test_current_records_are_picked_in_many_tasks(spark, even_dir, as_if_large,
 
 def test_means_to_date_are_followed_in_many_tasks(spark, any_dir, many_tasks):
     assert_no_large_stage_has_few_tasks(spark, any_dir, "band_entries_and_exits")
+
+
+def test_stored_totals_are_refreshed_in_many_tasks(spark, any_dir, many_tasks):
+    assert_no_large_stage_has_few_tasks(spark, any_dir, "refresh_movie_totals")
