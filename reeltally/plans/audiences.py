@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.aggregates import having_between, sum_count_avg
 from reeltally.operators.joins import join_inner, join_star
 from reeltally.operators.ranking import bottom_k, number_rows, sort_by_measure
-from reeltally.operators.skew import spread
+from reeltally.operators.skew import fold_by, spread
 from reeltally.plans.dimensions import (
     GENDERS,
     Band,
@@ -75,16 +75,19 @@ def gender_rating_gap(
     """Men's and women's mean rating of each movie that both have rated often enough."""
     genders = current_users(users).where(F.col("gender").isin(*GENDERS)).select("user_id", "gender")
     by_men, by_women = (F.when(F.col("gender") == gender, F.col("rating")) for gender in GENDERS)
+    sums = {
+        "n_male": (F.count(by_men), F.sum),
+        "n_female": (F.count(by_women), F.sum),
+        "total_male": (F.sum(by_men), F.sum),
+        "total_female": (F.sum(by_women), F.sum),
+    }
+    rated = identified(ratings)
     means = (
-        join_inner(identified(ratings), genders, "user_id")
-        .groupBy("movie_id")
-        .agg(
-            F.count(by_men).alias("n_male"),
-            F.count(by_women).alias("n_female"),
-            F.avg(by_men).alias("mean_male"),
-            F.avg(by_women).alias("mean_female"),
-        )
+        fold_by(join_inner(rated, genders, "user_id"), "movie_id", sums, like=rated)
         .where(F.least("n_male", "n_female") >= min_ratings)
+        .withColumn("mean_male", F.try_divide("total_male", "n_male"))
+        .withColumn("mean_female", F.try_divide("total_female", "n_female"))
+        .drop("total_male", "total_female")
         .withColumn("gap", F.col("mean_male") - F.col("mean_female"))
     )
     titled = means.join(current_movies(movies), "movie_id", "left")

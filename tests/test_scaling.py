@@ -213,3 +213,7 @@ def test_means_to_date_are_followed_in_many_tasks(spark, any_dir, many_tasks):
 
 def test_stored_totals_are_refreshed_in_many_tasks(spark, any_dir, many_tasks):
     assert_no_large_stage_has_few_tasks(spark, any_dir, "refresh_movie_totals")
+
+
+def test_gender_means_are_summed_in_many_tasks(spark, any_dir, many_tasks):
+    assert_no_large_stage_has_few_tasks(spark, any_dir, "gender_rating_gap")
