@@ -217,3 +217,7 @@ def test_stored_totals_are_refreshed_in_many_tasks(spark, any_dir, many_tasks):
 
 def test_gender_means_are_summed_in_many_tasks(spark, any_dir, many_tasks):
     assert_no_large_stage_has_few_tasks(spark, any_dir, "gender_rating_gap")
+
+
+def test_genre_points_meet_their_ranks_in_many_tasks(spark, any_dir, many_tasks):
+    assert_no_large_stage_has_few_tasks(spark, any_dir, "top_raters_per_genre")
