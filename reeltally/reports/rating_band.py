@@ -86,7 +86,9 @@ def publish(
 def _audience_means(lines: DataFrame, audience: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each movie's ``mean`` among the audience, and the invalid rating lines, from one parse."""
     members = audience.select("user_id", F.lit(True).alias("counts")).distinct()
-    raters = lines.select(F.substring_index("line", FIELD_SEPARATOR, 1).alias("user_id"))
-    checked = lookup(_LINES["ratings"].validate(lines), members, "user_id", "left", like=raters)
+    # Invalid lines keep their first field as the key; a null would send them all to one task.
+    rater = F.substring_index("line", FIELD_SEPARATOR, 1)
+    keyed = _LINES["ratings"].validate(lines).withColumn("user_id", rater)
+    checked = lookup(keyed, members, "user_id", "left", like=lines.select(rater.alias("user_id")))
     needed = checked.where(F.col("counts") | (F.col("status") != OK))
     return tally(needed, ["movie_id"], F.avg("rating").alias("mean"))

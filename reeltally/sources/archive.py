@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import task_count
 from reeltally.session import run_together, shuffle_partitions
 from reeltally.sources.files import make_folder, matching_paths, move
 from reeltally.sources.scratch import scratch_folder, scratch_output
@@ -56,9 +57,13 @@ def unpack_lines(lines: DataFrame, keep_order: Column | None = None, per_file: b
     taken = (F.when(base_name("file_path").contains(part), part) for part in ROUTES.values())
     key = F.xxhash64("file_path") if per_file else F.lit(0)
     lines = lines.withColumn("name", F.concat_ws("_", key, *taken))
-    pieces = lines.withColumn("place", F.lit(_LOWEST))
+    unordered = lines if keep_order is None else lines.where(~keep_order)
+    if tasks := task_count(unordered):
+        # A whole split of compressed lines is too much for the task that sorts them into files.
+        unordered = unordered.repartitionByRange(tasks, "name", "line_no")
+    pieces = unordered.withColumn("place", F.lit(_LOWEST))
     if keep_order is not None:
-        pieces = pieces.where(~keep_order).unionByName(_runs(lines.where(keep_order)))
+        pieces = pieces.unionByName(_runs(lines.where(keep_order)))
 
     # Readers drop a mark at the start of a file, so a line that starts with one gets a piece of
     # its own and a second mark.

@@ -14,9 +14,13 @@ from reeltally.models import recommendations
 from reeltally.operators import skew
 from reeltally.plans.dimensions import current_users
 from reeltally.registry import all_queries, plain_sql
+from reeltally.reports import rating_band
+from reeltally.reports.output import read_rejected
 from reeltally.session import settings, shuffle_partitions
+from reeltally.sources.archive import unpack_lines
 from reeltally.sources.tables import SCHEMAS, read_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
+from reeltally.sources.text import read_lines
+from tests.support import assert_matches_sql, assert_rows, rows_of, write_files, write_tables
 
 QUERIES = all_queries()
 N_USERS, N_MOVIES, N_RATINGS = 3000, 200, 40_000
@@ -221,3 +225,27 @@ def test_gender_means_are_summed_in_many_tasks(spark, any_dir, many_tasks):
 
 def test_genre_points_meet_their_ranks_in_many_tasks(spark, any_dir, many_tasks):
     assert_no_large_stage_has_few_tasks(spark, any_dir, "top_raters_per_genre")
+
+
+def test_invalid_rating_lines_do_not_meet_in_one_task(spark, many_tasks, tmp_path):
+    files = {
+        "users.dat": "".join(f"{user}::M\n" for user in range(N_USERS)),
+        "movies.dat": "1::Film (2000)::Drama\n",
+        # Every second score is corrupted for the test.
+        "ratings.dat": "".join(f"{user}::1::4.5\n{user}::1::?\n" for user in range(N_USERS)),
+    }
+    inputs, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    with mock.patch.object(rating_band, "tally", wraps=rating_band.tally) as tally:
+        report = rating_band.publish(spark, inputs, output)
+    assert_rows(report, [("1", "Film (2000)", "Drama", "4.50", 1)])
+    assert read_rejected(spark, output).count() == N_USERS
+    placed = tally.call_args.args[0].withColumn("task", F.spark_partition_id())
+    sizes = placed.groupBy("task").agg(F.count_if(F.col("rating").isNull()))
+    assert max(size for _, size in sizes.collect()) < N_USERS / 2
+
+
+def test_no_task_unpacks_a_whole_split_of_lines(spark, even_dir, many_tasks):
+    lines = read_table(spark, even_dir, "rating_lines")
+    unpacked = read_lines(spark, unpack_lines(lines))
+    assert sorted(unpacked.select("line").collect()) == sorted(lines.select("line").collect())
+    assert max(size for _, size in unpacked.groupBy("file_path").count().collect()) < N_RATINGS / 10
