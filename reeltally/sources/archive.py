@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import task_count
+from reeltally.operators.skew import partition_count, task_count, tasks_filled
 from reeltally.session import run_together, shuffle_partitions
 from reeltally.sources.files import make_folder, matching_paths, move
 from reeltally.sources.scratch import scratch_folder, scratch_output
@@ -103,13 +103,22 @@ def _runs(lines: DataFrame) -> DataFrame:
     origin = F.struct("name", marked_line)
     start = F.when(~origin.eqNullSafe(F.lag(origin).over(in_range)), F.col("line_no"))
     return (
-        lines.repartitionByRange("line_no")
-        .withColumn("range", F.spark_partition_id())
+        _in_ranges(lines)
         .withColumn("start", start)
         .select(*lines.columns, F.max("start").over(in_range).alias("place"))
     )
 
 
+def _in_ranges(lines: DataFrame) -> DataFrame:
+    """Number each ``range`` of consecutive lines. In a large table, each has a task of its own."""
+    number = F.spark_partition_id()
+    if tasks_filled(lines) <= 1:
+        return lines.repartitionByRange("line_no").withColumn("range", number)
+    tasks = task_count(lines) or partition_count(lines)
+    ranges = lines.repartitionByRange(tasks, "line_no").withColumn("range", number)
+    return ranges.repartitionById(tasks, "range")
+
+
 def _name_pieces(spark: SparkSession, written: str, folder: str) -> None:
     """Spark cannot name the files that it writes, so they are renamed afterwards."""
 

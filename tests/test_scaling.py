@@ -249,3 +249,13 @@ def test_no_task_unpacks_a_whole_split_of_lines(spark, even_dir, many_tasks):
     unpacked = read_lines(spark, unpack_lines(lines))
     assert sorted(unpacked.select("line").collect()) == sorted(lines.select("line").collect())
     assert max(size for _, size in unpacked.groupBy("file_path").count().collect()) < N_RATINGS / 10
+
+
+def test_ordered_lines_are_unpacked_in_many_tasks(spark, even_dir, many_tasks):
+    lines = read_table(spark, even_dir, "rating_lines")
+    with stages_run(spark) as stages:
+        folder = unpack_lines(lines, keep_order=F.lit(True))
+    unpacked = read_lines(spark, folder).orderBy("line_no").select("line")
+    assert unpacked.collect() == lines.orderBy("line_no").select("line").collect()
+    large = [stage for stage in stages if stage.shuffleReadRecords() >= N_RATINGS]
+    assert min(stage.numTasks() for stage in large) > shuffle_partitions(spark)
