@@ -2,15 +2,18 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from reeltally.llm.context_counts import Paths, Tally, in_blocks, keys_of
+from reeltally.llm import context_counts
+from reeltally.llm.context_counts import ContextCounter, Paths, Tally, in_blocks, keys_of
 from reeltally.llm.context_mixing import END, ContextMixer, WordCode
 from reeltally.llm.corpus import id_and_text
 from reeltally.llm.lm_scoring import fit_language_model
 from reeltally.llm.words import borders
+from reeltally.operators.packed import unpack
 from tests.llm.support import documents, lower, odd_rows, prose, words_of
 from tests.support import assert_rows, rows_of
 
@@ -91,6 +94,23 @@ def test_contexts_stay_apart_when_they_outgrow_a_shard(spark):
         assert found.tolist() == [true[pair] for pair in pairwise([None, *own])]
 
 
+def test_a_shard_serves_many_small_requests_with_few_searches(monkeypatch):
+    monkeypatch.setattr(context_counts, "_KEYS_PER_BUNDLE", 1000, raising=False)
+    draw = np.random.default_rng(2)
+    code, symbols = WordCode.of(draw.uniform(1, 9, 30)), np.append(draw.integers(30, size=900), END)
+    keys = keys_of(code, symbols, code.contexts(symbols))
+    known = np.array(np.unique(keys[:, :600], return_counts=True), np.uint64)
+    requests = [np.sort(draw.choice(np.unique(keys), 10, replace=False)) for _ in range(250)]
+    expected = [Tally(code, *known).paths(request).tolist() for request in requests]
+
+    mail = (context_counts._mail([0], i, [part]) for i, part in enumerate([known, *requests], -1))
+    with mock.patch.object(Tally, "paths", autospec=True, side_effect=Tally.paths) as search:
+        batches = list(ContextCounter(code, None, 1)._answer(mail))
+    answers = [row for batch in batches for row in batch.to_pylist()]
+    assert [(row["to"], unpack(row["data"]).tolist()) for row in answers] == [*enumerate(expected)]
+    assert search.call_count == 3
+
+
 def test_counts_are_exact_on_odd_rows_with_most_words_rare(spark, as_if_large):
     training, rows = odd_rows()[3:], [*odd_rows(), (20, "never seen " * 300)]
     model = fit_language_model(documents(spark, training), symbol_words=20, table_bits=12)
