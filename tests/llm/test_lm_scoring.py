@@ -6,16 +6,17 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from reeltally.llm import context_counts
-from reeltally.llm.context_counts import ContextCounter, Paths, Tally, in_blocks, keys_of
+from reeltally.llm.context_counts import ContextCounter, Paths, Tally, in_blocks, in_waves, keys_of
 from reeltally.llm.context_mixing import END, ContextMixer, WordCode
 from reeltally.llm.corpus import id_and_text
 from reeltally.llm.lm_scoring import fit_language_model
 from reeltally.llm.words import borders
-from reeltally.operators.packed import unpack
+from reeltally.operators.packed import pack, pack_sorted, unpack
 from tests.llm.support import documents, lower, odd_rows, prose, words_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffled_rows
 
 COUNTED = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -111,6 +112,59 @@ def test_a_shard_serves_many_small_requests_with_few_searches(monkeypatch):
     assert search.call_count == 3
 
 
+def test_looking_up_counts_moves_neither_their_table_nor_the_word_code(spark):
+    rows = [(i, prose(i, 200)) for i in range(50)]
+    model = fit_language_model(documents(spark, rows), table_bits=11)
+    asked = in_blocks(id_and_text(documents(spark, [(1, "")])))
+    joined = model.counter.join(asked, model.context_counts)
+    assert model.context_counts.count() > 10 > shuffled_rows(joined)
+    assert len(cloudpickle.dumps(model.counter)) < 2000
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("scratch")]
+
+
+def test_waves_change_neither_counts_nor_scores(spark, monkeypatch):
+    def fitted(waves):
+        monkeypatch.setattr(context_counts, "COUNT_WAVES", waves)
+        monkeypatch.setattr(context_counts, "LOOKUP_WAVES", waves)
+        return fit_language_model(docs, symbol_words=30, table_bits=10)
+
+    monkeypatch.setattr(context_counts, "FEW_BLOCKS", 0)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i % 5 or None, chain(i)) for i in range(6 * cores)]
+    docs = documents(spark, rows).coalesce(1).repartition(2 * cores)
+    at_once = fitted(1)
+    expected = rows_of(at_once.score(docs))
+    in_turn = fitted(2)
+    assert [wave.count() for wave, _ in in_waves(in_blocks(id_and_text(docs)))] == [cores, cores]
+    assert sorted(rows_of(in_turn.context_counts)) == sorted(rows_of(at_once.context_counts))
+    assert_rows(at_once.score(docs), expected)
+
+
+def test_a_mixer_learns_on_from_a_summary_as_if_it_had_not_stopped():
+    draw = np.random.default_rng(3)
+    code = WordCode.of(draw.uniform(1, 9, 12))
+    first, second = (np.append(np.repeat(draw.integers(12, size=200), 2), END) for _ in range(2))
+    steady, resumed = ContextMixer(code), ContextMixer(code)
+    steady.learn(*counted(code, second, first))
+    resumed.adopt(steady.summary())
+    resumed.adopt(ContextMixer(code).summary())
+    for mixer in (steady, resumed):
+        mixer.learn(*counted(code, first, second))
+    assert resumed.weights == pytest.approx(steady.weights, abs=1e-6)
+
+
+@pytest.mark.parametrize("n_contexts", [1, 3, 5000])
+def test_sorted_keys_are_packed_smaller_and_without_loss(n_contexts):
+    draw = np.random.default_rng(4)
+    contexts = draw.choice(draw.integers(2**47, size=n_contexts, dtype=np.uint64), 9000) << 17
+    keys = contexts | draw.integers(2**17, size=9000, dtype=np.uint64)
+    keys = np.unique(np.append(keys, np.array([0, 2**64 - 1], np.uint64)))
+    rows = np.array([keys, draw.integers(2**40, size=len(keys), dtype=np.uint64)])
+    for part in (rows, rows[:, 1:-1], keys, keys[-1:]):
+        assert unpack(pack_sorted(part, 17)).tolist() == part.ravel().tolist()
+    assert len(pack_sorted(keys, 17)) < 0.8 * len(pack(keys))
+
+
 def test_counts_are_exact_on_odd_rows_with_most_words_rare(spark, as_if_large):
     training, rows = odd_rows()[3:], [*odd_rows(), (20, "never seen " * 300)]
     model = fit_language_model(documents(spark, training), symbol_words=20, table_bits=12)
