@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from reeltally.llm import context_counts
+from reeltally.llm import context_counts, lm_scoring
 from reeltally.llm.context_counts import ContextCounter, Paths, Tally, in_blocks, in_waves, keys_of
-from reeltally.llm.context_mixing import END, ContextMixer, WordCode
+from reeltally.llm.context_mixing import END, ContextMixer, WordCode, document_numbers
 from reeltally.llm.corpus import id_and_text
-from reeltally.llm.lm_scoring import fit_language_model
+from reeltally.llm.lm_scoring import Alphabet, fit_language_model
+from reeltally.llm.shared import Shared
 from reeltally.llm.words import borders
 from reeltally.operators.packed import pack, pack_sorted, unpack
 from tests.llm.support import documents, lower, odd_rows, prose, words_of
@@ -112,6 +113,64 @@ def test_a_shard_serves_many_small_requests_with_few_searches(monkeypatch):
     assert search.call_count == 3
 
 
+@pytest.mark.parametrize("n_known", [0, 1, 2, 25])
+def test_paths_count_the_symbols_below_each_turn(n_known):
+    draw = np.random.default_rng(5)
+    code = WordCode.of(draw.uniform(1, 9, 12))
+    asked = [context << 4 | symbol for context in (0, 1, 7, 2**60 - 1) for symbol in range(12)]
+    known = np.sort(draw.choice(np.array(asked, np.uint64), n_known, replace=False))
+    counts = draw.integers(1, 2**33, size=n_known)
+    by_key, expected = Counter(dict(zip(known.tolist(), counts.tolist()))), []
+    for key in asked:
+        symbol, link, low, high = key % 16, 0, 0, 12
+        for _ in range(code.lengths[symbol] + 1):
+            expected.append(sum(by_key[key - symbol + other] for other in range(low, high)))
+            node = code.children[link]
+            link, low, high = (2 * node, low, node) if symbol < node else (2 * node + 1, node, high)
+    assert Tally(code, known, counts).paths(np.array(asked, np.uint64)).tolist() == expected
+
+
+def test_a_joined_block_is_split_into_words_once_and_searches_no_counts(spark):
+    rows = [(i % 3 or None, prose(i % 4, 150)) for i in range(6)] + [(7, None), (8, "É é " * 9)]
+    docs = documents(spark, rows).coalesce(1)
+    model = fit_language_model(docs, symbol_words=20, table_bits=12)
+    counter, code = model.counter, model.counter.code
+    joined = counter.join(in_blocks(id_and_text(docs)), model.context_counts).toArrow().to_batches()
+
+    [(_, symbols, contexts, paths)] = counter.read(joined)
+    keys, owners, parts = keys_of(code, symbols, contexts).T, document_numbers(symbols) - 1, []
+    for own in (owners == number for number in range(len(rows))):
+        others = Tally(code, *np.unique(keys[~own], return_counts=True))
+        parts.append(others.paths(keys[own].ravel()))
+    starts = borders(np.repeat(code.lengths[symbols] + 1, len(contexts)))[:-1].reshape(keys.shape)
+    expected = ContextMixer(code)
+    expected.learn(symbols, Paths(np.concatenate(parts), starts.T))
+    logs = np.bincount(owners, expected.log_probabilities(symbols, paths)) / math.log(10)
+
+    with (
+        mock.patch.object(Tally, "paths", autospec=True, side_effect=Tally.paths) as search,
+        mock.patch.object(Alphabet, "look_up", autospec=True, side_effect=Alphabet.look_up) as read,
+    ):
+        [learned] = lm_scoring._learn(counter, ContextMixer(code), joined)
+        [scored] = lm_scoring._score(model.alphabet, counter, expected, joined)
+    assert learned["value"].to_pylist() == expected.summary().tolist()
+    assert scored["mixer_score"].to_numpy() == pytest.approx(logs, rel=1e-12)
+    assert (search.call_count, read.call_count) == (0, 2)
+
+
+def test_a_shared_value_is_unpacked_once_for_all_tasks(spark):
+    receive, sent = Shared(spark, ["a", "b"]).__reduce__()
+    assert receive(*sent) == ["a", "b"]
+    assert receive(*sent) is receive(*sent)
+
+
+@pytest.mark.parametrize("width", range(1, 9))
+def test_numbers_are_packed_in_just_the_bytes_that_they_need(width):
+    for largest in (256 ** (width - 1), 256**width - 1):
+        packed = pack(np.array([0, largest, largest // 3], np.uint64))
+        assert (packed[0], unpack(packed).tolist()) == (width, [0, largest, largest // 3])
+
+
 def test_looking_up_counts_moves_neither_their_table_nor_the_word_code(spark):
     rows = [(i, prose(i, 200)) for i in range(50)]
     model = fit_language_model(documents(spark, rows), table_bits=11)
