@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from reeltally.sources.scratch import materialized
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.tables import KeyedTable
 
@@ -46,7 +47,8 @@ class _CurrentMeans(StreamJob):
         ).where(replaced.isNull() | (record > replaced))
         winners = self.records.upsert(winners, batch_id)
 
-        moves = self._share(winners, "record", 1).unionByName(self._share(winners, "replaced", -1))
+        shares = F.array(self._share("record", 1), self._share("replaced", -1))
+        moves = winners.select(F.inline(shares)).dropna(subset=[self.group, self.value])
         before = self.counts.read(before=batch_id, wanted=moves.select(self.group))
         counts = (
             moves.withColumn("moved", F.lit(True))
@@ -54,6 +56,12 @@ class _CurrentMeans(StreamJob):
             .groupBy(self.group, self.value)
             .agg(F.sum("n").alias("n"), F.bool_or("moved").alias("moved"))
         )
+        # Both tables are written from these counts, which would otherwise be worked out twice.
+        with materialized(counts, "counts") as stored:
+            self._publish(stored, batch_id)
+
+    def _publish(self, counts: DataFrame, batch_id: int) -> None:
+        """Store the counts that moved, and the means of their groups."""
         total = F.sum(F.col("n") * F.col(self.value).cast("double"))
         means = counts.groupBy(self.group).agg(
             F.try_divide(total, F.sum("n")).alias("mean"),
@@ -63,10 +71,11 @@ class _CurrentMeans(StreamJob):
         for table, rows in ((self.counts, counts), (self.means, means)):
             table.upsert(rows.where("moved").withColumn("removed", F.col("n") == 0), batch_id)
 
-    def _share(self, winners: DataFrame, side: str, sign: int) -> DataFrame:
-        """What the records of one side add to, or take from, the count of their group's value."""
-        values = winners.select(*self.keys, f"{side}.*").dropna(subset=[self.group, self.value])
-        return values.select(self.group, self.value, F.lit(sign).cast("bigint").alias("n"))
+    def _share(self, side: str, sign: int) -> Column:
+        """What the record of one side adds to, or takes from, the count of its group's value."""
+        names = (self.group, self.value)
+        values = (name if name in self.keys else f"{side}.{name}" for name in names)
+        return F.struct(*values, F.lit(sign).cast("bigint").alias("n"))
 
 
 class MovieMeans(_CurrentMeans):

@@ -20,6 +20,7 @@ from reeltally.session import settings, shuffle_partitions
 from reeltally.sources.archive import unpack_lines
 from reeltally.sources.tables import SCHEMAS, read_table
 from reeltally.sources.text import read_lines
+from reeltally.streaming.current_means import MovieMeans
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_files, write_tables
 
 QUERIES = all_queries()
@@ -259,3 +260,14 @@ def test_ordered_lines_are_unpacked_in_many_tasks(spark, even_dir, many_tasks):
     assert unpacked.collect() == lines.orderBy("line_no").select("line").collect()
     large = [stage for stage in stages if stage.shuffleReadRecords() >= N_RATINGS]
     assert min(stage.numTasks() for stage in large) > shuffle_partitions(spark)
+
+
+def test_a_batch_of_votes_is_counted_once_for_both_tables(spark, even_dir, tmp_path):
+    job, ratings = MovieMeans(spark, str(tmp_path)), read_table(spark, even_dir, "ratings")
+    job._apply(ratings.where("user_id < 10"), 0)
+    with stages_run(spark) as stages:
+        job._apply(ratings, 1)
+    sql = plain_sql(QUERIES["stream_current_movie_means"])
+    assert_matches_sql(job.result().toArrow(), even_dir, sql)
+    # The batch and its winners are each read once for their keys and once for their values.
+    assert sum(stage.inputRecords() for stage in stages) < 4.5 * N_RATINGS

@@ -177,6 +177,17 @@ def test_a_huge_vote_that_is_replaced_leaves_no_trace(spark, store, feed):
     assert_rows(feed(job, [(1, 7, 4.0, 2)]), [(7, 2, 3.5)])
 
 
+def test_null_repeated_and_missing_votes_move_no_mean(spark, store, feed):
+    job = MovieMeans(spark, store)
+    ignored = [(None, 7, 1.0, 9), (1, None, 1.0, 9), (1, 7, None, 9)]
+    assert_rows(feed(job, ignored), [])
+    votes = [(1, 7, 2.0, None), (2, 7, 4.0, 5), (2, 7, 4.0, 5), (2, 8, 1.0, 5)]
+    assert_rows(feed(job, votes + ignored), [(7, 2, 3.0), (8, 1, 1.0)])
+    assert_rows(feed(job, votes), [(7, 2, 3.0), (8, 1, 1.0)])
+    assert_rows(feed(job, [(1, 7, 1.0, 0), (2, 7, 4.0, 6)]), [(7, 2, 2.5), (8, 1, 1.0)])
+    assert_rows(job.counts.read(), [(7, 1.0, 1), (7, 4.0, 1), (8, 1.0, 1)])
+
+
 def test_both_readers_take_a_month_old_file_exactly_once(spark, tmp_path):
     rows, lines = MovieMeans(spark, f"{tmp_path}/a"), MonthlyTopRaters(spark, f"{tmp_path}/b")
     (tmp_path / "rows").mkdir()
