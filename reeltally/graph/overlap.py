@@ -15,6 +15,7 @@ the tiles and are counted, just as exactly, in other ways:
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,16 @@ from reeltally.graph.tile import (
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import first_k_per_group
-from reeltally.operators.skew import HotKeys, divide, hot_keys, partition_count, task_count
+from reeltally.operators.skew import (
+    HotKeys,
+    KeyCounts,
+    divide,
+    hot_keys,
+    max_hot_keys,
+    partition_count,
+    summarize_counts,
+    task_count,
+)
 from reeltally.plans.dimensions import rated_pairs
 from reeltally.session import run_together
 from reeltally.sources.scratch import materialize
@@ -41,19 +51,32 @@ from reeltally.sources.scratch import materialize
 TILE_LINKS = 3_000_000
 TILE_PRODUCTS = 500_000_000
 
+# Each flagged user takes one bit of a signed 64-bit number.
+MAX_FLAGGED = 62
+
+
+class Workload(NamedTuple):
+    """What the links per user and per movie say about how to divide the work on them."""
+
+    flagged: list[int]
+    n_blocks: int
+    audiences: DataFrame
+    n_movies: int
+    has_blockbusters: bool
+    hot_users: HotKeys
+    hot_movies: HotKeys
+
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the Jaccard similarity of their audiences."""
     return nearest_movies(materialize(rated_pairs(ratings), "links"), k, min_shared, jaccard)
 
 
-def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: Measure) -> DataFrame:
-    """Each movie's ``k`` best neighbors among those with ``min_shared`` users in common.
-
-    ``links`` holds distinct pairs of ``user_id`` and ``movie_id`` and should be stored, as it is
-    read several times. Ties go to the lower ``other_id``.
-    """
-    flagged, n_blocks = _divide_work(links, max_flagged=min(min_shared - 1, 62))
+def assess_links(links: DataFrame, min_shared: int, users: KeyCounts | None = None) -> Workload:
+    """Count the links of each movie and, unless ``users`` has those counts, of each user."""
+    if users is None:
+        (users,) = summarize_counts(count_by(links, ["user_id"]), "user_id", "n", keep=MAX_FLAGGED)
+    flagged, n_blocks = _divide_work(links, users, max_flagged=min(min_shared - 1, MAX_FLAGGED))
     flag = F.lit(0).cast("bigint")
     for bit, user in enumerate(flagged):
         flag = F.when(F.col("user_id") == user, 1 << bit).otherwise(flag)
@@ -63,47 +86,71 @@ def nearest_movies(links: DataFrame, k: int, min_shared: int, measure: Measure)
         .where(F.col("size") >= min_shared)
     )
     movies = materialize(movies, "audiences")
-    is_blockbuster = F.col("size") > TILE_LINKS // 2
+    leaders = movies.select("movie_id", "size").orderBy(F.desc("size")).limit(max_hot_keys(links))
+    n_movies, largest = run_together(links.sparkSession, movies.count, leaders.collect)
+    return Workload(
+        flagged,
+        n_blocks,
+        movies,
+        n_movies,
+        has_blockbusters=any(_is_blockbuster(movie.size) for movie in largest),
+        hot_users=hot_keys(links, "user_id", users),
+        hot_movies=hot_keys(links, "movie_id", KeyCounts(dict(largest), users.total)),
+    )
+
+
+def nearest_movies(
+    links: DataFrame, k: int, min_shared: int, measure: Measure, work: Workload | None = None
+) -> DataFrame:
+    """Each movie's ``k`` best neighbors among those with ``min_shared`` users in common.
+
+    ``links`` holds distinct pairs of ``user_id`` and ``movie_id`` and should be stored, as it is
+    read several times. Ties go to the lower ``other_id``. A caller that has run
+    :func:`assess_links` with the same ``min_shared`` hands in the result as ``work``.
+    """
+    work = assess_links(links, min_shared) if work is None else work
+    movies, hot_users = work.audiences, work.hot_users
+    is_blockbuster = _is_blockbuster(F.col("size"))
     # A tile also holds k neighbors for each movie of its blocks.
-    n_blocks = max(n_blocks, math.ceil(k * movies.count() / TILE_LINKS))
-    unflagged = links.where(~F.col("user_id").isin(flagged))
-    hot_users = hot_keys(links, "user_id")
+    n_blocks = max(work.n_blocks, math.ceil(k * work.n_movies / TILE_LINKS))
+    unflagged = links.where(~F.col("user_id").isin(work.flagged))
 
     # Each tile has a task to itself, which therefore never holds more than one.
     candidates = (
-        _tiles(unflagged, movies.where(~is_blockbuster), n_blocks, hot_users)
+        _tiles(unflagged, movies.where(~is_blockbuster), n_blocks, hot_users, work.hot_movies)
         .repartitionById(math.comb(n_blocks + 1, 2), "tile")
         .groupBy("tile")
         .applyInArrow(lambda rows: best_in_tile(rows, k, min_shared, measure), NEIGHBOR_SCHEMA)
     )
-    if not movies.where(is_blockbuster).isEmpty():
+    if work.has_blockbusters:
         overlaps = _blockbuster_overlaps(links, movies, is_blockbuster, hot_users, measure)
         candidates = candidates.unionByName(overlaps.where(F.col("n_shared") >= min_shared))
     best = first_k_per_group(candidates, ["movie_id"], [F.desc("similarity"), "other_id"], k)
     return best.select("movie_id", "position", "other_id", "n_shared", "similarity")
 
 
-def _divide_work(links: DataFrame, max_flagged: int) -> tuple[list[int], int]:
+def _is_blockbuster(size: Column | int) -> Column | bool:
+    return size > TILE_LINKS // 2
+
+
+def _divide_work(links: DataFrame, users: KeyCounts, max_flagged: int) -> tuple[list[int], int]:
     """The users to keep out of the product, and the number of blocks that the rest needs."""
-    degrees = count_by(links, ["user_id"])
-    n = F.col("n").cast("double")
-    busiest, totals = run_together(
-        links.sparkSession,
-        degrees.orderBy(F.desc("n"), "user_id").limit(max_flagged).collect,
-        degrees.agg(F.sum(n), F.sum(n * n)).fillna(0).first,
-    )
-    n_links = totals[0] - sum(user.n for user in busiest)
-    n_products = max(totals[1] - sum(user.n**2 for user in busiest), n_links)
+    degrees = users.largest
+    busiest = sorted(degrees, key=lambda user: (-degrees[user], user))[:max_flagged]
+    n_links = users.total - sum(degrees[user] for user in busiest)
+    n_products = max(users.total_of_squares - sum(degrees[user] ** 2 for user in busiest), n_links)
 
     # With B blocks a tile holds up to 2 / B of the links, and about 2 / B^2 of the products.
     for_memory = min(2 * n_links / TILE_LINKS, math.sqrt(2 * n_products / TILE_LINKS))
     for_time = math.sqrt(n_products / TILE_PRODUCTS)
     cores = links.sparkSession.sparkContext.defaultParallelism
     for_cores = math.sqrt(min(2 * cores, n_products / SLICE_PRODUCTS))
-    return [user.user_id for user in busiest], math.ceil(max(1, for_memory, for_time, for_cores))
+    return busiest, math.ceil(max(1, for_memory, for_time, for_cores))
 
 
-def _tiles(links: DataFrame, movies: DataFrame, n_blocks: int, hot_users: HotKeys) -> DataFrame:
+def _tiles(
+    links: DataFrame, movies: DataFrame, n_blocks: int, hot_users: HotKeys, hot_movies: HotKeys
+) -> DataFrame:
     """The parcels of each ``tile``: its movies, and the links that meet others of their user there.
 
     Users are hashed to senders, which pack their links. A hot user is a sender of their own, and
@@ -123,7 +170,7 @@ def _tiles(links: DataFrame, movies: DataFrame, n_blocks: int, hot_users: HotKey
         sender = F.when(number > 0, -number).otherwise(sender)
     apart = F.when(F.col("sender") < 0, F.col("block")).otherwise(0)
     packed = (
-        lookup(links, movies.select("movie_id", "block", "place"), "movie_id")
+        lookup(links, movies.select("movie_id", "block", "place"), "movie_id", hot=hot_movies)
         .select("user_id", "block", "place", sender.alias("sender"))
         .withColumn("task", F.pmod(F.col("sender") + apart, n_senders))
         .repartitionById(n_senders, "task")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.graph.communities import label_movies
-from reeltally.graph.overlap import nearest_movies
+from reeltally.graph.overlap import MAX_FLAGGED, assess_links, nearest_movies
 from reeltally.graph.tile import shared_users
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.joins import join_semi, lookup
@@ -14,11 +14,13 @@ from reeltally.operators.ranking import Order, first_k_per_group, number_rows, s
 from reeltally.operators.skew import (
     SALT,
     HotKeys,
+    KeyCounts,
     divide,
     hot_keys,
     partition_count,
     piece_count,
     spread,
+    summarize_counts,
     task_count,
 )
 from reeltally.plans.dimensions import identified, is_liking, rated_pairs
@@ -49,11 +51,14 @@ def also_liked(
     pairs = spread(votes, "user_id").groupBy(PAIR).agg(F.bool_or("likes").alias("likes"))
     pairs = materialize(pairs, "pairs")
     likes = pairs.where("likes").select(PAIR)
-    nearest = nearest_movies(likes, neighbors, min_shared, shared_users)
+    users = count_by(pairs, ["user_id"], "n_seen", n_liked=F.col("likes"))
+    seen, liked = summarize_counts(users, "user_id", "n_seen", "n_liked", keep=MAX_FLAGGED)
+    work = assess_links(likes, min_shared, liked)
+    nearest = nearest_movies(likes, neighbors, min_shared, shared_users, work)
     offer = F.struct(F.col("other_id").alias("movie_id"), F.col("n_shared").alias("weight"))
     lists = nearest.groupBy("movie_id").agg(F.collect_list(offer).alias("offers"))
-    offered = lookup(likes, materialize(lists, "neighbors"), "movie_id").select("user_id", "offers")
-    return _best_unseen(offered, F.sum("weight"), pairs, k)
+    offered = lookup(likes, materialize(lists, "neighbors"), "movie_id", hot=work.hot_movies)
+    return _best_unseen(offered.select("user_id", "offers"), F.sum("weight"), pairs, k, seen)
 
 
 def recommend_movies(ratings: DataFrame, k: int = 10, min_raters: int = 3) -> DataFrame:
@@ -120,15 +125,18 @@ def _community_offers(links: DataFrame, movies: DataFrame, k: int, min_raters: i
     return lookup(wanted, pages, "page").select("user_id", "taste", "offers")
 
 
-def _best_unseen(offered: DataFrame, score: Column, seen: DataFrame, k: int) -> DataFrame:
+def _best_unseen(
+    offered: DataFrame, score: Column, seen: DataFrame, k: int, per_user: KeyCounts | None = None
+) -> DataFrame:
     """Each user's ``k`` best unseen movies, by a ``score`` that aggregates a movie's offers.
 
     ``offers`` are shuffled as lists, and only unpacked in the task that scores and ranks them.
+    ``seen`` is sampled for hot users, unless its rows ``per_user`` are known.
     """
     # A seen movie rides along as an offer without weight, which saves joining the summed offers.
     veto = F.struct("movie_id", F.lit(None).cast("bigint").alias("weight"))
     vetoes = seen.select("user_id", F.array(veto).alias("offers"))
-    hot_users = hot_keys(seen, "user_id")
+    hot_users = hot_keys(seen, "user_id", per_user)
     keys = ["user_id", SALT] if hot_users else ["user_id"]
 
     scores = (

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, keys: Sequence[str], alias: str = "n") -> DataFrame:
-    """The number of rows per key, repeats included."""
-    return df.groupBy(*keys).agg(F.count("*").alias(alias))
+def count_by(df: DataFrame, keys: Sequence[str], alias: str = "n", **subsets: Column) -> DataFrame:
+    """The number of rows per key, repeats included, and of those in each of the ``subsets``."""
+    parts = (F.count_if(condition).alias(name) for name, condition in subsets.items())
+    return df.groupBy(*keys).agg(F.count("*").alias(alias), *parts)
 
 
 def avg_by(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "mean") -> DataFrame:

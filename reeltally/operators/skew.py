@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reeltally.operators.reshape import union_tagged
 from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import materialize
 
@@ -40,6 +42,14 @@ _GUESSED_INPUTS = ("LogicalRDD", "InMemoryRelation")
 _UNKNOWN_BYTES = 2**63 - 1
 
 
+class KeyCounts(NamedTuple):
+    """The rows of each of a table's most frequent keys, and sums of those counts over all keys."""
+
+    largest: Mapping[object, int]
+    total: int
+    total_of_squares: float | None = None
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of all the stored data that ``df`` is computed from. This starts no job."""
     return sum(size for _, size in _inputs(df))
@@ -113,22 +123,49 @@ def measured(df: DataFrame, label: str) -> DataFrame:
     return df if is_small(df) else materialize(df, label)
 
 
-def hot_keys(df: DataFrame, key: Column | str) -> HotKeys:
+def max_hot_keys(df: DataFrame) -> int:
+    """The most keys that can be hot: twice as many as there are partitions."""
+    return 2 * (task_count(df) or shuffle_partitions(df.sparkSession))
+
+
+def summarize_counts(counts: DataFrame, key: str, *names: str, keep: int = 0) -> list[KeyCounts]:
+    """Summarize each named count of an aggregation per ``key``, which is only run once.
+
+    A summary lists every key that may be hot, and at least the ``keep`` most frequent.
+    """
+    # All parts use all of the counts, so that they share the aggregation's scan and shuffle.
+    sums = (F.sum(name).alias(name) for name in names)
+    squares = (F.sum(F.pow(name, 2)).alias(f"{name}_squared") for name in names)
+    keep = max(keep, max_hot_keys(counts))
+    leaders = {name: counts.orderBy(F.desc(name), key).limit(keep) for name in names}
+    rows = union_tagged({"_all": counts.agg(*sums, *squares), **leaders}).collect()
+    (totals,) = (row for row in rows if row.tag == "_all")
+    return [
+        KeyCounts(
+            {row[key]: row[name] for row in rows if row.tag == name},
+            totals[name] or 0,
+            totals[f"{name}_squared"] or 0,
+        )
+        for name in names
+    ]
+
+
+def hot_keys(df: DataFrame, key: Column | str, counts: KeyCounts | None = None) -> HotKeys:
     """The keys whose rows alone would fill half a shuffle partition or more.
 
     They are found in a sample, which decides how work is divided and never what the result is.
     By their share, there are at most twice as many as there are partitions. Small input has none.
+    Given its ``counts``, the table is not read.
     """
     if is_small(df):
         return {}
-    slots = 2 * (task_count(df) or shuffle_partitions(df.sparkSession))
-    keys = df.select(key).toDF("key").sample(SAMPLE_FRACTION, seed=0)
-    counts = keys.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(slots + 1).collect()
+    slots, least = max_hot_keys(df), MIN_SAMPLED_ROWS / SAMPLE_FRACTION
+    if counts is None:
+        counts, least = _sampled_counts(df, key, slots), MIN_SAMPLED_ROWS
     return {
-        row.key: 4 ** math.ceil(math.log(2 * slots * row.n / largest[0].n, 4))
-        for row in largest[1:]
-        if row.n >= max(MIN_SAMPLED_ROWS, largest[0].n / slots)
+        value: 4 ** math.ceil(math.log(2 * slots * n / counts.total, 4))
+        for value, n in counts.largest.items()
+        if n >= max(least, counts.total / slots)
     }
 
 
@@ -209,6 +246,13 @@ def fold_by(
     return divide(parts, key).groupBy(key, *details).agg(*merged)
 
 
+def _sampled_counts(df: DataFrame, key: Column | str, keep: int) -> KeyCounts:
+    keys = df.select(key).toDF("key").sample(SAMPLE_FRACTION, seed=0)
+    counts = keys.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(keep + 1).collect()
+    return KeyCounts({row.key: row.n for row in largest[1:]}, largest[0].n if largest else 0)
+
+
 def _inputs(df: DataFrame) -> list[tuple[str, int]]:
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     inputs = map(leaves.apply, range(leaves.size()))

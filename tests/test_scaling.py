@@ -21,7 +21,7 @@ from reeltally.sources.archive import unpack_lines
 from reeltally.sources.tables import SCHEMAS, read_table
 from reeltally.sources.text import read_lines
 from reeltally.streaming.current_means import MovieMeans
-from tests.support import assert_matches_sql, assert_rows, rows_of, write_files, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows_of, table, write_files, write_tables
 
 QUERIES = all_queries()
 N_USERS, N_MOVIES, N_RATINGS = 3000, 200, 40_000
@@ -271,3 +271,37 @@ def test_a_batch_of_votes_is_counted_once_for_both_tables(spark, even_dir, tmp_p
     assert_matches_sql(job.result().toArrow(), even_dir, sql)
     # The batch and its winners are each read once for their keys and once for their values.
     assert sum(stage.inputRecords() for stage in stages) < 4.5 * N_RATINGS
+
+
+def test_also_liked_counts_its_pairs_once_per_side(spark, any_dir, many_tasks):
+    query = QUERIES["also_liked_recommendations"]
+    with stages_run(spark) as stages:
+        result = query(spark, any_dir).toArrow()
+    assert_matches_sql(result, any_dir, plain_sql(query))
+    # The ratings are sampled and paired. The pairs are counted per user and per movie, and read
+    # for the tiles, the offers and the movies seen.
+    assert sum(stage.inputRecords() for stage in stages) < 7 * N_RATINGS
+
+
+def test_counted_links_reveal_the_hot_user_and_movie(spark, hot_dir, as_if_large):
+    links = read_table(spark, hot_dir, "ratings").select("user_id", "movie_id")
+    work = overlap.assess_links(links, min_shared=2)
+    assert work.flagged == list(work.hot_users) == [7] and list(work.hot_movies) == [0]
+    assert work.hot_users == skew.hot_keys(links, "user_id")
+    assert work.hot_movies == skew.hot_keys(links, "movie_id")
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], []),
+        ([(None, 1, 5.0), (1, None, 5.0), (1, 1, None), (1, 2, 1.0)], []),
+        (
+            [(user, movie, 4.0) for user in (1, 2, 3) for movie in (1, 2)] * 2
+            + [(4, 1, 5.0), (4, 1, None), (5, 1, 5.0), (5, 2, None), (None, 1, 5.0)],
+            [(4, 1, 2, 3)],
+        ),
+    ],
+)
+def test_also_liked_on_null_repeated_and_missing_rows(spark, as_if_large, rows, expected):
+    assert_rows(recommendations.also_liked(table(spark, "ratings", rows)), expected)
