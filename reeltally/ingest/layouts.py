all_reports_resumable: count each rater's lines once

Symptom: The rating files were read and split four times: for active users, for top raters, for a hot-key sample and for the band's means.
Evidence: On 2M rating lines the run read 18.3M rows, 7.9M of them in those four text scans. Another 9.0M come from unpacking the archive, which is left as it is.
Fix: When several of these reports are missing, one pass counts the lines per rater and serves both counts and the hot keys. A report published alone runs as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 674 -> 687 s, shuffle 2.01 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.07 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 141 -> 107 MB; at 6 GB of input CPU 2453 -> 2186 s, shuffle 12.04 -> 8.41 GB, spill 5.93 -> 0.00 GB, read 27.54 -> 19.07 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 1208 -> 604 MB; with hot keys, at 1 GB of input CPU 704 -> 702 s, shuffle 2.01 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 141 -> 107 MB.

@@ -21,6 +21,9 @@ BAD_NUMBER = "bad_number"
 
 _REJECTED = ("line_no", "file_path", "line", "status")
 
+# The aggregates of the valid lines, and the invalid lines.
+Tally = tuple[DataFrame, DataFrame]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -109,13 +112,22 @@ def sort_out(checked: DataFrame, keep_order: bool = False) -> tuple[DataFrame, D
     return parsed.where(~invalid).drop(*origin, "status"), parsed.where(invalid).select(*_REJECTED)
 
 
-def tally(checked: DataFrame, keys: Sequence[str], *sums: Column) -> tuple[DataFrame, DataFrame]:
+def tally(checked: DataFrame, keys: Sequence[str], *sums: Column) -> Tally:
     """Like :func:`sort_out`, but the valid lines are aggregated per key while they are parsed.
 
     Only those aggregates and the invalid lines are shuffled and stored.
     """
+    return split_tallies(store_tallies(checked, keys, *sums))
+
+
+def store_tallies(checked: DataFrame, keys: Sequence[str], *sums: Column) -> DataFrame:
+    """The stored groups of a :func:`tally`. Each invalid line is a group of its own."""
     rejected = F.when(F.col("status") != OK, F.struct(*_REJECTED)).alias("rejected")
-    groups = materialize(checked.groupBy(*keys, rejected).agg(*sums), "tallies")
+    return materialize(checked.groupBy(*keys, rejected).agg(*sums), "tallies")
+
+
+def split_tallies(groups: DataFrame) -> Tally:
+    """Tell the groups of valid lines from the invalid lines."""
     valid = F.col("rejected").isNull()
     return groups.where(valid).drop("rejected"), groups.where(~valid).select("rejected.*")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import first_token
-from reeltally.ingest.layouts import OK, SHORT, tally
+from reeltally.ingest.layouts import OK, SHORT, Tally, tally
 from reeltally.operators.aggregates import having_count_above
 from reeltally.operators.filters import filter_nonblank
 from reeltally.operators.ranking import text_key
@@ -26,17 +28,26 @@ def active_users(ratings: DataFrame, n: int = DEFAULT_THRESHOLD) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, ratings: Paths, output: str, n: int = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    ratings: Paths,
+    output: str,
+    n: int = DEFAULT_THRESHOLD,
+    count: Callable[[], Tally] | None = None,
 ) -> DataFrame:
     """Publish ``user<TAB>count`` lines, in text order of the user within each file.
 
     A line's user is the text of its first token, so ``01`` and ``1`` are different users.
+    The files are not read if ``count`` has the lines per user from elsewhere.
     """
     refuse_existing(spark, output)
+    counts, rejected = count() if count else _count_lines(spark, ratings)
+    return publish_report(output, lambda: counts.where(F.col("n_ratings") > n), _write, rejected)
+
+
+def _count_lines(spark: SparkSession, ratings: Paths) -> Tally:
     lines = with_computed(filter_nonblank(read_lines(spark, ratings)), user_id=first_token("line"))
     checked = lines.withColumn("status", F.when(F.col("user_id") == "", SHORT).otherwise(OK))
-    counts, rejected = tally(checked, ["user_id"], F.count("*").alias("n_ratings"))
-    return publish_report(output, lambda: counts.where(F.col("n_ratings") > n), _write, rejected)
+    return tally(checked, ["user_id"], F.count("*").alias("n_ratings"))
 
 
 def _write(rows: DataFrame, folder: str) -> None:

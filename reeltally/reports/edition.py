@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.reshape import union_tagged
 from reeltally.plans.dimensions import Band
 from reeltally.reports import active_users, rating_band, title_genres, top_raters, zip_ages
+from reeltally.reports.rater_counts import RaterCounts
 from reeltally.session import run_together
 from reeltally.sources.files import exists, make_folder, matching_paths
 
@@ -23,6 +24,7 @@ REPORTS = (
     "top_raters",
     "movies_in_rating_band",
 )
+_FROM_RATINGS = ("active_users", "top_raters", "movies_in_rating_band")
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ def publish_edition(
 
     A report's folder only appears once it is complete, so the folders are all the record that a
     restart needs. The reports run side by side, and one that fails does not hold up the others.
+    If several of them read the rating files, the lines of each rater are counted once for all.
     """
     _claim(spark, edition, root)
     inputs = [edition.users, edition.movies, edition.ratings]
@@ -61,13 +64,33 @@ def publish_edition(
         "movies_in_rating_band": partial(rating_band.publish, inputs=inputs, band=edition.band),
     }
     missing = [name for name in reports if not exists(spark, f"{root}/{name}")]
-    run_together(spark, *(partial(jobs[name], spark, output=f"{root}/{name}") for name in missing))
+    pending = {name: partial(jobs[name], spark, output=f"{root}/{name}") for name in missing}
+    sharing = {name: job for name, job in pending.items() if name in _FROM_RATINGS}
+    if len(sharing) > 1:
+        others = (job for name, job in pending.items() if name not in sharing)
+        run_together(spark, partial(_publish_from_counts, spark, edition, sharing), *others)
+    else:
+        run_together(spark, *pending.values())
 
     n_lines = F.count("*").alias("n_lines")
     counts = {name: spark.read.text(f"{root}/{name}").agg(n_lines) for name in reports}
     return union_tagged(counts).withColumnRenamed("tag", "report")
 
 
+def _publish_from_counts(
+    spark: SparkSession, edition: Edition, jobs: Mapping[str, Callable[..., DataFrame]]
+) -> None:
+    """Count the lines of each rater, then run the jobs side by side on those counts."""
+    raters = RaterCounts(spark, edition.ratings)
+    find_hot = partial(raters.hot_raters, [edition.users, edition.movies])
+    shared = {
+        "active_users": {"count": raters.by_text},
+        "top_raters": {"count": raters.by_number},
+        "movies_in_rating_band": {"find_hot": find_hot},
+    }
+    run_together(spark, *(partial(job, **shared[name]) for name, job in jobs.items()))
+
+
 def _claim(spark: SparkSession, edition: Edition, root: str) -> None:
     """Mark the folder as this edition's, so that a restart cannot mix in other parameters."""
     mark = f"{root}/_edition-{sha256(repr(edition).encode()).hexdigest()[:16]}"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import FIELD_SEPARATOR
@@ -13,6 +14,7 @@ from reeltally.ingest.layouts import OK, Field, Layout, sort_out, tally
 from reeltally.operators.aggregates import having_between
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import number_rows, sort_by_text_key
+from reeltally.operators.skew import HotKeys, fits_broadcast
 from reeltally.plans.dimensions import Band
 from reeltally.reports.output import publish_report
 from reeltally.session import run_together
@@ -53,18 +55,24 @@ def _listing(means: DataFrame, movies: DataFrame, band: Band) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, inputs: Paths, output: str, band: Band = Band(), single_file: bool = True
+    spark: SparkSession,
+    inputs: Paths,
+    output: str,
+    band: Band = Band(),
+    single_file: bool = True,
+    find_hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Publish the movies in the band as ordered tab-separated lines.
 
     The files below ``inputs`` are told apart by their base names, and ids are compared as text.
+    The rating files are sampled for hot raters, unless ``find_hot`` has a cheaper way to tell.
     """
     refuse_existing(spark, output)
     routed = scan_routed(spark, inputs)
 
     def audience_and_means() -> tuple[DataFrame, DataFrame, DataFrame]:
         users, bad_users = sort_out(_LINES["users"].validate(routed["users"]))
-        return bad_users, *_audience_means(routed["ratings"], band.audience(users))
+        return bad_users, *_audience_means(routed["ratings"], band.audience(users), find_hot)
 
     (bad_users, means, bad_ratings), (movies, bad_movies) = run_together(
         spark,
@@ -83,12 +91,20 @@ def publish(
     return publish_report(output, lambda: _listing(in_band, movies, band), write, rejected)
 
 
-def _audience_means(lines: DataFrame, audience: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rater() -> Column:
+    """The first field of a rating ``line``, as text, even if the line is invalid."""
+    return F.substring_index("line", FIELD_SEPARATOR, 1)
+
+
+def _audience_means(
+    lines: DataFrame, audience: DataFrame, find_hot: Callable[[], HotKeys] | None
+) -> tuple[DataFrame, DataFrame]:
     """Each movie's ``mean`` among the audience, and the invalid rating lines, from one parse."""
     members = audience.select("user_id", F.lit(True).alias("counts")).distinct()
     # Invalid lines keep their first field as the key; a null would send them all to one task.
-    rater = F.substring_index("line", FIELD_SEPARATOR, 1)
-    keyed = _LINES["ratings"].validate(lines).withColumn("user_id", rater)
-    checked = lookup(keyed, members, "user_id", "left", like=lines.select(rater.alias("user_id")))
+    keyed = _LINES["ratings"].validate(lines).withColumn("user_id", rater())
+    hot = find_hot() if find_hot and not fits_broadcast(members) else None
+    raters = lines.select(rater().alias("user_id"))
+    checked = lookup(keyed, members, "user_id", "left", hot, like=raters)
     needed = checked.where(F.col("counts") | (F.col("status") != OK))
     return tally(needed, ["movie_id"], F.avg("rating").alias("mean"))

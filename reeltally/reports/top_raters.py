@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.formatting import as_text
-from reeltally.ingest.layouts import Field, Layout, sort_out, tally
+from reeltally.ingest.layouts import Field, Layout, Tally, sort_out, tally
 from reeltally.operators.aggregates import count_by
 from reeltally.operators.ranking import number_rows, sort_by_measure, text_key, top_k_with_ties
 from reeltally.plans.dimensions import with_records
@@ -22,8 +24,9 @@ DEFAULT_SIZE = 10
 HEADER = "UserId Age Gender \tCount\t"
 LINE_FORMAT = "%s %s\t\t%s \t%s"
 
+RATING_LINE = Layout((Field("user_id", "bigint"), Field()), tokenized=True)
+
 _COLUMNS = ("user_id", "age", "gender", "n_ratings")
-_RATING_LINE = Layout((Field("user_id", "bigint"), Field()), tokenized=True)
 _USER_LINE = Layout((Field("user_id", "bigint"), Field("gender"), Field("age")))
 
 
@@ -44,14 +47,22 @@ def _leaders(counts: DataFrame, users: DataFrame, k: int) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, ratings: Paths, users: Paths, output: str, k: int = DEFAULT_SIZE
+    spark: SparkSession,
+    ratings: Paths,
+    users: Paths,
+    output: str,
+    k: int = DEFAULT_SIZE,
+    count: Callable[[], Tally] | None = None,
 ) -> DataFrame:
-    """Publish the top raters as one ordered file with a header. Ages are printed as written."""
+    """Publish the top raters as one ordered file with a header. Ages are printed as written.
+
+    The rating files are not read if ``count`` has the lines per user from elsewhere.
+    """
     refuse_existing(spark, output)
-    rating_lines = _RATING_LINE.validate(read_lines(spark, ratings))
+    rating_lines = RATING_LINE.validate(read_lines(spark, ratings))
     (counts, bad_ratings), (records, bad_users) = run_together(
         spark,
-        lambda: tally(rating_lines, ["user_id"], F.count("*").alias("n_ratings")),
+        count or (lambda: tally(rating_lines, ["user_id"], F.count("*").alias("n_ratings"))),
         lambda: sort_out(_USER_LINE.validate(read_lines(spark, users)), keep_order=True),
     )
     rejected = bad_ratings.unionByName(bad_users)

@@ -17,6 +17,7 @@ from reeltally.sources.text import scan_delimited
 from tests import small_export
 from tests.support import (
     assert_rows,
+    rows_of,
     run_sql,
     stopped_before_publishing,
     table,
@@ -79,6 +80,24 @@ def test_restart_finishes_an_edition_and_leaves_finished_reports(
         publish_edition(spark, replace(edition, threshold=3), str(root))
 
 
+@pytest.mark.parametrize("empty", [False, True])
+def test_shared_counts_give_what_each_report_gives_alone(
+    spark, edition, tmp_path, as_if_large, empty
+):
+    # These lines are odd or broken on purpose.
+    odd = "\n:::\n::1::5\n1\n01::1::5\n+1:2\nx::1::4,5\n \n1::1::5::1\n" * 3
+    files = {"ratings.dat": ""} if empty else {"ratings.dat": odd, "other.txt": odd}
+    edition = replace(edition, ratings=write_files(tmp_path / "odd", files))
+    names = ["active_users", "top_raters", "movies_in_rating_band"]
+    publish_edition(spark, edition, str(tmp_path / "together"), names)
+    for name in names:
+        together, alone = str(tmp_path / "together" / name), str(tmp_path / name)
+        JOBS[name](spark, edition, alone)
+        assert text_files(together) == text_files(alone)
+        rejected = (read_rejected(spark, folder).drop("line_no") for folder in (together, alone))
+        assert_rows(next(rejected), rows_of(next(rejected)))
+
+
 def test_edition_counts_the_rows_of_each_report(spark, awkward_dir):
     rows = {name: run_sql(awkward_dir, plain_sql(getattr(queries, name))) for name in REPORTS}
     expected = [(name, len(rows[name]) + (name == "top_raters")) for name in REPORTS]

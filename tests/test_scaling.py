@@ -15,7 +15,9 @@ from reeltally.operators import skew
 from reeltally.plans.dimensions import current_users
 from reeltally.registry import all_queries, plain_sql
 from reeltally.reports import rating_band
+from reeltally.reports.edition import publish_edition
 from reeltally.reports.output import read_rejected
+from reeltally.reports.rater_counts import RaterCounts
 from reeltally.session import settings, shuffle_partitions
 from reeltally.sources.archive import unpack_lines
 from reeltally.sources.tables import SCHEMAS, read_table
@@ -305,3 +307,18 @@ def test_counted_links_reveal_the_hot_user_and_movie(spark, hot_dir, as_if_large
 )
 def test_also_liked_on_null_repeated_and_missing_rows(spark, as_if_large, rows, expected):
     assert_rows(recommendations.also_liked(table(spark, "ratings", rows)), expected)
+
+
+def test_an_edition_reads_its_rating_files_twice(spark, edition, tmp_path, as_if_large):
+    lines = "".join(f"{number % 50}::1::4::1\n" for number in range(N_RATINGS))
+    write_files(tmp_path / "ratings", {"more.ratings.dat": lines})
+    with stages_run(spark) as stages:
+        publish_edition(spark, edition, str(tmp_path / "out"))
+    assert 2 * N_RATINGS < sum(stage.inputRecords() for stage in stages) < 2.5 * N_RATINGS
+
+
+def test_hot_raters_may_be_nameless_or_lie_in_another_folder(spark, tmp_path, as_if_large):
+    lines = "".join(f"{n}::1::4\n7::{n}::4\n::{n}::4\nx::{n}\n" for n in range(100))
+    ratings = write_files(tmp_path / "ratings", {"ratings.dat": lines})
+    users = write_files(tmp_path / "users", {"ratings.dat": "8::1::4\n" * 100, "users.dat": "9::M"})
+    assert set(RaterCounts(spark, ratings).hot_raters([users])) == {"7", "", "x", "8"}
