all_reports_resumable: shuffle rating lines without their text

Symptom: The rating band's join with its audience was the largest shuffle and had the largest task.
Evidence: On 2M rating lines it wrote 92 of 141 MB, as every valid line carried its text, file path and position, which only rejected lines need.
Fix: Blank those columns on valid lines before the join. The band report gains the same when published alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 674 -> 687 s, shuffle 2.01 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.07 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 141 -> 107 MB; at 6 GB of input CPU 2453 -> 2186 s, shuffle 12.04 -> 8.41 GB, spill 5.93 -> 0.00 GB, read 27.54 -> 19.07 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 1208 -> 604 MB; with hot keys, at 1 GB of input CPU 704 -> 702 s, shuffle 2.01 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 141 -> 107 MB.

@@ -103,8 +103,11 @@ def _audience_means(
     members = audience.select("user_id", F.lit(True).alias("counts")).distinct()
     # Invalid lines keep their first field as the key; a null would send them all to one task.
     keyed = _LINES["ratings"].validate(lines).withColumn("user_id", rater())
+    # Only invalid lines need their place and text after the join, which may be a shuffle.
+    invalid = F.col("status") != OK
+    slim = keyed.withColumns({name: F.when(invalid, F.col(name)) for name in lines.columns})
     hot = find_hot() if find_hot and not fits_broadcast(members) else None
     raters = lines.select(rater().alias("user_id"))
-    checked = lookup(keyed, members, "user_id", "left", hot, like=raters)
-    needed = checked.where(F.col("counts") | (F.col("status") != OK))
+    checked = lookup(slim, members, "user_id", "left", hot, like=raters)
+    needed = checked.where(F.col("counts") | invalid)
     return tally(needed, ["movie_id"], F.avg("rating").alias("mean"))

@@ -322,3 +322,16 @@ def test_hot_raters_may_be_nameless_or_lie_in_another_folder(spark, tmp_path, as
     ratings = write_files(tmp_path / "ratings", {"ratings.dat": lines})
     users = write_files(tmp_path / "users", {"ratings.dat": "8::1::4\n" * 100, "users.dat": "9::M"})
     assert set(RaterCounts(spark, ratings).hot_raters([users])) == {"7", "", "x", "8"}
+
+
+def test_valid_rating_lines_are_shuffled_without_their_text(spark, as_if_large, tmp_path):
+    # The last line is corrupted for the test.
+    lines = "".join(f"{n % 50}::1::4.5::{uuid4().hex}\n" for n in range(N_RATINGS)) + "1::1::?\n"
+    files = {"users.dat": "1::M\n", "movies.dat": "1::Film::Drama\n", "ratings.dat": lines}
+    inputs, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    with stages_run(spark) as stages:
+        report = rating_band.publish(spark, inputs, output)
+    assert_rows(report, [("1", "Film", "Drama", "4.50", 1)])
+    (rejected,) = read_rejected(spark, output).collect()
+    assert rejected.line == "1::1::?" and rejected.line_no.file_path == rejected.file_path
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * N_RATINGS
